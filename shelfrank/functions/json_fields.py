@@ -11,9 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_CHARACTERS = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_UP_TO_SCALAR = rf'(?:[^":]++|"{_CHARACTERS}"|:(?!\s*+["\d-]))*+:\s*+'
+_UP_TO_SCALAR = rf'(?:(?!\s*+:\s*+["\d-])[^"]*+"{_CHARACTERS}")*+\s*+:\s*+'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 

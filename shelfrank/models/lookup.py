@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,10 +19,12 @@ from shelfrank.functions.matrices import to_matrix
 from shelfrank.models.features import EMBEDDING_WIDTH
 from shelfrank.runtime import shuffle_width
 
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 200_000
 # Examples per matrix product, so that a task's intermediate results stay in the processor's cache.
 CHUNK_ROWS = 512
 
+_ROW_SCHEMA = pa.schema({"slot": pa.int64(), "row_values": pa.list_(pa.float64())})
+
 
 class EmbeddingRows(NamedTuple):
     """Embedding rows in memory, by ascending slot. A slot without a row gives the last row, of zeros."""
@@ -57,17 +59,23 @@ def wanted_slots(blocks: DataFrame) -> DataFrame:
 def map_blocks(
     blocks: DataFrame,
     count: int,
-    embeddings: DataFrame,
+    embeddings: DataFrame | None,
     task: Callable[[pa.Table, EmbeddingRows], pa.Table],
     schema: StructType | str,
     wanted: DataFrame | None = None,
 ) -> DataFrame:
-    """Run ``task`` on each of ``count`` blocks of examples, with the embedding rows of its ``slots``."""
-    rows = (wanted_slots(blocks) if wanted is None else wanted).join(embeddings, "slot")
-    rows = rows.select(F.col("block").alias("block"), "slot", "row_values")
+    """Run ``task`` on each of ``count`` blocks of examples, with the embedding rows of its ``slots``, if any."""
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(count, "block").groupBy("block")
 
     def run(examples: pa.Table, block_rows: pa.Table) -> pa.Table:
         return task(examples, EmbeddingRows.from_arrow(block_rows))
 
-    left, right = (side.repartitionById(count, "block").groupBy("block") for side in (blocks, rows))
-    return left.cogroup(right).applyInArrow(run, schema)
+    def run_without_rows(examples: pa.Table) -> pa.Table:
+        return run(examples, _ROW_SCHEMA.empty_table())
+
+    if embeddings is None:
+        return by_block(blocks).applyInArrow(run_without_rows, schema)
+    found = (wanted_slots(blocks) if wanted is None else wanted).join(embeddings, "slot")
+    return by_block(blocks).cogroup(by_block(found.toDF(*found.columns))).applyInArrow(run, schema)

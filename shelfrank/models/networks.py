@@ -69,7 +69,8 @@ def _perceptron(weights: DenseWeights, layers: Sequence[str], x: np.ndarray) ->
     inputs = []
     for name in layers:
         inputs.append(np.maximum(x, 0) if inputs else x)
-        x = inputs[-1] @ weights[name][:, :-1].T + weights[name][:, -1]
+        x = inputs[-1] @ weights[name][:, :-1].T
+        x += weights[name][:, -1]
 
     def backward(slope: np.ndarray, gradients: DenseWeights) -> np.ndarray:
         for name, layer_input in zip(reversed(layers), reversed(inputs)):

@@ -66,7 +66,9 @@ def hydrate(
     return salted_join(rows, active_items(catalog).select("item_id", *columns), ["item_id"], keys_like=keys_like)
 
 
-def look_up_items(rows: DataFrame, id_list: str, catalog: DataFrame) -> DataFrame:
+def look_up_items(
+    rows: DataFrame, id_list: str, catalog: DataFrame, columns: Sequence[str] = DISPLAY_COLUMNS
+) -> DataFrame:
     """Expand a column of comma-separated ids into hydrated items. ``position`` keeps order and repeats."""
     ids = F.array_remove(F.transform(F.split(id_list, ","), strip), "")
-    return hydrate(rows.select("*", F.posexplode(ids).alias("position", "item_id")).drop(id_list), catalog)
+    return hydrate(rows.select("*", F.posexplode(ids).alias("position", "item_id")).drop(id_list), catalog, columns)

@@ -49,26 +49,29 @@ def fallback_lists(requests: DataFrame, previous: DataFrame, standby: tuple[str,
     )
 
 
+def pack_lists(rows: DataFrame) -> DataFrame:
+    """Each request's ranked rows as ``item_ids``, with ``scores`` that keep this order in a stored list."""
+    packed = rows.groupBy("request_id").agg(collect_in_order("rank", "item_id").alias("item_ids"))
+    return packed.withColumn("scores", F.transform("item_ids", lambda _, place: 1 / (place + 1)))
+
+
 def snapshots(requests: DataFrame, lists: DataFrame, catalog: DataFrame, default_version: str) -> DataFrame:
     """One row per request, recording its list and the items on sale among those of its first page.
 
-    ``lists`` has ``request_id, item_id, rank, score, model_version`` and is read several times.
+    ``lists`` has ``request_id, item_ids, scores, model_version`` and is read several times.
     """
-    whole = lists.groupBy("request_id", "model_version").agg(
-        collect_in_order("rank", F.struct("item_id", "score")).alias("entries")
-    )
-    on_sale = hydrate(lists.where(F.col("rank") <= PAGE_SIZE), catalog, columns=())
-    first_pages = on_sale.groupBy("request_id").agg(collect_in_order("rank", "item_id").alias("first_page"))
-    item_ids = or_empty("entries.item_id")
-    return requests.join(whole, "request_id", "left").join(first_pages, "request_id", "left").select(
+    leading = lists.select("request_id", F.posexplode(F.slice("item_ids", 1, PAGE_SIZE)).alias("place", "item_id"))
+    on_sale = hydrate(leading, catalog, columns=())
+    first_pages = on_sale.groupBy("request_id").agg(collect_in_order("place", "item_id").alias("first_page"))
+    return requests.join(lists, "request_id", "left").join(first_pages, "request_id", "left").select(
         "request_id",
         *FEED_KEY,
         "trigger_type",
-        F.to_json(item_ids).alias("item_ids_json"),
+        F.to_json(or_empty("item_ids")).alias("item_ids_json"),
         F.coalesce("model_version", F.lit(default_version)).alias("model_version"),
-        F.size(item_ids).alias("candidate_size"),
+        F.size(or_empty("item_ids")).alias("candidate_size"),
         or_empty("first_page").alias("first_page"),
-        or_empty("entries.score").alias("scores"),
+        or_empty("scores").alias("scores"),
         "requested_at",
     )
 

@@ -75,19 +75,17 @@ def first_lines(records: DataFrame, n: int) -> DataFrame:
     return rank_all(records, ["file_kind"], ["line_id"], data_type="long").where(F.col("rank") <= n).drop("rank")
 
 
-def to_log_rows(raw: DataFrame, log: DataFrame, stored_ms: int) -> DataFrame:
-    """Raw behavior rows with the log's remaining columns. Event ids continue after those in ``log``."""
+def to_log_rows(raw: DataFrame) -> DataFrame:
+    """Raw behavior rows with what the log says about their origin."""
+    no_request = F.lit(None).cast("string")
+    return raw.withColumns({"request_id": no_request, "scene": F.lit(DEFAULT_SCENE), "source": F.lit("import")})
+
+
+def as_next_events(rows: DataFrame, row_id: str, log: DataFrame, stored_ms: int) -> DataFrame:
+    """Add ``created_at``, and an ``event_id`` beyond those in ``log`` that keeps the order of ``row_id``."""
     last_event = log.agg(F.coalesce(F.max("event_id"), F.lit(0))).scalar()
-    first_line = raw.agg(F.min("line_id")).scalar()
-    return raw.withColumns(
-        {
-            "event_id": F.col("line_id") - first_line + last_event + 1,
-            "request_id": F.lit(None).cast("string"),
-            "scene": F.lit(DEFAULT_SCENE),
-            "source": F.lit("import"),
-            "created_at": utc_timestamp(F.lit(stored_ms)),
-        }
-    )
+    event_id = F.col(row_id) - rows.agg(F.min(row_id)).scalar() + last_event + 1
+    return rows.withColumns({"event_id": event_id, "created_at": utc_timestamp(F.lit(stored_ms))})
 
 
 def sample_users(rows: DataFrame, users: int, seed: int) -> DataFrame:

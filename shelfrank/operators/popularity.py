@@ -52,13 +52,15 @@ def hottest(popularity: DataFrame, n: int = HOT_LIST_SIZE) -> DataFrame:
 def popularity_history(log: DataFrame, last_night: int, days: int = POPULARITY_DAYS) -> DataFrame:
     """Popularity over the ``days`` before ``last_night`` and before each earlier night (``snapshot_ms``).
 
-    Events are counted per item and day first, so only those counts are repeated for each night.
+    Events are counted per item and day first, so only those counts are repeated for each night, and
+    only after their last shuffle.
     """
     next_night = last_night + (period_number(F.col("event_ms") - last_night, DAY_MS) + 1) * DAY_MS
     past = log.where(F.col("event_ms") < last_night)
     daily = past.groupBy("item_id", next_night.alias("next_night")).agg(*_behavior_counts())
     return (
-        daily.withColumn("age", F.explode(numbers_below(days)))
+        daily.repartition("item_id")
+        .withColumn("age", F.explode(numbers_below(days)))
         .withColumn("snapshot_ms", F.col("next_night") + F.col("age").cast("long") * DAY_MS)
         .where(F.col("snapshot_ms") <= last_night)
         .groupBy("snapshot_ms", "item_id")

@@ -108,11 +108,11 @@ def favorite_tags(preferences: DataFrame, n: int = TAGS_PER_USER) -> DataFrame:
     return top_n_per_key(preferences, ["user_id"], order, n)
 
 
-def places_and_favorites(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """:func:`last_places` and the users' favorite categories, from a single pass over ``events``."""
-    summary = materialize(events.groupBy("user_id", "item_category").agg(_latest_report(), _total_worth()))
-    preferences = summary.dropna(subset=["item_category", "score"])
-    return last_places(summary.select("user_id", "latest.*")), favorite_tags(categories_as_tags(preferences))
+def places_and_preferences(events: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`last_places` and :func:`category_preferences` of some ``users``, from one pass over ``events``."""
+    summary = events.groupBy("user_id", "item_category").agg(_latest_report(), _total_worth())
+    summary = materialize(summary.join(users, "user_id"))
+    return last_places(summary.select("user_id", "latest.*")), summary.drop("latest").dropna()
 
 
 def with_cross_features(pairs: DataFrame, preferences: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from shelfrank.functions.geo import (
 )
 from shelfrank.functions.scores import best_first
 from shelfrank.operators.ranks import top_n_per_key
-from shelfrank.runtime import materialize
+from shelfrank.runtime import materialize, scatter
 from shelfrank.settings import GEO_RECALL_SIZE
 
 SEARCH_KEY = ["geohash", "max_km"]
@@ -37,7 +37,7 @@ def best_within_reach(searches: DataFrame, items: DataFrame, n: int = GEO_RECALL
 
     ``items`` has ``item_id, item_geohash, score``. A geohash stands for its center; invalid ones are ignored.
     """
-    places = materialize(_located(items.select("item_id", "item_geohash", "score"), "item_geohash"))
+    places = materialize(_located(scatter(items.select("item_id", "item_geohash", "score"), "item_id"), "item_geohash"))
     cells, heads, depth = _cell_tree(places, n)
     searches = _located(searches.select(*SEARCH_KEY).distinct().where(F.col("max_km") >= 0), "geohash")
     found = _descend(searches, cells, depth).join(heads, "cell").withColumn("item", F.explode("head"))

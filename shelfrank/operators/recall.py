@@ -1,10 +1,12 @@
 """Recall: finding the candidates that each request's ranking chooses from.
 
-A channel depends on the user alone, so it is computed once per user, as ``user_id, item_id, score`` rows
-that are cut to a fixed length. Those bounded lists travel to the requests as arrays. Switches, weights,
-the hot fallback and exclusions are then applied within each request's own row, without another shuffle.
+Work is shared as far as it can be. A channel depends on the user alone and is computed once per user, as
+``user_id, item_id, score`` rows cut to a fixed length. Merging and scoring happen once per audience: a
+user with one choice of channels. Only the finished, bounded lists travel to the requests, as arrays, and
+each request applies its exclusions and its size within its own row.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -12,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import collect_in_order, or_empty
-from shelfrank.functions.scores import best_first, comparable, share_of_best
+from shelfrank.functions.scores import best_first, comparable
 from shelfrank.operators.popularity import geo_cell
-from shelfrank.operators.ranks import position, scaled_by_best, top_n, top_n_per_key
-from shelfrank.operators.requests import uses
+from shelfrank.operators.ranks import scaled_by_best, top_n, top_n_per_key
+from shelfrank.operators.requests import AUDIENCE, uses
 from shelfrank.operators.skew import salted_join
 from shelfrank.runtime import materialize, spread
 from shelfrank.settings import (
@@ -31,10 +33,11 @@ from shelfrank.settings import (
 HISTOGRAM_BOUNDS = (0, 1, 5, 20, 50, 100, 200, 500, 1000)
 
 _TAG = ["tag_type", "tag_value"]
+_SCORED = ["item_id", "channels", "recall_score", "ctr", "cvr", "rank_score"]
 
 
 def join_lists(rows: DataFrame, entries: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
-    """Pair each row with every entry of its key's list, which is known to be at most ``length`` long."""
+    """Pair each row with every entry of its key's list, which is cut to size and about ``length`` long."""
     entry = F.struct(*[name for name in entries.columns if name not in keys])
     lists = entries.groupBy(*keys).agg(F.collect_list(entry).alias("entries"))
     return salted_join(rows, lists, keys, fan_out=length).select(*rows.columns, F.inline("entries"))
@@ -82,105 +85,101 @@ def recall_by_chosen_tags(requests: DataFrame, favorites: DataFrame, tag_index:
     return join_lists(asking, tag_channel(chosen, tag_index, choice), choice, TAGS_PER_USER * ITEMS_PER_TAG)
 
 
-def _with_sizes(requests: DataFrame, per_user: DataFrame, channels: Sequence[str], fan_out: int) -> DataFrame:
-    """Join ``<channel>_size`` columns to the requests, 0 where a channel is off, and add ``recall_empty``."""
-    sizes = {
-        f"{name}_size": F.coalesce(F.when(uses(name), F.col(f"{name}_size")), F.lit(0)).cast("int") for name in channels
-    }
-    joined = salted_join(requests, per_user, ["user_id"], "left", fan_out=fan_out).withColumns(sizes)
-    return joined.withColumn("recall_empty", sum(map(F.col, sizes)) == 0)
-
-
 def _stacked(channels: Mapping[str, DataFrame], *columns: str) -> DataFrame:
     named = [rows.select(*columns, F.lit(name).alias("channel")) for name, rows in channels.items()]
     return reduce(DataFrame.unionByName, named)
 
 
-def channel_sizes(requests: DataFrame, sizes: Mapping[str, DataFrame]) -> DataFrame:
-    """The size columns of :func:`merge_channels` alone, from ``user_id, count`` rows per channel."""
-    per_user = _stacked(sizes, "user_id", "count").groupBy("user_id").agg(
-        *[F.max(F.when(F.col("channel") == name, F.col("count"))).alias(f"{name}_size") for name in sizes]
-    )
-    return _with_sizes(requests, per_user, list(sizes), fan_out=1)
-
-
 def merge_channels(
     requests: DataFrame, channels: Mapping[str, DataFrame], weights: Mapping[str, float] = CHANNEL_WEIGHTS
 ) -> DataFrame:
-    """Add ``candidates``, ``<channel>_size`` and ``recall_empty`` to each request.
+    """Each audience's candidates as ``item_id, channels, recall_score``, or one row without an item.
 
-    A candidate is ``item_id, channels, recall_score``, the score being the weighted sum over the request's
-    channels that found the item. A channel without a weight contributes items but no score.
+    The score is the weighted sum over the audience's channels that found the item. A channel without a
+    weight contributes items but no score.
     """
-    names = list(channels)
-    scores = [F.max(F.when(F.col("channel") == name, F.col("score"))).alias(name) for name in names]
-    per_user = (
-        spread(_stacked(channels, "user_id", "item_id", "score"), "user_id")
-        .groupBy("user_id", "item_id")
-        .agg(*scores)
-        .groupBy("user_id")
-        .agg(
-            F.collect_list(F.struct("item_id", *names)).alias("found"), *[F.count(n).alias(f"{n}_size") for n in names]
-        )
+    scores = [F.max(F.when(F.col("channel") == name, F.col("score"))).alias(name) for name in channels]
+    found = spread(_stacked(channels, "user_id", "item_id", "score"), "user_id")
+    found = found.groupBy(F.col("user_id").alias("found_for"), "item_id").agg(*scores)
+    audiences = requests.groupBy(*AUDIENCE).agg(F.max("recall_size").alias("recall_size"))
+
+    counts = {name: uses(name) & F.isnotnull(name) for name in channels}
+    offered = (F.col("user_id") == F.col("found_for")) & reduce(operator.or_, counts.values())
+    weighted = [F.when(counts[name], F.col(name) * weights.get(name, 0.0)).otherwise(0.0) for name in channels]
+    return audiences.join(found.hint("merge"), offered, "left").select(
+        *audiences.columns,
+        "item_id",
+        F.array_remove(F.array(*[F.when(counts[name], name).otherwise("") for name in channels]), "").alias("channels"),
+        sum(weighted).alias("recall_score"),
     )
 
-    def candidate(item: Column) -> Column:
-        counts = {name: uses(name) & item[name].isNotNull() for name in names}
-        score = sum(F.when(counts[name], item[name] * weights.get(name, 0.0)).otherwise(0.0) for name in names)
-        return F.struct(
-            item["item_id"].alias("item_id"),
-            F.array_compact(F.array(*[F.when(counts[name], name) for name in names])).alias("channels"),
-            score.alias("recall_score"),
-        )
 
-    candidates = F.filter(F.transform("found", candidate), lambda item: F.size(item["channels"]) > 0)
-    recalled = _with_sizes(requests, per_user, names, fan_out=DEFAULT_LIST_SIZE)
-    return recalled.withColumn("candidates", or_empty(candidates)).drop("found")
+def hot_candidates(hot: DataFrame) -> Column:
+    """A row's first ``recall_size`` hot items as candidates with a ``hot_rank``, scaled so that the best has 1."""
+    head = top_n(hot, best_first(), MAX_LIST_SIZE).withColumn("recall_score", scaled_by_best([]))
+    candidate = F.struct("item_id", F.lit(["hot"]).alias("channels"), "recall_score", F.col("rank").alias("hot_rank"))
+    return F.slice(head.agg(collect_in_order("rank", candidate)).scalar(), 1, F.col("recall_size"))
 
 
-def hot_candidates(hot: DataFrame) -> Column:
-    """A request's first ``recall_size`` hot items as candidates, scaled so that the hottest gets 1."""
-    head = top_n(hot, best_first(), MAX_LIST_SIZE).agg(
-        collect_in_order("rank", F.struct("item_id", "score")).alias("entries"), F.max("score").alias("best")
-    )
+def with_hot_fallback(merged: DataFrame, hot: DataFrame) -> DataFrame:
+    """Give the hot list to the audiences for which no channel found anything. Others have ``hot_rank`` 0."""
+    recalled = F.array(F.struct("item_id", "channels", "recall_score", F.lit(0).alias("hot_rank")))
+    return merged.select(*AUDIENCE, F.inline(F.when(F.isnull("item_id"), hot_candidates(hot)).otherwise(recalled)))
 
-    def candidate(entry: Column) -> Column:
-        score = share_of_best(entry["score"], F.col("best"))
-        return F.struct(
-            entry["item_id"].alias("item_id"), F.lit(["hot"]).alias("channels"), score.alias("recall_score")
-        )
 
-    return F.slice(head.select(F.transform("entries", candidate)).scalar(), 1, F.col("recall_size"))
+def score_by_recall(candidates: DataFrame) -> DataFrame:
+    """Scores for when there is no ranking model: the recall score decides."""
+    return candidates.withColumns({"ctr": F.lit(0.0), "cvr": F.lit(0.0), "rank_score": F.col("recall_score")})
 
 
-def with_hot_fallback(recalled: DataFrame, hot: DataFrame) -> DataFrame:
-    """Give the hot list to the requests for which no channel found anything."""
-    return recalled.withColumn(
-        "candidates", F.when(F.col("recall_empty"), hot_candidates(hot)).otherwise(F.col("candidates"))
-    )
+def _allowed_candidates() -> Column:
+    """Those of its audience's ``candidates`` that a request takes. Exclusions come last and may leave none."""
 
+    def allowed(item: Column) -> Column:
+        return (item["hot_rank"] <= F.col("recall_size")) & ~F.array_contains("excluded", item["item_id"])
 
-def without_excluded(recalled: DataFrame) -> DataFrame:
-    """Remove each request's excluded items from its candidates, even if none are left."""
-    allowed = F.filter("candidates", lambda item: ~F.array_contains("excluded", item["item_id"]))
-    return recalled.withColumn("candidates", allowed)
+    return or_empty(F.filter("candidates", allowed))
 
 
-def candidate_rows(recalled: DataFrame) -> DataFrame:
-    """One row per request and candidate. Rows are spread while still packed, and then need no other shuffle."""
-    request = ["request_id", "user_id", "scene", "recall_size"]
-    return spread(recalled, "request_id").select(*request, F.inline(or_empty("candidates")))
+def ranked_lists(requests: DataFrame, scored: DataFrame) -> DataFrame:
+    """The requests that have candidates, each with the array ``answer``: its best by ``rank_score``, in order."""
+    entry = F.struct(comparable("rank_score").alias("merit"), *_SCORED, "hot_rank")
+    lists = scored.groupBy(*AUDIENCE).agg(F.sort_array(F.collect_list(entry), asc=False).alias("candidates"))
+    answered = salted_join(requests, lists, AUDIENCE, fan_out=DEFAULT_LIST_SIZE)
+    return answered.select(*requests.columns, F.slice(_allowed_candidates(), 1, F.col("recall_size")).alias("answer"))
 
 
-def best_candidates(scored: DataFrame) -> DataFrame:
-    """Each request's first ``recall_size`` rows by ``rank_score``, with ``rank``."""
-    ranked = scored.withColumn("rank", position(["request_id"], best_first(comparable("rank_score"))))
-    return ranked.where(F.col("rank") <= F.col("recall_size"))
+def answer_rows(answered: DataFrame) -> DataFrame:
+    """One row per request and item of :func:`ranked_lists`, with ``rank``."""
+    entries = answered.select("request_id", "user_id", "scene", F.posexplode("answer").alias("place", "entry"))
+    return entries.select("request_id", "user_id", "scene", "entry.*", (F.col("place") + 1).alias("rank"))
 
 
-def score_by_recall(candidates: DataFrame) -> DataFrame:
-    """Scores for when there is no ranking model: the recall score decides."""
-    return candidates.withColumns({"ctr": F.lit(0.0), "cvr": F.lit(0.0), "rank_score": F.col("recall_score")})
+def diagnose(requests: DataFrame, candidates: DataFrame, channels: Sequence[str] = tuple(CHANNEL_WEIGHTS)) -> DataFrame:
+    """Each request's channel sizes, ``recall_empty``, and the ``merged_size`` that reaches its ranking."""
+    sizes = {f"{name}_size": F.count_if(F.array_contains("channels", name)) for name in channels}
+    lists = candidates.groupBy(*AUDIENCE).agg(
+        F.collect_list(F.struct("item_id", "hot_rank")).alias("candidates"),
+        *[size.alias(name) for name, size in sizes.items()],
+    )
+    sized = _completed_sizes(salted_join(requests, lists, AUDIENCE, "left", fan_out=DEFAULT_LIST_SIZE), channels)
+    return sized.select("request_id", *sizes, "recall_empty", F.size(_allowed_candidates()).alias("merged_size"))
+
+
+def channel_sizes(requests: DataFrame, sizes: Mapping[str, DataFrame]) -> DataFrame:
+    """The channel sizes and ``recall_empty`` of :func:`diagnose` alone, from ``user_id, count`` per channel."""
+    per_user = _stacked(sizes, "user_id", "count").groupBy("user_id").agg(
+        *[F.max(F.when(F.col("channel") == name, F.col("count"))).alias(f"{name}_size") for name in sizes]
+    )
+    return _completed_sizes(salted_join(requests, per_user, ["user_id"], "left"), list(sizes))
+
+
+def _completed_sizes(requests: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """Make ``<channel>_size`` 0 where a channel is off or found nothing, and add ``recall_empty``."""
+    sizes = {
+        f"{name}_size": F.coalesce(F.when(uses(name), F.col(f"{name}_size")), F.lit(0)).cast("int") for name in channels
+    }
+    return requests.withColumns(sizes).withColumn("recall_empty", sum(map(F.col, sizes)) == 0)
 
 
 def size_histograms(sizes: DataFrame, channels: Sequence[str] = tuple(CHANNEL_WEIGHTS)) -> DataFrame:

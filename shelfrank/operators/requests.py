@@ -18,6 +18,8 @@ from shelfrank.settings import (
 )
 
 SWITCHABLE_CHANNELS = ("vector", "lbs", "tag")
+# Requests that agree in these columns get the same candidates and scores.
+AUDIENCE = ["user_id", *[f"enable_{channel}" for channel in SWITCHABLE_CHANNELS]]
 
 
 def normalize_requests(raw: DataFrame) -> DataFrame:

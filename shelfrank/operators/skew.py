@@ -16,7 +16,7 @@ from shelfrank.functions.arrays import numbers_below
 from shelfrank.runtime import materialize, shuffle_width
 
 HOT_KEY_ROWS = "spark.shelfrank.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 50_000
 PIECE = "_piece"
 
 # Bounds what is collected and broadcast. A key beyond these holds under a ten-thousandth of the rows.

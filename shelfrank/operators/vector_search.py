@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import numbers_below
@@ -35,7 +35,6 @@ HIT_SCHEMA = "query_id string, item_id string, score double, rank int"
 
 _TILE_ITEMS = 65_536
 _TILE_QUERIES = 8_192
-_TILE = ["cell", "shard", "lane"]
 _EXACT_CELL_ITEMS = 4_096
 _CALIBRATION_QUERIES = 256
 # Below every cosine: the floor of a query that has not found k items yet.
@@ -166,29 +165,31 @@ def _scan_tiles(
     A cell's members are split into shards and its visitors into lanes, and each shard meets each lane. So
     neither a large cell nor a much visited one ends up in a single task.
     """
-    spark = visits.sparkSession
-    lane_size = min(_TILE_QUERIES, max(1, math.ceil(sum(visit_counts.values()) / shuffle_width(spark))))
-    splits = {
-        "cell": list(visit_counts),
-        "shards": [max(1, math.ceil(member_counts[cell] / _TILE_ITEMS)) for cell in visit_counts],
-        "lanes": [max(1, math.ceil(count / lane_size)) for count in visit_counts.values()],
-    }
+    width = shuffle_width(visits.sparkSession)
+    cells, visitors = np.array(list(visit_counts), np.int32), np.array(list(visit_counts.values()))
+    shards = np.ceil([member_counts[cell] / _TILE_ITEMS for cell in cells]).clip(1).astype(np.int32)
+    lane_size = np.clip(np.ceil((visitors * shards).sum() / width), 1, _TILE_QUERIES)
+    lanes = np.ceil(visitors / lane_size).clip(1).astype(np.int32)
+    tiles = shards.astype(np.int64) * lanes
     # One row per cell.
-    layout = F.broadcast(spark.createDataFrame(pa.table(splits, pa.schema(dict.fromkeys(splits, pa.int32())))))
-
-    def tiled(rows: DataFrame, row_id: str, own: str, other: str, *columns: str) -> DataFrame:
-        return rows.join(layout, "cell").select(
-            *[F.col(name).alias(name) for name in ("cell", row_id, "embedding", *columns)],
-            F.pmod(F.xxhash64(row_id), f"{own}s").cast("int").alias(own),
-            F.explode(numbers_below(F.col(f"{other}s"))).alias(other),
+    layout = pa.table({"cell": cells, "shards": shards, "lanes": lanes, "first_tile": tiles.cumsum() - tiles})
+    tile = F.col("first_tile") + F.col("shard") * F.col("lanes") + F.col("lane")
+
+    def by_tile(rows: DataFrame, own: str, other: str, row_id: str, *columns: str) -> GroupedData:
+        return (
+            rows.join(F.broadcast(rows.sparkSession.createDataFrame(layout)), "cell")
+            .withColumn(own, F.pmod(F.xxhash64(row_id), f"{own}s"))
+            .withColumn(other, F.explode(numbers_below(F.col(f"{other}s"))))
+            .select(tile.cast("int").alias("tile"), *[F.col(name).alias(name) for name in (row_id, *columns)])
+            .repartitionById(width, "tile")
+            .groupBy("tile")
         )
 
     def scan(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
         return _best_in_tile(tile_queries, tile_items, k)
 
-    asking = spread(tiled(visits, "query_id", "lane", "shard", "floor"), *_TILE).groupBy(*_TILE)
-    offered = spread(tiled(members, "item_id", "shard", "lane"), *_TILE).groupBy(*_TILE)
-    return asking.cogroup(offered).applyInArrow(scan, HIT_SCHEMA)
+    asking = by_tile(visits, "lane", "shard", "query_id", "embedding", "floor")
+    return asking.cogroup(by_tile(members, "shard", "lane", "item_id", "embedding")).applyInArrow(scan, HIT_SCHEMA)
 
 
 def _best_in_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:

@@ -154,10 +154,11 @@ def with_item_attributes(shop: Shop, rows: DataFrame, keys_like: DataFrame | Non
 
 
 def fully_described_pairs(shop: Shop, as_of: int) -> DataFrame:
-    """The stored candidates with a column for every feature of the ranker."""
+    """The stored candidates with a column for every feature of the ranker. Only catalog items have counts."""
     pairs = candidate_pairs(shop, as_of)
-    users, items = _known_users(shop, as_of), _item_counts(shop, as_of)
-    described = salted_join(_crossed(shop, pairs, as_of), users, ["user_id"], "left", keys_like=pairs)
+    items = _item_counts(shop, as_of).join(shop.catalog.read(), "item_id", "left_semi")
+    crossed = _crossed(shop, pairs, as_of)
+    described = salted_join(crossed, _known_users(shop, as_of), ["user_id"], "left", keys_like=pairs)
     return salted_join(described, items, ["item_id"], "left", keys_like=pairs)
 
 

@@ -3,21 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.scores import SCORE_STEPS, comparable
+from shelfrank.functions.scores import SCORE_STEPS
 from shelfrank.models.networks import RANK
 from shelfrank.operators.exposures import EXPOSURE_KEY, REQUEST_KEY, shown, with_completion, within_requests
-from shelfrank.operators.feed import displayed_lists, fallback_lists, pages, snapshot_entries, snapshots, standby_list
+from shelfrank.operators.feed import (
+    displayed_lists,
+    fallback_lists,
+    pack_lists,
+    pages,
+    snapshot_entries,
+    snapshots,
+    standby_list,
+)
 from shelfrank.operators.lists import FEED_KEY, as_lists, evict_shown, publish, refill_cache
 from shelfrank.operators.popularity import item_popularity
-from shelfrank.operators.requests import has_valid_size, latest_requests
+from shelfrank.operators.recall import answer_rows
+from shelfrank.operators.requests import has_valid_size, latest_requests, normalize_requests
 from shelfrank.operators.skew import salted_join
 from shelfrank.plans.inputs import live_caches, live_candidates, live_hot_list, load_model, open_requests
 from shelfrank.plans.recall import Recall
 from shelfrank.plans.recommend import recommend
 from shelfrank.runtime import materialize
 from shelfrank.settings import DEFAULT_AS_OF
+from shelfrank.sources.schemas import SOURCE_SCHEMAS
 from shelfrank.sources.shop import Shop
-from shelfrank.sources.store import overwrite
+from shelfrank.sources.store import SnapshotTable
 
 FALLBACK_VERSION = "fallback"
 
@@ -35,25 +45,30 @@ def feed_refresh(
     as_of: int = DEFAULT_AS_OF,
     model_version: str | None = None,
     target_recall: float | None = None,
+    cache_misses: bool = False,
 ) -> DataFrame:
     """Give every open request a list, record it in a snapshot, and make it the user's stored list.
 
     A request that ranking has nothing for gets its fallback list. Of a user's requests for one scene, the
     latest decides the stored list. Snapshots are written first and lists are derived from them, so a rerun
-    answers no request twice and completes whatever a stopped run left undone. Returns the snapshots.
+    answers no request twice and completes whatever a stopped run left undone. With ``cache_misses``, only
+    the requests that ``feed_page`` found without a list are refreshed. Returns the snapshots.
     """
     shop = Shop(spark, data_dir, store_dir)
     model = load_model(shop, RANK, model_version)
-    requests, history = open_requests(shop), shop.append_table("request_snapshots", _SNAPSHOT_SCHEMA)
+    requests = materialize(normalize_requests(_refresh_requests(shop).read())) if cache_misses else open_requests(shop)
+    history = shop.append_table("request_snapshots", _SNAPSHOT_SCHEMA)
     pending = materialize(requests.join(history.read(), "request_id", "left_anti")) if history.numbers() else requests
 
-    # Both kinds of score reproduce their list's order once it is stored.
-    model_score, fallback_score = comparable("rank_score") / SCORE_STEPS, 1 / F.col("rank")
-    ranked = recommend(Recall(shop, as_of, model_version, target_recall, pending), model)
-    ranked = materialize(ranked.select("request_id", "item_id", "rank", model_score.alias("score")))
-    unserved = materialize(pending.join(ranked.where(F.col("rank") == 1), "request_id", "left_anti"))
-    fallen_back = materialize(_fall_back(shop, unserved, as_of).drop("tier").withColumn("score", fallback_score))
-    lists = ranked.withColumn("model_version", F.lit(model.version)).unionByName(fallen_back, allowMissingColumns=True)
+    ranked = recommend(Recall(shop, as_of, model_version, target_recall, pending), model).select(
+        "request_id",
+        F.col("answer.item_id").alias("item_ids"),
+        F.transform("answer.merit", lambda steps: steps / SCORE_STEPS).alias("scores"),
+        F.lit(model.version).alias("model_version"),
+    )
+    ranked = materialize(ranked).where(F.size("item_ids") > 0)
+    fallen_back = pack_lists(_fall_back(shop, pending.join(ranked, "request_id", "left_anti"), as_of))
+    lists = ranked.unionByName(materialize(fallen_back), allowMissingColumns=True)
     history.append(snapshots(pending, lists, shop.catalog.read(), FALLBACK_VERSION))
 
     answered = history.read().join(requests, "request_id", "left_semi")
@@ -73,7 +88,7 @@ def feed_page(
     served = materialize(pages(open_requests(shop), live_candidates(shop, as_of), shop.catalog.read()))
     as_sent = shop.source("feed_requests").dropDuplicates(["request_id"])
     missed = as_sent.join(served.where(F.col("cache_miss")), "request_id", "left_semi")
-    overwrite(missed.withColumn("trigger_type", F.lit("cache_miss")), shop.path("refresh_requests"))
+    _refresh_requests(shop).replace(missed.withColumn("trigger_type", F.lit("cache_miss")))
     return served
 
 
@@ -101,7 +116,7 @@ def candidate_lists_replace(
     shop = Shop(spark, data_dir, store_dir)
     valid = open_requests(shop).where(has_valid_size())
     deciding = materialize(valid.join(latest_requests(valid), "request_id", "left_semi"))
-    answers = recommend(Recall(shop, as_of, requests=deciding), model=None)
+    answers = answer_rows(recommend(Recall(shop, as_of, requests=deciding), model=None))
     fresh = answers.select(*FEED_KEY, "item_id", F.col("rank_score").alias("score"), "request_id")
     stored = materialize(_with_new_lists(shop, fresh, deciding, as_of))
     shop.lists("candidates").replace(stored)
@@ -160,6 +175,10 @@ def recall_cache_rebuild(
     return caches
 
 
+def _refresh_requests(shop: Shop) -> SnapshotTable:
+    return shop.snapshot_table("refresh_requests", SOURCE_SCHEMAS["feed_requests"])
+
+
 def _fall_back(
     shop: Shop, requests: DataFrame, as_of: int, use_previous: bool = True, use_hot: bool = True
 ) -> DataFrame:

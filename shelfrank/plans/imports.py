@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators.catalog import add_unknown_items, derive_tags, upsert_tags
 from shelfrank.operators.ingest import (
     ACCEPTED,
+    as_next_events,
     csv_records,
     first_lines,
     is_accepted,
@@ -23,7 +24,7 @@ from shelfrank.runtime import materialize, widen
 from shelfrank.settings import DEFAULT_AS_OF, SHOP_TIME_ZONE
 from shelfrank.sources.csv_files import read_lines, write_records
 from shelfrank.sources.shop import Shop
-from shelfrank.sources.store import AppendTable, SnapshotTable, overwrite
+from shelfrank.sources.store import AppendTable, SharedAppendTable, SnapshotTable, overwrite
 
 logger = logging.getLogger(__name__)
 
@@ -58,8 +59,7 @@ def import_behavior_files(
     """
     shop = Shop(spark, data_dir, store_dir)
     _import_behavior(shop, _lines(shop), as_of, zone, max_rows)
-    raw = _raw_behavior(shop).read().drop(*_LINE_KEY)
-    return to_log_rows(raw, shop.log.read(), as_of).select(*raw.columns, "scene", "source")
+    return to_log_rows(_raw_behavior(shop).read()).drop(*_LINE_KEY, "request_id")
 
 
 def import_item_files(
@@ -150,7 +150,9 @@ def _raw_behavior(shop: Shop) -> AppendTable:
     return shop.append_table("raw_behavior", _RAW_BEHAVIOR_SCHEMA)
 
 
-def _balance(name: str, table: AppendTable | SnapshotTable, lines_skipped: int) -> dict[str, object]:
+def _balance(
+    name: str, table: AppendTable | SharedAppendTable | SnapshotTable, lines_skipped: int
+) -> dict[str, object]:
     before, after = table.initial.count(), table.read().count()
     counts = {"rows_before": before, "rows_added": after - before, "rows_after": after}
     return {"target_table": name, **counts, "lines_skipped": lines_skipped}
@@ -180,11 +182,11 @@ def _import_behavior(shop: Shop, lines: DataFrame, as_of: int, zone: str, max_ro
     accepted, skipped = _set_rejects_aside(shop, judge_behavior_lines(lines, zone), "behavior")
     if max_rows is not None:
         accepted = first_lines(accepted, max_rows)
-    raw, log = _raw_behavior(shop), shop.log
+    raw, logged = _raw_behavior(shop), shop.log.part("import")
     raw.append(accepted.join(raw.read(), _LINE_KEY, "left_anti"))
     # The log takes over each raw batch under the same number, which also repairs a stop between the two.
-    for number in sorted(set(raw.numbers()) - set(log.numbers())):
-        log.append(to_log_rows(raw.batch(number), log.read(), as_of), number)
+    for number in sorted(set(raw.numbers()) - set(logged.numbers())):
+        logged.append(as_next_events(to_log_rows(raw.batches(number)), "line_id", shop.log.read(), as_of), number)
     return skipped
 
 

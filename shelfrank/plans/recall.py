@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfrank.models.networks import RECALL
 from shelfrank.operators.popularity import score_places, score_tags
-from shelfrank.operators.profiles import favorite_tags, places_and_favorites, tag_preferences
+from shelfrank.operators.profiles import categories_as_tags, favorite_tags, places_and_preferences, tag_preferences
 from shelfrank.operators.radius import SEARCH_KEY, best_within_reach
 from shelfrank.operators.recall import (
     cache_channel,
-    candidate_rows,
     channel_sizes,
+    diagnose,
     for_requests,
     geo_channel,
     hot_candidates,
@@ -22,16 +22,15 @@ from shelfrank.operators.recall import (
     size_histograms,
     tag_channel,
     with_hot_fallback,
-    without_excluded,
 )
-from shelfrank.operators.requests import has_valid_size, users_of, uses
+from shelfrank.operators.requests import AUDIENCE, has_valid_size, users_of, uses
 from shelfrank.operators.skew import salted_join
 from shelfrank.operators.vector_search import TARGET_RECALL, search_index
 from shelfrank.plans.indexes import popularity_scores
 from shelfrank.plans.inputs import live_caches, live_hot_list, load_model, message_events, open_requests
 from shelfrank.plans.vectors import as_queries, item_vectors, nearest_for_users, stored_index, user_vectors
 from shelfrank.runtime import materialize
-from shelfrank.settings import CHANNEL_WEIGHTS, DEFAULT_AS_OF, GEO_RECALL_SIZE, VECTOR_RECALL_SIZE
+from shelfrank.settings import DEFAULT_AS_OF, DEFAULT_LIST_SIZE, GEO_RECALL_SIZE, VECTOR_RECALL_SIZE
 from shelfrank.sources.shop import Shop
 
 _FOUND = ["request_id", "item_id", "user_id"]
@@ -41,7 +40,8 @@ class Recall:
     """A shop's recall channels for one table of requests. Inputs that channels share are computed once.
 
     With a ``model_version``, the vector channel uses that model's user tower and its published item
-    vectors. With a ``target_recall``, it searches a stored index approximately.
+    vectors. With a ``target_recall``, it searches a stored index approximately. Places and preferences
+    come from the stream's ``user_features`` if those are given, and else from the archived messages.
     """
 
     def __init__(
@@ -51,29 +51,24 @@ class Recall:
         model_version: str | None = None,
         target_recall: float | None = None,
         requests: DataFrame | None = None,
+        user_features: DataFrame | None = None,
     ):
         self.shop = shop
         self.as_of = as_of
         self.model_version = model_version
         self.target_recall = target_recall
         self.requests = open_requests(shop) if requests is None else requests
-
-    @cached_property
-    def popularity(self) -> DataFrame:
-        return popularity_scores(self.shop, self.as_of)
-
-    @cached_property
-    def _places_and_favorites(self) -> tuple[DataFrame, DataFrame]:
-        return places_and_favorites(message_events(self.shop))
+        self.valid_requests = self.requests.where(has_valid_size())
+        self.user_features = user_features
 
     def places(self) -> DataFrame:
-        return self._asked_for(self._places_and_favorites[0], "lbs")
+        return self._places_and_preferences[0]
 
     def geo_index(self) -> DataFrame:
-        return score_places(self.shop.catalog.read(), self.popularity)
+        return score_places(self.shop.catalog.read(), self._popularity)
 
     def tag_index(self) -> DataFrame:
-        return score_tags(self.shop.tags.read(), self.popularity)
+        return score_tags(self.shop.tags.read(), self._popularity)
 
     def by_vector(self) -> DataFrame:
         users, items = self._user_vectors(), item_vectors(self.shop, self.model_version)
@@ -83,29 +78,40 @@ class Recall:
         return hits.withColumnRenamed("query_id", "user_id")
 
     def by_place(self) -> DataFrame:
-        return geo_channel(materialize(self.places()), self.geo_index())
+        return geo_channel(self.places(), self.geo_index())
 
     def by_category(self) -> DataFrame:
-        favorites = materialize(self._asked_for(self._places_and_favorites[1], "tag"))
-        return tag_channel(favorites, self.tag_index().where(F.col("tag_type") == "item_category"))
+        favorites = favorite_tags(categories_as_tags(self._places_and_preferences[1]))
+        return tag_channel(favorites, self.tag_index())
 
     def from_cache(self) -> DataFrame:
         return self._asked_for(cache_channel(live_caches(self.shop, self.as_of)), "cache")
 
-    def merged(self) -> DataFrame:
-        return merge_channels(self.requests, {"vector": self.by_vector(), **self._list_channels()})
+    def channels(self) -> dict[str, DataFrame]:
+        return {"vector": self.by_vector(), **self._list_channels()}
 
-    def rankable(self) -> DataFrame:
-        """The requests of a valid size with what reaches ranking: merged or hot candidates, less exclusions."""
-        hot = live_hot_list(self.shop, self.as_of)
-        return without_excluded(with_hot_fallback(self.merged().where(has_valid_size()), hot))
+    def candidates(self) -> DataFrame:
+        """What the valid requests' rankings choose from: the merged channels, or else the hot list."""
+        merged = merge_channels(self.valid_requests, self.channels())
+        return with_hot_fallback(merged, live_hot_list(self.shop, self.as_of))
 
     def sizes(self) -> DataFrame:
         """The channel sizes of the valid requests. A vector search always fills its list, so none is run."""
         list_size = min(item_vectors(self.shop, self.model_version).count(), VECTOR_RECALL_SIZE)
         sizes = {name: found.groupBy("user_id").count() for name, found in self._list_channels().items()}
         sizes["vector"] = self._user_vectors().withColumn("count", F.lit(list_size))
-        return channel_sizes(self.requests.where(has_valid_size()), sizes)
+        return channel_sizes(self.valid_requests, sizes)
+
+    @cached_property
+    def _popularity(self) -> DataFrame:
+        return popularity_scores(self.shop, self.as_of)
+
+    @cached_property
+    def _places_and_preferences(self) -> tuple[DataFrame, DataFrame]:
+        if self.user_features is None:
+            return places_and_preferences(message_events(self.shop), users_of(self.requests))
+        features = materialize(self._asked_for(self.user_features.select("user_id", "last_geo", "category_scores")))
+        return features.dropna(subset="last_geo"), features.select("user_id", F.inline("category_scores"))
 
     def _list_channels(self) -> dict[str, DataFrame]:
         return {"lbs": self.by_place(), "tag": self.by_category(), "cache": self.from_cache()}
@@ -116,7 +122,7 @@ class Recall:
         model = load_model(self.shop, RECALL, self.model_version)
         return user_vectors(self.shop, users_of(self.requests, "vector"), model)
 
-    def _asked_for(self, per_user: DataFrame, channel: str) -> DataFrame:
+    def _asked_for(self, per_user: DataFrame, channel: str | None = None) -> DataFrame:
         return per_user.join(users_of(self.requests, channel), "user_id", "left_semi")
 
 
@@ -192,8 +198,10 @@ def recall_merge(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, as_of: int = DEFAULT_AS_OF
 ) -> DataFrame:
     """Everything that the four channels find for each request, with the channels and their weighted score."""
-    merged = Recall(Shop(spark, data_dir, store_dir), as_of).merged()
-    return candidate_rows(merged).select(*_FOUND, "channels", "recall_score")
+    recall = Recall(Shop(spark, data_dir, store_dir), as_of)
+    merged = merge_channels(recall.requests, recall.channels()).dropna(subset="item_id").drop("recall_size")
+    found = join_lists(recall.requests.select("request_id", *AUDIENCE), merged, AUDIENCE, DEFAULT_LIST_SIZE)
+    return found.select(*_FOUND, "channels", "recall_score")
 
 
 def hot_recall(
@@ -202,19 +210,16 @@ def hot_recall(
     """The hot list for each request that no channel has anything for, such as a new visitor's."""
     shop = Shop(spark, data_dir, store_dir)
     cold = Recall(shop, as_of).sizes().where(F.col("recall_empty"))
-    served = cold.withColumn("candidates", hot_candidates(live_hot_list(shop, as_of)))
-    return served.select("request_id", "user_id", F.posexplode("candidates").alias("place", "hot")).select(
-        "request_id", "hot.item_id", "user_id", "hot.channels", "hot.recall_score", (F.col("place") + 1).alias("rank")
-    )
+    served = cold.select("request_id", "user_id", F.inline(hot_candidates(live_hot_list(shop, as_of))))
+    return served.select(*_FOUND, "channels", "recall_score", F.col("hot_rank").alias("rank"))
 
 
 def recall_diagnostics(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, as_of: int = DEFAULT_AS_OF
 ) -> DataFrame:
     """For each valid request, how many candidates each channel found and how many reached ranking."""
-    recalled = Recall(Shop(spark, data_dir, store_dir), as_of).rankable()
-    sizes = [f"{channel}_size" for channel in CHANNEL_WEIGHTS]
-    return recalled.select("request_id", *sizes, "recall_empty", F.size("candidates").alias("merged_size"))
+    recall = Recall(Shop(spark, data_dir, store_dir), as_of)
+    return diagnose(recall.valid_requests, recall.candidates())
 
 
 def recall_size_histograms(

@@ -11,12 +11,13 @@ from shelfrank.models.networks import RANK
 from shelfrank.models.scoring import score_with_ranker
 from shelfrank.operators.lists import FEED_KEY
 from shelfrank.operators.ranks import rank_all
-from shelfrank.operators.recall import best_candidates, candidate_rows, score_by_recall
+from shelfrank.operators.recall import answer_rows, ranked_lists, score_by_recall
 from shelfrank.operators.requests import has_valid_size
 from shelfrank.plans.features import fully_described_pairs
 from shelfrank.plans.inputs import live_candidates, load_model
 from shelfrank.plans.recall import Recall
-from shelfrank.runtime import spread
+from shelfrank.plans.streams import live_user_features, stream_user_state
+from shelfrank.runtime import scatter
 from shelfrank.settings import DEFAULT_AS_OF
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.store import overwrite
@@ -41,9 +42,28 @@ def recommend_ranked(
     Requests for fewer than 1 or more than 2,000 items are reported and not answered.
     """
     shop = Shop(spark, data_dir, store_dir)
-    model = load_model(shop, RANK, model_version)
-    answers = recommend(Recall(shop, as_of, model_version, target_recall), model).select(*_ANSWER)
-    return answers.withColumns({"model_version": F.lit(model.version), "snapshot_ms": F.lit(as_of).cast("long")})
+    return _ranked_answers(load_model(shop, RANK, model_version), Recall(shop, as_of, model_version, target_recall))
+
+
+def recommend_from_live_features(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    as_of: int = DEFAULT_AS_OF,
+    model_version: str | None = None,
+    target_recall: float | None = None,
+) -> DataFrame:
+    """Like ``recommend_ranked``, but with the places and preferences that ``stream_user_state`` keeps.
+
+    No archived message is read again, and interests that have expired no longer count. A job that was
+    given no store first lets that stream catch up.
+    """
+    shop = Shop(spark, data_dir, store_dir)
+    if shop.is_scratch:
+        stream_user_state(spark, data_dir, shop.store_dir, as_of=as_of)
+    recall = Recall(shop, as_of, model_version, target_recall, user_features=live_user_features(shop, as_of))
+    return _ranked_answers(load_model(shop, RANK, model_version), recall)
 
 
 def recommend_without_model(
@@ -56,7 +76,7 @@ def recommend_without_model(
 ) -> DataFrame:
     """Answer all open requests as ``recommend_ranked`` does, but in the order of the recall scores."""
     recall = Recall(Shop(spark, data_dir, store_dir), as_of, target_recall=target_recall)
-    return recommend(recall, model=None).select(*_ANSWER)
+    return answer_rows(recommend(recall, model=None)).select(*_ANSWER)
 
 
 def ranker_score_candidates(
@@ -70,7 +90,7 @@ def ranker_score_candidates(
     """All stored candidate lists in the order in which the ranker, given only the ids, would put them."""
     shop = Shop(spark, data_dir, store_dir)
     entries = live_candidates(shop, as_of).drop("score")
-    scored = score_with_ranker(spread(entries, "user_id", "item_id"), load_model(shop, RANK, model_version))
+    scored = score_with_ranker(scatter(entries, "user_id", "item_id"), load_model(shop, RANK, model_version))
     scores = scored.select(*entries.columns, "ctr", "cvr", "rank_score")
     return rank_all(scores, FEED_KEY, best_first(comparable("rank_score")), keys_like=entries)
 
@@ -85,16 +105,22 @@ def ranker_score_full_features(
 ) -> DataFrame:
     """The ranker's predictions for all stored candidates, given profiles, attributes, counts and preferences."""
     shop = Shop(spark, data_dir, store_dir)
-    pairs = spread(fully_described_pairs(shop, as_of), "user_id", "item_id")
+    pairs = scatter(fully_described_pairs(shop, as_of), "user_id", "item_id")
     scored = score_with_ranker(pairs, load_model(shop, RANK, model_version))
     return scored.select("user_id", "item_id", "ctr", "cvr", "rank_score")
 
 
 def recommend(recall: Recall, model: Model | None) -> DataFrame:
-    """The ranked items of each valid request. The others are written to quarantine."""
+    """The valid requests with their ranked ``answer``. The other requests are written to quarantine."""
     report = recall.shop.path("quarantine/feed_requests")
     invalid = recall.requests.where(~has_valid_size()).select("request_id", "user_id", "recall_size")
     if rejected := overwrite(invalid.hint("rebalance"), report).count():
         logger.warning("%d requests ask for an invalid number of items; they are listed in %s", rejected, report)
-    candidates = candidate_rows(recall.rankable())
-    return best_candidates(score_by_recall(candidates) if model is None else score_with_ranker(candidates, model))
+    candidates = recall.candidates()
+    scored = score_by_recall(candidates) if model is None else score_with_ranker(candidates, model)
+    return ranked_lists(recall.valid_requests, scored)
+
+
+def _ranked_answers(model: Model, recall: Recall) -> DataFrame:
+    stamps = {"model_version": F.lit(model.version), "snapshot_ms": F.lit(recall.as_of).cast("long")}
+    return answer_rows(recommend(recall, model)).select(*_ANSWER).withColumns(stamps)

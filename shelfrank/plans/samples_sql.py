@@ -14,7 +14,7 @@ SELECT event_id, user_id, item_id, event_ms, CASE WHEN behavior_type IN (1, 4) T
 FROM behavior_log WHERE behavior_type BETWEEN 1 AND 4 AND event_ms >= {AS_OF} - 7 * {DAY} AND event_ms < {AS_OF}"""
 
 TIME_SPLIT_GUARD = """
-SELECT event_id, user_id, item_id, event_ms, epoch_ms(updated_at) AS feature_time,
+SELECT event_id, user_id, item_id, event_ms, epoch_ms(date_trunc('millisecond', updated_at)) AS feature_time,
        count(*) FILTER ((feature_time < event_ms) IS NOT TRUE) OVER () AS dropped_total
 FROM behavior_log LEFT JOIN shop_items USING (item_id) WHERE behavior_type BETWEEN 1 AND 4
 QUALIFY feature_time < event_ms"""

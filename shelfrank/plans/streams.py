@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.events import OK, decode_for_features, describe_forwarded
 from shelfrank.operators.exposures import REQUEST_KEY, with_completion
+from shelfrank.operators.ingest import as_next_events
 from shelfrank.operators.profiles import behavior_counts, category_preferences, last_places, with_last_event_of_user
 from shelfrank.plans.inputs import live_candidates
 from shelfrank.runtime import widen
 from shelfrank.settings import DEFAULT_AS_OF, EXPOSURE
 from shelfrank.sources.shop import Shop
+from shelfrank.sources.store import AppendTable, KeyedTable
 from shelfrank.streaming.aggregates import Aggregate, HotItems, UserAggregate
 from shelfrank.streaming.collector import Collector, LogWriter
 from shelfrank.streaming.exposure_sets import ExposureSets
@@ -28,10 +30,16 @@ from shelfrank.streaming.user_state import UserFeatures, UserSequences
 class _Job:
     """One streaming job's own folder in the store, holding its tables and its progress."""
 
-    def __init__(self, name: str, spark: SparkSession, data_dir: str, store_dir: str | None, continuous: bool):
-        self.shop = Shop(spark, data_dir, store_dir)
-        self.tables = self.shop.path(f"streams/{name}/tables")
-        self.run = Run(self.shop.path(f"streams/{name}/progress"), continuous)
+    def __init__(self, name: str, shop: Shop, continuous: bool = False):
+        self.shop = shop
+        self.tables = shop.path(f"streams/{name}/tables")
+        self.run = Run(shop.path(f"streams/{name}/progress"), continuous)
+
+    def log_writer(self) -> LogWriter:
+        return LogWriter(self.shop.spark, f"{self.tables}/log")
+
+    def user_features(self, as_of: int, max_delay_ms: int | None = None) -> UserFeatures:
+        return UserFeatures(self.shop.spark, f"{self.tables}/features", self.run.clock(as_of), max_delay_ms)
 
     def messages(self) -> DataFrame:
         return widen(self.shop.source_stream("track_messages"), "message_id", like=self.shop.source("track_messages"))
@@ -46,7 +54,7 @@ def stream_collect_events(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, continuous: bool = False
 ) -> DataFrame:
     """Validate, enrich and forward tracking posts. Returns each post's fate and what was forwarded for it."""
-    job = _Job("collector", spark, data_dir, store_dir, continuous)
+    job = _Job("collector", Shop(spark, data_dir, store_dir), continuous)
     collector = Collector(spark, job.tables)
     await_all(collector.start(job.messages(), job.run))
     forwarded = describe_forwarded(collector.forwarded()).withColumn("accepted", F.lit(True))
@@ -57,8 +65,8 @@ def stream_behavior_log(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, continuous: bool = False
 ) -> DataFrame:
     """Append every event message that is a JSON object to a log, with defaults for what it lacks."""
-    job = _Job("behavior_log", spark, data_dir, store_dir, continuous)
-    writer = LogWriter(spark, job.tables)
+    job = _Job("behavior_log", Shop(spark, data_dir, store_dir), continuous)
+    writer = job.log_writer()
     await_all(writer.start(job.messages(), job.run))
     return writer.log.read()
 
@@ -70,10 +78,14 @@ def stream_user_state(
     *,
     as_of: int = DEFAULT_AS_OF,
     continuous: bool = False,
+    max_delay_ms: int | None = None,
 ) -> DataFrame:
-    """Keep each user's online features current. A part expires after 7 idle days, the purchases after 30."""
-    job = _Job("user_state", spark, data_dir, store_dir, continuous)
-    features = UserFeatures(spark, job.tables, job.run.clock(as_of))
+    """Keep each user's online features current. A part expires after 7 idle days, the purchases after 30.
+
+    By default no event is too late. ``max_delay_ms`` sets a limit, which lets expired state be forgotten.
+    """
+    job = _Job("user_state", Shop(spark, data_dir, store_dir), continuous)
+    features = job.user_features(as_of, max_delay_ms)
     await_all(features.start(job.messages(), job.run))
     return features.table.read().drop("last_writes")
 
@@ -85,15 +97,15 @@ def stream_event_path(
     *,
     as_of: int = DEFAULT_AS_OF,
     continuous: bool = False,
+    max_delay_ms: int | None = None,
 ) -> DataFrame:
     """Run the collector and its two consumers, the log and the user features, and reconcile them per user.
 
     Each consumer has its own progress, so one can be stopped or fall behind without holding up the other.
     """
-    job = _Job("event_path", spark, data_dir, store_dir, continuous)
+    job = _Job("event_path", Shop(spark, data_dir, store_dir), continuous)
     collector = Collector(spark, f"{job.tables}/forwarded")
-    writer = LogWriter(spark, f"{job.tables}/log")
-    features = UserFeatures(spark, f"{job.tables}/features", job.run.clock(as_of))
+    writer, features = job.log_writer(), job.user_features(as_of, max_delay_ms)
 
     queries = [collector.start(job.messages(), job.run)]
     if not continuous:
@@ -106,7 +118,7 @@ def stream_user_counters(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, continuous: bool = False
 ) -> DataFrame:
     """Keep each user's count of every behavior, and the time of their latest event, current."""
-    job = _Job("user_counters", spark, data_dir, store_dir, continuous)
+    job = _Job("user_counters", Shop(spark, data_dir, store_dir), continuous)
     return with_last_event_of_user(job.keep_aggregate(behavior_counts, ["user_id", "behavior_type"]))
 
 
@@ -114,7 +126,7 @@ def stream_user_sequences(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, continuous: bool = False
 ) -> DataFrame:
     """Keep each user's last 50 clicked, carted and purchased items current. A late event takes its place by time."""
-    job = _Job("user_sequences", spark, data_dir, store_dir, continuous)
+    job = _Job("user_sequences", Shop(spark, data_dir, store_dir), continuous)
     sequences = UserSequences(spark, job.tables)
     await_all(sequences.start(job.messages(), job.run))
     return sequences.table.read()
@@ -124,14 +136,14 @@ def stream_last_geo(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, continuous: bool = False
 ) -> DataFrame:
     """Keep each user's latest reported location current. An older report that arrives late changes nothing."""
-    return _Job("last_geo", spark, data_dir, store_dir, continuous).keep_aggregate(last_places, ["user_id"])
+    return _Job("last_geo", Shop(spark, data_dir, store_dir), continuous).keep_aggregate(last_places, ["user_id"])
 
 
 def stream_category_preferences(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, continuous: bool = False
 ) -> DataFrame:
     """Keep each user's interest in every category current."""
-    job = _Job("category_preferences", spark, data_dir, store_dir, continuous)
+    job = _Job("category_preferences", Shop(spark, data_dir, store_dir), continuous)
     return job.keep_aggregate(category_preferences, ["user_id", "item_category"])
 
 
@@ -144,7 +156,7 @@ def stream_hot_items(
     continuous: bool = False,
 ) -> DataFrame:
     """Keep popularity and the hot list current until the next nightly build. Each ``as_of`` is a job of its own."""
-    job = _Job(f"hot_items/{as_of}", spark, data_dir, store_dir, continuous)
+    job = _Job(f"hot_items/{as_of}", Shop(spark, data_dir, store_dir), continuous)
     items = HotItems(spark, job.tables)
     await_all(items.start(job.messages(), job.run, as_of))
     return items.hot.read()
@@ -159,7 +171,7 @@ def stream_exposure_completion(
     continuous: bool = False,
 ) -> DataFrame:
     """Keep count of the items that each recent request has shown, and flag the feeds that have run out."""
-    job = _Job("exposures", spark, data_dir, store_dir, continuous)
+    job = _Job("exposures", Shop(spark, data_dir, store_dir), continuous)
     sets = ExposureSets(spark, job.tables, job.run.clock(as_of))
     await_all(sets.start(job.shop.source_stream("behavior_log"), job.run))
     completion = with_completion(sets.table.read(), live_candidates(job.shop, as_of))
@@ -170,12 +182,46 @@ def stream_login_lockouts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, continuous: bool = False
 ) -> DataFrame:
     """Keep the table of address and username lockouts current as login attempts arrive, in any order."""
-    job = _Job("login_lockouts", spark, data_dir, store_dir, continuous)
+    job = _Job("login_lockouts", Shop(spark, data_dir, store_dir), continuous)
     watch = LoginWatch(spark, job.tables)
     await_all(watch.start(job.shop.source_stream("login_log"), job.run))
     return watch.table.read()
 
 
+def streamed_events_merge(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, as_of: int = DEFAULT_AS_OF
+) -> DataFrame:
+    """Take the events that the stream has logged since the last run into the log that the batch jobs read.
+
+    They get event ids there. Returns all events taken over so far. A job that was given no store first
+    lets ``stream_behavior_log`` catch up.
+    """
+    shop = Shop(spark, data_dir, store_dir)
+    if shop.is_scratch:
+        stream_behavior_log(spark, data_dir, shop.store_dir)
+    streamed = _written_by_one([_Job(name, shop).log_writer().log for name in ("behavior_log", "event_path")])
+    merged = shop.log.part("stream")
+    # A merged batch has the number of the last streamed batch in it.
+    done = max(merged.numbers(), default=-1)
+    if due := [number for number in streamed.numbers() if number > done]:
+        merged.append(as_next_events(streamed.batches(*due), "message_id", shop.log.read(), as_of), due[-1])
+    return merged.read()
+
+
+def live_user_features(shop: Shop, as_of: int) -> DataFrame:
+    """The online features that the stream has stored, as far as they are alive at ``as_of``."""
+    tables = [_Job(name, shop).user_features(as_of).table for name in ("user_state", "event_path")]
+    return _written_by_one(tables).read()
+
+
+def _written_by_one(tables: list[AppendTable] | list[KeyedTable]) -> AppendTable | KeyedTable:
+    """A consumer's table, whether it has run alone or as part of the whole event path."""
+    written = [table for table in tables if table.numbers()]
+    if len(written) != 1:
+        raise FileNotFoundError(f"expected a stream's output in exactly one of {[table.path for table in tables]}")
+    return written[0]
+
+
 def _reconcile(forwarded: DataFrame, log: DataFrame, features: DataFrame) -> DataFrame:
     usable = F.col("status") == OK
     decoded = decode_for_features(forwarded.withColumnRenamed("value", "body"), keep=["key"])

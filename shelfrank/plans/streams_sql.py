@@ -34,6 +34,11 @@ SELECT message_id, coalesce({member("userId")}, '') AS user_id, coalesce({member
        {member("requestId")} AS request_id, {member("scene")} AS scene, coalesce({member("source")}, 'kafka') AS source
 FROM ({POSTS}) WHERE post IS NOT NULL"""
 
+STREAMED_EVENTS_MERGE = f"""
+SELECT message_id - min(message_id) OVER () + (SELECT coalesce(max(event_id), 0) FROM behavior_log) + 1 AS event_id,
+       * EXCLUDE (message_id), make_timestamp_ms({AS_OF}) AS created_at
+FROM ({STREAM_BEHAVIOR_LOG})"""
+
 _STATE_WRITES = f"""
 SELECT *, CASE state WHEN 'sequence 4' THEN 30 ELSE 7 END * {DAY} AS idle
 FROM (SELECT *, unnest([

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -62,6 +63,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
+def scatter(rows: DataFrame, *keys: str) -> DataFrame:
+    """Like :func:`spread`, for rows just grouped or joined on ``keys``, where Spark would skip that shuffle."""
+    return rows.repartition(shuffle_width(rows.sparkSession), F.xxhash64(*keys))
+
+
 def widen(scan: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
     """Spread a file scan ahead of costly work per row, but only if it has fewer splits than there are cores.
 

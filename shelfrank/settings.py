@@ -3,6 +3,7 @@
 SECOND_MS = 1_000
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
+END_OF_TIME = 2**63 - 1
 
 SHOP_TIME_ZONE = "Asia/Shanghai"
 # The moment that jobs are run for unless they are given another: 2025-06-16 00:00 in the shop's zone.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.runtime import new_folder
 from shelfrank.sources.schemas import SOURCE_SCHEMAS
-from shelfrank.sources.store import AppendTable, SnapshotTable, no_rows
+from shelfrank.sources.store import AppendTable, SharedAppendTable, SnapshotTable, no_rows
 
 
 class Shop:
@@ -43,8 +43,8 @@ class Shop:
         return AppendTable(self.path(name), no_rows(self.spark, schema))
 
     @property
-    def log(self) -> AppendTable:
-        return AppendTable(self.path("behavior_log"), self.source("behavior_log"))
+    def log(self) -> SharedAppendTable:
+        return SharedAppendTable(self.path("behavior_log"), self.source("behavior_log"))
 
     @property
     def catalog(self) -> SnapshotTable:

@@ -7,6 +7,7 @@ readers that still use them; ``outdated`` lists them for a retention policy.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,14 +85,29 @@ class AppendTable(_NumberedFolders):
         numbers = self.numbers()
         return self.initial.unionByName(self._load(numbers)) if numbers else self.initial
 
-    def batch(self, number: int) -> DataFrame:
-        return self._load([number])
+    def batches(self, *numbers: int) -> DataFrame:
+        return self._load(numbers)
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add a batch, unless one with this number is there already, and return it as stored."""
         return self._write_once(rows, self._next_number() if number is None else number)
 
 
+class SharedAppendTable:
+    """An :class:`AppendTable` with several writers, each of which numbers its own batches."""
+
+    def __init__(self, path: str, initial: DataFrame):
+        self.path = path
+        self.initial = initial
+
+    def part(self, writer: str) -> AppendTable:
+        return AppendTable(f"{self.path}/{writer}", self.initial.limit(0))
+
+    def read(self) -> DataFrame:
+        writers = [folder.rpartition("/")[2] for folder in _glob(self.initial.sparkSession, f"{self.path}/*")]
+        return reduce(DataFrame.unionByName, [self.part(writer).read() for writer in writers], self.initial)
+
+
 class KeyedTable(_NumberedFolders):
     """A table with one row per key that a stream keeps current, one micro-batch at a time.
 

@@ -24,7 +24,8 @@ EVENT_SCHEMA = """event_id bigint, user_id string, item_id string, behavior_type
 def counted_events(messages: DataFrame) -> DataFrame:
     """The stream's usable events. How many were usable and how many skipped is reported."""
     usable = F.col("status") == OK
-    return feature_events(counting(decode_for_features(messages), ok=usable, skipped=~usable))
+    decoded = decode_for_features(messages, keep=["message_id", "received_at"])
+    return feature_events(counting(decoded, ok=usable, skipped=~usable))
 
 
 class UserAggregate:

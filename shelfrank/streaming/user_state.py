@@ -7,7 +7,8 @@ any order, which also lets every task condense a busy user's events before they
 """
 
 import heapq
-from collections import Counter
+import json
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
@@ -20,20 +21,17 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfrank.functions.arrays import or_empty
 from shelfrank.functions.scores import value_for
-from shelfrank.settings import PREFERENCE_WEIGHTS, SEQUENCES, STATE_IDLE_MS, STORED_SEQUENCE_LENGTH
+from shelfrank.functions.times import epoch_ms
+from shelfrank.settings import END_OF_TIME, PREFERENCE_WEIGHTS, SEQUENCES, STATE_IDLE_MS, STORED_SEQUENCE_LENGTH
 from shelfrank.sources.store import KeyedTable, no_rows
 from shelfrank.streaming.aggregates import counted_events
 from shelfrank.streaming.sinks import Run
 
 # The states that keep their latest values, and how many. All others keep a total per member.
 _LATEST_VALUES = {**dict.fromkeys(SEQUENCES, STORED_SEQUENCE_LENGTH), "last_geo": 1}
-_BUSY_USER_WRITES = 100
-_MAX_BUSY_USERS = 1_000
-
-_ENTRY_SCHEMA = """state string, first_ms bigint, last_ms bigint, event_ms bigint, event_id bigint,
-                   member string, amount double"""
-_CURRENT = {"state": "string", "last_ms": "bigint", "member": "string", "amount": "double"}
-_CURRENT_SCHEMA = ", ".join(["user_id string", *[f"{name} array<{kind}>" for name, kind in _CURRENT.items()]])
+# How many entries a task gathers before it condenses them and passes them on.
+_HELD_ENTRIES = 200_000
+_CURRENT_ENTRIES = "array<struct<state: string, last_ms: bigint, member: string, amount: double>>"
 
 
 class Entry(NamedTuple):
@@ -71,10 +69,6 @@ def _summary(lifetime: list[Entry], last_ms: int) -> list[Entry]:
     return [Entry(*span, 0, 0, member, amount) for member, amount in totals.items()]
 
 
-def _entries(rows: pd.DataFrame) -> list[Entry]:
-    return list(map(Entry, *(rows[name].tolist() for name in Entry._fields)))
-
-
 def _writes(events: DataFrame, states: Iterable[str]) -> DataFrame:
     """One :class:`Entry` for each of ``states`` that an event counts for."""
 
@@ -90,51 +84,72 @@ def _writes(events: DataFrame, states: Iterable[str]) -> DataFrame:
         write("category_scores", "item_category", value_for(behavior, PREFERENCE_WEIGHTS)),
     )
     return (
-        events.select("user_id", "event_id", "event_ms", F.inline(writes))
+        events.select("user_id", "received_at", "event_id", "event_ms", F.inline(writes))
         .where(F.col("state").isin(*states) & F.isnotnull("member") & F.isnotnull("amount"))
         .withColumns({"first_ms": F.col("event_ms"), "last_ms": F.col("event_ms")})
-        .select("user_id", *Entry._fields)
+        .select("user_id", epoch_ms(F.col("received_at")).alias("received_ms"), *Entry._fields)
     )
 
 
-def _condense_busy_users(idle_ms: Mapping[str, float], batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _condense(idle_ms: Mapping[str, float], batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Turn a task's writes into one row per user: their summaries as JSON, and the last time of arrival."""
+
     def flush() -> pd.DataFrame:
-        rows = [(user, *entry) for user in list(held) for entry in held.pop(user)]
-        return pd.DataFrame(rows, columns=["user_id", *Entry._fields])
+        rows = [(user, json.dumps(summarize(held.pop(user), idle_ms)), arrived.pop(user)) for user in list(held)]
+        return pd.DataFrame(rows, columns=["user_id", "entries", "received_ms"])
 
-    held: dict[str, list[Entry]] = {}
+    held, arrived = defaultdict(list), {}
     for batch in batches:
-        busy = batch.groupby("user_id")["state"].transform("size") >= _BUSY_USER_WRITES
-        for user, rows in batch[busy].groupby("user_id"):
-            held[user] = summarize(held.get(user, []) + _entries(rows), idle_ms)
-        yield batch[~busy]
-        if len(held) > _MAX_BUSY_USERS:
+        for user, received_ms, *entry in zip(*(batch[name].tolist() for name in batch.columns)):
+            held[user].append(Entry(*entry))
+            arrived[user] = max(received_ms, arrived.get(user, received_ms))
+        if sum(map(len, held.values())) >= _HELD_ENTRIES:
             yield flush()
     if held:
         yield flush()
 
 
-def current_states(events: DataFrame, idle_ms: Mapping[str, float]) -> DataFrame:
-    """For each user with new events, the ``entries`` of the last lifetime of every state in ``idle_ms``."""
+def current_states(events: DataFrame, idle_ms: Mapping[str, float], max_delay_ms: int | None = None) -> DataFrame:
+    """For each user with new events, the ``entries`` of the last lifetime of every state in ``idle_ms``.
+
+    With ``max_delay_ms``, a watermark trails the times of arrival, which no client's clock can disturb.
+    Lifetimes that had expired by the watermark are forgotten, and users once they have no others.
+    """
 
     def update(key: tuple[str], batches: Iterable[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
-        entries = list(map(Entry._make, stored.get[0])) if stored.exists else []
+        if stored.hasTimedOut:
+            stored.remove()
+            return
+        entries = _from_json(stored.get if stored.exists else ())
         for rows in batches:
-            entries = summarize(entries + _entries(rows), idle_ms)
-        stored.update((list(map(tuple, entries)),))
+            entries = summarize(entries + _from_json(rows["entries"]), idle_ms)
         ends = {entry.state: entry.last_ms for entry in entries}
-        current = [entry for entry in entries if entry.last_ms == ends[entry.state]]
-        yield pd.DataFrame({"user_id": key, **{name: [[getattr(e, name) for e in current]] for name in _CURRENT}})
-
-    changed = (
-        _writes(events, idle_ms)
-        .mapInPandas(partial(_condense_busy_users, idle_ms), f"user_id string, {_ENTRY_SCHEMA}")
-        .groupBy("user_id")
-        .applyInPandasWithState(
-            update, _CURRENT_SCHEMA, f"entries array<struct<{_ENTRY_SCHEMA}>>", "update", GroupStateTimeout.NoTimeout
-        )
+        current = [entry._asdict() for entry in entries if entry.last_ms == ends[entry.state]]
+        if max_delay_ms is not None:
+            watermark = stored.getCurrentWatermarkMs()
+            entries = [entry for entry in entries if entry.last_ms + idle_ms[entry.state] > watermark]
+            last_expiry = max(last_ms + idle_ms[state] for state, last_ms in ends.items())
+            stored.setTimeoutTimestamp(min(max(last_expiry, watermark + 1), END_OF_TIME))
+        stored.update((json.dumps(entries),))
+        yield pd.DataFrame({"user_id": key, "entries": [json.dumps(current)]})
+
+    condensed = _writes(events, idle_ms).mapInPandas(
+        partial(_condense, idle_ms), "user_id string, entries string, received_ms bigint"
+    )
+    if max_delay_ms is None:
+        timeout = GroupStateTimeout.NoTimeout
+    else:
+        timeout = GroupStateTimeout.EventTimeTimeout
+        timed = condensed.withColumn("received", F.timestamp_millis("received_ms"))
+        condensed = timed.withWatermark("received", f"{max_delay_ms} milliseconds")
+    changed = condensed.drop("received_ms").groupBy("user_id").applyInPandasWithState(
+        update, "user_id string, entries string", "entries string", "update", timeout
     )
-    return changed.select("user_id", F.arrays_zip(*_CURRENT).alias("entries"))
+    return changed.withColumn("entries", F.from_json("entries", _CURRENT_ENTRIES))
+
+
+def _from_json(documents: Iterable[str]) -> list[Entry]:
+    return [Entry(*values) for document in documents for values in json.loads(document)]
 
 
 def _of(state: str) -> Column:
@@ -167,8 +182,9 @@ class UserFeatures:
                 category_scores array<struct<item_category: string, score: double>>,
                 last_writes map<string, bigint>"""
 
-    def __init__(self, spark: SparkSession, path: str, now: Callable[[], int]):
+    def __init__(self, spark: SparkSession, path: str, now: Callable[[], int], max_delay_ms: int | None = None):
         self.now = now
+        self.max_delay_ms = max_delay_ms
         self.table = KeyedTable(path, no_rows(spark, self.SCHEMA), ["user_id"], self._surviving)
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
@@ -177,7 +193,7 @@ class UserFeatures:
             return F.sort_array(pairs.cast(self.table.initial.schema[column].dataType)).alias(column)
 
         last_writes = F.array_distinct(F.arrays_zip("entries.state", "entries.last_ms"))
-        changed = current_states(counted_events(messages), STATE_IDLE_MS).select(
+        changed = current_states(counted_events(messages), STATE_IDLE_MS, self.max_delay_ms).select(
             "user_id",
             totals("behavior_counts", "counters"),
             F.get(_of("counters")["last_ms"], 0).alias("last_event_ms"),
