@@ -13,14 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import or_empty
 from shelfrank.functions.hashing import vocabulary_index, vocabulary_indexes
-from shelfrank.settings import (
-    CROSS_FEATURES,
-    ITEM_COUNTS,
-    MODEL_SEQUENCE_LENGTH,
-    SEQUENCES,
-    UNKNOWN_TOKEN,
-    USER_COUNTS,
-)
+from shelfrank.settings import CROSS_FEATURES, ITEM_COUNTS, MODEL_SEQUENCE_LENGTH, SEQUENCES, UNKNOWN_TOKEN, USER_COUNTS
 
 # The features of each group, in the order in which the networks take them.
 USER_CATEGORICAL = ("user_id", "gender", "age_level")

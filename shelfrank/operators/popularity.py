@@ -9,14 +9,7 @@ from shelfrank.functions.times import period_number
 from shelfrank.operators.catalog import active_items
 from shelfrank.operators.ranks import top_n
 from shelfrank.operators.skew import salted_join
-from shelfrank.settings import (
-    DAY_MS,
-    GEO_CELL_LENGTH,
-    HOT_LIST_SIZE,
-    ITEM_COUNTS,
-    POPULARITY_DAYS,
-    POPULARITY_WEIGHTS,
-)
+from shelfrank.settings import DAY_MS, GEO_CELL_LENGTH, HOT_LIST_SIZE, ITEM_COUNTS, POPULARITY_DAYS, POPULARITY_WEIGHTS
 
 POPULARITY_SCHEMA = """item_id string, exposure_cnt_7d bigint, click_cnt_7d bigint, cart_cnt_7d bigint,
                        purchase_cnt_7d bigint, score double"""

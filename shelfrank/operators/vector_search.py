@@ -24,7 +24,7 @@ from shelfrank.functions.matrices import unit_rows
 from shelfrank.functions.scores import SCORE_STEPS, best_first, comparable
 from shelfrank.operators.ranks import top_n_per_key
 from shelfrank.operators.vector_index import Cells, VectorIndex, build_index, row_chunks
-from shelfrank.runtime import materialize, shuffle_width, spread
+from shelfrank.runtime import materialize, no_rows, shuffle_width, spread
 
 logger = logging.getLogger(__name__)
 
@@ -59,6 +59,8 @@ def nearest_items(
 
 def search_index(queries: DataFrame, index: VectorIndex, k: int, target_recall: float | None = None) -> DataFrame:
     """Search an index. A ``target_recall`` limits the cells visited to as many as that recall needs."""
+    if not index.cells:
+        return no_rows(queries.sparkSession, HIT_SCHEMA)
     queries = spread(queries.select("query_id", "embedding"), "query_id")
     members, sizes = _without_surplus_copies(index, k)
     probes = _probes_needed(queries, index.cells, members, k, target_recall) if target_recall else len(index.cells)
@@ -111,7 +113,7 @@ def _probes_needed(queries: DataFrame, cells: Cells, members: DataFrame, k: int,
     """How many of its nearest cells a query must visit, measured on the exact results of a few queries."""
     telling = queries.where(F.exists("embedding", lambda value: value != 0))
     sample = telling.orderBy(shuffle_key("calibration", 0, "query_id")).limit(_CALIBRATION_QUERIES).toArrow()
-    if not len(sample) or not len(cells):
+    if not len(sample):
         return 1
     numbered = sample.set_column(0, "query_id", pa.array(map(str, range(len(sample)))))
     exact = _search_flat(

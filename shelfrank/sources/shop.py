@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.runtime import new_folder
+from shelfrank.runtime import new_folder, no_rows
 from shelfrank.sources.schemas import SOURCE_SCHEMAS
-from shelfrank.sources.store import AppendTable, SharedAppendTable, SnapshotTable, no_rows
+from shelfrank.sources.store import AppendTable, SharedAppendTable, SnapshotTable
 
 
 class Shop:

@@ -30,11 +30,6 @@ def overwrite(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
-
-
 class _NumberedFolders:
     """A table that holds the rows of ``initial``, with their schema, until something is written."""
 

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.operators.events import OK, decode_for_features, decode_for_log, feature_events
 from shelfrank.operators.popularity import POPULARITY_SCHEMA, hottest, item_popularity
-from shelfrank.sources.store import KeyedTable, SnapshotTable, no_rows
+from shelfrank.runtime import no_rows
+from shelfrank.sources.store import KeyedTable, SnapshotTable
 from shelfrank.streaming.sinks import Run, counting
 
 Aggregate = Callable[[DataFrame], DataFrame]

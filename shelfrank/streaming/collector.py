@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.operators.events import collect_posts, decode_for_log
-from shelfrank.sources.store import AppendTable, no_rows
+from shelfrank.runtime import no_rows
+from shelfrank.sources.store import AppendTable
 from shelfrank.streaming.sinks import Run, counting
 
 

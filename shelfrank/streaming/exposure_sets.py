@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfrank.operators.exposures import EXPOSURE_KEY, REQUEST_KEY, shown, within_requests
 from shelfrank.operators.skew import salted_join
 from shelfrank.operators.timeline import lifetimes, merge_spans, write_spans
-from shelfrank.runtime import materialize
+from shelfrank.runtime import materialize, no_rows
 from shelfrank.settings import EXPOSURE_IDLE_MS
-from shelfrank.sources.store import AppendTable, KeyedTable, no_rows
+from shelfrank.sources.store import AppendTable, KeyedTable
 from shelfrank.streaming.sinks import Run
 
 # Nearly every live set began within this span. Older writes are read only when one did not.

@@ -20,8 +20,8 @@ from shelfrank.operators.lockouts import (
     window_states,
 )
 from shelfrank.operators.skew import salted_join
-from shelfrank.runtime import materialize
-from shelfrank.sources.store import KeyedTable, no_rows
+from shelfrank.runtime import materialize, no_rows
+from shelfrank.sources.store import KeyedTable
 from shelfrank.streaming.sinks import Run
 
 _LOCKOUT_KEY = ["key_kind", "login_id"]

@@ -22,8 +22,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from shelfrank.functions.arrays import or_empty
 from shelfrank.functions.scores import value_for
 from shelfrank.functions.times import epoch_ms
+from shelfrank.runtime import no_rows
 from shelfrank.settings import END_OF_TIME, PREFERENCE_WEIGHTS, SEQUENCES, STATE_IDLE_MS, STORED_SEQUENCE_LENGTH
-from shelfrank.sources.store import KeyedTable, no_rows
+from shelfrank.sources.store import KeyedTable
 from shelfrank.streaming.aggregates import counted_events
 from shelfrank.streaming.sinks import Run
 

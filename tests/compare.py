@@ -21,6 +21,11 @@ def sql_rows(data_dir: str, statement: str) -> list[dict]:
         return [dict(zip(names, row)) for row in result.fetchall()]
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 

@@ -16,7 +16,10 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs gain more from quick compilation than from fast code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.buffer.pageSize": "1m",
         # Neither UTC nor the shop's zone, since no result may depend on the session's.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -2,11 +2,13 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelfrank.cli import jobs
-from tests.compare import assert_same_rows, sql_rows
+from shelfrank.operators.skew import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS
+from tests.compare import assert_same_rows, physical_plan, rows_of, sql_rows
 
 
 def _statement(job) -> str | None:
@@ -14,18 +16,33 @@ def _statement(job) -> str | None:
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
-JOBS_WITH_SQL = [pytest.param(job, id=name) for name, job in jobs().items() if _statement(job)]
+JOBS = {name: job for name, job in jobs().items() if _statement(job)}
+SETUPS = {"sample shop": ("sample_data", DEFAULT_HOT_KEY_ROWS), "edge cases, keys split": ("awkward_data", 12)}
 
 
-@pytest.mark.parametrize("job", JOBS_WITH_SQL)
-def test_on_the_sample_shop(spark, sample_data, job):
-    expected = sql_rows(sample_data, _statement(job))
-    assert expected
-    assert_same_rows(job(spark, sample_data), expected)
+@pytest.fixture(scope="module", params=SETUPS)
+def runs(request, spark):
+    """The data folder and the selected jobs' pending results. Small jobs mostly wait, so several run at once."""
+    data_fixture, hot_key_rows = SETUPS[request.param]
+    data_dir, session = request.getfixturevalue(data_fixture), spark.newSession()
+    session.conf.set(HOT_KEY_ROWS, hot_key_rows)
 
+    def run(name: str) -> tuple[list[dict], str]:
+        result = JOBS[name](session, data_dir)
+        return rows_of(result), physical_plan(result)
 
-@pytest.mark.parametrize("job", JOBS_WITH_SQL)
-def test_on_edge_cases_with_hot_keys_split(spark, awkward_data, tiny_tasks, job):
-    expected = sql_rows(awkward_data, _statement(job))
-    assert expected
-    assert_same_rows(job(spark, awkward_data), expected)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield data_dir, {
+            test["name"]: pool.submit(run, test["name"]) for test in selected if test["runs"] == request.param
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_result_matches_sql(runs, name):
+    data_dir, results = runs
+    rows, plan = results[name].result()
+    assert rows
+    assert_same_rows(rows, sql_rows(data_dir, _statement(JOBS[name])))
+    assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))

@@ -2,7 +2,8 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from shelfrank.sources.store import AppendTable, KeyedTable, SharedAppendTable, SnapshotTable, no_rows
+from shelfrank.runtime import no_rows
+from shelfrank.sources.store import AppendTable, KeyedTable, SharedAppendTable, SnapshotTable
 from tests.compare import tuples
 from tests.shops import frame
 
