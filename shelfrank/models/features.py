@@ -41,6 +41,9 @@ EMBEDDING_WIDTH = 16
 # A slot names one row among all embedding tables: the feature's number times this, plus the row's index.
 SLOTS_PER_FEATURE = 2**32
 
+SETTINGS_SCHEMA = """vocabulary_sizes map<string, bigint>, means map<string, double>, stds map<string, double>,
+                     features array<string>, unknown_token string, embedding_width int, sequence_length int"""
+
 
 @dataclass(frozen=True)
 class FeatureSettings:
@@ -68,14 +71,16 @@ class FeatureSettings:
             self, means={row.feature: row.mean for row in fitted}, stds={row.feature: row.std for row in fitted}
         )
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        document = F.lit(json.dumps(asdict(self)))
-        spark.range(1, numPartitions=1).select(document).write.mode("overwrite").text(folder)
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """These settings as one row of ``SETTINGS_SCHEMA``."""
+        row = F.from_json(F.lit(json.dumps(asdict(self))), SETTINGS_SCHEMA)
+        return spark.range(1, numPartitions=1).select(F.inline(F.array(row)))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "FeatureSettings":
-        saved = json.loads(spark.read.text(folder).first().value)
-        return cls(**{**saved, "features": tuple(saved["features"])})
+    def from_table(cls, table: DataFrame) -> "FeatureSettings":
+        if (row := table.first()) is None:
+            raise LookupError("no feature settings have been saved")
+        return cls(**{**row.asDict(), "features": tuple(row.features)})
 
 
 class Encoder:

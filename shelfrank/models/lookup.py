@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from shelfrank.functions.matrices import to_matrix
 from shelfrank.models.features import EMBEDDING_WIDTH
-from shelfrank.runtime import shuffle_width
+from shelfrank.runtime import most_tasks, shuffle_width
 
 BLOCK_ROWS = 200_000
 # Examples per matrix product, so that a task's intermediate results stay in the processor's cache.
@@ -67,7 +67,7 @@ def map_blocks(
     """Run ``task`` on each of ``count`` blocks of examples, with the embedding rows of its ``slots``, if any."""
 
     def by_block(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(count, "block").groupBy("block")
+        return rows.repartitionById(min(count, most_tasks(rows.sparkSession)), "block").groupBy("block")
 
     def run(examples: pa.Table, block_rows: pa.Table) -> pa.Table:
         return task(examples, EmbeddingRows.from_arrow(block_rows))

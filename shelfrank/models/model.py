@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.matrices import to_matrix
-from shelfrank.models.features import CATEGORICAL, SCALED, SLOTS_PER_FEATURE, FeatureSettings
+from shelfrank.models.features import CATEGORICAL, SCALED, SETTINGS_SCHEMA, SLOTS_PER_FEATURE, FeatureSettings
 from shelfrank.models.networks import SHAPES, DenseWeights
-from shelfrank.sources.store import is_written
+from shelfrank.runtime import no_rows
+from shelfrank.sources.store import AppendTable
 
 TENSOR_SCHEMA = "tensor string, row_no int, row_values array<float>"
 _ARROW_TENSOR_SCHEMA = pa.schema({"tensor": pa.string(), "row_no": pa.int32(), "row_values": pa.list_(pa.float32())})
@@ -109,7 +110,7 @@ def import_model(weights: DataFrame, network: str) -> Model:
 
 
 class ModelStore:
-    """Models in ``<path>/<version>/<network>``. A model exists once its settings, written last, do."""
+    """Models in ``<path>/<version>/<network>``. Weights count once their settings, written last, are there."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -117,20 +118,23 @@ class ModelStore:
 
     def save(self, model: Model) -> Model:
         """Store a model, leaving all others alone, and return it as loaded again."""
-        folder = self._folder(model.version, model.network)
-        model.tensors().write.mode("overwrite").parquet(f"{folder}/weights")
-        model.settings.save(self.spark, f"{folder}/settings")
+        weights, settings = self._tables(model.version, model.network)
+        number = max(weights.numbers(), default=-1) + 1
+        weights.append(model.tensors(), number)
+        settings.append(model.settings.to_table(self.spark), number)
         return self.load(model.version, model.network)
 
     def load(self, version: str, network: str) -> Model:
-        folder = self._folder(version, network)
-        if not (is_written(self.spark, f"{folder}/settings") and is_written(self.spark, f"{folder}/weights")):
+        weights, settings = self._tables(version, network)
+        if not (saved := settings.numbers()):
             raise MissingModel(f"there is no {network} model of version {version} in {self.path}")
-        tensors = self.spark.read.schema(TENSOR_SCHEMA).parquet(f"{folder}/weights")
-        return Model.from_tensors(tensors, network, version, FeatureSettings.load(self.spark, f"{folder}/settings"))
+        feature_settings = FeatureSettings.from_table(settings.batches(saved[-1]))
+        return Model.from_tensors(weights.batches(saved[-1]), network, version, feature_settings)
 
-    def _folder(self, version: str, network: str) -> str:
-        return f"{self.path}/{version_folder(version)}/{network}"
+    def _tables(self, version: str, network: str) -> list[AppendTable]:
+        folder = f"{self.path}/{version_folder(version)}/{network}"
+        schemas = {"weights": TENSOR_SCHEMA, "settings": SETTINGS_SCHEMA}
+        return [AppendTable(f"{folder}/{name}", no_rows(self.spark, schema)) for name, schema in schemas.items()]
 
 
 def version_folder(version: str) -> str:

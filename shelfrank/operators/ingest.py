@@ -28,6 +28,12 @@ def csv_records(lines: DataFrame, kind: str) -> DataFrame:
     return split.select(*lines.columns, *fields, (F.size("fields") < len(names)).alias("is_short"))
 
 
+def first_header(lines: DataFrame, kind: str) -> str:
+    """The header of the first file of a kind, or that kind's field names if no file has one."""
+    headers = lines.where((F.col("file_kind") == kind) & (F.col("line_no") == 1))
+    return headers.agg(F.min_by("line_text", "line_id")).first()[0] or ",".join(CSV_FIELDS[kind])
+
+
 def judge_behavior_lines(lines: DataFrame, zone: str = SHOP_TIME_ZONE) -> DataFrame:
     """Typed behavior records with an ``outcome``: accepted, or the first reason to reject the line."""
     typed = csv_records(lines, "behavior").withColumns(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import numbers_below
-from shelfrank.runtime import materialize, shuffle_width
+from shelfrank.runtime import materialize, most_tasks
 
 HOT_KEY_ROWS = "spark.shelfrank.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -54,7 +54,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Hot
     rate = min(1.0, _SAMPLES_PER_HOT_KEY / rows_per_task)
     seen = rows.select(*keys).sample(rate, seed=0).groupBy(F.xxhash64(*keys)).count()
     hottest = seen.where(F.col("count") > rows_per_task * rate).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    most = 4 * shuffle_width(spark)
+    most = most_tasks(spark)
     return HotKeys(keys, {key: min(most, math.ceil(n / rate / rows_per_task) + 1) for key, n in hottest.collect()})
 
 
@@ -87,7 +87,7 @@ def cut_into_pieces(rows: DataFrame, hot: HotKeys, order: Sequence[Column | str]
     materialized, so that every later step and every retry sees the same ones.
     """
     marked = hot.with_tasks(rows)
-    count = min(sum(hot.tasks.values()), 4 * shuffle_width(rows.sparkSession))
+    count = min(sum(hot.tasks.values()), most_tasks(rows.sparkSession))
     ranges = marked.where(F.col("_tasks") > 1).drop("_tasks").repartitionByRange(count, *hot.keys, *order)
     pieces = materialize(ranges.withColumn(PIECE, F.spark_partition_id()))
     return marked.where(F.col("_tasks") == 1).drop("_tasks"), pieces

@@ -195,7 +195,7 @@ def _scan_tiles(
 
 
 def _best_in_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    items = items.sort_by("item_id")
+    queries, items = queries.sort_by("query_id"), items.sort_by("item_id")
     k = min(k, len(items))
     places, scores = np.zeros((len(queries), k), np.int64), np.zeros((len(queries), k))
     if places.size:

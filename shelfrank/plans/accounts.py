@@ -15,7 +15,6 @@ from shelfrank.operators.accounts import (
 from shelfrank.operators.lockouts import keyed_attempts, lockouts, window_states
 from shelfrank.runtime import materialize
 from shelfrank.sources.shop import Shop
-from shelfrank.sources.store import overwrite
 
 logger = logging.getLogger(__name__)
 
@@ -48,9 +47,8 @@ def account_profile_patch(spark: SparkSession, data_dir: str, store_dir: str | N
     shop = Shop(spark, data_dir, store_dir)
     edits = shop.source("account_edits")
     accounts = shop.accounts.replace(patch_profiles(shop.accounts.read(), edits))
-    report = shop.path("quarantine/account_edits")
-    if unknown := overwrite(edits_of_unknown_users(accounts, edits), report).count():
-        logger.warning("%d users have edits but no account; they are listed in %s", unknown, report)
+    if unknown := shop.save("quarantine/account_edits", edits_of_unknown_users(accounts, edits)).count():
+        logger.warning("%d users have edits but no account; they are listed in quarantine/account_edits", unknown)
     return accounts.select("user_id", "username", *PROFILE_FIELDS)
 
 

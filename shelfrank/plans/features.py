@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.models.features import (
     ITEM_CATEGORICAL,
     ITEM_CONTINUOUS,
+    SETTINGS_SCHEMA,
     USER_CATEGORICAL,
     USER_CONTINUOUS,
     FeatureSettings,
@@ -33,7 +34,7 @@ from shelfrank.plans.samples import trainable_samples
 from shelfrank.runtime import materialize, widen
 from shelfrank.settings import CROSS_FEATURES, DAY_MS, DEFAULT_AS_OF, TRAINING_DAYS, USER_COUNTS
 from shelfrank.sources.shop import Shop
-from shelfrank.sources.store import overwrite
+from shelfrank.sources.store import SnapshotTable
 
 
 def rolling_user_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -71,7 +72,7 @@ def normalizer_fit(
     shop = Shop(spark, data_dir, store_dir)
     users = fit_moments(as_user_features(rolling_user_counts(spark, data_dir, store_dir)), USER_CONTINUOUS)
     moments = materialize(users.union(fit_moments(_item_counts(shop, as_of), ITEM_CONTINUOUS)))
-    FeatureSettings().scaled_by(moments).save(spark, _fitted_settings(shop))
+    _fitted_settings(shop).replace(FeatureSettings().scaled_by(moments).to_table(spark))
     name = F.split("feature", "_", 2)
     return moments.select(name[0].alias("side"), name[1].alias("feature"), "value_count", "mean", "std")
 
@@ -140,7 +141,7 @@ def write_exposure_set(shop: Shop, as_of: int, days: int = TRAINING_DAYS) -> Dat
         F.array(*USER_CONTINUOUS).alias("user_counts"),
         F.when(F.isnotnull("feature_time"), checked).alias("item_counts"),
     )
-    return overwrite(rows, shop.path("ranking_training_set"))
+    return shop.overwrite_folder("ranking_training_set", rows)
 
 
 def with_attributes(shop: Shop, pairs: DataFrame) -> DataFrame:
@@ -183,11 +184,11 @@ def _item_history(log: DataFrame, as_of: int) -> DataFrame:
     return materialize(popularity_history(log, as_of).withColumnRenamed("snapshot_ms", "feature_time").drop("score"))
 
 
-def _fitted_settings(shop: Shop) -> str:
-    return shop.path("feature_settings")
+def _fitted_settings(shop: Shop) -> SnapshotTable:
+    return shop.snapshot_table("feature_settings", SETTINGS_SCHEMA)
 
 
 def _scaling(shop: Shop, fitted: bool) -> FeatureSettings:
     if fitted:
-        return FeatureSettings.load(shop.spark, _fitted_settings(shop))
+        return FeatureSettings.from_table(_fitted_settings(shop).read())
     return imported_scaling(shop.source("model_weights"))

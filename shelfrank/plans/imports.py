@@ -1,6 +1,7 @@
 """Importing raw CSV files into the catalog, its tags and the behavior log."""
 
 import logging
+import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from shelfrank.operators.ingest import (
     ACCEPTED,
     as_next_events,
     csv_records,
+    first_header,
     first_lines,
     is_accepted,
     judge_behavior_lines,
@@ -22,9 +24,9 @@ from shelfrank.operators.ingest import (
 from shelfrank.operators.merges import first_per_key
 from shelfrank.runtime import materialize, widen
 from shelfrank.settings import DEFAULT_AS_OF, SHOP_TIME_ZONE
-from shelfrank.sources.csv_files import read_lines, write_records
+from shelfrank.sources.csv_files import read_lines, write_lines
 from shelfrank.sources.shop import Shop
-from shelfrank.sources.store import AppendTable, SharedAppendTable, SnapshotTable, overwrite
+from shelfrank.sources.store import AppendTable, SharedAppendTable, SnapshotTable
 
 logger = logging.getLogger(__name__)
 
@@ -130,12 +132,15 @@ def user_sample_export(
 ) -> DataFrame:
     """Export the whole histories of some random users as CSV, a small but realistic input for trials."""
     shop = Shop(spark, data_dir, store_dir)
-    records = csv_records(shop.source("import_lines").where(F.col("line_text") != ""), "behavior")
+    lines = shop.source("import_lines")
+    records = csv_records(lines.where(F.col("line_text") != ""), "behavior").select("line_id", "user_id", "line_text")
     if records.isEmpty():
         raise FileNotFoundError(f"there are no behavior lines to sample in {shop.data_dir}")
-    kept = materialize(sample_users(records.drop("line_text"), users, seed))
-    write_records(kept, "behavior", shop.path("user_sample"))
-    return kept.select("line_id", "user_id")
+    kept = materialize(sample_users(records, users, seed))
+    folder = shop.path(f"user_samples/{uuid.uuid4().hex}")
+    write_lines(kept, first_header(lines, "behavior"), folder)
+    logger.info("the sample is in %s", folder)
+    return kept.drop("line_text")
 
 
 def _lines(shop: Shop) -> DataFrame:
@@ -162,7 +167,7 @@ def _set_rejects_aside(shop: Shop, judged: DataFrame, kind: str) -> tuple[DataFr
     """Quarantine and report the rejected lines; return the accepted records and the number rejected."""
     judged = materialize(judged.withColumn("line_text", F.when(~is_accepted(), F.col("line_text"))))
     rejected = judged.where(~is_accepted()).select("line_id", *_LINE_KEY, "line_text", F.col("outcome").alias("reason"))
-    overwrite(rejected.hint("rebalance"), shop.path(f"quarantine/{kind}_lines"))
+    shop.save(f"quarantine/{kind}_lines", rejected.hint("rebalance"))
     counts = dict(judged.groupBy("outcome").count().collect())
     accepted = counts.pop(ACCEPTED, 0)
     logger.info("%s lines: %d accepted, %d skipped %s", kind, accepted, sum(counts.values()), counts)

@@ -17,10 +17,9 @@ from shelfrank.plans.features import fully_described_pairs
 from shelfrank.plans.inputs import live_candidates, load_model
 from shelfrank.plans.recall import Recall
 from shelfrank.plans.streams import live_user_features, stream_user_state
-from shelfrank.runtime import scatter
+from shelfrank.runtime import materialize, scatter
 from shelfrank.settings import DEFAULT_AS_OF
 from shelfrank.sources.shop import Shop
-from shelfrank.sources.store import overwrite
 
 logger = logging.getLogger(__name__)
 
@@ -91,8 +90,8 @@ def ranker_score_candidates(
     shop = Shop(spark, data_dir, store_dir)
     entries = live_candidates(shop, as_of).drop("score")
     scored = score_with_ranker(scatter(entries, "user_id", "item_id"), load_model(shop, RANK, model_version))
-    scores = scored.select(*entries.columns, "ctr", "cvr", "rank_score")
-    return rank_all(scores, FEED_KEY, best_first(comparable("rank_score")), keys_like=entries)
+    scores = materialize(scored.select(*entries.columns, "ctr", "cvr", "rank_score"))
+    return rank_all(scores, FEED_KEY, best_first(comparable("rank_score")))
 
 
 def ranker_score_full_features(
@@ -112,10 +111,9 @@ def ranker_score_full_features(
 
 def recommend(recall: Recall, model: Model | None) -> DataFrame:
     """The valid requests with their ranked ``answer``. The other requests are written to quarantine."""
-    report = recall.shop.path("quarantine/feed_requests")
     invalid = recall.requests.where(~has_valid_size()).select("request_id", "user_id", "recall_size")
-    if rejected := overwrite(invalid.hint("rebalance"), report).count():
-        logger.warning("%d requests ask for an invalid number of items; they are listed in %s", rejected, report)
+    if rejected := recall.shop.save("quarantine/feed_requests", invalid.hint("rebalance")).count():
+        logger.warning("%d requests have an invalid size; they are listed in quarantine/feed_requests", rejected)
     candidates = recall.candidates()
     scored = score_by_recall(candidates) if model is None else score_with_ranker(candidates, model)
     return ranked_lists(recall.valid_requests, scored)

@@ -179,11 +179,20 @@ def stream_exposure_completion(
 
 
 def stream_login_lockouts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, continuous: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    as_of: int = DEFAULT_AS_OF,
+    continuous: bool = False,
+    max_delay_ms: int | None = None,
 ) -> DataFrame:
-    """Keep the table of address and username lockouts current as login attempts arrive, in any order."""
+    """Keep the table of address and username lockouts current as login attempts arrive, in any order.
+
+    By default no attempt is too late. ``max_delay_ms`` promises a limit, which lets older ones be forgotten.
+    """
     job = _Job("login_lockouts", Shop(spark, data_dir, store_dir), continuous)
-    watch = LoginWatch(spark, job.tables)
+    watch = LoginWatch(spark, job.tables, job.run.clock(as_of), max_delay_ms)
     await_all(watch.start(job.shop.source_stream("login_log"), job.run))
     return watch.table.read()
 

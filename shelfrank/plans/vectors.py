@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.functions.scores import SCORE_STEPS, comparable
 from shelfrank.models.features import ITEM_CATEGORICAL
 from shelfrank.models.model import MissingModel, Model
 from shelfrank.models.networks import RECALL
@@ -16,7 +17,7 @@ from shelfrank.plans.inputs import candidate_pairs, load_model
 from shelfrank.runtime import materialize, widen
 from shelfrank.settings import DEFAULT_AS_OF, SEQUENCES, VECTOR_RECALL_SIZE
 from shelfrank.sources.shop import Shop
-from shelfrank.sources.store import SnapshotTable, is_written, overwrite
+from shelfrank.sources.store import SnapshotTable
 
 _COLLECTION_SCHEMA = """item_id string, embedding array<float>, item_category string, model_version string,
                         updated_ms bigint"""
@@ -60,7 +61,7 @@ def model_vector_recall(
     model = load_model(shop, RECALL, model_version)
     users = user_vectors(shop, users_of(shop.source("feed_requests")), model)
     items = materialize(_active_item_vectors(shop, model))
-    return nearest_for_users(users, items, size).select("user_id", "rank", "item_id", "score")
+    return as_ranking(nearest_for_users(users, items, size))
 
 
 def pair_similarity(
@@ -127,19 +128,24 @@ def nearest_for_users(users: DataFrame, items: DataFrame, k: int, target_recall:
     return nearest_items(as_queries(users), items, k, target_recall).withColumnRenamed("query_id", "user_id")
 
 
+def as_ranking(hits: DataFrame) -> DataFrame:
+    """Search results with their scores cut to the decimals that decided the order, so that they never rise."""
+    return hits.select("user_id", "rank", "item_id", (comparable("score") / SCORE_STEPS).alias("score"))
+
+
 def stored_index(shop: Shop, items: DataFrame) -> VectorIndex:
     """The index of exactly these vectors, built on first use.
 
     It is filed under a fingerprint of the vectors, so a new collection can never meet an old index.
     """
     count, digest = items.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("item_id", "embedding")))).first()
-    members_dir, cells_dir = (shop.path(f"vector_index/{count}-{digest}/{part}") for part in ("members", "cells"))
-    if not is_written(shop.spark, cells_dir):
+    members = shop.snapshot_table(f"vector_index/{count}-{digest}/members", MEMBER_SCHEMA)
+    cells = shop.snapshot_table(f"vector_index/{count}-{digest}/cells", CELL_SCHEMA)
+    if not cells.numbers():
         index = build_index(items)
-        overwrite(index.members, members_dir)
-        overwrite(shop.spark.createDataFrame(index.cells.to_arrow()), cells_dir)
-    cells = Cells.from_arrow(shop.spark.read.schema(CELL_SCHEMA).parquet(cells_dir).toArrow())
-    return VectorIndex(cells, shop.spark.read.schema(MEMBER_SCHEMA).parquet(members_dir))
+        members.replace(index.members)
+        cells.replace(shop.spark.createDataFrame(index.cells.to_arrow()))
+    return VectorIndex(Cells.from_arrow(cells.read().toArrow()), members.read())
 
 
 def _active_item_vectors(shop: Shop, model: Model) -> DataFrame:

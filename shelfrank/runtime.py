@@ -24,15 +24,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unnamed."""
+    """The folder that every executor can reach. Only a session on a single machine may leave it unnamed."""
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        if not runs_in_one_process(spark):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder on storage that all executors share")
         folder = tempfile.mkdtemp(prefix="shelfrank-")
     if spark.sparkContext.getCheckpointDir() is None:
@@ -51,6 +47,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_scratch_table(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Like :func:`materialize`, as Parquet. Loops need this: a checkpoint's size estimate squares each time."""
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
@@ -60,6 +63,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def most_tasks(spark: SparkSession) -> int:
+    """The most tasks worth splitting one piece of work into on this cluster."""
+    return 4 * max(shuffle_width(spark), spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` at full width, ahead of work that is heavy for the few bytes it reads.
 

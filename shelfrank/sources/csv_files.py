@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators.skew import running
-from shelfrank.runtime import materialize
-from shelfrank.sources.schemas import CSV_FIELDS
-
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+from shelfrank.runtime import materialize, no_rows, shuffle_width
+from shelfrank.sources.schemas import SOURCE_SCHEMAS
+from shelfrank.sources.store import find_paths
 
 
 def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The files at ``paths[kind]`` as numbered lines, ready for import.
+    """The files at ``paths[kind]`` as numbered lines, ready for import. A path that is not there has none.
 
     Large files are read in splits by many tasks. A line's number is its place in its split plus the
     lengths of the splits before it, so no file has to be sorted or read by one task.
@@ -28,7 +27,10 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
             F.col("value").alias("line_text"),
         )
         for kind, path in paths.items()
+        if find_paths(spark, path)
     ]
+    if not files:
+        return no_rows(spark, SOURCE_SCHEMAS["import_lines"])
     lines = materialize(reduce(DataFrame.union, files).withColumn("serial", F.monotonically_increasing_id()))
     splits = lines.groupBy(*split).agg(F.max("serial").alias("last_serial"), F.count("*").alias("last_line_no"))
     splits = splits.withColumns({"last_line_id": F.col("last_line_no"), "upload": F.lit(0)})
@@ -45,6 +47,11 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     )
 
 
-def write_records(records: DataFrame, kind: str, folder: str) -> None:
-    """Write the fields of one kind of file as CSV, with that kind's header at the top of every part."""
-    records.select(*CSV_FIELDS[kind]).write.mode("overwrite").csv(folder, emptyValue="", **_DIALECT)
+def write_lines(lines: DataFrame, header: str, folder: str) -> None:
+    """Write lines exactly as they were read into a new folder, as CSV files that each begin with ``header``."""
+    spark = lines.sparkSession
+    files = shuffle_width(spark)
+    headers = spark.range(files).select(F.col("id").alias("file"), F.lit(header).alias("line_text"))
+    dealt = lines.select(F.pmod(F.xxhash64("line_id"), F.lit(files)).alias("file"), "line_id", "line_text")
+    by_file = dealt.unionByName(headers, allowMissingColumns=True).repartitionById(files, F.col("file").cast("int"))
+    by_file.sortWithinPartitions(F.asc_nulls_first("line_id")).select("line_text").write.text(folder)

@@ -7,6 +7,8 @@ from shelfrank.runtime import new_folder, no_rows
 from shelfrank.sources.schemas import SOURCE_SCHEMAS
 from shelfrank.sources.store import AppendTable, SharedAppendTable, SnapshotTable
 
+_STREAM_BYTES_PER_CORE = 256 * 2**20
+
 
 class Shop:
     """The tables of one shop.
@@ -25,11 +27,10 @@ class Shop:
     def source(self, name: str) -> DataFrame:
         return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
-    def source_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A source table as a stream, which also picks up files that are added later."""
-        reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def source_stream(self, name: str) -> DataFrame:
+        """A source table as a stream, which works off a backlog in steps and picks up files added later."""
+        batch_bytes = self.spark.sparkContext.defaultParallelism * _STREAM_BYTES_PER_CORE
+        reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
         # A stream rejects the path of a single file, but takes a pattern that matches a file or a folder.
         return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
 
@@ -39,6 +40,15 @@ class Shop:
     def snapshot_table(self, name: str, schema: str) -> SnapshotTable:
         return SnapshotTable(self.path(name), no_rows(self.spark, schema))
 
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table that takes its schema from its rows, and return them as stored."""
+        return SnapshotTable(self.path(name), rows).replace(rows)
+
+    def overwrite_folder(self, name: str, rows: DataFrame) -> DataFrame:
+        """Overwrite a plain Parquet folder, for data that other tools read too, and return the rows as stored."""
+        rows.write.mode("overwrite").parquet(self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
     def append_table(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.path(name), no_rows(self.spark, schema))
 

@@ -2,10 +2,11 @@
 
 Every write goes to a new numbered folder, which counts only once Spark has put its ``_SUCCESS`` marker
 there. So a job can read the table it replaces, a stopped job leaves nothing half written, and a numbered
-write is never applied twice. A table has one writer at a time. Outdated folders are left in place for
-readers that still use them; ``outdated`` lists them for a retention policy.
+write is never applied twice. A table has one writer at a time. Nothing is ever deleted, since readers may
+still be using it; ``outdated`` lists the folders that a retention policy can remove.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -13,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, on any file system that Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return [match.getPath().toString() for match in matches or ()]
@@ -21,13 +23,7 @@ def _glob(spark: SparkSession, pattern: str) -> list[str]:
 
 def is_written(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` has finished."""
-    return bool(_glob(spark, f"{folder}/_SUCCESS"))
-
-
-def overwrite(rows: DataFrame, folder: str) -> DataFrame:
-    """Write a plain Parquet folder and return the rows as read back from it."""
-    rows.write.mode("overwrite").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return bool(find_paths(spark, f"{folder}/_SUCCESS"))
 
 
 class _NumberedFolders:
@@ -40,52 +36,54 @@ class _NumberedFolders:
 
     def numbers(self) -> list[int]:
         """The finished writes, oldest first."""
-        return sorted(int(marker.split("/")[-2]) for marker in _glob(self.spark, f"{self.path}/*/_SUCCESS"))
+        return list(self._folders())
 
-    def _next_number(self) -> int:
-        return max(self.numbers(), default=-1) + 1
+    def _folders(self) -> dict[int, str]:
+        folders = [marker.rpartition("/")[0] for marker in sorted(find_paths(self.spark, f"{self.path}/*/_SUCCESS"))]
+        return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{number:010d}"
+    def _load(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self.initial.schema).parquet(*folders)
 
-    def _load(self, numbers: Sequence[int]) -> DataFrame:
-        return self.spark.read.schema(self.initial.schema).parquet(*map(self._folder, numbers))
-
-    def _write_once(self, rows: DataFrame, number: int) -> DataFrame:
-        if not is_written(self.spark, self._folder(number)):
-            typed = [F.col(name).cast(data_type) for name, data_type in self.initial.dtypes]
-            rows.select(*typed).write.mode("overwrite").parquet(self._folder(number))
-        return self._load([number])
+    def _write_once(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        folders = self._folders()
+        if number is None:
+            number = max(folders, default=-1) + 1
+        if number not in folders:
+            folders[number] = f"{self.path}/{number:010d}-{uuid.uuid4().hex[:8]}"
+            rows.select(*self.initial.columns).to(self.initial.schema.toNullable()).write.parquet(folders[number])
+        return self._load(folders[number])
 
 
 class SnapshotTable(_NumberedFolders):
     """A table that is replaced whole."""
 
     def read(self) -> DataFrame:
-        numbers = self.numbers()
-        return self._load(numbers[-1:]) if numbers else self.initial
+        folders = list(self._folders().values())
+        return self._load(folders[-1]) if folders else self.initial
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` under the table's schema and return them as stored."""
-        return self._write_once(rows, self._next_number())
+        return self._write_once(rows)
 
     def outdated(self) -> list[str]:
-        return [self._folder(number) for number in self.numbers()[:-1]]
+        return list(self._folders().values())[:-1]
 
 
 class AppendTable(_NumberedFolders):
     """A table that grows batch by batch. Its initial rows stay where they are and are never copied."""
 
     def read(self) -> DataFrame:
-        numbers = self.numbers()
-        return self.initial.unionByName(self._load(numbers)) if numbers else self.initial
+        folders = self._folders().values()
+        return self.initial.unionByName(self._load(*folders)) if folders else self.initial
 
     def batches(self, *numbers: int) -> DataFrame:
-        return self._load(numbers)
+        folders = self._folders()
+        return self._load(*[folders[number] for number in numbers])
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add a batch, unless one with this number is there already, and return it as stored."""
-        return self._write_once(rows, self._next_number() if number is None else number)
+        return self._write_once(rows, number)
 
 
 class SharedAppendTable:
@@ -99,7 +97,7 @@ class SharedAppendTable:
         return AppendTable(f"{self.path}/{writer}", self.initial.limit(0))
 
     def read(self) -> DataFrame:
-        writers = [folder.rpartition("/")[2] for folder in _glob(self.initial.sparkSession, f"{self.path}/*")]
+        writers = [folder.rpartition("/")[2] for folder in find_paths(self.initial.sparkSession, f"{self.path}/*")]
         return reduce(DataFrame.unionByName, [self.part(writer).read() for writer in writers], self.initial)
 
 
@@ -127,9 +125,9 @@ class KeyedTable(_NumberedFolders):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a given batch."""
-        numbers = self._in_use(before)
-        rows = self._load(numbers) if numbers else self.initial
-        if len(numbers) > 1:
+        folders = self._in_use(before).values()
+        rows = self._load(*folders) if folders else self.initial
+        if len(folders) > 1:
             values = F.struct(*[name for name in rows.columns if name not in self.keys])
             latest = rows.groupBy(*self.keys).agg(F.max_by(values, "_batch").alias("latest"))
             rows = latest.select(*self.keys, "latest.*")
@@ -138,17 +136,22 @@ class KeyedTable(_NumberedFolders):
     def upsert(self, changes: DataFrame, batch: int, delete: Column | None = None) -> None:
         """Store each changed row under its key, or remove the key where ``delete`` holds."""
         rows = changes.select(*self.columns, (F.lit(False) if delete is None else delete).alias("_deleted"))
-        earlier = self._in_use(batch)
-        if not earlier or earlier[0] // self.rewrite_every != batch // self.rewrite_every:
+        if not any(self._same_rewrite(batch, earlier) for earlier in self._in_use(batch)):
             untouched = self.read(batch).join(rows, self.keys, "left_anti")
             rows = rows.where(~F.col("_deleted")).unionByName(untouched.withColumn("_deleted", F.lit(False)))
         self._write_once(rows.withColumn("_batch", F.lit(batch)), batch)
 
     def outdated(self) -> list[str]:
-        in_use = self._in_use(None)
-        return [self._folder(number) for number in self.numbers() if number < in_use[0]]
+        """What neither a reader nor a repeat of the last batch needs."""
+        folders = self._folders()
+        needed = self._in_use(max(folders, default=0)) | self._in_use(None)
+        return [folder for number, folder in folders.items() if number not in needed]
 
-    def _in_use(self, before: int | None) -> list[int]:
+    def _in_use(self, before: int | None) -> dict[int, str]:
         """The last whole rewrite and the batches since."""
-        numbers = [number for number in self.numbers() if before is None or number < before]
-        return [n for n in numbers if n // self.rewrite_every == numbers[-1] // self.rewrite_every]
+        folders = {number: folder for number, folder in self._folders().items() if before is None or number < before}
+        last = max(folders, default=0)
+        return {number: folder for number, folder in folders.items() if self._same_rewrite(number, last)}
+
+    def _same_rewrite(self, batch: int, other: int) -> bool:
+        return batch // self.rewrite_every == other // self.rewrite_every

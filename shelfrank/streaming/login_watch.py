@@ -5,6 +5,8 @@ therefore stored with the window that each fell into. A micro-batch replays a ke
 the window that its earliest new attempt may have joined; nothing before that can change.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,14 +27,20 @@ from shelfrank.sources.store import KeyedTable
 from shelfrank.streaming.sinks import Run
 
 _LOCKOUT_KEY = ["key_kind", "login_id"]
+_LONGEST_WINDOW_MS = max(rule.window_ms for rule in RULES.values())
 
 
 class LoginWatch:
-    """Keeps a table of all lockouts current."""
+    """Keeps a table of all lockouts current. With ``max_delay_ms``, attempts are kept only that long."""
+
+    def __init__(self, spark: SparkSession, path: str, now: Callable[[], int], max_delay_ms: int | None = None):
+        def replayable(attempts: DataFrame) -> DataFrame:
+            if max_delay_ms is None:
+                return attempts
+            return attempts.where(F.col("at_ms") > now() - max_delay_ms - _LONGEST_WINDOW_MS)
 
-    def __init__(self, spark: SparkSession, path: str):
         states = no_rows(spark, f"{ATTEMPT_SCHEMA}, until_ms bigint, failures bigint")
-        self.attempts = KeyedTable(f"{path}/attempts", states, [*ATTEMPT_KEY, *ATTEMPT_ORDER])
+        self.attempts = KeyedTable(f"{path}/attempts", states, [*ATTEMPT_KEY, *ATTEMPT_ORDER], replayable)
         self.table = KeyedTable(f"{path}/lockouts", no_rows(spark, LOCKOUT_SCHEMA), _LOCKOUT_KEY)
 
     def start(self, logins: DataFrame, run: Run) -> StreamingQuery:
@@ -51,8 +59,7 @@ class LoginWatch:
         stored = self.attempts.read(before=batch)
         if batch == 0 or new.isEmpty():
             return stored.limit(0)
-        longest_window = max(rule.window_ms for rule in RULES.values())
-        recent = stored.where(F.col("at_ms") > new.agg(F.min("at_ms")).first()[0] - longest_window)
+        recent = stored.where(F.col("at_ms") > new.agg(F.min("at_ms")).first()[0] - _LONGEST_WINDOW_MS)
 
         moment = F.struct(*ATTEMPT_ORDER)
         first_new = new.groupBy(*ATTEMPT_KEY).agg(F.min(moment).alias("first_new"))

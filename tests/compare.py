@@ -4,7 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources.schemas import SOURCE_SCHEMAS
 
@@ -26,6 +26,11 @@ def physical_plan(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def stored(spark: SparkSession, table_path: str) -> DataFrame:
+    """The files of a stored table's last finished write, read without the library."""
+    return spark.read.parquet(str(max(Path(table_path).glob("*/_SUCCESS")).parent))
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 

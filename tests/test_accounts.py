@@ -8,7 +8,7 @@ from shelfrank.operators.lockouts import ATTEMPT_SCHEMA, Rule, keyed_attempts, l
 from shelfrank.operators.skew import HOT_KEY_ROWS
 from shelfrank.plans import accounts
 from shelfrank.sources.shop import Shop
-from tests.compare import tuples
+from tests.compare import stored, tuples
 from tests.shops import at, frame
 
 RULES = {"ip": Rule(5, 60_000), "user": Rule(3, 60_000)}
@@ -32,9 +32,9 @@ def test_edits_are_stored_and_can_be_applied_again(spark, shop_with, store, capl
     for _ in range(2):
         accounts.account_profile_patch(spark, data, store)
         accounts.account_roles_replace(spark, data, store)
-        stored = tuples(Shop(spark, data, store).accounts.read(), "user_id", "nickname", "phone", "role_codes")
-        assert stored == [("a", "new", "1", []), ("b", None, None, ["USER"])]
-    assert tuples(spark.read.parquet(f"{store}/quarantine/account_edits")) == [("nobody", 1)]
+        updated = tuples(Shop(spark, data, store).accounts.read(), "user_id", "nickname", "phone", "role_codes")
+        assert updated == [("a", "new", "1", []), ("b", None, None, ["USER"])]
+    assert tuples(stored(spark, f"{store}/quarantine/account_edits")) == [("nobody", 1)]
     assert "1 users have edits but no account" in caplog.text
 
 

@@ -9,7 +9,7 @@ from shelfrank.plans.inputs import live_caches, live_candidates
 from shelfrank.settings import DAY_MS
 from shelfrank.sources.shop import Shop
 from tests.by_hand import HandModel, source_rows, with_ranks
-from tests.compare import assert_same_rows, rows_of, sql_rows, tuples
+from tests.compare import stored, assert_same_rows, rows_of, sql_rows, tuples
 from tests.shops import NOW, listed, post, random_model
 
 
@@ -37,7 +37,7 @@ def test_recommendations_match_the_ranker_worked_by_hand(spark, awkward_data, ra
     assert_same_rows(recommend.recommend_ranked(spark, awkward_data, store), expected)
     invalid = """SELECT DISTINCT request_id, user_id, recall_size FROM feed_requests
                  WHERE recall_size NOT BETWEEN 1 AND 2000"""
-    assert_same_rows(spark.read.parquet(f"{store}/quarantine/feed_requests"), sql_rows(awkward_data, invalid))
+    assert_same_rows(stored(spark, f"{store}/quarantine/feed_requests"), sql_rows(awkward_data, invalid))
 
 
 def test_a_refresh_stopped_after_its_snapshots_is_completed_by_a_rerun(

@@ -1,12 +1,10 @@
-import csv
-
 import pytest
 
 from shelfrank.operators.catalog import look_up_items
 from shelfrank.plans import imports
 from shelfrank.sources.csv_files import read_lines
 from shelfrank.sources.shop import Shop
-from tests.compare import tuples
+from tests.compare import stored, tuples
 from tests.shops import csv_file, frame
 
 # Made up for the tests, some of them damaged on purpose.
@@ -40,7 +38,7 @@ def test_a_stopped_import_is_completed_by_running_it_again(spark, data, store, m
         ("7", "thing", None),
         ("8", "商品 8", None),
     ]
-    rejects = spark.read.parquet(f"{store}/quarantine/behavior_lines")
+    rejects = stored(spark, f"{store}/quarantine/behavior_lines")
     assert tuples(rejects, "line_text", "reason") == [("u3,7", "short_row"), ("u3,7,x,,,1", "bad_behavior")]
 
 
@@ -82,7 +80,7 @@ def test_a_second_tag_upsert_changes_nothing(spark, awkward_data, store):
 
 def test_sampled_users_are_exported_whole(spark, shop_with, store, tmp_path):
     users = ["", '"q,""x"""', " padded ", *[f"u{n}" for n in range(12)]]
-    lines = [f'{user},{n}, 1,,"a,b",1' for user in users for n in range(3)]
+    lines = [user + rest for user in users for rest in (",short", ',7, 1,,"a,b",1', ",7,1,,,1,extra,")]
     data = shop_with(import_lines=csv_file("b.csv", "behavior", *lines, ""))
 
     picked = tuples(imports.user_sample_export(spark, data, users=5), "user_id")
@@ -90,9 +88,9 @@ def test_sampled_users_are_exported_whole(spark, shop_with, store, tmp_path):
     assert tuples(imports.user_sample_export(spark, data, users=5), "user_id") == picked
 
     assert imports.user_sample_export(spark, data, store).count() == len(lines)
-    parts = [list(csv.reader(part.open())) for part in (tmp_path / "store/user_sample").glob("*.csv")]
-    assert {",".join(part[0]) for part in parts} == {"user_id,item_id,behavior_type,user_geohash,item_category,time"}
-    assert sorted(record for part in parts for record in part[1:]) == sorted(csv.reader(lines))
+    parts = [part.read_text().splitlines() for part in tmp_path.glob("store/user_samples/*/part-*")]
+    assert {part[0] for part in parts} == {"the,header"}
+    assert sorted(line for part in parts for line in part[1:]) == sorted(lines)
 
 
 def test_sampling_without_input_is_an_error(spark, shop_with):

@@ -8,7 +8,7 @@ from shelfrank.operators import samples as operators
 from shelfrank.plans import features, samples
 from shelfrank.sources.shop import Shop
 from tests.by_hand import ITEM_FEATURES, USER_FEATURES, index_of, source_rows
-from tests.compare import rows_of, tuples
+from tests.compare import stored, rows_of, tuples
 from tests.shops import frame
 
 
@@ -88,7 +88,7 @@ def test_in_batch_negatives_are_the_other_items_of_the_batch(spark, awkward_data
     for row in result:
         batches[row["batch_id"]].append(row["item_id"])
     assert max(map(len, batches.values())) == 8 and len(batches) <= 1.1 * len(result) / 8
-    written = dict(tuples(spark.read.parquet(f"{store}/in_batch_negatives"), "event_id", "negative_item_ids"))
+    written = dict(tuples(stored(spark, f"{store}/in_batch_negatives"), "event_id", "negative_item_ids"))
     for row in result:
         others = sorted(set(batches[row["batch_id"]]) - {row["item_id"]})
         assert sorted(written[row["event_id"]]) == others and row["negative_count"] == len(others)

@@ -11,7 +11,7 @@ SCHEMA = "key string, value int"
 
 
 def leave_unfinished_write(table_path: str, number: int) -> None:
-    folder = Path(table_path, f"{number:010d}")
+    folder = Path(table_path, f"{number:010d}-stopped")
     folder.mkdir(parents=True)
     (folder / "part-0.parquet").write_text("a cut-off file, made up for the test")
 
@@ -56,5 +56,5 @@ def test_upserts_deletions_and_expiry_survive_rewrites(spark, store):
     table.upsert(frame(spark, [("a", 7)], SCHEMA), 4)
     assert tuples(table.read()) == [("a", 2), ("b", 5)]
     assert tuples(table.read(before=3)) == [("a", 2)]
-    assert tuples(spark.read.parquet(f"{store}/{3:010d}"), "key") == [("a",), ("c",)]
+    assert tuples(spark.read.parquet(f"{store}/{3:010d}-*"), "key") == [("a",), ("c",)]
     assert len(table.outdated()) == 3

@@ -120,10 +120,12 @@ def test_an_exposure_set_lives_as_long_as_it_is_renewed(spark, shop_with, store)
     assert count_after(1) == 12
 
 
-def test_late_attempts_complete_and_withdraw_lockouts(spark, shop_with, store):
+@pytest.mark.parametrize("limit", [{}, {"as_of": 6_000_000, "max_delay_ms": 1_000_000}])
+def test_late_attempts_complete_and_withdraw_lockouts(spark, shop_with, store, limit):
     def locked_from(seconds: list[int], success: int = 0) -> list[int]:
         data = shop_with(login_log=[{"created_at": at(1000 * second), "success": success} for second in seconds])
-        return [ms // 1000 for ms, in tuples(streams.stream_login_lockouts(spark, data, store), "locked_from_ms")]
+        lockouts = rows_of(streams.stream_login_lockouts(spark, data, store, **limit))
+        return sorted(lockout["locked_from_ms"] // 1000 for lockout in lockouts)
 
     assert locked_from([0, 1, 2, 3, 4, 5000, 5001, 5002, 5003]) == [4]
     assert locked_from([5899]) == [4, 5899]
