@@ -51,9 +51,12 @@ class DenseWeights:
 
     @classmethod
     def fresh(cls, network: str, seed: int) -> "DenseWeights":
+        """Random weights. Those of hidden layers are larger, to make up for the ReLU (He et al., 2015)."""
         weights, random = cls(network), np.random.default_rng(seed)
         for name, shape in SHAPES[network].items():
             weights[name][:] = random.uniform(-1, 1, shape) / np.sqrt(shape[1])
+            if name.endswith(("fc", "l1", "l2")):
+                weights[name][:, :-1] *= np.sqrt(6)
         return weights
 
 
