@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 _CHARACTERS = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_UP_TO_SCALAR = rf'(?:(?!\s*+:\s*+["\d-])[^"]*+"{_CHARACTERS}")*+\s*+:\s*+'
+# From the end of one scalar member to the start of the next. The first choice is a shortcut for the usual case.
+_UP_TO_SCALAR = rf'[,{{]"\w++":|(?:(?!\s*+:\s*+["\d-])[^"]*+"{_CHARACTERS}")*+\s*+:\s*+'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -28,8 +29,7 @@ def _untag(text: Column) -> Column:
 def object_members(text: Column, names: Sequence[str]) -> Column:
     """A struct of the named members, or null unless ``text`` is exactly one JSON object.
 
-    A member is null if it is absent or JSON null; read the others with :func:`scalar_text`. The result
-    is a one-row generator, which keeps Spark from repeating the parse in every filter on it.
+    A member is null if it is absent or JSON null; read the others with :func:`scalar_text`.
     """
     members = ", ".join(f"`{name}`: string" for name in [*names, "_end"])
     envelope = F.from_json(
@@ -43,7 +43,8 @@ def object_members(text: Column, names: Sequence[str]) -> Column:
         closed = (F.size(parts) == 2) & (F.get(parts, 1)["_end"] == "end")
         return F.when(closed & parsed["damaged"].isNull(), F.get(parts, 0))
 
-    return F.explode(F.transform(F.array(envelope), only_object))
+    # As a function's argument, the envelope is parsed once for all of its uses.
+    return F.get(F.transform(F.array(envelope), only_object), 0)
 
 
 def scalar_text(member: Column) -> Column:

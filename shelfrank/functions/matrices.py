@@ -1,15 +1,18 @@
-"""Moving between Arrow list columns and NumPy matrices inside tasks, without a loop over rows."""
+"""Moving between Arrow list columns and NumPy matrices inside tasks."""
 
 import numpy as np
 import pyarrow as pa
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
-    """A column of equally long lists as a matrix with one row per list."""
+    """A column of equally long lists, or of :func:`to_bytes`, as a matrix with one row per value."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    values = column.flatten().to_numpy(zero_copy_only=False).astype(dtype, copy=False)
-    return values.reshape(len(column), -1 if len(column) else 0)
+    if column.type in (pa.binary(), pa.large_binary()):
+        values = np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), np.float32)
+    else:
+        values = column.flatten().to_numpy(zero_copy_only=False)
+    return values.astype(dtype, copy=False).reshape(len(column), -1 if len(column) else 0)
 
 
 def to_lists(matrix: np.ndarray) -> pa.Array:
@@ -18,6 +21,11 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def to_bytes(matrix: np.ndarray) -> pa.Array:
+    """Each row as the bytes of its single-precision values."""
+    return pa.array([row.tobytes() for row in matrix.astype(np.float32, copy=False)], pa.binary())
+
+
 def row_lengths(matrix: np.ndarray) -> np.ndarray:
     """Each row's length as a column to divide by: 1 for a row of zeros, which so stays zero."""
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]

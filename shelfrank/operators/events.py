@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.json_fields import object_members, scalar_text, with_members
 from shelfrank.functions.text import as_integer, empty_to_null, whole_part
 from shelfrank.functions.times import epoch_ms
+from shelfrank.runtime import with_costly_columns
 from shelfrank.settings import DEFAULT_SCENE, EXPOSURE
 
 OK, BAD_JSON, MISSING = "ok", "skip:bad_json", "skip:missing"
@@ -22,15 +23,14 @@ _REQUIRED = ("userId", "itemId", "behaviorType")
 
 
 def _parse(messages: DataFrame, *optional: str) -> DataFrame:
-    return messages.withColumn("post", object_members(F.col("body"), [*_REQUIRED, "timestamp", *optional]))
-
-
-def _text(name: str) -> Column:
-    return scalar_text(F.col(f"post.{name}"))
+    """Add the body's members as the struct ``post``, and the text of each under its own name."""
+    names = [*_REQUIRED, "timestamp", *optional]
+    parsed = with_costly_columns(messages, {"post": object_members(F.col("body"), names)})
+    return parsed.withColumns({name: scalar_text(F.col(f"post.{name}")) for name in names})
 
 
 def _event_ms() -> Column:
-    return F.coalesce(whole_part(_text("timestamp")), epoch_ms(F.col("received_at")))
+    return F.coalesce(whole_part(F.col("timestamp")), epoch_ms(F.col("received_at")))
 
 
 def collect_posts(messages: DataFrame) -> DataFrame:
@@ -47,12 +47,15 @@ def collect_posts(messages: DataFrame) -> DataFrame:
             "userAgent": F.coalesce("user_agent", F.lit("")),
         },
     )
-    user, item, behavior = (_text(name) for name in _REQUIRED)
-    judged = _parse(messages, "scene").withColumn(
-        "accepted", user.isNotNull() & item.isNotNull() & behavior.isNotNull()
-    )
+    user, item, behavior = map(F.isnotnull, _REQUIRED)
+    judged = _parse(messages, "scene").withColumn("accepted", user & item & behavior)
     accepted = F.col("accepted")
-    return judged.withColumns({"key": F.when(accepted, user), "value": F.when(accepted, value)}).drop("post")
+    return judged.select(
+        *messages.columns,
+        accepted,
+        F.when(accepted, F.col("userId")).alias("key"),
+        F.when(accepted, value).alias("value"),
+    )
 
 
 def describe_forwarded(forwarded: DataFrame) -> DataFrame:
@@ -60,12 +63,12 @@ def describe_forwarded(forwarded: DataFrame) -> DataFrame:
     return _parse(forwarded.withColumnRenamed("value", "body"), "scene", "clientIp", "userAgent").select(
         "message_id",
         F.col("key").alias("message_key"),
-        _text("itemId").alias("item_id"),
-        _text("behaviorType").alias("behavior_text"),
-        whole_part(_text("timestamp")).alias("event_ms"),
-        _text("scene").alias("scene"),
-        _text("clientIp").alias("client_ip"),
-        _text("userAgent").alias("user_agent"),
+        F.col("itemId").alias("item_id"),
+        F.col("behaviorType").alias("behavior_text"),
+        whole_part(F.col("timestamp")).alias("event_ms"),
+        "scene",
+        F.col("clientIp").alias("client_ip"),
+        F.col("userAgent").alias("user_agent"),
     )
 
 
@@ -73,13 +76,13 @@ def decode_for_log(messages: DataFrame) -> DataFrame:
     """Lenient decoding into log columns. A body that is no JSON object is not ``readable``; see ``payload``."""
     return _parse(messages, "requestId", "scene", "source").select(
         "message_id",
-        F.coalesce(_text("userId"), F.lit("")).alias("user_id"),
-        F.coalesce(_text("itemId"), F.lit("")).alias("item_id"),
-        F.coalesce(as_integer(_text("behaviorType")), F.lit(EXPOSURE)).alias("behavior_type"),
+        F.coalesce(F.col("userId"), F.lit("")).alias("user_id"),
+        F.coalesce(F.col("itemId"), F.lit("")).alias("item_id"),
+        F.coalesce(as_integer(F.col("behaviorType")), F.lit(EXPOSURE)).alias("behavior_type"),
         _event_ms().alias("event_ms"),
-        _text("requestId").alias("request_id"),
-        _text("scene").alias("scene"),
-        F.coalesce(_text("source"), F.lit("kafka")).alias("source"),
+        F.col("requestId").alias("request_id"),
+        "scene",
+        F.coalesce(F.col("source"), F.lit("kafka")).alias("source"),
         F.isnotnull("post").alias("readable"),
         F.when(F.isnull("post"), F.col("body")).alias("payload"),
     )
@@ -88,16 +91,16 @@ def decode_for_log(messages: DataFrame) -> DataFrame:
 def decode_for_features(messages: DataFrame, keep: Sequence[str] = ("message_id",)) -> DataFrame:
     """Strict decoding, with a ``status`` per message. A skipped message has only that and the ``keep`` columns."""
     fields = {
-        "user_id": empty_to_null(_text("userId")),
-        "item_id": empty_to_null(_text("itemId")),
-        "behavior_type": as_integer(_text("behaviorType")),
+        "user_id": empty_to_null(F.col("userId")),
+        "item_id": empty_to_null(F.col("itemId")),
+        "behavior_type": as_integer(F.col("behaviorType")),
         "event_ms": _event_ms(),
-        "geohash": F.coalesce(empty_to_null(_text("userGeohash")), empty_to_null(_text("geohash"))),
-        "item_category": empty_to_null(_text("itemCategory")),
+        "geohash": F.coalesce(empty_to_null(F.col("userGeohash")), empty_to_null(F.col("geohash"))),
+        "item_category": empty_to_null(F.col("itemCategory")),
     }
     usable = F.isnotnull("user_id") & F.isnotnull("item_id") & (F.col("behavior_type") >= 0)
     status = F.when(F.isnull("post"), BAD_JSON).when(usable, OK).otherwise(MISSING)
-    decoded = _parse(messages, "userGeohash", "geohash", "itemCategory").withColumns(fields)
+    decoded = with_costly_columns(_parse(messages, "userGeohash", "geohash", "itemCategory"), fields)
     return decoded.select(*keep, status.alias("status"), *[F.when(usable, F.col(name)).alias(name) for name in fields])
 
 

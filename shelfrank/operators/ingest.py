@@ -11,7 +11,7 @@ from shelfrank.functions.csv_fields import csv_fields
 from shelfrank.functions.hashing import shuffle_key
 from shelfrank.functions.text import as_integer, empty_to_null, strip
 from shelfrank.functions.times import parse_event_time, utc_timestamp
-from shelfrank.operators.ranks import rank_all
+from shelfrank.runtime import with_costly_columns
 from shelfrank.settings import DEFAULT_SCENE, SHOP_TIME_ZONE
 from shelfrank.sources.schemas import CSV_FIELDS
 
@@ -22,8 +22,7 @@ def csv_records(lines: DataFrame, kind: str) -> DataFrame:
     """The lines of one kind of file without headers, with their declared fields and ``is_short``."""
     names = CSV_FIELDS[kind]
     records = lines.where((F.col("file_kind") == kind) & (F.col("line_no") != 1))
-    # A one-row generator keeps Spark from repeating the split in every filter on a field.
-    split = records.withColumn("fields", F.explode(F.array(csv_fields(F.col("line_text")))))
+    split = with_costly_columns(records, {"fields": csv_fields(F.col("line_text"))})
     fields = [F.get("fields", place).alias(name) for place, name in enumerate(names)]
     return split.select(*lines.columns, *fields, (F.size("fields") < len(names)).alias("is_short"))
 
@@ -36,14 +35,13 @@ def first_header(lines: DataFrame, kind: str) -> str:
 
 def judge_behavior_lines(lines: DataFrame, zone: str = SHOP_TIME_ZONE) -> DataFrame:
     """Typed behavior records with an ``outcome``: accepted, or the first reason to reject the line."""
-    typed = csv_records(lines, "behavior").withColumns(
-        {
-            "behavior_type": as_integer(strip(F.col("behavior_type"))),
-            "event_ms": parse_event_time(strip(F.col("time")), zone),
-            "user_geohash": empty_to_null(F.col("user_geohash")),
-            "item_category": empty_to_null(F.col("item_category")),
-        }
-    )
+    values = {
+        "behavior_type": as_integer(strip(F.col("behavior_type"))),
+        "event_ms": parse_event_time(strip(F.col("time")), zone),
+        "user_geohash": empty_to_null(F.col("user_geohash")),
+        "item_category": empty_to_null(F.col("item_category")),
+    }
+    typed = with_costly_columns(csv_records(lines, "behavior"), values)
     outcome = (
         F.when(F.col("is_short"), "short_row")
         .when(F.col("behavior_type").isNull(), "bad_behavior")
@@ -76,11 +74,6 @@ def outcomes_per_file(judged: DataFrame) -> DataFrame:
     )
 
 
-def first_lines(records: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` records of each kind of file, by ``line_id``."""
-    return rank_all(records, ["file_kind"], ["line_id"], data_type="long").where(F.col("rank") <= n).drop("rank")
-
-
 def to_log_rows(raw: DataFrame) -> DataFrame:
     """Raw behavior rows with what the log says about their origin."""
     no_request = F.lit(None).cast("string")

@@ -46,6 +46,11 @@ def rank_all(
     return ranked.withColumn(name, F.col(name).cast(data_type))
 
 
+def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
+    """The first ``n`` rows overall, for an ``n`` that may be too large for the one task of :func:`top_n`."""
+    return rank_all(rows, [], order, "_place", data_type="long").where(F.col("_place") <= n).drop("_place")
+
+
 def scaled_by_best(keys: Sequence[str], score: str = "score") -> Column:
     """A score divided by the best of its key. Only for groups whose size is known to be bounded."""
     return share_of_best(F.col(score), F.max(score).over(Window.partitionBy(*keys)))

@@ -19,7 +19,7 @@ from shelfrank.operators.popularity import geo_cell
 from shelfrank.operators.ranks import scaled_by_best, top_n, top_n_per_key
 from shelfrank.operators.requests import AUDIENCE, uses
 from shelfrank.operators.skew import salted_join
-from shelfrank.runtime import materialize, spread
+from shelfrank.runtime import materialize, spread, with_costly_columns
 from shelfrank.settings import (
     CACHE_SIZE,
     CHANNEL_WEIGHTS,
@@ -133,20 +133,27 @@ def score_by_recall(candidates: DataFrame) -> DataFrame:
 
 
 def _allowed_candidates() -> Column:
-    """Those of its audience's ``candidates`` that a request takes. Exclusions come last and may leave none."""
+    """Those of its audience's ``candidates`` that a request takes. Exclusions come last and may leave none.
 
-    def allowed(item: Column) -> Column:
-        return (item["hot_rank"] <= F.col("recall_size")) & ~F.array_contains("excluded", item["item_id"])
+    Both lists can have over a thousand entries, so they are matched as maps rather than searched.
+    """
+
+    def unless_excluded(_: Column, item: Column, exclusion: Column) -> Column:
+        return F.when(exclusion.isNull() & (item["hot_rank"] <= F.col("recall_size")), item)
 
-    return or_empty(F.filter("candidates", allowed))
+    excluded = F.array_distinct("excluded")
+    by_id = F.map_from_arrays("candidates.item_id", "candidates")
+    matched = F.map_zip_with(by_id, F.map_from_arrays(excluded, excluded), unless_excluded)
+    return or_empty(F.array_compact(F.map_values(matched)))
 
 
 def ranked_lists(requests: DataFrame, scored: DataFrame) -> DataFrame:
     """The requests that have candidates, each with the array ``answer``: its best by ``rank_score``, in order."""
     entry = F.struct(comparable("rank_score").alias("merit"), *_SCORED, "hot_rank")
-    lists = scored.groupBy(*AUDIENCE).agg(F.sort_array(F.collect_list(entry), asc=False).alias("candidates"))
+    lists = scored.groupBy(*AUDIENCE).agg(F.collect_list(entry).alias("candidates"))
+    answer = F.slice(F.sort_array(_allowed_candidates(), asc=False), 1, F.col("recall_size"))
     answered = salted_join(requests, lists, AUDIENCE, fan_out=DEFAULT_LIST_SIZE)
-    return answered.select(*requests.columns, F.slice(_allowed_candidates(), 1, F.col("recall_size")).alias("answer"))
+    return with_costly_columns(answered, {"answer": answer}).drop("candidates")
 
 
 def answer_rows(answered: DataFrame) -> DataFrame:

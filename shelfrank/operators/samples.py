@@ -10,7 +10,7 @@ from shelfrank.functions.arrays import numbers_below
 from shelfrank.functions.hashing import draw_below, shuffle_key, uniform
 from shelfrank.functions.scores import best_first
 from shelfrank.operators.exposures import EXPOSURE_KEY, within_requests
-from shelfrank.operators.ranks import position, rank_all, top_n
+from shelfrank.operators.ranks import first_rows, position, top_n
 from shelfrank.operators.skew import running, salted_join
 from shelfrank.runtime import materialize, spread
 from shelfrank.settings import (
@@ -183,10 +183,9 @@ def cap_rows(log: DataFrame, max_rows: int, seed: int = SAMPLING_SEED) -> DataFr
     total = log.count()
     if total <= max_rows:
         return log
-    drawn = log.withColumns({"budget": F.lit(max_rows), "draw": uniform("row cap", seed, "event_id")})
-    shortlist = drawn.where(F.col("draw") < (max_rows + 10 * math.sqrt(max_rows) + 50) / total)
-    ranked = rank_all(shortlist, ["budget"], ["draw", "event_id"], data_type="long")
-    return ranked.where(F.col("rank") <= max_rows).select(*log.columns)
+    draw = uniform("row cap", seed, "event_id")
+    shortlist = log.where(draw < (max_rows + 10 * math.sqrt(max_rows) + 50) / total)
+    return first_rows(shortlist, [draw, "event_id"], max_rows)
 
 
 def enforce_time_split(samples: DataFrame, enabled: bool = True) -> tuple[DataFrame, int]:

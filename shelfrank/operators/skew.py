@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import numbers_below
-from shelfrank.runtime import materialize, most_tasks
+from shelfrank.runtime import materialize, most_tasks, shuffle_width, spread
 
 HOT_KEY_ROWS = "spark.shelfrank.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -69,28 +69,36 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join that deals out ``left``'s hot keys and repeats only their rows of ``right``.
 
-    Where ``left`` is costly to compute, ``keys_like`` is a cheaper table with the same hot keys.
+    Where ``left`` is costly to compute, ``keys_like`` is a cheaper table with the same hot keys. A join
+    whose rows each ``fan_out`` into many is shuffled at full width, however small its inputs look.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot repeat its right side")
-    hot = find_hot_keys(left if keys_like is None else keys_like, keys, fan_out)
-    if not hot:
-        return left.join(right, list(keys), how)
-    repeated = hot.with_tasks(right).withColumn("_salt", F.explode(numbers_below(F.col("_tasks"))))
-    return hot.with_salt(left).join(repeated.drop("_tasks"), [*keys, "_salt"], how).drop("_salt")
+    on = list(keys)
+    if hot := find_hot_keys(left if keys_like is None else keys_like, keys, fan_out):
+        repeated = hot.with_tasks(right).withColumn("_salt", F.explode(numbers_below(F.col("_tasks"))))
+        left, right, on = hot.with_salt(left), repeated.drop("_tasks"), [*keys, "_salt"]
+    if fan_out > 1:
+        left, right = spread(left, *on), right.hint("merge")
+    return left.join(right, on, how).drop("_salt")
+
+
+def cut_into_pieces(
+    rows: DataFrame, hot: HotKeys, order: Sequence[Column | str]
+) -> tuple[DataFrame, DataFrame]:
+    """Return the rows of ordinary keys, and those of hot keys cut into consecutive pieces of ``order``."""
+    marked = hot.with_tasks(rows)
+    ordinary, crowded = (marked.where(test).drop("_tasks") for test in (F.col("_tasks") == 1, F.col("_tasks") > 1))
+    return ordinary, _cut(crowded, min(sum(hot.tasks.values()), most_tasks(rows.sparkSession)), [*hot.keys, *order])
 
 
-def cut_into_pieces(rows: DataFrame, hot: HotKeys, order: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
-    """Return the rows of ordinary keys, and those of hot keys cut into consecutive pieces of ``order``.
+def _cut(rows: DataFrame, count: int, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``PIECE``, which rises with ``order``.
 
-    ``PIECE`` numbers the pieces in ascending order. The cuts come from Spark's range partitioning and are
-    materialized, so that every later step and every retry sees the same ones.
+    The cuts come from Spark's range partitioning. They are materialized, so that every later step and
+    every retry sees the same ones.
     """
-    marked = hot.with_tasks(rows)
-    count = min(sum(hot.tasks.values()), most_tasks(rows.sparkSession))
-    ranges = marked.where(F.col("_tasks") > 1).drop("_tasks").repartitionByRange(count, *hot.keys, *order)
-    pieces = materialize(ranges.withColumn(PIECE, F.spark_partition_id()))
-    return marked.where(F.col("_tasks") == 1).drop("_tasks"), pieces
+    return materialize(rows.repartitionByRange(count, *order).withColumn(PIECE, F.spark_partition_id()))
 
 
 def running(
@@ -105,6 +113,7 @@ def running(
     """Replace the named columns by their running sum or maximum within each key, current row included.
 
     The pieces of a hot key are scanned side by side, and each then takes in the totals of those before it.
+    Without ``keys``, the whole table is treated as one hot key.
     """
     aggregates = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
 
@@ -112,22 +121,23 @@ def running(
         so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return part.withColumns({name: total(name).over(so_far) for name, total in aggregates.items()})
 
+    def scan_pieces(pieces: DataFrame, *by: str) -> DataFrame:
+        # At most one row per hot key and one per cut.
+        totals = pieces.groupBy(*by, PIECE).agg(*[total(name).alias(name) for name, total in aggregates.items()])
+        earlier = Window.partitionBy(*by).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+        carry = F.struct(*[total(name).over(earlier).alias(name) for name, total in aggregates.items()])
+        carries, before = F.broadcast(totals.select(*by, PIECE, carry.alias("_before"))), F.col("_before")
+        completed = scan(pieces, *keys, PIECE).join(carries, [*by, PIECE]).withColumns(
+            {name: F.coalesce(F.col(name) + before[name], name, before[name]) for name in sums}
+            | {name: F.greatest(name, before[name]) for name in maxima}
+        )
+        return completed.select(*rows.columns)
+
+    if not keys:
+        return scan_pieces(_cut(rows, shuffle_width(rows.sparkSession), order))
     hot = find_hot_keys(rows if keys_like is None else keys_like, keys)
     if not hot:
         return scan(rows, *keys)
-
     ordinary, pieces = cut_into_pieces(rows, hot, order)
-    pieces = pieces.withColumn("_key", F.struct(*keys))
-    earlier = Window.partitionBy("_key").orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
-    # At most one row per hot key and one per cut.
-    totals = pieces.groupBy("_key", PIECE).agg(*[total(name).alias(name) for name, total in aggregates.items()])
-    before = F.struct(*[total(name).over(earlier).alias(name) for name, total in aggregates.items()])
-    carried = scan(pieces, *keys, PIECE).join(
-        F.broadcast(totals.select("_key", PIECE, before.alias("_before"))), ["_key", PIECE]
-    )
-    before = F.col("_before")
-    completed = carried.withColumns(
-        {name: F.coalesce(F.col(name) + before[name], name, before[name]) for name in sums}
-        | {name: F.greatest(name, before[name]) for name in maxima}
-    )
-    return scan(ordinary, *keys).unionByName(completed.select(*rows.columns))
+    # Inside a struct, a null key matches itself in the join.
+    return scan(ordinary, *keys).unionByName(scan_pieces(pieces.withColumn("_key", F.struct(*keys)), "_key"))

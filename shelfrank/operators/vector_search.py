@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import numbers_below
 from shelfrank.functions.hashing import shuffle_key
-from shelfrank.functions.matrices import unit_rows
+from shelfrank.functions.matrices import to_bytes, to_matrix, unit_rows
 from shelfrank.functions.scores import SCORE_STEPS, best_first, comparable
 from shelfrank.operators.ranks import top_n_per_key
 from shelfrank.operators.vector_index import Cells, VectorIndex, build_index, row_chunks
@@ -33,8 +33,10 @@ TARGET_RECALL = 0.97
 FLAT_SEARCH_ITEMS = 250_000
 HIT_SCHEMA = "query_id string, item_id string, score double, rank int"
 
+_NO_HITS = pa.schema({"query_id": "string", "item_id": "string", "score": "double", "rank": "int32"}).empty_table()
 _TILE_ITEMS = 65_536
 _TILE_QUERIES = 8_192
+_MIN_LANE_QUERIES = 128
 _EXACT_CELL_ITEMS = 4_096
 _CALIBRATION_QUERIES = 256
 # Below every cosine: the floor of a query that has not found k items yet.
@@ -154,9 +156,12 @@ def _route(queries: DataFrame, cells: Cells, k: int, probes: int, further: bool)
         for batch in batches:
             vectors, floors = unit_rows(batch["embedding"]), batch["floor"].to_numpy()[:, None]
             chosen = map(choose, row_chunks(vectors, cell_count), row_chunks(floors, cell_count))
-            yield batch.append_column("cells", pa.concat_arrays(list(chosen)))
+            # A query is copied to each of its cells, and bytes are much cheaper to copy than an array.
+            packed = to_bytes(to_matrix(batch["embedding"], np.float32))
+            columns = {"query_id": batch["query_id"], "embedding": packed, "floor": batch["floor"]}
+            yield pa.record_batch({**columns, "cells": pa.concat_arrays(list(chosen))})
 
-    return queries.mapInArrow(route, "query_id string, embedding array<float>, floor double, cells array<int>")
+    return queries.mapInArrow(route, "query_id string, embedding binary, floor double, cells array<int>")
 
 
 def _scan_tiles(
@@ -167,23 +172,31 @@ def _scan_tiles(
     A cell's members are split into shards and its visitors into lanes, and each shard meets each lane. So
     neither a large cell nor a much visited one ends up in a single task.
     """
-    width = shuffle_width(visits.sparkSession)
+    spark = visits.sparkSession
     cells, visitors = np.array(list(visit_counts), np.int32), np.array(list(visit_counts.values()))
     shards = np.ceil([member_counts[cell] / _TILE_ITEMS for cell in cells]).clip(1).astype(np.int32)
-    lane_size = np.clip(np.ceil((visitors * shards).sum() / width), 1, _TILE_QUERIES)
+    per_core = np.ceil((visitors * shards).sum() / spark.sparkContext.defaultParallelism)
+    lane_size = min(max(per_core, _MIN_LANE_QUERIES), _TILE_QUERIES)
     lanes = np.ceil(visitors / lane_size).clip(1).astype(np.int32)
     tiles = shards.astype(np.int64) * lanes
-    # One row per cell.
+    tasks = int(np.clip(tiles.sum(), 1, max(shuffle_width(spark), spark.sparkContext.defaultParallelism)))
+    # One row per cell, so at most MAX_CELLS.
     layout = pa.table({"cell": cells, "shards": shards, "lanes": lanes, "first_tile": tiles.cumsum() - tiles})
     tile = F.col("first_tile") + F.col("shard") * F.col("lanes") + F.col("lane")
 
+    def with_layout(rows: DataFrame) -> DataFrame:
+        if len(layout) == 1:
+            (only,) = layout.to_pylist()
+            return rows.where(F.col("cell") == only["cell"]).withColumns({n: F.lit(v) for n, v in only.items()})
+        return rows.join(F.broadcast(spark.createDataFrame(layout)), "cell")
+
     def by_tile(rows: DataFrame, own: str, other: str, row_id: str, *columns: str) -> GroupedData:
         return (
-            rows.join(F.broadcast(rows.sparkSession.createDataFrame(layout)), "cell")
+            with_layout(rows)
             .withColumn(own, F.pmod(F.xxhash64(row_id), f"{own}s"))
             .withColumn(other, F.explode(numbers_below(F.col(f"{other}s"))))
             .select(tile.cast("int").alias("tile"), *[F.col(name).alias(name) for name in (row_id, *columns)])
-            .repartitionById(width, "tile")
+            .repartitionById(tasks, "tile")
             .groupBy("tile")
         )
 
@@ -195,31 +208,40 @@ def _scan_tiles(
 
 
 def _best_in_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
+    """Each query's best ``k`` items that reach its floor. Sorting both sides makes a retried task agree."""
+    if not len(queries) or not len(items):
+        return _NO_HITS
     queries, items = queries.sort_by("query_id"), items.sort_by("item_id")
-    k = min(k, len(items))
-    places, scores = np.zeros((len(queries), k), np.int64), np.zeros((len(queries), k))
-    if places.size:
-        columns = unit_rows(items["embedding"]).T
-        best = [_best_columns(chunk @ columns, k) for chunk in row_chunks(unit_rows(queries["embedding"]), len(items))]
-        places, scores = map(np.concatenate, zip(*best))
-    query, place = np.nonzero(scores >= queries["floor"].to_numpy()[:, None] - _BOUND_TOLERANCE)
-    return pa.table(
-        {
-            "query_id": queries["query_id"].take(query),
-            "item_id": items["item_id"].take(places[query, place]),
-            "score": scores[query, place].clip(-1, 1),
-            "rank": pa.array(place + 1, pa.int32()),
-        }
-    )
-
-
-def _best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The columns and values of each row's best ``k`` scores, best first, ties going to the later column."""
-    # A score in whole steps and its column fit in one double exactly, so a plain sort orders by both.
-    stride = 2.0 ** scores.shape[1].bit_length()
-    keys = scores * SCORE_STEPS
-    np.rint(keys, out=keys)
-    keys += np.arange(scores.shape[1]) / stride
-    keys.partition(-k, axis=1)
-    columns = (np.sort(keys[:, -k:], axis=1)[:, ::-1] % 1 * stride).astype(np.int64)
-    return columns, np.take_along_axis(scores, columns, axis=1)
+    vectors, item_columns = unit_rows(queries["embedding"]), unit_rows(items["embedding"]).T
+    floors = queries["floor"].to_numpy()[:, None] - _BOUND_TOLERANCE
+
+    hits = []
+    for rows in row_chunks(np.arange(len(queries)), len(items)):
+        scores = vectors[rows] @ item_columns
+        row, column, rank = _best_entries(scores, floors[rows], k)
+        hits.append((rows[row], column, scores[row, column].clip(-1, 1), rank))
+    query, item, score, rank = map(np.concatenate, zip(*hits))
+    return pa.table([queries["query_id"].take(query), items["item_id"].take(item), score, rank], schema=_NO_HITS.schema)
+
+
+def _best_entries(scores: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and rank of each row's best ``k`` scores from its floor up. Ties go to the later column."""
+    width = scores.shape[1]
+    stride = 2.0 ** width.bit_length()
+
+    def sort_keys(values: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """A score in whole steps and its column fit in one double exactly, so one comparison orders by both."""
+        values *= SCORE_STEPS
+        return np.add(np.rint(values, out=values), columns / stride, out=values)
+
+    chosen = scores >= floors
+    crowded = np.flatnonzero([np.count_nonzero(row) > k for row in chosen])
+    if len(crowded):
+        keys = sort_keys(scores[crowded], np.arange(width))
+        keys.partition(-k, axis=1)
+        chosen[crowded] = False
+        chosen[crowded[:, None], (keys[:, -k:] % 1 * stride).astype(np.int64)] = True
+
+    row, column = np.divmod(np.flatnonzero(chosen), width)
+    column = column[np.lexsort((-sort_keys(scores[row, column], column), row))]
+    return row, column, np.arange(len(row)) - np.searchsorted(row, row) + 1

@@ -13,7 +13,6 @@ from shelfrank.operators.ingest import (
     as_next_events,
     csv_records,
     first_header,
-    first_lines,
     is_accepted,
     judge_behavior_lines,
     judge_item_lines,
@@ -22,6 +21,7 @@ from shelfrank.operators.ingest import (
     to_log_rows,
 )
 from shelfrank.operators.merges import first_per_key
+from shelfrank.operators.ranks import first_rows
 from shelfrank.runtime import materialize, widen
 from shelfrank.settings import DEFAULT_AS_OF, SHOP_TIME_ZONE
 from shelfrank.sources.csv_files import read_lines, write_lines
@@ -186,7 +186,7 @@ def _import_items(shop: Shop, lines: DataFrame, as_of: int) -> int:
 def _import_behavior(shop: Shop, lines: DataFrame, as_of: int, zone: str, max_rows: int | None) -> int:
     accepted, skipped = _set_rejects_aside(shop, judge_behavior_lines(lines, zone), "behavior")
     if max_rows is not None:
-        accepted = first_lines(accepted, max_rows)
+        accepted = first_rows(accepted, ["line_id"], max_rows)
     raw, logged = _raw_behavior(shop), shop.log.part("import")
     raw.append(accepted.join(raw.read(), _LINE_KEY, "left_anti"))
     # The log takes over each raw batch under the same number, which also repairs a stop between the two.

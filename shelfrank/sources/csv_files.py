@@ -33,8 +33,7 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         return no_rows(spark, SOURCE_SCHEMAS["import_lines"])
     lines = materialize(reduce(DataFrame.union, files).withColumn("serial", F.monotonically_increasing_id()))
     splits = lines.groupBy(*split).agg(F.max("serial").alias("last_serial"), F.count("*").alias("last_line_no"))
-    splits = splits.withColumns({"last_line_id": F.col("last_line_no"), "upload": F.lit(0)})
-    splits = running(materialize(splits), ["upload"], split, sums=["last_line_id"])
+    splits = running(splits.withColumn("last_line_id", F.col("last_line_no")), [], split, sums=["last_line_id"])
     splits = running(splits, split[:2], split[2:], sums=["last_line_no"])
 
     from_end = F.col("last_serial") - F.col("serial")
