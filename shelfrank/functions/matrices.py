@@ -1,8 +1,13 @@
 """Moving between Arrow list columns and NumPy matrices inside tasks."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
+# The most values in a score matrix that a task holds at a time.
+_SCORES_PER_CHUNK = 2**21
+
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """A column of equally long lists, or of :func:`to_bytes`, as a matrix with one row per value."""
@@ -26,6 +31,11 @@ def to_bytes(matrix: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in matrix.astype(np.float32, copy=False)], pa.binary())
 
 
+def row_chunks(matrix: np.ndarray, partners: int) -> list[np.ndarray]:
+    """Split a matrix so that each part's product with ``partners`` vectors stays small."""
+    return np.array_split(matrix, max(1, min(len(matrix), math.ceil(len(matrix) * partners / _SCORES_PER_CHUNK))))
+
+
 def row_lengths(matrix: np.ndarray) -> np.ndarray:
     """Each row's length as a column to divide by: 1 for a row of zeros, which so stays zero."""
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]

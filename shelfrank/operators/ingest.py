@@ -11,12 +11,15 @@ from shelfrank.functions.csv_fields import csv_fields
 from shelfrank.functions.hashing import shuffle_key
 from shelfrank.functions.text import as_integer, empty_to_null, strip
 from shelfrank.functions.times import parse_event_time, utc_timestamp
+from shelfrank.operators.skew import salted_join
 from shelfrank.runtime import with_costly_columns
 from shelfrank.settings import DEFAULT_SCENE, SHOP_TIME_ZONE
 from shelfrank.sources.schemas import CSV_FIELDS
 
 ACCEPTED = "accepted"
 
+_BROADCAST_USERS = 500_000
+
 
 def csv_records(lines: DataFrame, kind: str) -> DataFrame:
     """The lines of one kind of file without headers, with their declared fields and ``is_short``."""
@@ -90,4 +93,6 @@ def as_next_events(rows: DataFrame, row_id: str, log: DataFrame, stored_ms: int)
 def sample_users(rows: DataFrame, users: int, seed: int) -> DataFrame:
     """All rows of ``users`` random users, each as likely as any other however active they are."""
     drawn = rows.select("user_id").distinct().orderBy(shuffle_key("user sample", seed, "user_id"), "user_id")
-    return rows.join(drawn.limit(users), "user_id", "left_semi").select(*rows.columns)
+    if users <= _BROADCAST_USERS:
+        return rows.join(F.broadcast(drawn.limit(users)), "user_id", "left_semi").select(*rows.columns)
+    return salted_join(rows, drawn.limit(users), ["user_id"], "left_semi").select(*rows.columns)

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import numbers_below
@@ -58,7 +58,15 @@ def frequent_items(log: DataFrame, n: int = NEGATIVE_POOL_SIZE) -> DataFrame:
     """The pool that negatives are drawn from: the ``n`` items with most events, numbered by ``rank``."""
     if n > _MAX_POOL_SIZE:
         raise ValueError(f"the pool is broadcast and holds at most {_MAX_POOL_SIZE} items")
-    return top_n(log.groupBy("item_id").agg(F.count("*").alias("event_count")), best_first("event_count"), n)
+    counts = log.groupBy("item_id").agg(F.count("*").alias("event_count"))
+    return top_n(counts.where(F.col("event_count") >= _nth_highest(counts, n)), best_first("event_count"), n)
+
+
+def _nth_highest(counts: DataFrame, n: int) -> Column:
+    """The ``n``-th highest ``event_count``, or 0. Knowing it spares every task sending ``n`` rows of its own."""
+    highest = counts.groupBy("event_count").count().orderBy(F.desc("event_count")).limit(n)
+    reached = highest.withColumn("items", F.sum("count").over(Window.orderBy(F.desc("event_count"))))
+    return reached.where(F.col("items") >= n).agg(F.coalesce(F.max("event_count"), F.lit(0))).scalar()
 
 
 def _draws(samples: DataFrame, ratio: float, seed: int) -> DataFrame:
@@ -102,7 +110,7 @@ def ranking_samples(log: DataFrame, pool: DataFrame, ratio: float = 1.0) -> Data
 def untouched_negatives(events: DataFrame, pool: DataFrame, ratio: float = 1.0, seed: int = RANKING_SEED) -> DataFrame:
     """Copies of the events with the item swapped for a pool item that their user has no event for.
 
-    Nothing is drawn twice or given up on, even for a user who touched nearly the whole pool. A draw picks
+    No draw is rejected or given up on, even for a user who touched nearly the whole pool. A draw picks
     a ``place`` among the user's untouched items. Its rank in the pool is that place plus the number of
     touched items that lie before it, which a running sum over draws and touched items gives.
     """

@@ -14,16 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import uniform
-from shelfrank.functions.matrices import row_lengths, to_lists, to_matrix, unit_rows
+from shelfrank.functions.matrices import row_chunks, row_lengths, to_lists, to_matrix, unit_rows
 from shelfrank.runtime import materialize, spread
 
 MAX_CELLS = 16_384
 CELL_SCHEMA = "cell int, centroid array<double>, size bigint, min_cosine double"
 MEMBER_SCHEMA = "item_id string, embedding array<float>, cell int, centroid_cosine double"
 
-# The most values in a score matrix that a task holds at a time.
-SCORES_PER_CHUNK = 2**21
-
 _FITTING_VECTORS_PER_CELL = 128
 _FITTING_PASSES = 3
 # Centroids are summed in fixed point, so they do not depend on the order of additions.
@@ -57,11 +54,6 @@ class VectorIndex:
     members: DataFrame
 
 
-def row_chunks(matrix: np.ndarray, partners: int) -> list[np.ndarray]:
-    """Split a matrix so that each part's product with ``partners`` vectors stays small."""
-    return np.array_split(matrix, max(1, min(len(matrix), math.ceil(len(matrix) * partners / SCORES_PER_CHUNK))))
-
-
 def build_index(items: DataFrame, cell_count: int | None = None, seed: int = 0) -> VectorIndex:
     """Index ``item_id, embedding`` rows, by default in as many cells as a cell then has members."""
     items = items.select("item_id", "embedding")

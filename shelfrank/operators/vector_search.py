@@ -3,10 +3,9 @@
 ``queries`` has ``query_id, embedding`` and ``items`` has ``item_id, embedding``; both are read more than
 once. Results are ``query_id, item_id, score, rank``, and the cosine with an all-zero vector is 0.
 
-Spark groups queries and items into tiles of a bounded size. A task multiplies one tile's matrices and
-emits only each query's best ``k``, so pairs never become rows. With an index, a query first visits its
-nearest cells, which gives it a floor: its k-th best score so far. It then visits only those further cells
-that could beat the floor, and takes from them only the items that do.
+A small catalog is scanned whole. With an index, a query first visits its nearest cells, which gives it a
+floor: its k-th best score so far. It then visits only those further cells that could beat the floor, and
+takes from them only the items that do.
 """
 
 import logging
@@ -15,33 +14,27 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import numbers_below
 from shelfrank.functions.hashing import shuffle_key
-from shelfrank.functions.matrices import to_bytes, to_matrix, unit_rows
+from shelfrank.functions.matrices import row_chunks, to_bytes, to_matrix, unit_rows
 from shelfrank.functions.scores import SCORE_STEPS, best_first, comparable
 from shelfrank.operators.ranks import top_n_per_key
-from shelfrank.operators.vector_index import Cells, VectorIndex, build_index, row_chunks
-from shelfrank.runtime import materialize, no_rows, shuffle_width, spread
+from shelfrank.operators.vector_index import Cells, VectorIndex, build_index
+from shelfrank.operators.vector_tiles import FLOOR_TOLERANCE, HIT_SCHEMA, Tiling
+from shelfrank.runtime import core_count, materialize, no_rows, spread
 
 logger = logging.getLogger(__name__)
 
 TARGET_RECALL = 0.97
 # Up to this many items, building an index costs more than it can save.
 FLAT_SEARCH_ITEMS = 250_000
-HIT_SCHEMA = "query_id string, item_id string, score double, rank int"
 
-_NO_HITS = pa.schema({"query_id": "string", "item_id": "string", "score": "double", "rank": "int32"}).empty_table()
-_TILE_ITEMS = 65_536
-_TILE_QUERIES = 8_192
-_MIN_LANE_QUERIES = 128
 _EXACT_CELL_ITEMS = 4_096
 _CALIBRATION_QUERIES = 256
 # Below every cosine: the floor of a query that has not found k items yet.
 _NO_FLOOR = -2.0
-_BOUND_TOLERANCE = 1e-6
 
 
 def nearest_items(
@@ -70,7 +63,7 @@ def search_index(queries: DataFrame, index: VectorIndex, k: int, target_recall:
     def visit(asking: DataFrame, further: bool) -> DataFrame:
         routed = materialize(_route(asking, index.cells, k, probes, further))
         visits = routed.select("query_id", "embedding", "floor", F.explode("cells").alias("cell"))
-        return _scan_tiles(visits, dict(visits.groupBy("cell").count().collect()), members, sizes, k)
+        return Tiling(sizes, _rows_per_cell(visits), core_count(queries.sparkSession)).scan(visits, members, k)
 
     near = materialize(_best(visit(queries.withColumn("floor", F.lit(_NO_FLOOR)), further=False), k))
     floors = near.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
@@ -90,8 +83,13 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
 
 def _search_flat(queries: DataFrame, query_count: int, items: DataFrame, item_count: int, k: int) -> DataFrame:
     visits = queries.withColumns({"cell": F.lit(0), "floor": F.lit(_NO_FLOOR)})
-    hits = _scan_tiles(visits, {0: query_count}, items.withColumn("cell", F.lit(0)), {0: item_count}, k)
-    return hits if item_count <= _TILE_ITEMS else _best(hits, k)
+    tiling = Tiling({0: item_count}, {0: query_count}, core_count(queries.sparkSession))
+    hits = tiling.scan(visits, items.withColumn("cell", F.lit(0)), k)
+    return hits if tiling.shards.item() == 1 else _best(hits, k)
+
+
+def _rows_per_cell(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy("cell").count().collect())
 
 
 def _without_surplus_copies(index: VectorIndex, k: int) -> tuple[DataFrame, dict[int, int]]:
@@ -104,7 +102,7 @@ def _without_surplus_copies(index: VectorIndex, k: int) -> tuple[DataFrame, dict
     if sizes.max(initial=0) <= max(k, 16 * sizes.sum() / max(1, len(sizes))):
         return index.members, dict(enumerate(sizes.tolist()))
     members = materialize(top_n_per_key(index.members, ["cell", "embedding"], [F.desc("item_id")], k).drop("rank"))
-    return members, dict(members.groupBy("cell").count().collect())
+    return members, _rows_per_cell(members)
 
 
 def _cells_by_closeness(cosines: np.ndarray) -> np.ndarray:
@@ -145,7 +143,7 @@ def _route(queries: DataFrame, cells: Cells, k: int, probes: int, further: bool)
         if further:
             # No member is closer in angle than the centroid, less the cell's own angular radius.
             gap = np.arccos(cosines.clip(-1, 1)) - np.arccos(min_cosines.clip(-1, 1))
-            promising = np.cos(gap.clip(0)) >= floors - _BOUND_TOLERANCE
+            promising = np.cos(gap.clip(0)) >= floors - FLOOR_TOLERANCE
             chosen = ~chosen & np.take_along_axis(promising, order, axis=1)
             chosen[:, probes:] = False
         chosen &= sizes > 0
@@ -162,86 +160,3 @@ def _route(queries: DataFrame, cells: Cells, k: int, probes: int, further: bool)
             yield pa.record_batch({**columns, "cells": pa.concat_arrays(list(chosen))})
 
     return queries.mapInArrow(route, "query_id string, embedding binary, floor double, cells array<int>")
-
-
-def _scan_tiles(
-    visits: DataFrame, visit_counts: dict[int, int], members: DataFrame, member_counts: dict[int, int], k: int
-) -> DataFrame:
-    """The best ``k`` of every tile for each visiting query.
-
-    A cell's members are split into shards and its visitors into lanes, and each shard meets each lane. So
-    neither a large cell nor a much visited one ends up in a single task.
-    """
-    spark = visits.sparkSession
-    cells, visitors = np.array(list(visit_counts), np.int32), np.array(list(visit_counts.values()))
-    shards = np.ceil([member_counts[cell] / _TILE_ITEMS for cell in cells]).clip(1).astype(np.int32)
-    per_core = np.ceil((visitors * shards).sum() / spark.sparkContext.defaultParallelism)
-    lane_size = min(max(per_core, _MIN_LANE_QUERIES), _TILE_QUERIES)
-    lanes = np.ceil(visitors / lane_size).clip(1).astype(np.int32)
-    tiles = shards.astype(np.int64) * lanes
-    tasks = int(np.clip(tiles.sum(), 1, max(shuffle_width(spark), spark.sparkContext.defaultParallelism)))
-    # One row per cell, so at most MAX_CELLS.
-    layout = pa.table({"cell": cells, "shards": shards, "lanes": lanes, "first_tile": tiles.cumsum() - tiles})
-    tile = F.col("first_tile") + F.col("shard") * F.col("lanes") + F.col("lane")
-
-    def with_layout(rows: DataFrame) -> DataFrame:
-        if len(layout) == 1:
-            (only,) = layout.to_pylist()
-            return rows.where(F.col("cell") == only["cell"]).withColumns({n: F.lit(v) for n, v in only.items()})
-        return rows.join(F.broadcast(spark.createDataFrame(layout)), "cell")
-
-    def by_tile(rows: DataFrame, own: str, other: str, row_id: str, *columns: str) -> GroupedData:
-        return (
-            with_layout(rows)
-            .withColumn(own, F.pmod(F.xxhash64(row_id), f"{own}s"))
-            .withColumn(other, F.explode(numbers_below(F.col(f"{other}s"))))
-            .select(tile.cast("int").alias("tile"), *[F.col(name).alias(name) for name in (row_id, *columns)])
-            .repartitionById(tasks, "tile")
-            .groupBy("tile")
-        )
-
-    def scan(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
-        return _best_in_tile(tile_queries, tile_items, k)
-
-    asking = by_tile(visits, "lane", "shard", "query_id", "embedding", "floor")
-    return asking.cogroup(by_tile(members, "shard", "lane", "item_id", "embedding")).applyInArrow(scan, HIT_SCHEMA)
-
-
-def _best_in_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    """Each query's best ``k`` items that reach its floor. Sorting both sides makes a retried task agree."""
-    if not len(queries) or not len(items):
-        return _NO_HITS
-    queries, items = queries.sort_by("query_id"), items.sort_by("item_id")
-    vectors, item_columns = unit_rows(queries["embedding"]), unit_rows(items["embedding"]).T
-    floors = queries["floor"].to_numpy()[:, None] - _BOUND_TOLERANCE
-
-    hits = []
-    for rows in row_chunks(np.arange(len(queries)), len(items)):
-        scores = vectors[rows] @ item_columns
-        row, column, rank = _best_entries(scores, floors[rows], k)
-        hits.append((rows[row], column, scores[row, column].clip(-1, 1), rank))
-    query, item, score, rank = map(np.concatenate, zip(*hits))
-    return pa.table([queries["query_id"].take(query), items["item_id"].take(item), score, rank], schema=_NO_HITS.schema)
-
-
-def _best_entries(scores: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and rank of each row's best ``k`` scores from its floor up. Ties go to the later column."""
-    width = scores.shape[1]
-    stride = 2.0 ** width.bit_length()
-
-    def sort_keys(values: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """A score in whole steps and its column fit in one double exactly, so one comparison orders by both."""
-        values *= SCORE_STEPS
-        return np.add(np.rint(values, out=values), columns / stride, out=values)
-
-    chosen = scores >= floors
-    crowded = np.flatnonzero([np.count_nonzero(row) > k for row in chosen])
-    if len(crowded):
-        keys = sort_keys(scores[crowded], np.arange(width))
-        keys.partition(-k, axis=1)
-        chosen[crowded] = False
-        chosen[crowded[:, None], (keys[:, -k:] % 1 * stride).astype(np.int64)] = True
-
-    row, column = np.divmod(np.flatnonzero(chosen), width)
-    column = column[np.lexsort((-sort_keys(scores[row, column], column), row))]
-    return row, column, np.arange(len(row)) - np.searchsorted(row, row) + 1

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import SCORE_STEPS
+from shelfrank.models.model import Model
 from shelfrank.models.networks import RANK
 from shelfrank.operators.exposures import EXPOSURE_KEY, REQUEST_KEY, shown, with_completion, within_requests
 from shelfrank.operators.feed import (
@@ -23,6 +24,7 @@ from shelfrank.operators.skew import salted_join
 from shelfrank.plans.inputs import live_caches, live_candidates, live_hot_list, load_model, open_requests
 from shelfrank.plans.recall import Recall
 from shelfrank.plans.recommend import recommend
+from shelfrank.plans.streams import live_user_features
 from shelfrank.runtime import materialize
 from shelfrank.settings import DEFAULT_AS_OF
 from shelfrank.sources.schemas import SOURCE_SCHEMAS
@@ -45,30 +47,25 @@ def feed_refresh(
     as_of: int = DEFAULT_AS_OF,
     model_version: str | None = None,
     target_recall: float | None = None,
+    live_features: bool = False,
     cache_misses: bool = False,
 ) -> DataFrame:
     """Give every open request a list, record it in a snapshot, and make it the user's stored list.
 
     A request that ranking has nothing for gets its fallback list. Of a user's requests for one scene, the
     latest decides the stored list. Snapshots are written first and lists are derived from them, so a rerun
-    answers no request twice and completes whatever a stopped run left undone. With ``cache_misses``, only
-    the requests that ``feed_page`` found without a list are refreshed. Returns the snapshots.
+    answers no request twice and completes whatever a stopped run left undone. Returns the snapshots.
+
+    ``live_features`` takes places and preferences from ``stream_user_state``. With ``cache_misses``, only
+    the requests that ``feed_page`` found without a list are refreshed.
     """
     shop = Shop(spark, data_dir, store_dir)
     model = load_model(shop, RANK, model_version)
     requests = materialize(normalize_requests(_refresh_requests(shop).read())) if cache_misses else open_requests(shop)
     history = shop.append_table("request_snapshots", _SNAPSHOT_SCHEMA)
     pending = materialize(requests.join(history.read(), "request_id", "left_anti")) if history.numbers() else requests
-
-    ranked = recommend(Recall(shop, as_of, model_version, target_recall, pending), model).select(
-        "request_id",
-        F.col("answer.item_id").alias("item_ids"),
-        F.transform("answer.merit", lambda steps: steps / SCORE_STEPS).alias("scores"),
-        F.lit(model.version).alias("model_version"),
-    )
-    ranked = materialize(ranked).where(F.size("item_ids") > 0)
-    fallen_back = pack_lists(_fall_back(shop, pending.join(ranked, "request_id", "left_anti"), as_of))
-    lists = ranked.unionByName(materialize(fallen_back), allowMissingColumns=True)
+    features = live_user_features(shop, as_of) if live_features else None
+    lists = _fresh_lists(Recall(shop, as_of, model_version, target_recall, pending, features), model)
     history.append(snapshots(pending, lists, shop.catalog.read(), FALLBACK_VERSION))
 
     answered = history.read().join(requests, "request_id", "left_semi")
@@ -179,6 +176,20 @@ def _refresh_requests(shop: Shop) -> SnapshotTable:
     return shop.snapshot_table("refresh_requests", SOURCE_SCHEMAS["feed_requests"])
 
 
+def _fresh_lists(recall: Recall, model: Model) -> DataFrame:
+    """Each request's ranked list with the model's version, or else its fallback list without a version."""
+    answers = recommend(recall, model).select(
+        "request_id",
+        F.col("answer.item_id").alias("item_ids"),
+        F.transform("answer.merit", lambda steps: steps / SCORE_STEPS).alias("scores"),
+        F.lit(model.version).alias("model_version"),
+    )
+    ranked = materialize(answers).where(F.size("item_ids") > 0)
+    unserved = recall.requests.join(ranked, "request_id", "left_anti")
+    fallbacks = materialize(pack_lists(_fall_back(recall.shop, unserved, recall.as_of)))
+    return ranked.unionByName(fallbacks, allowMissingColumns=True)
+
+
 def _fall_back(
     shop: Shop, requests: DataFrame, as_of: int, use_previous: bool = True, use_hot: bool = True
 ) -> DataFrame:

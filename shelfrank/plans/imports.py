@@ -2,8 +2,8 @@
 
 import logging
 import uuid
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,7 +124,7 @@ def raw_import_run(
         _balance("behavior_log", shop.log, bad_events),
         _balance("item_tags", shop.tags, 0),
     ]
-    return spark.createDataFrame(pa.Table.from_pylist(balances))
+    return reduce(DataFrame.unionByName, balances)
 
 
 def user_sample_export(
@@ -155,12 +155,16 @@ def _raw_behavior(shop: Shop) -> AppendTable:
     return shop.append_table("raw_behavior", _RAW_BEHAVIOR_SCHEMA)
 
 
-def _balance(
-    name: str, table: AppendTable | SharedAppendTable | SnapshotTable, lines_skipped: int
-) -> dict[str, object]:
-    before, after = table.initial.count(), table.read().count()
-    counts = {"rows_before": before, "rows_added": after - before, "rows_after": after}
-    return {"target_table": name, **counts, "lines_skipped": lines_skipped}
+def _balance(name: str, table: AppendTable | SharedAppendTable | SnapshotTable, lines_skipped: int) -> DataFrame:
+    before, after = table.initial.select(F.lit(True).alias("before")), table.read().select(F.lit(False))
+    rows_before, rows_after = F.count_if("before"), F.count_if(~F.col("before"))
+    return before.union(after).agg(
+        F.lit(name).alias("target_table"),
+        rows_before.alias("rows_before"),
+        (rows_after - rows_before).alias("rows_added"),
+        rows_after.alias("rows_after"),
+        F.lit(lines_skipped).cast("long").alias("lines_skipped"),
+    )
 
 
 def _set_rejects_aside(shop: Shop, judged: DataFrame, kind: str) -> tuple[DataFrame, int]:

@@ -73,9 +73,13 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def most_tasks(spark: SparkSession) -> int:
     """The most tasks worth splitting one piece of work into on this cluster."""
-    return 4 * max(shuffle_width(spark), spark.sparkContext.defaultParallelism)
+    return 4 * max(shuffle_width(spark), core_count(spark))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -96,6 +100,6 @@ def widen(scan: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame
 
     A stream has no splits to count, and is judged by the table that it is ``like``.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(scan.sparkSession)
     splits = (scan if like is None else like).rdd.getNumPartitions()
     return scan.repartition(cores, key) if splits < cores else scan

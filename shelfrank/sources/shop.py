@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.runtime import new_folder, no_rows
+from shelfrank.runtime import core_count, new_folder, no_rows
 from shelfrank.sources.schemas import SOURCE_SCHEMAS
 from shelfrank.sources.store import AppendTable, SharedAppendTable, SnapshotTable
 
@@ -29,7 +29,7 @@ class Shop:
 
     def source_stream(self, name: str) -> DataFrame:
         """A source table as a stream, which works off a backlog in steps and picks up files added later."""
-        batch_bytes = self.spark.sparkContext.defaultParallelism * _STREAM_BYTES_PER_CORE
+        batch_bytes = core_count(self.spark) * _STREAM_BYTES_PER_CORE
         reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
         # A stream rejects the path of a single file, but takes a pattern that matches a file or a folder.
         return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")

@@ -46,16 +46,17 @@ class ExposureSets:
         touched, history = added.select(*REQUEST_KEY).distinct(), self.writes.read()
 
         usual_start = self.now() - _USUAL_AGE_MS
-        writes = history.where(F.col("last_ms") > usual_start - EXPOSURE_IDLE_MS)
-        current = self._current_lifetimes(writes, touched)
+        writes, current = self._replay(history.where(F.col("last_ms") > usual_start - EXPOSURE_IDLE_MS), touched)
         if not current.where(F.col("began_ms") < usual_start).isEmpty():
-            writes, current = history, self._current_lifetimes(history, touched)
+            writes, current = self._replay(history, touched)
 
         members = salted_join(writes, current, REQUEST_KEY).where(F.col("last_ms") >= F.col("began_ms"))
         sets = members.groupBy(*REQUEST_KEY, "expires_ms").agg(F.count_distinct("item_id").alias("exposed_count"))
         self.table.upsert(sets, batch)
 
-    def _current_lifetimes(self, writes: DataFrame, touched: DataFrame) -> DataFrame:
-        spans = merge_spans(writes, [*REQUEST_KEY, "period"]).join(touched, REQUEST_KEY, "left_semi")
+    def _replay(self, history: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The writes to the touched sets, and when each of those that is alive began and expires."""
+        writes = materialize(salted_join(history, touched, REQUEST_KEY, "left_semi"))
+        spans = merge_spans(writes, [*REQUEST_KEY, "period"])
         current = self._alive(lifetimes(spans, REQUEST_KEY, EXPOSURE_IDLE_MS).where(F.col("is_last")))
-        return materialize(current.select(*REQUEST_KEY, F.col("first_ms").alias("began_ms"), "expires_ms"))
+        return writes, materialize(current.select(*REQUEST_KEY, F.col("first_ms").alias("began_ms"), "expires_ms"))

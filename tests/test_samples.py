@@ -36,6 +36,14 @@ def test_every_positive_has_its_labels_and_one_negative(spark, awkward_data, tin
     assert tuples(built) == tuples(samples.offline_samples_build(spark, awkward_data, store))
 
 
+@pytest.mark.parametrize("size", [1, 100, 101, 400, 401])
+def test_the_pool_is_cut_exactly_through_ties(spark, size):
+    counts = Counter(str(number % 400) for number in range(900))
+    expected = sorted(((count, item) for item, count in counts.items()), reverse=True)[:size]
+    pool = operators.frequent_items(many_events(spark, 900), size)
+    assert tuples(pool, "rank", "event_count", "item_id") == [(rank, *row) for rank, row in enumerate(expected, 1)]
+
+
 @pytest.mark.parametrize("ratio", [0, 0.5, 1, 2.25])
 def test_negatives_follow_the_ratio_and_are_uniform(spark, ratio):
     pool = frame(spark, [(str(rank), rank) for rank in range(1, 6)], "item_id string, rank int")

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from shelfrank.operators import vector_search
+from shelfrank.operators import vector_search, vector_tiles
 from shelfrank.operators.vector_index import build_index
 from shelfrank.operators.vector_search import nearest_items, neighbor_graph, search_index
 from shelfrank.plans import recall, recall_sql, vectors
@@ -37,8 +37,9 @@ QUERIES = clustered(30, 2) | {"like the copies": COPY, "zero": [0.0] * 8}
 
 @pytest.mark.parametrize("indexed", [False, True])
 def test_exact_search_over_many_tiles(spark, monkeypatch, indexed):
-    for name, size in {"_TILE_ITEMS": 20, "_TILE_QUERIES": 9, "_EXACT_CELL_ITEMS": 25}.items():
-        monkeypatch.setattr(vector_search, name, size)
+    monkeypatch.setattr(vector_tiles, "TILE_ITEMS", 20)
+    monkeypatch.setattr(vector_tiles, "TILE_QUERIES", 9)
+    monkeypatch.setattr(vector_search, "_EXACT_CELL_ITEMS", 25)
     queries, items = table(spark, QUERIES, "query_id"), table(spark, ITEMS, "item_id")
     found = nearest_items(queries, items, 25, flat_search_items=0 if indexed else len(ITEMS))
     assert_same_rows(found, [hit for hit in all_cosines(QUERIES, ITEMS) if hit["rank"] <= 25])
