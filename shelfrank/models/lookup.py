@@ -21,7 +21,7 @@ from shelfrank.runtime import most_tasks, shuffle_width
 
 BLOCK_ROWS = 200_000
 # Examples per matrix product, so that a task's intermediate results stay in the processor's cache.
-CHUNK_ROWS = 512
+CHUNK_ROWS = 256
 
 _ROW_SCHEMA = pa.schema({"slot": pa.int64(), "row_values": pa.list_(pa.float64())})
 

@@ -156,24 +156,39 @@ def two_towers_in_batch(weights: DenseWeights, embedded: np.ndarray, values: np.
     return np.hstack([_row_dots(user, negative), user @ item.T]), backward
 
 
-def _expert(weights: DenseWeights, name: str, x: np.ndarray) -> tuple[np.ndarray, Backward]:
-    """Two cross layers ``h = x * (w . h) + b + h``, a linear layer and a ReLU.
+def _experts(weights: DenseWeights, x: np.ndarray, silenced: Sequence[int]) -> tuple[np.ndarray, Backward]:
+    """All experts' outputs as (examples, experts, width), from a single matrix product.
 
-    Together the cross layers only stretch ``x`` by one factor per example and add both biases.
+    An expert is two cross layers ``h = x * (w . h) + b + h``, a linear layer and a ReLU. Together the cross
+    layers only stretch ``x`` by one factor per example and add both biases, and that carries through the
+    linear layer: its output is the plain product with ``x``, stretched, plus a constant.
     """
-    (w1, b1), (w2, b2) = weights[f"{name}.cross1"], weights[f"{name}.cross2"]
-    first, second = 1 + x @ w1[:, None], 1 + x @ w2[:, None]
-    stretch = first * second + w2 @ b1
-    output, through_layer = _perceptron(weights, [f"{name}.fc"], x * stretch + (b1 + b2))
+    cross1, cross2, layer = (np.stack([weights[f"{name}.{part}"] for name in EXPERTS]) for part in _EXPERT_SHAPES)
+    (w1, b1), (w2, b2), matrix = cross1.swapaxes(0, 1), cross2.swapaxes(0, 1), layer[:, :, :-1]
+    first, second = 1 + x @ w1.T, 1 + x @ w2.T
+    stretch = (first * second + _row_dots(w2, b1).T)[:, :, None]
+    product = (x @ matrix.reshape(-1, x.shape[1]).T).reshape(len(x), len(EXPERTS), -1)
+    output = product * stretch
+    output += np.einsum("eoi,ei->eo", matrix, b1 + b2) + layer[:, :, -1]
     np.maximum(output, 0, out=output)
+    output[:, list(silenced)] = 0
 
     def backward(slope: np.ndarray, gradients: DenseWeights) -> np.ndarray:
-        slope = through_layer(slope * (output > 0), gradients)
-        by_stretch, by_bias = _row_dots(slope, x), slope.sum(axis=0)
-        by_first, by_second, overall = by_stretch * second, by_stretch * first, by_stretch.sum()
-        gradients[f"{name}.cross1"][:] += np.vstack([by_first.T @ x, by_bias + overall * w2])
-        gradients[f"{name}.cross2"][:] += np.vstack([by_second.T @ x + overall * b1, by_bias])
-        return slope * stretch + by_first * w1 + by_second * w2
+        slope = slope * (output > 0)
+        by_constant, by_product = slope.sum(axis=0), (slope * stretch).reshape(len(x), -1)
+        by_stretch = np.einsum("neo,neo->ne", slope, product)
+        by_first, by_second, overall = by_stretch * second, by_stretch * first, by_stretch.sum(axis=0)[:, None]
+        by_bias = np.einsum("eo,eoi->ei", by_constant, matrix)
+        by_matrix = (by_product.T @ x).reshape(matrix.shape) + by_constant[:, :, None] * (b1 + b2)[:, None]
+        by_part = {
+            "cross1": np.stack([by_first.T @ x, by_bias + overall * w2], axis=1),
+            "cross2": np.stack([by_second.T @ x + overall * b1, by_bias], axis=1),
+            "fc": np.dstack([by_matrix, by_constant]),
+        }
+        for part, stacked in by_part.items():
+            for name, gradient in zip(EXPERTS, stacked):
+                gradients[f"{name}.{part}"][:] += gradient
+        return by_product @ matrix.reshape(-1, x.shape[1]) + by_first @ w1 + by_second @ w2
 
     return output, backward
 
@@ -200,17 +215,12 @@ def ranker(
 ) -> tuple[np.ndarray, Backward]:
     """The click and purchase logits as two columns. ``silenced`` experts are zeroed without rescaling."""
     x = _flatten(embedded, values)
-    outputs, through_experts = zip(*[_expert(weights, name, x) for name in EXPERTS])
-    opinions = np.stack(outputs, axis=1)
-    opinions[:, list(silenced)] = 0
+    opinions, through_experts = _experts(weights, x, silenced)
     logits, through_tasks = zip(*[_task(weights, name, x, opinions) for name in TASKS])
 
     def backward(slope: np.ndarray, gradients: DenseWeights) -> np.ndarray:
         per_task = [through(slope[:, [task]], gradients) for task, through in enumerate(through_tasks)]
         by_x, by_opinion = map(sum, zip(*per_task))
-        for expert, through in enumerate(through_experts):
-            if expert not in silenced:
-                by_x += through(by_opinion[:, expert], gradients)
-        return _unflatten(by_x, embedded)
+        return _unflatten(by_x + through_experts(by_opinion, gradients), embedded)
 
     return np.hstack(logits), backward

@@ -48,7 +48,8 @@ def popularity_history(log: DataFrame, last_night: int, days: int = POPULARITY_D
     Events are counted per item and day first, so only those counts are repeated for each night, and
     only after their last shuffle.
     """
-    next_night = last_night + (period_number(F.col("event_ms") - last_night, DAY_MS) + 1) * DAY_MS
+    day = period_number(F.try_subtract("event_ms", F.lit(last_night)), DAY_MS)
+    next_night = last_night + (day + 1) * DAY_MS
     past = log.where(F.col("event_ms") < last_night)
     daily = past.groupBy("item_id", next_night.alias("next_night")).agg(*_behavior_counts())
     return (

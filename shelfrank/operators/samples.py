@@ -44,7 +44,7 @@ def training_window(log: DataFrame, as_of: int, days: int = TRAINING_DAYS) -> Da
 
 def with_feature_time(samples: DataFrame) -> DataFrame:
     """Add the last moment whose features a sample may see."""
-    return samples.withColumn("feature_time", F.col("event_ms") - 1)
+    return samples.withColumn("feature_time", F.try_subtract("event_ms", F.lit(1)))
 
 
 def with_purchase_label(events: DataFrame, log: DataFrame) -> DataFrame:

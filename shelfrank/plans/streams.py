@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.operators.events import OK, decode_for_features, describe_forwarded
 from shelfrank.operators.exposures import REQUEST_KEY, with_completion
@@ -17,6 +18,7 @@ from shelfrank.operators.profiles import behavior_counts, category_preferences,
 from shelfrank.plans.inputs import live_candidates
 from shelfrank.runtime import widen
 from shelfrank.settings import DEFAULT_AS_OF, EXPOSURE
+from shelfrank.sources.kafka import Topic
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.store import AppendTable, KeyedTable
 from shelfrank.streaming.aggregates import Aggregate, HotItems, UserAggregate
@@ -42,6 +44,19 @@ class _Job:
         return UserFeatures(self.shop.spark, f"{self.tables}/features", self.run.clock(as_of), max_delay_ms)
 
     def messages(self) -> DataFrame:
+        """What consumers read: the session's Kafka topic if it names one, and else the posts."""
+        topic = Topic.configured(self.shop.spark)
+        return topic.read(self.shop.spark) if topic else self.posts()
+
+    def start_collector(self, collector: Collector) -> list[StreamingQuery]:
+        """Start the collector, and return it if it is still running. Otherwise it has caught up."""
+        query = collector.start(self.posts(), self.run)
+        if self.run.continuous:
+            return [query]
+        await_all(query)
+        return []
+
+    def posts(self) -> DataFrame:
         return widen(self.shop.source_stream("track_messages"), "message_id", like=self.shop.source("track_messages"))
 
     def keep_aggregate(self, aggregate: Aggregate, keys: Sequence[str]) -> DataFrame:
@@ -56,7 +71,10 @@ def stream_collect_events(
     """Validate, enrich and forward tracking posts. Returns each post's fate and what was forwarded for it."""
     job = _Job("collector", Shop(spark, data_dir, store_dir), continuous)
     collector = Collector(spark, job.tables)
-    await_all(collector.start(job.messages(), job.run))
+    queries = job.start_collector(collector)
+    if topic := Topic.configured(spark):
+        queries.append(collector.relay(topic, job.run))
+    await_all(*queries)
     forwarded = describe_forwarded(collector.forwarded()).withColumn("accepted", F.lit(True))
     return collector.quarantined().select("message_id", "accepted").unionByName(forwarded, allowMissingColumns=True)
 
@@ -107,9 +125,7 @@ def stream_event_path(
     collector = Collector(spark, f"{job.tables}/forwarded")
     writer, features = job.log_writer(), job.user_features(as_of, max_delay_ms)
 
-    queries = [collector.start(job.messages(), job.run)]
-    if not continuous:
-        await_all(queries.pop())
+    queries = job.start_collector(collector)
     await_all(*queries, *[consumer.start(collector.forwarded_stream(), job.run) for consumer in (writer, features)])
     return _reconcile(collector.forwarded(), writer.log.read(), features.table.read())
 

@@ -1,14 +1,40 @@
 """Kafka as the source and sink of the event stream. Needs the ``spark-sql-kafka`` package at run time."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfrank.functions.times import utc_timestamp
 
+SERVERS, TOPIC = "spark.shelfrank.kafka.servers", "spark.shelfrank.kafka.topic"
+
 _PARTITION_BITS = 16
 
 
+@dataclass(frozen=True)
+class Topic:
+    servers: str
+    name: str
+
+    @classmethod
+    def configured(cls, spark: SparkSession) -> "Topic | None":
+        """The event topic that the session names, if it names any servers."""
+        servers = spark.conf.get(SERVERS, None)
+        return cls(servers, spark.conf.get(TOPIC)) if servers else None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The topic as a stream of messages, from the latest offset unless the query has run before."""
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "latest"}
+        return as_messages(spark.readStream.format("kafka").options(**options).load())
+
+    def writer(self, forwarded: DataFrame) -> DataStreamWriter:
+        """A writer that sends ``key, value`` rows to the topic, each at least once."""
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        return forwarded.select("key", "value").writeStream.format("kafka").options(**options)
+
+
 def as_messages(records: DataFrame) -> DataFrame:
     """Kafka records as ``message_id, received_at, body``. Ids grow with the offset within a partition."""
     return records.select(
@@ -16,15 +42,3 @@ def as_messages(records: DataFrame) -> DataFrame:
         utc_timestamp(F.unix_millis("timestamp")).alias("received_at"),
         F.col("value").cast("string").alias("body"),
     )
-
-
-def read_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
-    """A topic as a stream of messages, from the latest offset unless a checkpoint or option says otherwise."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "latest", **options}
-    return as_messages(spark.readStream.format("kafka").options(**settings).load())
-
-
-def topic_writer(forwarded: DataFrame, servers: str, topic: str) -> DataStreamWriter:
-    """A writer that sends ``key, value`` rows to a topic, each at least once."""
-    settings = {"kafka.bootstrap.servers": servers, "topic": topic}
-    return forwarded.select("key", "value").writeStream.format("kafka").options(**settings)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.operators.events import collect_posts, decode_for_log
 from shelfrank.runtime import no_rows
+from shelfrank.sources.kafka import Topic
 from shelfrank.sources.store import AppendTable
 from shelfrank.streaming.sinks import Run, counting
 
@@ -39,8 +40,14 @@ class Collector:
 
     def forwarded_stream(self) -> DataFrame:
         """The forwarded messages in the shape of posts, for consumers."""
-        stream = self.spark.readStream.schema(self.SCHEMA).parquet(self.path)
-        return stream.where(F.col("accepted")).select("message_id", "received_at", F.col("value").alias("body"))
+        return self._following().select("message_id", "received_at", F.col("value").alias("body"))
+
+    def relay(self, topic: Topic, run: Run) -> StreamingQuery:
+        """Pass the forwarded messages on to a Kafka topic."""
+        return run.start("relay", topic.writer(self._following()))
+
+    def _following(self) -> DataFrame:
+        return self.spark.readStream.schema(self.SCHEMA).parquet(self.path).where(F.col("accepted"))
 
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(self.SCHEMA).parquet(self.path)

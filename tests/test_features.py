@@ -58,3 +58,8 @@ def test_a_leaking_training_set_is_not_written(spark, awkward_data, monkeypatch)
     monkeypatch.setattr(features, "with_latest_earlier", leaking)
     with pytest.raises(Exception, match="do not predate"):
         features.ranking_training_set(spark, awkward_data)
+
+
+@pytest.mark.parametrize("job", [features.rolling_user_counts, features.point_in_time_item_features])
+def test_clocks_at_the_ends_of_time_stop_nothing(spark, shop_with, job):
+    assert len(rows_of(job(spark, shop_with(behavior_log=[{"event_ms": 2**63 - 1}, {"event_ms": -(2**63)}])))) == 2

@@ -9,7 +9,7 @@ import pytest
 
 from shelfrank.plans import streams, streams_sql
 from shelfrank.settings import DAY_MS, HOUR_MS
-from shelfrank.sources.kafka import as_messages
+from shelfrank.sources.kafka import SERVERS, TOPIC, Topic, as_messages
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.store import AppendTable
 from shelfrank.streaming import sinks
@@ -140,3 +140,22 @@ def test_kafka_records_become_messages(spark):
         "offset bigint, partition int, timestamp timestamp, value binary",
     )
     assert tuples(as_messages(records)) == [(2, at(NOW), "{}"), (65536, at(NOW), None)]
+
+
+def test_a_configured_topic_sits_between_collector_and_consumers(spark, shop_with, store, configure, monkeypatch):
+    """A folder stands in for the broker."""
+
+    def write(topic: Topic, forwarded):
+        return forwarded.writeStream.format("parquet").option("path", f"{store}/{topic.name}")
+
+    def read(topic: Topic, session):
+        sent = session.readStream.schema(Collector.SCHEMA).parquet(f"{store}/{topic.name}")
+        return sent.withColumnRenamed("value", "body")
+
+    monkeypatch.setattr(Topic, "writer", write)
+    monkeypatch.setattr(Topic, "read", read)
+    configure(SERVERS, "broker.example:9092")
+    configure(TOPIC, "events")
+    data = shop_with(track_messages=[post("u", "a", 1, NOW), {"body": "{}"}])
+    streams.stream_collect_events(spark, data, store)
+    assert tuples(streams.stream_behavior_log(spark, data, store), "item_id", "scene") == [("a", "home")]

@@ -156,7 +156,7 @@ def test_weekly_retraining_finds_what_users_engaged_with(spark, sample_data, sto
 
 def test_the_nightly_build_resumes_and_its_models_serve(spark, tiny_sample_data, store, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(nightly.StepFailed, match="step 4 .recall_model"):
-        patched.setattr(nightly, "two_tower_train", None)
+        patched.setattr(nightly, "train_retrieval_on_samples", None)
         nightly.nightly_build(spark, tiny_sample_data, store)
 
     monkeypatch.setattr(nightly, "offline_samples_build", None)
