@@ -70,6 +70,16 @@ def evict_shown(cache: DataFrame, shown: DataFrame) -> DataFrame:
     return cache.join(shown.select(*pair).distinct(), pair, "left_anti")
 
 
+def count_serves(cache: DataFrame, requests: DataFrame) -> DataFrame:
+    """Raise ``times_served`` by one per request for the entries that recall reads: each user's best."""
+    serves = requests.groupBy("user_id").agg(F.count("*").alias("serves"))
+    heads = top_n_per_key(cache, ["user_id"], best_first(), CACHE_SIZE)
+    served = heads.join(serves, "user_id").select("user_id", "item_id", "serves")
+    raised = (F.coalesce("times_served", F.lit(0)) + F.col("serves")).cast("int")
+    counted = cache.join(served, ["user_id", "item_id"], "left")
+    return counted.withColumn("times_served", F.coalesce(raised, "times_served")).drop("serves")
+
+
 def refill_cache(cache: DataFrame, candidates: DataFrame, shown: DataFrame, as_of: int) -> DataFrame:
     """Each user's best unseen items out of their cache and home feed, without worn-out entries.
 

@@ -22,6 +22,7 @@ from shelfrank.functions.geo import (
 )
 from shelfrank.functions.scores import best_first
 from shelfrank.operators.ranks import top_n_per_key
+from shelfrank.operators.skew import salted_join
 from shelfrank.runtime import materialize, scatter
 from shelfrank.settings import GEO_RECALL_SIZE
 
@@ -40,7 +41,8 @@ def best_within_reach(searches: DataFrame, items: DataFrame, n: int = GEO_RECALL
     places = materialize(_located(scatter(items.select("item_id", "item_geohash", "score"), "item_id"), "item_geohash"))
     cells, heads, depth = _cell_tree(places, n)
     searches = _located(searches.select(*SEARCH_KEY).distinct().where(F.col("max_km") >= 0), "geohash")
-    found = _descend(searches, cells, depth).join(heads, "cell").withColumn("item", F.explode("head"))
+    stops = materialize(_descend(searches, cells, depth).select(*SEARCH_KEY, "lat", "lon", "floor", "cell"))
+    found = salted_join(stops, heads, ["cell"], fan_out=n).withColumn("item", F.explode("head"))
 
     distance = great_circle_km(F.col("lat"), F.col("lon"), F.col("item.lat"), F.col("item.lon"))
     measured = found.where(_reaches_floor(F.col("item.merit"))).select(
@@ -105,6 +107,7 @@ def _descend(searches: DataFrame, cells: DataFrame, depth: int) -> DataFrame:
 
     searches = searches.withColumn("reach", chord_length(F.col("max_km")))
     frontier = searches.withColumn("cell", F.explode(F.lit(list(GEOHASH_ALPHABET))))
+    # Each join has plain shuffles on both sides, which lets adaptive execution split a much visited cell.
     for _ in range(depth):
         visited = frontier.join(cells, "cell").where(partly_in_reach).withColumn("floor", floor).where(promising)
         frontier = visited.select(*searches.columns, "floor", F.explode(onward).alias("cell"))

@@ -16,7 +16,7 @@ from shelfrank.operators.feed import (
     snapshots,
     standby_list,
 )
-from shelfrank.operators.lists import FEED_KEY, as_lists, evict_shown, publish, refill_cache
+from shelfrank.operators.lists import FEED_KEY, as_lists, cache_lists, count_serves, evict_shown, publish, refill_cache
 from shelfrank.operators.popularity import item_popularity
 from shelfrank.operators.recall import answer_rows
 from shelfrank.operators.requests import has_valid_size, latest_requests, normalize_requests
@@ -161,6 +161,21 @@ def cache_evict_exposed(
     return evict_shown(live_caches(shop, as_of), shown(shop.log.read()))
 
 
+def cache_serves_count(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, as_of: int = DEFAULT_AS_OF
+) -> DataFrame:
+    """Count the valid open requests against the cache entries that they recall, and return the caches.
+
+    The next rebuild retires an entry that was offered ten times and never shown. Requests are noted before
+    they are counted, so a rerun counts none twice; a stop in between leaves those requests uncounted.
+    """
+    shop = Shop(spark, data_dir, store_dir)
+    noted = shop.append_table("counted_requests", "request_id string, user_id string")
+    uncounted = noted.append(open_requests(shop).where(has_valid_size()).join(noted.read(), "request_id", "left_anti"))
+    caches = count_serves(live_caches(shop, as_of), uncounted)
+    return cache_lists(shop.lists("cache").replace(as_lists(caches, "cache", "user_id")))
+
+
 def recall_cache_rebuild(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, as_of: int = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -56,6 +56,14 @@ CACHE_EVICT_EXPOSED = f"""
 SELECT user_id, item_id, score, times_served, expires_ms
 FROM ({LIVE_CACHES}) ANTI JOIN ({_SHOWN}) USING (user_id, item_id)"""
 
+CACHE_SERVES_COUNT = f"""
+SELECT user_id, item_id, score,
+       CASE WHEN rank <= 50 AND serves > 0 THEN (coalesce(times_served, 0) + serves)::INT
+            ELSE times_served END AS times_served,
+       expires_ms
+FROM ({LIVE_CACHES})
+LEFT JOIN (SELECT user_id, count(*) AS serves FROM ({VALID_REQUESTS}) GROUP BY user_id) USING (user_id)"""
+
 RECALL_CACHE_REBUILD = f"""
 WITH cached AS (
     SELECT user_id, item_id, score, coalesce(times_served, 0) AS times_served, expires_ms FROM ({LIVE_CACHES})),

@@ -3,7 +3,7 @@
 Expiry follows event time, and no event is too late. A late one can even close a gap and so revive what
 had expired. The state therefore holds a summary of each lifetime rather than of the last one alone: its
 first and last write, and either its latest few values or its totals per member. Such summaries merge in
-any order, which also lets every task condense a busy user's events before they are shuffled.
+any order, so every task condenses its events before the shuffle, and a hot user costs one row per task.
 """
 
 import heapq

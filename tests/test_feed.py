@@ -138,3 +138,11 @@ def test_shown_items_leave_the_cache_and_unseen_ones_refill_it(spark, shop_with,
         assert tuples(live_caches(Shop(spark, data, store), NOW), "item_id") == [("z",)]
     feed.recall_cache_rebuild(spark, data, store)
     assert tuples(live_caches(Shop(spark, data, store), NOW), "item_id") == [("c",), ("z",)]
+
+
+def test_an_entry_retires_after_ten_serves(spark, shop_with, store):
+    cache = listed("cache", "u", "", "fresh", times_served=8) + listed("cache", "u", "", "worn", times_served=9)
+    data = shop_with(feed_requests=[{"request_id": "r"}], serving_lists=cache)
+    for _ in range(2):
+        assert tuples(feed.cache_serves_count(spark, data, store), "times_served") == [(9,), (10,)]
+    assert tuples(feed.recall_cache_rebuild(spark, data, store), "item_id") == [("fresh",)]
