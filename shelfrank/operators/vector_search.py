@@ -3,9 +3,9 @@
 ``queries`` has ``query_id, embedding`` and ``items`` has ``item_id, embedding``; both are read more than
 once. Results are ``query_id, item_id, score, rank``, and the cosine with an all-zero vector is 0.
 
-A small catalog is scanned whole. With an index, a query first visits its nearest cells, which gives it a
-floor: its k-th best score so far. It then visits only those further cells that could beat the floor, and
-takes from them only the items that do.
+A small catalog is scanned whole. With an index, a query first scouts its nearest cells for a floor: the
+k-th best score there. It then visits only the cells that could reach that floor, and takes from them only
+the items that do.
 """
 
 import logging
@@ -33,6 +33,7 @@ FLAT_SEARCH_ITEMS = 250_000
 
 _EXACT_CELL_ITEMS = 4_096
 _CALIBRATION_QUERIES = 256
+_SCOUTED_PER_HIT = 12
 # Below every cosine: the floor of a query that has not found k items yet.
 _NO_FLOOR = -2.0
 
@@ -60,14 +61,18 @@ def search_index(queries: DataFrame, index: VectorIndex, k: int, target_recall:
     members, sizes = _without_surplus_copies(index, k)
     probes = _probes_needed(queries, index.cells, members, k, target_recall) if target_recall else len(index.cells)
 
-    def visit(asking: DataFrame, further: bool) -> DataFrame:
-        routed = materialize(_route(asking, index.cells, k, probes, further))
+    def plan_visits(asking: DataFrame, enough_items: float) -> tuple[Tiling, DataFrame]:
+        routed = materialize(_route(asking, index.cells, k, probes, enough_items))
         visits = routed.select("query_id", "embedding", "floor", F.explode("cells").alias("cell"))
-        return Tiling(sizes, _rows_per_cell(visits), core_count(queries.sparkSession)).scan(visits, members, k)
+        return Tiling(sizes, _rows_per_cell(visits), core_count(queries.sparkSession)), visits
 
-    near = materialize(_best(visit(queries.withColumn("floor", F.lit(_NO_FLOOR)), further=False), k))
-    floors = near.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-    return _best(near.unionByName(visit(queries.join(floors, "query_id"), further=True)), k)
+    tiling, visits = plan_visits(queries.withColumn("floor", F.lit(_NO_FLOOR)), _SCOUTED_PER_HIT * k)
+    kth_best = F.get(F.sort_array(F.flatten(F.collect_list("scores")), asc=False), k - 1)
+    floor = F.coalesce(kth_best, F.lit(_NO_FLOOR)).alias("floor")
+    floors = tiling.best_scores(visits, members, k).groupBy("query_id").agg(floor)
+
+    tiling, visits = plan_visits(queries.join(floors, "query_id"), math.inf)
+    return _best(tiling.best_hits(visits, members, k), k)
 
 
 def neighbor_graph(items: DataFrame, k: int, target_recall: float = TARGET_RECALL) -> DataFrame:
@@ -84,7 +89,7 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
 def _search_flat(queries: DataFrame, query_count: int, items: DataFrame, item_count: int, k: int) -> DataFrame:
     visits = queries.withColumns({"cell": F.lit(0), "floor": F.lit(_NO_FLOOR)})
     tiling = Tiling({0: item_count}, {0: query_count}, core_count(queries.sparkSession))
-    hits = tiling.scan(visits, items.withColumn("cell", F.lit(0)), k)
+    hits = tiling.best_hits(visits, items.withColumn("cell", F.lit(0)), k)
     return hits if tiling.shards.item() == 1 else _best(hits, k)
 
 
@@ -129,8 +134,11 @@ def _probes_needed(queries: DataFrame, cells: Cells, members: DataFrame, k: int,
     return probes
 
 
-def _route(queries: DataFrame, cells: Cells, k: int, probes: int, further: bool) -> DataFrame:
-    """Add the ``cells`` to visit: the nearest that hold ``k`` items together, or the further ones."""
+def _route(queries: DataFrame, cells: Cells, k: int, probes: int, enough_items: float) -> DataFrame:
+    """Add the ``cells`` to visit, leaving out those that cannot reach the query's floor.
+
+    They are its nearest ``probes``, or more if it takes more to hold ``k`` items, up to ``enough_items``.
+    """
     shared = queries.sparkSession.sparkContext.broadcast((cells.centroids, cells.sizes, cells.min_cosines))
     cell_count = len(cells)
 
@@ -139,14 +147,12 @@ def _route(queries: DataFrame, cells: Cells, k: int, probes: int, further: bool)
         cosines = vectors @ centroids.T
         order = _cells_by_closeness(cosines)
         sizes = cell_sizes[order]
-        chosen = sizes.cumsum(axis=1) - sizes < k
-        if further:
-            # No member is closer in angle than the centroid, less the cell's own angular radius.
-            gap = np.arccos(cosines.clip(-1, 1)) - np.arccos(min_cosines.clip(-1, 1))
-            promising = np.cos(gap.clip(0)) >= floors - FLOOR_TOLERANCE
-            chosen = ~chosen & np.take_along_axis(promising, order, axis=1)
-            chosen[:, probes:] = False
-        chosen &= sizes > 0
+        items_before = sizes.cumsum(axis=1) - sizes
+        # No member is closer in angle than the centroid, less the cell's own angular radius.
+        gap = np.arccos(cosines.clip(-1, 1)) - np.arccos(min_cosines.clip(-1, 1))
+        promising = np.take_along_axis(np.cos(gap.clip(0)) >= floors - FLOOR_TOLERANCE, order, axis=1)
+        near = (np.arange(cell_count) < probes) | (items_before < k)
+        chosen = near & promising & (items_before < enough_items) & (sizes > 0)
         offsets = np.append(0, chosen.sum(axis=1).cumsum())
         return pa.ListArray.from_arrays(offsets.astype(np.int32), order[chosen].astype(np.int32))
 
