@@ -5,6 +5,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -42,27 +43,28 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All functions of the plan modules that take ``(spark, data_dir, ...)``, by name."""
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """All functions of the modules that take ``(spark, data_dir, ...)``, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfrank", description="Run one of the recommender's Spark jobs.")
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shelfrank", description="Run one of the library's Spark jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder with the source tables")
-        command.add_argument("--store-dir", help="folder for what jobs write; by default a new scratch folder")
         command.add_argument("--result-dir", help="new folder to write the result to, instead of showing its start")
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
+            if parameter.name == "store_dir":
+                command.add_argument("--store-dir", help="folder for what jobs write; by default a new scratch folder")
+            elif parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter)
     return parser
 
@@ -78,11 +80,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfrank").setLevel(logging.INFO)
-    job, result_dir = jobs()[options.pop("job")], options.pop("result_dir")
+    job, result_dir = jobs(modules)[options.pop("job")], options.pop("result_dir")
     result = job(build_session(), **options)
     if result_dir:
         result.write.parquet(result_dir)
