@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfrank.llm.spans import bind, find_matches
+from shelfrank.llm.spans import bind, cut_at_matches, locate_matches
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
 _CONTEXT_CHARS = 32
