@@ -18,6 +18,7 @@ from shelfrank.functions.arrays import numbers_below
 from shelfrank.llm.components import connected_components
 from shelfrank.llm.layout import Keep, broadcast_if_small, look_up
 from shelfrank.llm.set_tiles import TILE_KEYS, Similarity, link_tiles
+from shelfrank.operators.skew import salted_join
 from shelfrank.runtime import spread, write_scratch_table
 
 BLOCK_SETS = "spark.shelfrank.blockSets"
@@ -60,7 +61,7 @@ def prefix_cells(sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFra
     entries = sets.select("id", "size", F.explode("members").alias("member"))
     shared = keep(entries.groupBy("member").agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
     own = Window.partitionBy("id")
-    ranked = look_up(entries, shared, ["member"]).withColumns(
+    ranked = salted_join(entries, shared, ["member"]).withColumns(
         {
             "rest": F.row_number().over(own.orderBy(F.desc("holders"), "member")).cast("long"),
             "centrality": F.sum("holders").over(own) / size,

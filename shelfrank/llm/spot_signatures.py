@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.layout import scratch_space
+from shelfrank.llm.layout import broadcast_if_small, scratch_space
 from shelfrank.llm.rows import annotate, row_key, text_of
 from shelfrank.llm.set_matching import prefix_cells, similarity_classes, spanning_links
 from shelfrank.llm.set_tiles import Similarity
@@ -123,6 +123,8 @@ def fingerprint_classes(
     with scratch_space(docs.sparkSession, "fingerprints") as keep:
 
         def find_links(originals: DataFrame) -> DataFrame:
-            return spanning_links(prefix_cells(originals, similarity, keep), originals, similarity, keep)
+            cells = prefix_cells(originals, similarity, keep)
+            candidates = originals.join(broadcast_if_small(cells.select("id")), "id", "left_semi")
+            return spanning_links(cells, keep(candidates), similarity, keep)
 
         return similarity_classes(keep(sets), find_links, keep).toDF("doc_id", "n_signatures", "class_id")
