@@ -31,7 +31,7 @@ def remove_boilerplate(
     count as one site. A null text stays null and has no lines; a page of boilerplate alone becomes empty.
 
     Lines are counted as hashes, by host and line, so a large host is spread over all tasks. The texts
-    themselves move at most once, to meet the numbers of their removed lines.
+    themselves move once, to meet the numbers of their removed lines.
     """
     key, lines = row_key(doc_id, host, text), F.split(F.col(text).cast("string"), "\n")
     with scratch_space(pages.sparkSession, "lines") as keep:
@@ -54,7 +54,8 @@ def remove_boilerplate(
         "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
         "n_removed": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
     }
-    return join_back(pages, key, removals, name).withColumns(cleaned).drop(name)
+    # The removals grow with the corpus and compress too well for their file size to justify a broadcast.
+    return join_back(pages, key, removals.hint("merge"), name).withColumns(cleaned).drop(name)
 
 
 def _line_hash(line: Column) -> Column:
