@@ -17,6 +17,8 @@ from shelfrank.runtime import materialize, most_tasks, shuffle_width, spread
 
 HOT_KEY_ROWS = "spark.shelfrank.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
+BROADCAST_ROWS = "spark.shelfrank.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 500_000
 PIECE = "_piece"
 
 # Bounds what is collected and broadcast. A key beyond these holds under a ten-thousandth of the rows.
@@ -83,6 +85,28 @@ def salted_join(
     return left.join(right, on, how).drop("_salt")
 
 
+def _is_small(table: DataFrame, most_rows: int | None) -> bool:
+    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
+    return (table.count() if most_rows is None else most_rows) <= limit
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows, and mark it for broadcast if there are few."""
+    return F.broadcast(table) if _is_small(table, None) else table
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, most_rows: int | None = None
+) -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a table of narrow rows: by broadcast if it is small, else salted.
+
+    The table is counted unless the caller knows that it has ``most_rows`` at most.
+    """
+    if _is_small(table, most_rows):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
+
+
 def cut_into_pieces(
     rows: DataFrame, hot: HotKeys, order: Sequence[Column | str]
 ) -> tuple[DataFrame, DataFrame]:
