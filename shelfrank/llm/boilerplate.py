@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import numbers_below
-from shelfrank.llm.layout import Keep, look_up, scratch_space
+from shelfrank.llm.layout import Keep, scratch_space
 from shelfrank.llm.rows import join_back, row_key, spare_name
 from shelfrank.llm.spans import bind
+from shelfrank.operators.skew import look_up
 from shelfrank.runtime import write_scratch_table
 
 

@@ -7,7 +7,8 @@ No neighborhood is ever gathered, and no step adds edges.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.layout import Keep, look_up
+from shelfrank.llm.layout import Keep
+from shelfrank.operators.skew import look_up
 
 
 def connected_components(links: DataFrame, keep: Keep) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Where the intermediate tables of a many-step operator go, and how they are joined."""
+"""Where the intermediate tables of a many-step operator go."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -6,15 +6,11 @@ from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfrank.operators.skew import salted_join
 from shelfrank.runtime import new_folder
 
-BROADCAST_ROWS = "spark.shelfrank.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 500_000
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -49,25 +45,3 @@ def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     fields = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
     return spark.createDataFrame(table, fields)
-
-
-def _is_small(table: DataFrame, most_rows: int | None) -> bool:
-    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
-    return (table.count() if most_rows is None else most_rows) <= limit
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Count a kept table of narrow rows, and mark it for broadcast if there are few."""
-    return F.broadcast(table) if _is_small(table, None) else table
-
-
-def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, most_rows: int | None = None
-) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a table of narrow rows: by broadcast if it is small, else salted.
-
-    The table is counted unless the caller knows that it has ``most_rows`` at most.
-    """
-    if _is_small(table, most_rows):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)

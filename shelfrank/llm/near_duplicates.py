@@ -15,12 +15,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.layout import Keep, broadcast_if_small, look_up, scratch_space
+from shelfrank.llm.layout import Keep, scratch_space
 from shelfrank.llm.rows import annotate, spare_name
 from shelfrank.llm.set_matching import block_sets, merge_buckets, prefix_cells, similarity_classes, spanning_links
 from shelfrank.llm.set_tiles import Similarity
 from shelfrank.llm.words import NON_BLANKS, ROLL, list_column, scramble, sorted_set, split_words
 from shelfrank.operators.ranks import position
+from shelfrank.operators.skew import broadcast_if_small, look_up
 from shelfrank.runtime import write_scratch_table
 
 # The chance that screening by signature turns down a pair whose similarity is just at the threshold.

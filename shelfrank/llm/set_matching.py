@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import numbers_below
 from shelfrank.llm.components import connected_components
-from shelfrank.llm.layout import Keep, broadcast_if_small, look_up
+from shelfrank.llm.layout import Keep
 from shelfrank.llm.set_tiles import TILE_KEYS, Similarity, link_tiles
-from shelfrank.operators.skew import salted_join
+from shelfrank.operators.skew import broadcast_if_small, look_up, salted_join
 from shelfrank.runtime import spread, write_scratch_table
 
 BLOCK_SETS = "spark.shelfrank.blockSets"

@@ -1,10 +1,10 @@
 import pytest
 
-from shelfrank.llm.layout import BROADCAST_ROWS
 from shelfrank.llm.license_notices import starter_paragraphs
 from shelfrank.llm.licenses import fit_license_model
 from shelfrank.llm.personal_data import fit_personal_data_model
 from shelfrank.llm.personal_data_examples import starter_examples
+from shelfrank.operators.skew import BROADCAST_ROWS
 
 
 @pytest.fixture(scope="session")
