@@ -171,7 +171,7 @@ def _known_users(shop: Shop, as_of: int) -> DataFrame:
 
 
 def _item_counts(shop: Shop, as_of: int) -> DataFrame:
-    return as_item_features(item_popularity(shop.log.read(), as_of).drop("score"))
+    return as_item_features(item_popularity(shop.recent_log(as_of), as_of).drop("score"))
 
 
 def _crossed(shop: Shop, pairs: DataFrame, as_of: int) -> DataFrame:

@@ -56,7 +56,7 @@ def hot_items(
     size: int = HOT_LIST_SIZE,
 ) -> DataFrame:
     """The hottest items of the last seven days, by clicks plus three times carts plus five times purchases."""
-    popularity = item_popularity(Shop(spark, data_dir, store_dir).log.read(), as_of)
+    popularity = item_popularity(Shop(spark, data_dir, store_dir).recent_log(as_of), as_of)
     return hottest(popularity.select("item_id", "score"), size)
 
 
@@ -65,7 +65,7 @@ def popularity_rebuild(
 ) -> DataFrame:
     """Replace the popularity table and the hot list, and return the table with each item's ``hot_rank``."""
     shop = Shop(spark, data_dir, store_dir)
-    fresh = item_popularity(shop.log.read(), as_of).withColumn("stat_ms", F.lit(as_of))
+    fresh = item_popularity(shop.recent_log(as_of), as_of).withColumn("stat_ms", F.lit(as_of))
     popularity = popularity_table(shop).replace(fresh)
     hot = shop.lists("hot").replace(new_entries(as_lists(hottest(popularity), "hot"), as_of))
     return popularity.join(hottest(hot).select("item_id", F.col("rank").alias("hot_rank")), "item_id", "left")
@@ -187,4 +187,4 @@ def popularity_scores(shop: Shop, as_of: int) -> DataFrame:
     stored = table.read().where(F.col("stat_ms") == as_of).select("item_id", "score")
     if table.numbers() and not stored.isEmpty():
         return stored
-    return materialize(item_popularity(shop.log.read(), as_of).select("item_id", "score"))
+    return materialize(item_popularity(shop.recent_log(as_of), as_of).select("item_id", "score"))

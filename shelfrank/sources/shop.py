@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.runtime import core_count, new_folder, no_rows
+from shelfrank.settings import DAY_MS, POPULARITY_DAYS
 from shelfrank.sources.schemas import SOURCE_SCHEMAS
 from shelfrank.sources.store import AppendTable, SharedAppendTable, SnapshotTable
 
@@ -54,7 +55,11 @@ class Shop:
 
     @property
     def log(self) -> SharedAppendTable:
-        return SharedAppendTable(self.path("behavior_log"), self.source("behavior_log"))
+        return SharedAppendTable(self.path("behavior_log"), self.source("behavior_log"), "event_ms")
+
+    def recent_log(self, as_of: int, days: int = POPULARITY_DAYS) -> DataFrame:
+        """The log from ``days`` before ``as_of`` on."""
+        return self.log.read(as_of - days * DAY_MS)
 
     @property
     def catalog(self) -> SnapshotTable:

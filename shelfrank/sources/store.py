@@ -6,12 +6,18 @@ write is never applied twice. A table has one writer at a time. Nothing is ever
 still be using it; ``outdated`` lists the folders that a retention policy can remove.
 """
 
-import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shelfrank.functions.times import period_number
+from shelfrank.settings import DAY_MS
+
+_DAY = "epoch_day"
 
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -26,12 +32,26 @@ def is_written(spark: SparkSession, folder: str) -> bool:
     return bool(find_paths(spark, f"{folder}/_SUCCESS"))
 
 
+def write_small_file(spark: SparkSession, name: str, text: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 class _NumberedFolders:
-    """A table that holds the rows of ``initial``, with their schema, until something is written."""
+    """A table that holds the rows of ``initial``, with their schema, until something is written.
 
-    def __init__(self, path: str, initial: DataFrame):
+    A folder is named ``<number>-<attempt>``, so a write finds its own without listing the others. With a
+    ``time_column`` of epoch milliseconds, each folder is partitioned by day.
+    """
+
+    def __init__(self, path: str, initial: DataFrame, time_column: str | None = None):
         self.path = path
         self.initial = initial
+        self.time_column = time_column
         self.spark = initial.sparkSession
 
     def numbers(self) -> list[int]:
@@ -42,40 +62,66 @@ class _NumberedFolders:
         folders = [marker.rpartition("/")[0] for marker in sorted(find_paths(self.spark, f"{self.path}/*/_SUCCESS"))]
         return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
 
-    def _load(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(self.initial.schema).parquet(*folders)
-
-    def _write_once(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        folders = self._folders()
-        if number is None:
-            number = max(folders, default=-1) + 1
-        if number not in folders:
-            folders[number] = f"{self.path}/{number:010d}-{uuid.uuid4().hex[:8]}"
-            rows.select(*self.initial.columns).to(self.initial.schema.toNullable()).write.parquet(folders[number])
-        return self._load(folders[number])
+    def _folder_of(self, number: int, suffix: str = "") -> tuple[str, bool]:
+        """The folder of a write's finished attempt, or else an unused one, and which of the two it is."""
+        for attempt in count():
+            folder = f"{self.path}/{number:010d}-{attempt}{suffix}"
+            if (finished := is_written(self.spark, folder)) or not find_paths(self.spark, folder):
+                return folder, finished
+
+    def _load(self, *folders: str, since_ms: int | None = None) -> DataFrame:
+        if not self.time_column:
+            return self.spark.read.schema(self.initial.schema).parquet(*folders)
+        reader = self.spark.read.schema(StructType(list(self.initial.schema)).add(_DAY, "long"))
+        rows = reader.option("ignoreInvalidPartitionPaths", True).parquet(*folders)
+        return (rows if since_ms is None else rows.where(F.col(_DAY) >= since_ms // DAY_MS)).drop(_DAY)
+
+    def _write_once(self, rows: DataFrame, number: int | None = None, suffix: str = "") -> DataFrame:
+        folder, finished = self._folder_of(max(self.numbers(), default=-1) + 1 if number is None else number, suffix)
+        if not finished:
+            rows = rows.select(*self.initial.columns).to(self.initial.schema.toNullable())
+            if self.time_column:
+                rows = rows.withColumn(_DAY, period_number(F.col(self.time_column), DAY_MS)).hint("rebalance", _DAY)
+            rows.write.parquet(folder, partitionBy=_DAY if self.time_column else None)
+        return self._load(folder)
 
 
 class SnapshotTable(_NumberedFolders):
     """A table that is replaced whole."""
 
+    _APPLIED = "-applied-"
+
     def read(self) -> DataFrame:
         folders = list(self._folders().values())
         return self._load(folders[-1]) if folders else self.initial
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` under the table's schema and return them as stored."""
-        return self._write_once(rows)
+    def replace(self, rows: DataFrame, applied: int | None = None) -> DataFrame:
+        """Store ``rows`` under the table's schema and return them as stored.
+
+        ``applied`` numbers the last batch of changes that they take in. It is recorded by the same write.
+        """
+        return self._write_once(rows, suffix="" if applied is None else f"{self._APPLIED}{applied}")
+
+    def last_applied(self) -> int:
+        """The last batch of changes that a write has recorded, or -1."""
+        return max((int(folder.rpartition(self._APPLIED)[2]) for folder in self._recording()), default=-1)
 
     def outdated(self) -> list[str]:
-        return list(self._folders().values())[:-1]
+        needed = self._recording()[-1:]
+        return [folder for folder in list(self._folders().values())[:-1] if folder not in needed]
+
+    def _recording(self) -> list[str]:
+        return [folder for folder in self._folders().values() if self._APPLIED in folder.rpartition("/")[2]]
 
 
 class AppendTable(_NumberedFolders):
     """A table that grows batch by batch. Its initial rows stay where they are and are never copied."""
 
-    def read(self) -> DataFrame:
+    def read(self, since_ms: int | None = None) -> DataFrame:
+        """All rows, or those from a time on, for which the files of earlier days are not opened."""
         folders = self._folders().values()
-        return self.initial.unionByName(self._load(*folders)) if folders else self.initial
+        rows = self.initial.unionByName(self._load(*folders, since_ms=since_ms)) if folders else self.initial
+        return rows if since_ms is None else rows.where(F.col(self.time_column) >= since_ms)
 
     def batches(self, *numbers: int) -> DataFrame:
         folders = self._folders()
@@ -89,16 +135,18 @@ class AppendTable(_NumberedFolders):
 class SharedAppendTable:
     """An :class:`AppendTable` with several writers, each of which numbers its own batches."""
 
-    def __init__(self, path: str, initial: DataFrame):
+    def __init__(self, path: str, initial: DataFrame, time_column: str | None = None):
         self.path = path
         self.initial = initial
+        self.time_column = time_column
 
     def part(self, writer: str) -> AppendTable:
-        return AppendTable(f"{self.path}/{writer}", self.initial.limit(0))
+        return AppendTable(f"{self.path}/{writer}", self.initial.limit(0), self.time_column)
 
-    def read(self) -> DataFrame:
+    def read(self, since_ms: int | None = None) -> DataFrame:
         writers = [folder.rpartition("/")[2] for folder in find_paths(self.initial.sparkSession, f"{self.path}/*")]
-        return reduce(DataFrame.unionByName, [self.part(writer).read() for writer in writers], self.initial)
+        initial = self.initial if since_ms is None else self.initial.where(F.col(self.time_column) >= since_ms)
+        return reduce(DataFrame.unionByName, [self.part(writer).read(since_ms) for writer in writers], initial)
 
 
 class KeyedTable(_NumberedFolders):
@@ -125,13 +173,17 @@ class KeyedTable(_NumberedFolders):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a given batch."""
+        return self.expire(self.as_stored(before))
+
+    def as_stored(self, before: int | None = None) -> DataFrame:
+        """Like :meth:`read`, with what has expired and is not deleted yet."""
         folders = self._in_use(before).values()
         rows = self._load(*folders) if folders else self.initial
         if len(folders) > 1:
             values = F.struct(*[name for name in rows.columns if name not in self.keys])
             latest = rows.groupBy(*self.keys).agg(F.max_by(values, "_batch").alias("latest"))
             rows = latest.select(*self.keys, "latest.*")
-        return self.expire(rows.where(~F.col("_deleted")).select(*self.columns))
+        return rows.where(~F.col("_deleted")).select(*self.columns)
 
     def upsert(self, changes: DataFrame, batch: int, delete: Column | None = None) -> None:
         """Store each changed row under its key, or remove the key where ``delete`` holds."""
@@ -148,7 +200,11 @@ class KeyedTable(_NumberedFolders):
         return [folder for number, folder in folders.items() if number not in needed]
 
     def _in_use(self, before: int | None) -> dict[int, str]:
-        """The last whole rewrite and the batches since."""
+        """The last whole rewrite and the batches since. A stream's next batch finds them without listing all."""
+        if before and self._folder_of(before - 1)[1]:
+            since_rewrite = range((before - 1) // self.rewrite_every * self.rewrite_every, before)
+            found = {number: self._folder_of(number) for number in since_rewrite}
+            return {number: folder for number, (folder, finished) in found.items() if finished}
         folders = {number: folder for number, folder in self._folders().items() if before is None or number < before}
         last = max(folders, default=0)
         return {number: folder for number, folder in folders.items() if self._same_rewrite(number, last)}

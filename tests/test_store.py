@@ -1,11 +1,15 @@
+import re
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from shelfrank.plans import indexes
 from shelfrank.runtime import no_rows
+from shelfrank.settings import DAY_MS
+from shelfrank.sources.shop import Shop
 from shelfrank.sources.store import AppendTable, KeyedTable, SharedAppendTable, SnapshotTable
-from tests.compare import tuples
-from tests.shops import frame
+from tests.compare import physical_plan, tuples
+from tests.shops import NOW, frame
 
 SCHEMA = "key string, value int"
 
@@ -58,3 +62,23 @@ def test_upserts_deletions_and_expiry_survive_rewrites(spark, store):
     assert tuples(table.read(before=3)) == [("a", 2)]
     assert tuples(spark.read.parquet(f"{store}/{3:010d}-*"), "key") == [("a",), ("c",)]
     assert len(table.outdated()) == 3
+
+
+def test_a_recent_read_skips_the_files_of_earlier_days(spark, shop_with, store):
+    shop = Shop(spark, shop_with(behavior_log=[{"event_ms": NOW - days * DAY_MS} for days in (1, 7, 8)]), store)
+    for rows in (shop.log.initial, shop.log.initial.limit(0), shop.log.initial):
+        shop.log.part("import").append(rows)
+    assert (shop.log.read().count(), shop.recent_log(NOW).count()) == (9, 6)
+    plan = physical_plan(indexes.hot_items(spark, shop.data_dir, store))
+    assert re.search(rf"PartitionFilters: .*epoch_day#\d+L >= {NOW // DAY_MS - 7}", plan)
+
+
+def test_a_stream_writes_its_next_batch_without_listing_the_earlier_ones(spark, store, monkeypatch):
+    rows = frame(spark, [("a", 1)], SCHEMA)
+    appended, keyed = AppendTable(f"{store}/a", rows), KeyedTable(f"{store}/k", no_rows(spark, SCHEMA), ["key"])
+    keyed.upsert(rows, 0)
+    for table in (appended, keyed):
+        monkeypatch.setattr(table, "_folders", None)
+    appended.append(rows, 7)
+    keyed.upsert(rows.withColumn("key", F.lit("b")), 1)
+    assert tuples(keyed.read(before=2)) == [("a", 1), ("b", 1)]
