@@ -11,14 +11,13 @@ from shelfrank.functions.csv_fields import csv_fields
 from shelfrank.functions.hashing import shuffle_key
 from shelfrank.functions.text import as_integer, empty_to_null, strip
 from shelfrank.functions.times import parse_event_time, utc_timestamp
-from shelfrank.operators.skew import salted_join
+from shelfrank.operators.skew import look_up
 from shelfrank.runtime import with_costly_columns
 from shelfrank.settings import DEFAULT_SCENE, SHOP_TIME_ZONE
 from shelfrank.sources.schemas import CSV_FIELDS
 
 ACCEPTED = "accepted"
-
-_BROADCAST_USERS = 500_000
+DELIVERY_KEY = ["file_name", "file_digest"]
 
 
 def csv_records(lines: DataFrame, kind: str) -> DataFrame:
@@ -30,6 +29,12 @@ def csv_records(lines: DataFrame, kind: str) -> DataFrame:
     return split.select(*lines.columns, *fields, (F.size("fields") < len(names)).alias("is_short"))
 
 
+def deliveries(lines: DataFrame, kind: str) -> DataFrame:
+    """Each file of a kind with a digest of its numbered lines."""
+    digest = F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64("line_no", "line_text"))))
+    return lines.where(F.col("file_kind") == kind).groupBy("file_name").agg(digest.alias("file_digest"))
+
+
 def first_header(lines: DataFrame, kind: str) -> str:
     """The header of the first file of a kind, or that kind's field names if no file has one."""
     headers = lines.where((F.col("file_kind") == kind) & (F.col("line_no") == 1))
@@ -93,6 +98,4 @@ def as_next_events(rows: DataFrame, row_id: str, log: DataFrame, stored_ms: int)
 def sample_users(rows: DataFrame, users: int, seed: int) -> DataFrame:
     """All rows of ``users`` random users, each as likely as any other however active they are."""
     drawn = rows.select("user_id").distinct().orderBy(shuffle_key("user sample", seed, "user_id"), "user_id")
-    if users <= _BROADCAST_USERS:
-        return rows.join(F.broadcast(drawn.limit(users)), "user_id", "left_semi").select(*rows.columns)
-    return salted_join(rows, drawn.limit(users), ["user_id"], "left_semi").select(*rows.columns)
+    return look_up(rows, drawn.limit(users), ["user_id"], "left_semi", most_rows=users).select(*rows.columns)

@@ -166,14 +166,17 @@ def cache_serves_count(
 ) -> DataFrame:
     """Count the valid open requests against the cache entries that they recall, and return the caches.
 
-    The next rebuild retires an entry that was offered ten times and never shown. Requests are noted before
-    they are counted, so a rerun counts none twice; a stop in between leaves those requests uncounted.
+    The next rebuild retires an entry that was offered ten times and never shown. Requests are noted in numbered
+    batches, and the caches are stored with the number of the last one counted, so each counts exactly once.
     """
     shop = Shop(spark, data_dir, store_dir)
     noted = shop.append_table("counted_requests", "request_id string, user_id string")
-    uncounted = noted.append(open_requests(shop).where(has_valid_size()).join(noted.read(), "request_id", "left_anti"))
-    caches = count_serves(live_caches(shop, as_of), uncounted)
-    return cache_lists(shop.lists("cache").replace(as_lists(caches, "cache", "user_id")))
+    noted.append(open_requests(shop).where(has_valid_size()).join(noted.read(), "request_id", "left_anti"))
+    lists = shop.lists("cache")
+    counted = lists.last_applied()
+    due = [number for number in noted.numbers() if number > counted]
+    caches = count_serves(live_caches(shop, as_of), noted.batches(*due))
+    return cache_lists(lists.replace(as_lists(caches, "cache", "user_id"), applied=due[-1]))
 
 
 def recall_cache_rebuild(

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from shelfrank.operators.catalog import add_unknown_items, derive_tags, upsert_tags
 from shelfrank.operators.ingest import (
     ACCEPTED,
+    DELIVERY_KEY,
     as_next_events,
     csv_records,
+    deliveries,
     first_header,
     is_accepted,
     judge_behavior_lines,
@@ -21,7 +23,7 @@ from shelfrank.operators.ingest import (
     to_log_rows,
 )
 from shelfrank.operators.merges import first_per_key
-from shelfrank.operators.ranks import first_rows
+from shelfrank.operators.skew import look_up
 from shelfrank.runtime import materialize, widen
 from shelfrank.settings import DEFAULT_AS_OF, SHOP_TIME_ZONE
 from shelfrank.sources.csv_files import read_lines, write_lines
@@ -33,7 +35,7 @@ logger = logging.getLogger(__name__)
 _LINE_KEY = ["file_name", "line_no"]
 _RAW_ITEM_SCHEMA = "item_id string, item_geohash string, item_category string"
 _RAW_BEHAVIOR_SCHEMA = """line_id bigint, user_id string, item_id string, behavior_type int, user_geohash string,
-                          item_category string, event_ms bigint, file_name string, line_no bigint"""
+                          item_category string, event_ms bigint, file_name string, file_digest string, line_no bigint"""
 
 
 def import_reject_report(
@@ -52,16 +54,15 @@ def import_behavior_files(
     *,
     as_of: int = DEFAULT_AS_OF,
     zone: str = SHOP_TIME_ZONE,
-    max_rows: int | None = None,
 ) -> DataFrame:
     """Append the valid behavior lines to the raw table and the log, and return all imported rows.
 
-    Invalid lines go to quarantine with their reason. A line that an earlier run imported is not imported
-    again, but an event that a file repeats is. ``max_rows`` keeps only the first valid lines, for trials.
+    Invalid lines go to quarantine with their reason. A file is known by its name and content: one that an
+    earlier run imported adds nothing, while other content under an old name is imported whole.
     """
     shop = Shop(spark, data_dir, store_dir)
-    _import_behavior(shop, _lines(shop), as_of, zone, max_rows)
-    return to_log_rows(_raw_behavior(shop).read()).drop(*_LINE_KEY, "request_id")
+    _import_behavior(shop, _lines(shop), as_of, zone)
+    return to_log_rows(_raw_behavior(shop).read()).drop(*_LINE_KEY, "file_digest", "request_id")
 
 
 def import_item_files(
@@ -92,7 +93,6 @@ def raw_import_run(
     behavior_files: str | None = None,
     as_of: int = DEFAULT_AS_OF,
     zone: str = SHOP_TIME_ZONE,
-    max_rows: int | None = None,
     skip_items: bool = False,
     skip_behavior: bool = False,
     skip_tags: bool = False,
@@ -113,7 +113,7 @@ def raw_import_run(
         return not skipped
 
     bad_items = _import_items(shop, lines, as_of) if is_due("item", skip_items) else 0
-    bad_events = _import_behavior(shop, lines, as_of, zone, max_rows) if is_due("behavior", skip_behavior) else 0
+    bad_events = _import_behavior(shop, lines, as_of, zone) if is_due("behavior", skip_behavior) else 0
     if not skip_tags:
         _upsert_tags(shop)
 
@@ -187,15 +187,22 @@ def _import_items(shop: Shop, lines: DataFrame, as_of: int) -> int:
     return skipped
 
 
-def _import_behavior(shop: Shop, lines: DataFrame, as_of: int, zone: str, max_rows: int | None) -> int:
+def _import_behavior(shop: Shop, lines: DataFrame, as_of: int, zone: str) -> int:
     accepted, skipped = _set_rejects_aside(shop, judge_behavior_lines(lines, zone), "behavior")
-    if max_rows is not None:
-        accepted = first_rows(accepted, ["line_id"], max_rows)
     raw, logged = _raw_behavior(shop), shop.log.part("import")
-    raw.append(accepted.join(raw.read(), _LINE_KEY, "left_anti"))
-    # The log takes over each raw batch under the same number, which also repairs a stop between the two.
-    for number in sorted(set(raw.numbers()) - set(logged.numbers())):
-        logged.append(as_next_events(to_log_rows(raw.batches(number)), "line_id", shop.log.read(), as_of), number)
+    ledger = shop.append_table("behavior_deliveries", "file_name string, file_digest string")
+
+    def pass_on_raw_batches() -> None:
+        """The log and then the ledger take over each raw batch under its number, which also repairs a stop."""
+        for number in sorted(set(raw.numbers()) - set(ledger.numbers())):
+            batch = raw.batches(number)
+            logged.append(as_next_events(to_log_rows(batch), "line_id", shop.log.read(), as_of), number)
+            ledger.append(batch.select(*DELIVERY_KEY).distinct(), number)
+
+    pass_on_raw_batches()
+    new_files = materialize(deliveries(lines, "behavior").join(ledger.read(), DELIVERY_KEY, "left_anti"))
+    raw.append(look_up(accepted, new_files, ["file_name"]))
+    pass_on_raw_batches()
     return skipped
 
 

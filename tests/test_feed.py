@@ -146,3 +146,13 @@ def test_an_entry_retires_after_ten_serves(spark, shop_with, store):
     for _ in range(2):
         assert tuples(feed.cache_serves_count(spark, data, store), "times_served") == [(9,), (10,)]
     assert tuples(feed.recall_cache_rebuild(spark, data, store), "item_id") == [("fresh",)]
+
+
+def test_serves_noted_before_a_stop_are_counted_once(spark, shop_with, store, monkeypatch):
+    data = shop_with(feed_requests=[{"request_id": "r"}], serving_lists=listed("cache", "u", "", "a", times_served=3))
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(feed, "count_serves", lambda *_: 1 / 0)
+        feed.cache_serves_count(spark, data, store)
+    for _ in range(2):
+        feed.recall_cache_rebuild(spark, data, store)
+        assert tuples(feed.cache_serves_count(spark, data, store), "times_served") == [(4,)]

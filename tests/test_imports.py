@@ -5,7 +5,7 @@ from shelfrank.plans import imports
 from shelfrank.sources.csv_files import read_lines
 from shelfrank.sources.shop import Shop
 from tests.compare import stored, tuples
-from tests.shops import csv_file, frame
+from tests.shops import csv_file, frame, write_tables
 
 # Made up for the tests, some of them damaged on purpose.
 EVENTS = ["u1,7,1,,,2025-06-15 13", "u1,7,1,,,2025-06-15 13", 'u2,8,4,s0,"a,""b""",1749987361', "u3,7,x,,,1", "u3,7"]
@@ -43,13 +43,21 @@ def test_a_stopped_import_is_completed_by_running_it_again(spark, data, store, m
 
 
 def test_only_new_files_are_added(spark, data, shop_with, store):
-    assert tuples(imports.import_behavior_files(spark, data, store, max_rows=2), "line_id") == [(2,), (3,)]
+    assert tuples(imports.import_behavior_files(spark, data, store), "line_id") == [(2,), (3,), (4,)]
     shop_with(import_lines=csv_file("later.csv", "behavior", EVENTS[0]))
     assert imports.import_behavior_files(spark, data, store).count() == 4
     event_ids = tuples(Shop(spark, data, store).log.read(), "event_id")
     assert len(event_ids) == len(set(event_ids)) == 5
 
 
+def test_new_content_under_an_old_name_is_imported_whole_and_once(spark, store, tmp_path):
+    for delivery, items in enumerate(["ab", "cde", "cde"]):
+        lines = csv_file("b.csv", "behavior", *[f"u,{item},1,,,1" for item in items])
+        data = write_tables(tmp_path / str(delivery), import_lines=lines)
+        imports.import_behavior_files(spark, data, store)
+    assert tuples(Shop(spark, data, store).log.read(), "item_id") == [(item,) for item in "abcde"]
+
+
 def test_steps_can_be_skipped_or_have_no_files(spark, shop_with, caplog):
     data = shop_with(import_lines=csv_file("b.csv", "behavior", *EVENTS), shop_items=[{"item_id": "7", "brand": "x"}])
     balance = imports.raw_import_run(spark, data, skip_behavior=True, skip_tags=True)
