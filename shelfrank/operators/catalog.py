@@ -6,8 +6,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.text import strip
 from shelfrank.functions.times import utc_timestamp
+from shelfrank.operators.ranks import position
 from shelfrank.operators.skew import salted_join
 from shelfrank.settings import ACTIVE, CROSS_FEATURES
 
@@ -25,6 +25,8 @@ PLACEHOLDERS = {
     "status": ACTIVE,
 }
 
+_ID_PADDING = "".join(map(chr, range(ord(" ") + 1)))
+
 
 def active_items(catalog: DataFrame) -> DataFrame:
     return catalog.where(F.col("status") == ACTIVE)
@@ -66,9 +68,13 @@ def hydrate(
     return salted_join(rows, active_items(catalog).select("item_id", *columns), ["item_id"], keys_like=keys_like)
 
 
-def look_up_items(
-    rows: DataFrame, id_list: str, catalog: DataFrame, columns: Sequence[str] = DISPLAY_COLUMNS
-) -> DataFrame:
-    """Expand a column of comma-separated ids into hydrated items. ``position`` keeps order and repeats."""
-    ids = F.array_remove(F.transform(F.split(id_list, ","), strip), "")
-    return hydrate(rows.select("*", F.posexplode(ids).alias("position", "item_id")).drop(id_list), catalog, columns)
+def look_up_items(lookups: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The items on sale among each lookup's comma-separated ``item_ids``, in order and with repeats.
+
+    Ids lose the spaces and control characters around them. ``list_rank`` counts all that are not empty then,
+    and ``display_rank`` only those found. A lookup has no more rows than its one list has ids.
+    """
+    ids = F.array_remove(F.transform(F.split("item_ids", ","), lambda piece: F.btrim(piece, F.lit(_ID_PADDING))), "")
+    asked = lookups.select("lookup_id", F.posexplode(ids).alias("place", "item_id"))
+    ranks = (F.col("place") + 1).alias("list_rank"), position(["lookup_id"], ["place"]).alias("display_rank")
+    return hydrate(asked, catalog).select("lookup_id", *ranks, "item_id", *DISPLAY_COLUMNS)

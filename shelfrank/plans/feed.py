@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.scores import SCORE_STEPS
 from shelfrank.models.model import Model
 from shelfrank.models.networks import RANK
+from shelfrank.operators.catalog import look_up_items
 from shelfrank.operators.exposures import EXPOSURE_KEY, REQUEST_KEY, shown, with_completion, within_requests
 from shelfrank.operators.feed import (
     displayed_lists,
@@ -129,6 +130,12 @@ def candidate_lists_hydrate(
     return displayed_lists(live_candidates(shop, as_of), shop.catalog.read())
 
 
+def item_batch_lookup(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The catalog details for every call's list of item ids, in its order and without items that are not on sale."""
+    shop = Shop(spark, data_dir, store_dir)
+    return look_up_items(shop.source("item_lookups"), shop.catalog.read())
+
+
 def exposure_confirm(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, as_of: int = DEFAULT_AS_OF
 ) -> DataFrame:

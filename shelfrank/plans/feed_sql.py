@@ -45,6 +45,16 @@ SELECT user_id, scene, item_id, rank AS list_rank,
        (row_number() OVER (PARTITION BY user_id, scene ORDER BY rank))::INT AS display_rank, {_DETAILS}
 FROM ({LIVE_CANDIDATES}) JOIN shop_items USING (item_id) WHERE status = 1"""
 
+ITEM_BATCH_LOOKUP = rf"""
+WITH lists AS (
+    SELECT lookup_id, [regexp_replace(piece, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+                       FOR piece IN string_split(item_ids, ',') IF regexp_matches(piece, '[^\x00-\x20]')] AS ids
+    FROM item_lookups)
+SELECT lookup_id, list_rank, (row_number() OVER (PARTITION BY lookup_id ORDER BY list_rank))::INT AS display_rank,
+       item_id, {_DETAILS}
+FROM (SELECT lookup_id, unnest(ids) AS item_id, generate_subscripts(ids, 1)::INT AS list_rank FROM lists)
+JOIN shop_items USING (item_id) WHERE status = 1"""
+
 EXPOSURE_CONFIRM = f"""
 SELECT user_id, request_id, count(*) AS exposed_count, coalesce(max(size), 0) AS candidate_total,
        candidate_total > 0 AND exposed_count >= candidate_total AS all_exposed, count(rank) AS cache_hits

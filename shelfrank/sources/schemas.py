@@ -39,6 +39,7 @@ SOURCE_SCHEMAS = {
         owner_id string, owner_kind string, embedding array<float>, model_version string""",
     "model_weights": """
         weight_id bigint, model_version string, tensor string, row_no int, row_values array<float>""",
+    "item_lookups": "lookup_id bigint, requested_at timestamp_ntz, item_ids string",
 }
 
 # The fields of raw CSV files, by position.

@@ -39,6 +39,7 @@ _DEFAULTS = {
     "serving_lists": {"list_key": "", "list_subkey": "", "score": 1.0, "expires_ms": NOW + 1},
     "tower_vectors": {"model_version": "old"},
     "model_weights": {"model_version": "given"},
+    "item_lookups": {"requested_at": at(NOW)},
 }
 
 
@@ -251,4 +252,8 @@ def awkward_tables() -> dict[str, list[dict]]:
         "tower_vectors": [{"owner_id": name, "owner_kind": "item", "embedding": vector()} for name in items[3:]]
         + [{"owner_id": name, "owner_kind": "user", "embedding": vector()} for name in ["guest", *users[:12]]],
         "model_weights": random_model(),
+        "item_lookups": [
+            {"item_ids": pick([None, ",".join(pick(["", "", " ", "\0\t", "\xa0", '"']) + item() for _ in range(size))])}
+            for size in range(40)
+        ],
     }

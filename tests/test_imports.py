@@ -1,11 +1,10 @@
 import pytest
 
-from shelfrank.operators.catalog import look_up_items
-from shelfrank.plans import imports
+from shelfrank.plans import feed, imports
 from shelfrank.sources.csv_files import read_lines
 from shelfrank.sources.shop import Shop
 from tests.compare import stored, tuples
-from tests.shops import csv_file, frame, write_tables
+from tests.shops import csv_file, write_tables
 
 # Made up for the tests, some of them damaged on purpose.
 EVENTS = ["u1,7,1,,,2025-06-15 13", "u1,7,1,,,2025-06-15 13", 'u2,8,4,s0,"a,""b""",1749987361', "u3,7,x,,,1", "u3,7"]
@@ -106,8 +105,8 @@ def test_sampling_without_input_is_an_error(spark, shop_with):
         imports.user_sample_export(spark, shop_with(import_lines=csv_file("i.csv", "item", *ITEMS)))
 
 
-def test_an_id_list_is_looked_up_in_order(spark):
-    catalog = frame(spark, [("1", 1), ("2", 1), ("3", 0)], "item_id string, status int")
-    asked = frame(spark, [("a", " 2, ,1,3,9,2"), ("b", None)], "call string, ids string")
-    found = look_up_items(asked, "ids", catalog, columns=())
-    assert tuples(found, "call", "position", "item_id") == [("a", 0, "2"), ("a", 1, "1"), ("a", 4, "2")]
+def test_an_id_list_is_looked_up_in_order(spark, shop_with):
+    catalog = [{"item_id": "1"}, {"item_id": "2"}, {"item_id": "3", "status": 0}]
+    data = shop_with(shop_items=catalog, item_lookups=[{"item_ids": " 2, ,1\0,3,\xa01,2"}, {"item_ids": None}])
+    found = tuples(feed.item_batch_lookup(spark, data), "lookup_id", "list_rank", "display_rank", "item_id")
+    assert found == [(1, 1, 1, "2"), (1, 2, 2, "1"), (1, 5, 3, "2")]
