@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import value_for
@@ -33,6 +33,8 @@ LOCKOUT_SCHEMA = "key_kind string, login_id bigint, key_value string, locked_fro
 
 # The end of the open window where none is open: before any time.
 _CLOSED = int(np.iinfo(np.int64).min)
+_WHOLE_KEY = -1
+_STATE = ["until_ms", "failures"]
 _STATE_SCHEMA = "until_ms bigint, failures bigint"
 _PIECE_SCHEMA = f"key_kind string, key_value string, {PIECE} int"
 
@@ -50,37 +52,60 @@ def keyed_attempts(logins: DataFrame) -> DataFrame:
     return attempts.unpivot([*ATTEMPT_ORDER, "failed"], ["ip", "user"], *ATTEMPT_KEY).dropna(subset="key_value")
 
 
-def window_states(attempts: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
-    """Add each key's state after each attempt: its window's end ``until_ms`` and the ``failures`` in it."""
+def window_states(attempts: DataFrame, rules: Mapping[str, Rule] = RULES, only_at_risk: bool = False) -> DataFrame:
+    """Add each key's state after each attempt: its window's end ``until_ms`` and the ``failures`` in it.
+
+    ``only_at_risk`` leaves out, before the scan, keys with too few failures altogether to be locked.
+    """
 
     def scan(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group = None
+        last = None
         for batch in batches:
-            states = []
-            columns = (batch[name].tolist() for name in (*by_piece, "at_ms", "failed", "until_ms", "failures"))
-            for kind, key, piece, at_ms, failed, *entry in zip(*columns):
-                if (kind, key, piece) != group:
-                    group, (until_ms, failures) = (kind, key, piece), entry
-                if not failed:
-                    until_ms, failures = _CLOSED, 0
-                elif at_ms >= until_ms:
-                    until_ms, failures = at_ms + rules[kind].window_ms, 1
-                else:
-                    failures += 1
-                states.append((until_ms, failures))
-            batch[["until_ms", "failures"]] = np.array(states, np.int64).reshape(-1, 2)
+            if last is not None and batch.iloc[0][by_piece].equals(last[by_piece]):
+                batch.loc[0, _STATE] = last[_STATE].to_numpy(np.int64)
+            batch["until_ms"], batch["failures"] = _follow_windows(batch, rules)
+            last = batch.iloc[-1]
             yield batch
 
     by_piece = [*ATTEMPT_KEY, PIECE]
-    pieces = _pieces_with_entry_state(attempts, rules)
-    in_order = pieces.repartition(*by_piece).sortWithinPartitions(*by_piece, *ATTEMPT_ORDER)
-    return in_order.mapInPandas(scan, in_order.schema).drop(PIECE)
+    pieces = _pieces_with_entry_state(attempts, rules).repartition(*by_piece)
+    if only_at_risk:
+        failures = F.count_if("failed").over(Window.partitionBy(*by_piece))
+        at_risk = (F.col(PIECE) != _WHOLE_KEY) | (failures >= _limit(rules))
+        pieces = pieces.withColumn("at_risk", at_risk).where("at_risk").drop("at_risk")
+    return pieces.sortWithinPartitions(*by_piece, *ATTEMPT_ORDER).mapInPandas(scan, pieces.schema).drop(PIECE)
+
+
+def _follow_windows(batch: pd.DataFrame, rules: Mapping[str, Rule]) -> tuple[np.ndarray, np.ndarray]:
+    """The states after sorted attempts, given in the first row of each piece the state before it."""
+    at_ms, failed, until_ms, failures = (batch[name].to_numpy() for name in ("at_ms", "failed", *_STATE))
+    window_ms = batch["key_kind"].map({kind: rule.window_ms for kind, rule in rules.items()}).to_numpy()
+    is_first = ~batch.duplicated([*ATTEMPT_KEY, PIECE]).to_numpy()
+    inherits = is_first & failed & (at_ms < until_ms)
+    ends = np.where(inherits, until_ms, at_ms + window_ms)
+
+    # On this axis, pieces and successes lie so far from their neighbors that no window reaches over.
+    is_apart = is_first | ~failed | ~np.roll(failed, 1)
+    axis = np.cumsum(np.where(is_apart, window_ms.max(), np.diff(at_ms, prepend=0).clip(max=window_ms.max())))
+    rows = np.arange(len(batch))
+    following = np.append(np.searchsorted(axis, axis + ends - at_ms), len(rows))
+    opens = np.arange(len(rows) + 1) == 0
+    while following[0] < len(rows):
+        opens[following[opens]] = True
+        following = following[following]
+
+    opener = np.maximum.accumulate(np.where(opens[:-1], rows, 0))
+    counts = rows - opener + 1 + np.where(inherits, failures, 0)[opener]
+    return np.where(failed, ends[opener], _CLOSED), np.where(failed, counts, 0)
+
+
+def _limit(rules: Mapping[str, Rule]) -> Column:
+    return value_for(F.col("key_kind"), {kind: rule.failures for kind, rule in rules.items()})
 
 
 def lockouts(states: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
     """One row per window that reaches its limit, locked from that failure to the window's end."""
-    limit = value_for(F.col("key_kind"), {kind: rule.failures for kind, rule in rules.items()})
-    return states.where(F.col("failures") == limit).select(
+    return states.where(F.col("failures") == _limit(rules)).select(
         "key_kind",
         "login_id",
         "key_value",
@@ -90,7 +115,7 @@ def lockouts(states: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
 
 
 def _pieces_with_entry_state(attempts: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    whole = {PIECE: F.lit(0), "until_ms": F.lit(_CLOSED), "failures": F.lit(0).cast("long")}
+    whole = {PIECE: F.lit(_WHOLE_KEY), "until_ms": F.lit(_CLOSED), "failures": F.lit(0).cast("long")}
     hot = find_hot_keys(attempts, ATTEMPT_KEY)
     if not hot:
         return attempts.withColumns(whole)

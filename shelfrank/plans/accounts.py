@@ -62,4 +62,5 @@ def account_roles_replace(spark: SparkSession, data_dir: str, store_dir: str | N
 
 def login_lockouts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """When each address (30 failures in 5 minutes) and username (5 in 15 minutes) was locked out."""
-    return lockouts(window_states(keyed_attempts(Shop(spark, data_dir, store_dir).source("login_log"))))
+    attempts = keyed_attempts(Shop(spark, data_dir, store_dir).source("login_log"))
+    return lockouts(window_states(attempts, only_at_risk=True))

@@ -6,13 +6,13 @@ Started again with the same store, it resumes where it stopped and applies nothi
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.operators.events import OK, decode_for_features, describe_forwarded
-from shelfrank.operators.exposures import REQUEST_KEY, with_completion
 from shelfrank.operators.ingest import as_next_events
 from shelfrank.operators.profiles import behavior_counts, category_preferences, last_places, with_last_event_of_user
 from shelfrank.plans.inputs import live_candidates
@@ -20,7 +20,7 @@ from shelfrank.runtime import widen
 from shelfrank.settings import DEFAULT_AS_OF, EXPOSURE
 from shelfrank.sources.kafka import Topic
 from shelfrank.sources.shop import Shop
-from shelfrank.sources.store import AppendTable, KeyedTable
+from shelfrank.sources.store import find_paths
 from shelfrank.streaming.aggregates import Aggregate, HotItems, UserAggregate
 from shelfrank.streaming.collector import Collector, LogWriter
 from shelfrank.streaming.exposure_sets import ExposureSets
@@ -100,11 +100,12 @@ def stream_user_state(
 ) -> DataFrame:
     """Keep each user's online features current. A part expires after 7 idle days, the purchases after 30.
 
-    By default no event is too late. ``max_delay_ms`` sets a limit, which lets expired state be forgotten.
+    By default no event is too late. ``max_delay_ms`` sets a limit, which lets expired state be forgotten;
+    events beyond it are counted and set aside.
     """
     job = _Job("user_state", Shop(spark, data_dir, store_dir), continuous)
     features = job.user_features(as_of, max_delay_ms)
-    await_all(features.start(job.messages(), job.run))
+    await_all(*features.start(job.messages(), job.run))
     return features.table.read().drop("last_writes")
 
 
@@ -126,7 +127,8 @@ def stream_event_path(
     writer, features = job.log_writer(), job.user_features(as_of, max_delay_ms)
 
     queries = job.start_collector(collector)
-    await_all(*queries, *[consumer.start(collector.forwarded_stream(), job.run) for consumer in (writer, features)])
+    queries.append(writer.start(collector.forwarded_stream(), job.run))
+    await_all(*queries, *features.start(collector.forwarded_stream(), job.run))
     return _reconcile(collector.forwarded(), writer.log.read(), features.table.read())
 
 
@@ -188,44 +190,39 @@ def stream_exposure_completion(
 ) -> DataFrame:
     """Keep count of the items that each recent request has shown, and flag the feeds that have run out."""
     job = _Job("exposures", Shop(spark, data_dir, store_dir), continuous)
-    sets = ExposureSets(spark, job.tables, job.run.clock(as_of))
+    sets = ExposureSets(spark, job.tables, job.run.clock(as_of), partial(live_candidates, job.shop))
     await_all(sets.start(job.shop.source_stream("behavior_log"), job.run))
-    completion = with_completion(sets.table.read(), live_candidates(job.shop, as_of))
-    return completion.select(*REQUEST_KEY, "exposed_count", "candidate_total", "all_exposed", "expires_ms")
+    return sets.table.read()
 
 
 def stream_login_lockouts(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    *,
-    as_of: int = DEFAULT_AS_OF,
-    continuous: bool = False,
-    max_delay_ms: int | None = None,
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, continuous: bool = False
 ) -> DataFrame:
-    """Keep the table of address and username lockouts current as login attempts arrive, in any order.
-
-    By default no attempt is too late. ``max_delay_ms`` promises a limit, which lets older ones be forgotten.
-    """
+    """Keep the table of address and username lockouts current as login attempts arrive, however late."""
     job = _Job("login_lockouts", Shop(spark, data_dir, store_dir), continuous)
-    watch = LoginWatch(spark, job.tables, job.run.clock(as_of), max_delay_ms)
+    watch = LoginWatch(spark, job.tables)
     await_all(watch.start(job.shop.source_stream("login_log"), job.run))
     return watch.table.read()
 
 
 def streamed_events_merge(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, as_of: int = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    as_of: int = DEFAULT_AS_OF,
+    event_path: bool = False,
 ) -> DataFrame:
     """Take the events that the stream has logged since the last run into the log that the batch jobs read.
 
-    They get event ids there. Returns all events taken over so far. A job that was given no store first
-    lets ``stream_behavior_log`` catch up.
+    They get event ids there. The stream is ``stream_behavior_log``, or with ``event_path`` ``stream_event_path``.
+    Returns all events taken over from it so far. A job that was given no store first lets it catch up.
     """
     shop = Shop(spark, data_dir, store_dir)
     if shop.is_scratch:
-        stream_behavior_log(spark, data_dir, shop.store_dir)
-    streamed = _written_by_one([_Job(name, shop).log_writer().log for name in ("behavior_log", "event_path")])
-    merged = shop.log.part("stream")
+        (stream_event_path if event_path else stream_behavior_log)(spark, data_dir, shop.store_dir)
+    streamed = _started("event_path" if event_path else "behavior_log", shop).log_writer().log
+    merged = shop.log.part("event_path" if event_path else "stream")
     # A merged batch has the number of the last streamed batch in it.
     done = max(merged.numbers(), default=-1)
     if due := [number for number in streamed.numbers() if number > done]:
@@ -233,18 +230,16 @@ def streamed_events_merge(
     return merged.read()
 
 
-def live_user_features(shop: Shop, as_of: int) -> DataFrame:
-    """The online features that the stream has stored, as far as they are alive at ``as_of``."""
-    tables = [_Job(name, shop).user_features(as_of).table for name in ("user_state", "event_path")]
-    return _written_by_one(tables).read()
+def live_user_features(shop: Shop, as_of: int, event_path: bool = False) -> DataFrame:
+    """The features of ``stream_user_state`` or of the whole ``event_path``, as far as they are alive at ``as_of``."""
+    return _started("event_path" if event_path else "user_state", shop).user_features(as_of).table.read()
 
 
-def _written_by_one(tables: list[AppendTable] | list[KeyedTable]) -> AppendTable | KeyedTable:
-    """A consumer's table, whether it has run alone or as part of the whole event path."""
-    written = [table for table in tables if table.numbers()]
-    if len(written) != 1:
-        raise FileNotFoundError(f"expected a stream's output in exactly one of {[table.path for table in tables]}")
-    return written[0]
+def _started(name: str, shop: Shop) -> _Job:
+    job = _Job(name, shop)
+    if not find_paths(shop.spark, job.run.progress_dir):
+        raise FileNotFoundError(f"the stream {name} has never run with the store {shop.store_dir}")
+    return job
 
 
 def _reconcile(forwarded: DataFrame, log: DataFrame, features: DataFrame) -> DataFrame:

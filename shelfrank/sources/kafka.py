@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfrank.functions.times import utc_timestamp
 
 SERVERS, TOPIC = "spark.shelfrank.kafka.servers", "spark.shelfrank.kafka.topic"
+STARTING_OFFSETS = "spark.shelfrank.kafka.startingOffsets"
 
 _PARTITION_BITS = 16
 
@@ -17,17 +18,19 @@ _PARTITION_BITS = 16
 class Topic:
     servers: str
     name: str
+    starting_offsets: str = "earliest"
 
     @classmethod
     def configured(cls, spark: SparkSession) -> "Topic | None":
         """The event topic that the session names, if it names any servers."""
         servers = spark.conf.get(SERVERS, None)
-        return cls(servers, spark.conf.get(TOPIC)) if servers else None
+        offsets = spark.conf.get(STARTING_OFFSETS, cls.starting_offsets)
+        return cls(servers, spark.conf.get(TOPIC), offsets) if servers else None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The topic as a stream of messages, from the latest offset unless the query has run before."""
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "latest"}
-        return as_messages(spark.readStream.format("kafka").options(**options).load())
+        """The topic as a stream of messages, from ``starting_offsets`` unless the query has run before."""
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
+        return as_messages(spark.readStream.load(format="kafka", startingOffsets=self.starting_offsets, **options))
 
     def writer(self, forwarded: DataFrame) -> DataStreamWriter:
         """A writer that sends ``key, value`` rows to the topic, each at least once."""

@@ -29,7 +29,7 @@ class Collector:
         judged = counting(collect_posts(posts), forwarded=accepted, quarantined=~accepted)
         stored = judged.select("message_id", "received_at", "key", F.coalesce("value", "body").alias("value"), accepted)
         writer = stored.writeStream.format("parquet").partitionBy("accepted").option("path", self.path)
-        return run.start("collector", writer)
+        return run.start("collector", self.spark, writer)
 
     def forwarded(self) -> DataFrame:
         return self._stored().where(F.col("accepted"))
@@ -44,7 +44,7 @@ class Collector:
 
     def relay(self, topic: Topic, run: Run) -> StreamingQuery:
         """Pass the forwarded messages on to a Kafka topic."""
-        return run.start("relay", topic.writer(self._following()))
+        return run.start("relay", self.spark, topic.writer(self._following()))
 
     def _following(self) -> DataFrame:
         return self.spark.readStream.schema(self.SCHEMA).parquet(self.path).where(F.col("accepted"))

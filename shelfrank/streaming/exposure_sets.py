@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.operators.exposures import EXPOSURE_KEY, REQUEST_KEY, shown, within_requests
+from shelfrank.operators.exposures import EXPOSURE_KEY, REQUEST_KEY, shown, with_completion, within_requests
 from shelfrank.operators.skew import salted_join
 from shelfrank.operators.timeline import lifetimes, merge_spans, write_spans
 from shelfrank.runtime import materialize, no_rows
@@ -23,15 +23,20 @@ _USUAL_AGE_MS = 3 * EXPOSURE_IDLE_MS
 
 
 class ExposureSets:
-    """``exposed_count`` and ``expires_ms`` of every user and request whose set is alive at ``now``."""
+    """The size and expiry of every set that is alive at ``now``, and whether it has exhausted its user's feed.
 
-    SCHEMA = "user_id string, request_id string, exposed_count bigint, expires_ms bigint"
+    ``candidates`` gives the stored candidate lists that are live at a time.
+    """
+
+    SCHEMA = """user_id string, request_id string, exposed_count bigint, candidate_total bigint,
+                all_exposed boolean, expires_ms bigint"""
     WRITE_SCHEMA = """user_id string, request_id string, item_id string, period bigint,
                       first_ms bigint, last_ms bigint, write_count bigint"""
 
-    def __init__(self, spark: SparkSession, path: str, now: Callable[[], int]):
+    def __init__(self, spark: SparkSession, path: str, now: Callable[[], int], candidates: Callable[[int], DataFrame]):
         self.now = now
-        self.writes = AppendTable(f"{path}/writes", no_rows(spark, self.WRITE_SCHEMA))
+        self.candidates = candidates
+        self.writes = AppendTable(f"{path}/writes", no_rows(spark, self.WRITE_SCHEMA), "last_ms")
         self.table = KeyedTable(f"{path}/sets", no_rows(spark, self.SCHEMA), REQUEST_KEY, self._alive)
 
     def start(self, log: DataFrame, run: Run) -> StreamingQuery:
@@ -42,17 +47,27 @@ class ExposureSets:
         return sets.where(F.col("expires_ms") > self.now())
 
     def _write(self, exposures: DataFrame, batch: int) -> None:
+        """Upsert the sets whose size or feed has changed, and delete those that have expired."""
         added = self.writes.append(write_spans(exposures, EXPOSURE_KEY, EXPOSURE_IDLE_MS), batch)
-        touched, history = added.select(*REQUEST_KEY).distinct(), self.writes.read()
+        now, stored = self.now(), self.table.as_stored(before=batch)
+        recounted = self._recount(added.select(*REQUEST_KEY).distinct(), now)
+        untouched = stored.join(recounted, REQUEST_KEY, "left_anti").select(*recounted.columns)
+        sets = with_completion(materialize(recounted.union(untouched)), self.candidates(now))
+        is_expired = F.col("expires_ms") <= now
+        self.table.upsert(sets.join(stored.where(~is_expired), stored.columns, "left_anti"), batch, delete=is_expired)
 
-        usual_start = self.now() - _USUAL_AGE_MS
-        writes, current = self._replay(history.where(F.col("last_ms") > usual_start - EXPOSURE_IDLE_MS), touched)
-        if not current.where(F.col("began_ms") < usual_start).isEmpty():
-            writes, current = self._replay(history, touched)
+    def _recount(self, touched: DataFrame, now: int) -> DataFrame:
+        """The touched sets that are alive. Only one that may have begun long ago is replayed from the start."""
+        usual_start = now - _USUAL_AGE_MS
+        writes, current = self._replay(self.writes.read(usual_start - EXPOSURE_IDLE_MS), touched)
+        is_old = F.col("began_ms") < usual_start
+        sets, old = self._sizes(writes, current.where(~is_old)), current.where(is_old).select(*REQUEST_KEY)
+        return sets if old.isEmpty() else sets.union(self._sizes(*self._replay(self.writes.read(), old)))
 
+    @staticmethod
+    def _sizes(writes: DataFrame, current: DataFrame) -> DataFrame:
         members = salted_join(writes, current, REQUEST_KEY).where(F.col("last_ms") >= F.col("began_ms"))
-        sets = members.groupBy(*REQUEST_KEY, "expires_ms").agg(F.count_distinct("item_id").alias("exposed_count"))
-        self.table.upsert(sets, batch)
+        return members.groupBy(*REQUEST_KEY, "expires_ms").agg(F.count_distinct("item_id").alias("exposed_count"))
 
     def _replay(self, history: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The writes to the touched sets, and when each of those that is alive began and expires."""

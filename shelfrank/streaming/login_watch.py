@@ -5,8 +5,6 @@ therefore stored with the window that each fell into. A micro-batch replays a ke
 the window that its earliest new attempt may have joined; nothing before that can change.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,9 +19,10 @@ from shelfrank.operators.lockouts import (
     lockouts,
     window_states,
 )
+from shelfrank.operators.merges import last_per_key
 from shelfrank.operators.skew import salted_join
 from shelfrank.runtime import materialize, no_rows
-from shelfrank.sources.store import KeyedTable
+from shelfrank.sources.store import AppendTable, KeyedTable
 from shelfrank.streaming.sinks import Run
 
 _LOCKOUT_KEY = ["key_kind", "login_id"]
@@ -31,16 +30,11 @@ _LONGEST_WINDOW_MS = max(rule.window_ms for rule in RULES.values())
 
 
 class LoginWatch:
-    """Keeps a table of all lockouts current. With ``max_delay_ms``, attempts are kept only that long."""
-
-    def __init__(self, spark: SparkSession, path: str, now: Callable[[], int], max_delay_ms: int | None = None):
-        def replayable(attempts: DataFrame) -> DataFrame:
-            if max_delay_ms is None:
-                return attempts
-            return attempts.where(F.col("at_ms") > now() - max_delay_ms - _LONGEST_WINDOW_MS)
+    """Keeps a table of all lockouts current. Attempts are stored by day, so a batch reads only the days it needs."""
 
-        states = no_rows(spark, f"{ATTEMPT_SCHEMA}, until_ms bigint, failures bigint")
-        self.attempts = KeyedTable(f"{path}/attempts", states, [*ATTEMPT_KEY, *ATTEMPT_ORDER], replayable)
+    def __init__(self, spark: SparkSession, path: str):
+        states = no_rows(spark, f"{ATTEMPT_SCHEMA}, until_ms bigint, failures bigint, batch bigint")
+        self.attempts = AppendTable(f"{path}/attempts", states, "at_ms")
         self.table = KeyedTable(f"{path}/lockouts", no_rows(spark, LOCKOUT_SCHEMA), _LOCKOUT_KEY)
 
     def start(self, logins: DataFrame, run: Run) -> StreamingQuery:
@@ -51,19 +45,21 @@ class LoginWatch:
         replayed = materialize(window_states(new.unionByName(affected.select(*new.columns))))
         found = lockouts(replayed).withColumn("withdrawn", F.lit(False))
         withdrawn = lockouts(affected).join(found, _LOCKOUT_KEY, "left_anti").withColumn("withdrawn", F.lit(True))
-        self.attempts.upsert(replayed, batch)
+        self.attempts.append(replayed.withColumn("batch", F.lit(batch)), batch)
         self.table.upsert(found.unionByName(withdrawn), batch, delete=F.col("withdrawn"))
 
     def _affected(self, new: DataFrame, batch: int) -> DataFrame:
-        """The stored attempts to replay together with the new ones."""
-        stored = self.attempts.read(before=batch)
+        """The stored attempts to replay together with the new ones, each as it was last replayed."""
         if batch == 0 or new.isEmpty():
-            return stored.limit(0)
-        recent = stored.where(F.col("at_ms") > new.agg(F.min("at_ms")).first()[0] - _LONGEST_WINDOW_MS)
+            return self.attempts.initial
+        since_ms = new.agg(F.min("at_ms")).first()[0] - _LONGEST_WINDOW_MS
+        recent = self.attempts.read(since_ms).where(F.col("batch") < batch)
 
         moment = F.struct(*ATTEMPT_ORDER)
         first_new = new.groupBy(*ATTEMPT_KEY).agg(F.min(moment).alias("first_new"))
-        touched = materialize(salted_join(recent, first_new, ATTEMPT_KEY))
+        in_reach = F.col("at_ms") > F.col("first_new.at_ms") - _LONGEST_WINDOW_MS
+        touched = salted_join(recent, first_new, ATTEMPT_KEY).where(in_reach)
+        touched = materialize(last_per_key(touched, _LOCKOUT_KEY, ["batch"]))
         last_opening = F.max(F.when((F.col("failures") == 1) & (moment < F.col("first_new")), moment))
         starts = touched.groupBy(*ATTEMPT_KEY).agg(F.coalesce(last_opening, F.min("first_new")).alias("start"))
         return materialize(salted_join(touched, starts, ATTEMPT_KEY).where(moment >= F.col("start")))

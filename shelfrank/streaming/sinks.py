@@ -1,19 +1,58 @@
 """Starting, feeding and awaiting the streaming queries."""
 
+import json
 import logging
+import threading
 import time
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+
+from shelfrank.sources.store import write_small_file
 
 logger = logging.getLogger(__name__)
 
 FLUSH_INTERVAL = "30 seconds"
 _POLL_SECONDS = 1
+_LAST_REPORT_SECONDS = 60
+
+
+class _Tally(StreamingQueryListener):
+    """Logs what each batch of one query counted, stores that as a JSON file per batch, and adds it up."""
+
+    def __init__(self, spark: SparkSession, query_name: str, folder: str):
+        self.session = spark
+        self.query_name = query_name
+        self.folder = folder
+        self.run_id = None
+        self.counts = Counter()
+        self.ended = threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.query_name and not self.run_id:
+            self.run_id = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        if progress.runId == self.run_id and (observed := progress.observedMetrics.get("messages")):
+            self.counts.update(observed.asDict())
+            report = json.dumps({"batch": progress.batchId, **observed.asDict()})
+            write_small_file(self.session, f"{self.folder}/{progress.batchId}.json", report)
+            logger.info("messages: %s", report)
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self.run_id:
+            self.ended.set()
+
+    def total(self) -> Counter:
+        """The counts of all batches, once the query has stopped."""
+        self.ended.wait(_LAST_REPORT_SECONDS)
+        self.session.streams.removeListener(self)
+        return self.counts
 
 
 @dataclass(frozen=True)
@@ -23,10 +62,15 @@ class Run:
     progress_dir: str
     continuous: bool = False
 
-    def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query. One that ran before under this name resumes where it stopped."""
+    def start(self, name: str, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a query, with a ``tally`` of its counts. One that ran before under this name resumes."""
         trigger = {"processingTime": FLUSH_INTERVAL} if self.continuous else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{self.progress_dir}/{name}").trigger(**trigger).start()
+        folder = f"{self.progress_dir}/{name}"
+        tally = _Tally(spark, folder, f"{folder}-counts")
+        spark.streams.addListener(tally)
+        query = writer.queryName(folder).option("checkpointLocation", folder).trigger(**trigger).start()
+        query.tally = tally
+        return query
 
     def for_each_batch(self, name: str, stream: DataFrame, write: Callable[[DataFrame, int], object]) -> StreamingQuery:
         """Hand each micro-batch of new or changed rows to ``write``, which must ignore a repeated batch."""
@@ -39,7 +83,8 @@ class Run:
             finally:
                 batch.unpersist()
 
-        return self.start(name, stream.writeStream.outputMode("update").foreachBatch(write_computed))
+        writer = stream.writeStream.outputMode("update").foreachBatch(write_computed)
+        return self.start(name, stream.sparkSession, writer)
 
     def clock(self, as_of: int) -> Callable[[], int]:
         """The time against which state expires: the present while running on, or else ``as_of``."""
@@ -52,7 +97,7 @@ def counting(stream: DataFrame, **conditions: Column) -> DataFrame:
 
 
 def await_all(*queries: StreamingQuery) -> Counter:
-    """Wait until all queries end, stopping the others if one fails. Returns what their last batches counted."""
+    """Wait until all queries end, stopping the others if one fails. Returns what all their batches counted."""
     waiting = list(queries)
     try:
         while waiting:
@@ -60,11 +105,7 @@ def await_all(*queries: StreamingQuery) -> Counter:
     finally:
         for query in queries:
             query.stop()
-    counts = Counter()
-    for query in queries:
-        for progress in query.recentProgress:
-            for observed in progress.observedMetrics.values():
-                counts.update(observed.asDict())
+        counts = sum((query.tally.total() for query in queries), Counter())
     if counts:
         logger.info("messages: %s", dict(counts))
     return counts

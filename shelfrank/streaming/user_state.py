@@ -6,14 +6,12 @@ first and last write, and either its latest few values or its totals per member.
 any order, so every task condenses its events before the shuffle, and a hot user costs one row per task.
 """
 
-import heapq
-import json
-from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
-from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,135 +20,110 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from shelfrank.functions.arrays import or_empty
 from shelfrank.functions.scores import value_for
 from shelfrank.functions.times import epoch_ms
+from shelfrank.operators.events import decode_for_features, feature_events
 from shelfrank.runtime import no_rows
-from shelfrank.settings import END_OF_TIME, PREFERENCE_WEIGHTS, SEQUENCES, STATE_IDLE_MS, STORED_SEQUENCE_LENGTH
-from shelfrank.sources.store import KeyedTable
-from shelfrank.streaming.aggregates import counted_events
-from shelfrank.streaming.sinks import Run
-
-# The states that keep their latest values, and how many. All others keep a total per member.
-_LATEST_VALUES = {**dict.fromkeys(SEQUENCES, STORED_SEQUENCE_LENGTH), "last_geo": 1}
-# How many entries a task gathers before it condenses them and passes them on.
-_HELD_ENTRIES = 200_000
-_CURRENT_ENTRIES = "array<struct<state: string, last_ms: bigint, member: string, amount: double>>"
-
-
-class Entry(NamedTuple):
-    """One write, or one value of a lifetime's summary. ``first_ms`` and ``last_ms`` span that lifetime."""
-
-    state: str
-    first_ms: int
-    last_ms: int
-    event_ms: int
-    event_id: int
-    member: str
-    amount: float
-
-
-def summarize(entries: Iterable[Entry], idle_ms: Mapping[str, float]) -> list[Entry]:
-    """Merge one user's writes and summaries into summaries of whole lifetimes, oldest lifetime first."""
-    summaries, lifetime, last_ms = [], [], 0
-    for entry in sorted(entries):
-        if lifetime and (entry.state != lifetime[0].state or entry.first_ms - last_ms >= idle_ms[entry.state]):
-            summaries += _summary(lifetime, last_ms)
-            lifetime = []
-        last_ms = max(last_ms, entry.last_ms) if lifetime else entry.last_ms
-        lifetime.append(entry)
-    return summaries + (_summary(lifetime, last_ms) if lifetime else [])
-
-
-def _summary(lifetime: list[Entry], last_ms: int) -> list[Entry]:
-    span = lifetime[0].state, lifetime[0].first_ms, last_ms
-    if kept := _LATEST_VALUES.get(lifetime[0].state):
-        values = ((entry.event_ms, entry.event_id, entry.member, entry.amount) for entry in lifetime)
-        return [Entry(*span, *value) for value in heapq.nlargest(kept, values)]
-    totals = Counter()
-    for entry in lifetime:
-        totals[entry.member] += entry.amount
-    return [Entry(*span, 0, 0, member, amount) for member, amount in totals.items()]
+from shelfrank.settings import END_OF_TIME, PREFERENCE_WEIGHTS, SEQUENCES, STATE_IDLE_MS
+from shelfrank.sources.store import AppendTable, KeyedTable
+from shelfrank.streaming.aggregates import EVENT_SCHEMA, counted_events
+from shelfrank.streaming.sinks import Run, counting
+from shelfrank.streaming.summaries import ENTRIES_SCHEMA, NEVER_IDLE_MS, STATES, Entries, summarize
+
+# How many writes a task gathers before it condenses them and passes them on.
+_HELD_WRITES = 200_000
+_CURRENT = ["state", "last_ms", "member", "amount"]
+_CURRENT_SCHEMA = "user_id string, state array<bigint>, last_ms array<bigint>, member array<string>, amount array<double>"
 
 
 def _writes(events: DataFrame, states: Iterable[str]) -> DataFrame:
-    """One :class:`Entry` for each of ``states`` that an event counts for."""
+    """One row of :class:`Entries` for each of ``states`` that an event counts for."""
 
-    def write(state: Column | str, member: str, amount: Column | float = 1.0) -> Column:
+    def write(state: Column | int, member: str, amount: Column | float = 1.0) -> Column:
         text = F.col(member).cast("string")
-        return F.struct(F.lit(state).alias("state"), text.alias("member"), F.lit(amount).alias("amount"))
+        return F.struct(F.lit(state).cast("long").alias("state"), text.alias("member"), F.lit(amount).alias("amount"))
 
     behavior = F.col("behavior_type")
     writes = F.array(
-        write("counters", "behavior_type"),
-        write(value_for(behavior, {code: name for name, code in SEQUENCES.items()}), "item_id"),
-        write("last_geo", "geohash"),
-        write("category_scores", "item_category", value_for(behavior, PREFERENCE_WEIGHTS)),
+        write(STATES.index("counters"), "behavior_type"),
+        write(value_for(behavior, {code: STATES.index(name) for name, code in SEQUENCES.items()}), "item_id"),
+        write(STATES.index("last_geo"), "geohash"),
+        write(STATES.index("category_scores"), "item_category", value_for(behavior, PREFERENCE_WEIGHTS)),
     )
     return (
         events.select("user_id", "received_at", "event_id", "event_ms", F.inline(writes))
-        .where(F.col("state").isin(*states) & F.isnotnull("member") & F.isnotnull("amount"))
+        .where(F.col("state").isin(*map(STATES.index, states)) & F.isnotnull("member") & F.isnotnull("amount"))
         .withColumns({"first_ms": F.col("event_ms"), "last_ms": F.col("event_ms")})
-        .select("user_id", epoch_ms(F.col("received_at")).alias("received_ms"), *Entry._fields)
+        .select("user_id", epoch_ms(F.col("received_at")).alias("received_ms"), *Entries._fields)
     )
 
 
-def _condense(idle_ms: Mapping[str, float], batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Turn a task's writes into one row per user: their summaries as JSON, and the last time of arrival."""
+def _condense(idle_ms: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn a task's writes into one row of summaries per user, and one without a user for the last arrival.
 
-    def flush() -> pd.DataFrame:
-        rows = [(user, json.dumps(summarize(held.pop(user), idle_ms)), arrived.pop(user)) for user in list(held)]
-        return pd.DataFrame(rows, columns=["user_id", "entries", "received_ms"])
+    Only that last row has a time, so it alone moves a watermark and no summary can fall behind one.
+    """
 
-    held, arrived = defaultdict(list), {}
+    def flush(writes: pa.RecordBatch) -> pa.RecordBatch:
+        users = writes["user_id"].dictionary_encode()
+        entries = Entries(*(writes[name].to_numpy(zero_copy_only=False) for name in Entries._fields))
+        owners, summaries = summarize(users.indices.to_numpy(), entries, idle_ms)
+        rows = np.arange(len(users.dictionary) + 1)
+        offsets = np.append(np.searchsorted(owners, rows), len(owners)).astype(np.int32)
+        lists = {name: pa.ListArray.from_arrays(offsets, column) for name, column in summaries._asdict().items()}
+        arrival = pa.array(np.full(len(rows), writes["received_ms"].to_numpy().max()), mask=rows < rows[-1])
+        user_ids = pa.concat_arrays([users.dictionary, pa.nulls(1, users.dictionary.type)])
+        return pa.record_batch({"user_id": user_ids, "received_ms": arrival, **lists})
+
+    held = []
     for batch in batches:
-        for user, received_ms, *entry in zip(*(batch[name].tolist() for name in batch.columns)):
-            held[user].append(Entry(*entry))
-            arrived[user] = max(received_ms, arrived.get(user, received_ms))
-        if sum(map(len, held.values())) >= _HELD_ENTRIES:
-            yield flush()
+        held.append(batch)
+        if sum(map(len, held)) >= _HELD_WRITES:
+            yield flush(pa.concat_batches(held))
+            held = []
     if held:
-        yield flush()
+        yield flush(pa.concat_batches(held))
 
 
-def current_states(events: DataFrame, idle_ms: Mapping[str, float], max_delay_ms: int | None = None) -> DataFrame:
+def current_states(events: DataFrame, idle_ms: Mapping[str, int], max_delay_ms: int | None = None) -> DataFrame:
     """For each user with new events, the ``entries`` of the last lifetime of every state in ``idle_ms``.
 
     With ``max_delay_ms``, a watermark trails the times of arrival, which no client's clock can disturb.
     Lifetimes that had expired by the watermark are forgotten, and users once they have no others.
     """
+    limits = np.array([idle_ms.get(state, 0) for state in STATES], np.uint64)
 
-    def update(key: tuple[str], batches: Iterable[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
+    def update(key: tuple[str | None], batches: Iterable[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
         if stored.hasTimedOut:
             stored.remove()
+        if stored.hasTimedOut or key[0] is None:
             return
-        entries = _from_json(stored.get if stored.exists else ())
+        known = [stored.get] if stored.exists else []
         for rows in batches:
-            entries = summarize(entries + _from_json(rows["entries"]), idle_ms)
-        ends = {entry.state: entry.last_ms for entry in entries}
-        current = [entry._asdict() for entry in entries if entry.last_ms == ends[entry.state]]
+            entries = Entries.joined([*known, *rows.to_numpy()[:, -len(Entries._fields) :]])
+            known = [summarize(np.zeros_like(entries.state), entries, limits)[1]]
+        [entries] = known
+        ends = entries.last_ms[np.searchsorted(entries.state, entries.state, side="right") - 1]
+        current = entries.take(entries.last_ms == ends)
         if max_delay_ms is not None:
-            watermark = stored.getCurrentWatermarkMs()
-            entries = [entry for entry in entries if entry.last_ms + idle_ms[entry.state] > watermark]
-            last_expiry = max(last_ms + idle_ms[state] for state, last_ms in ends.items())
-            stored.setTimeoutTimestamp(min(max(last_expiry, watermark + 1), END_OF_TIME))
-        stored.update((json.dumps(entries),))
-        yield pd.DataFrame({"user_id": key, "entries": [json.dumps(current)]})
-
-    condensed = _writes(events, idle_ms).mapInPandas(
-        partial(_condense, idle_ms), "user_id string, entries string, received_ms bigint"
-    )
+            watermark, idle = stored.getCurrentWatermarkMs(), limits[entries.state].astype(np.int64)
+            expiries = np.minimum(entries.last_ms, END_OF_TIME - idle) + idle
+            entries = entries.take(expiries > watermark)
+            stored.setTimeoutTimestamp(max(int(expiries.max()), watermark + 1))
+        stored.update(tuple(column.tolist() for column in entries))
+        yield pd.DataFrame([[key[0], *(getattr(current, name) for name in _CURRENT)]], columns=["user_id", *_CURRENT])
+
+    schema = f"user_id string, received_ms bigint, {ENTRIES_SCHEMA}"
+    condensed = _writes(events, idle_ms).mapInArrow(partial(_condense, limits), schema)
     if max_delay_ms is None:
-        timeout = GroupStateTimeout.NoTimeout
+        timeout, condensed = GroupStateTimeout.NoTimeout, condensed.drop("received_ms")
     else:
+        timed = condensed.select("user_id", F.timestamp_millis("received_ms").alias("received"), *Entries._fields)
         timeout = GroupStateTimeout.EventTimeTimeout
-        timed = condensed.withColumn("received", F.timestamp_millis("received_ms"))
         condensed = timed.withWatermark("received", f"{max_delay_ms} milliseconds")
-    changed = condensed.drop("received_ms").groupBy("user_id").applyInPandasWithState(
-        update, "user_id string, entries string", "entries string", "update", timeout
+    changed = condensed.groupBy("user_id").applyInPandasWithState(
+        update, _CURRENT_SCHEMA, ENTRIES_SCHEMA, "update", timeout
     )
-    return changed.withColumn("entries", F.from_json("entries", _CURRENT_ENTRIES))
-
-
-def _from_json(documents: Iterable[str]) -> list[Entry]:
-    return [Entry(*values) for document in documents for values in json.loads(document)]
+    names = F.transform("state", lambda place: F.lit(list(STATES))[place.cast("int")])
+    return changed.withColumn("state", names).select("user_id", F.arrays_zip(*_CURRENT).alias("entries"))
 
 
 def _of(state: str) -> Column:
@@ -170,12 +143,16 @@ class UserSequences:
         self.table = KeyedTable(path, no_rows(spark, self.SCHEMA), ["user_id"])
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
-        changed = current_states(counted_events(messages), dict.fromkeys(SEQUENCES, float("inf")))
+        changed = current_states(counted_events(messages), dict.fromkeys(SEQUENCES, NEVER_IDLE_MS))
         return run.for_each_batch("sequences", changed.select("user_id", *_sequences()), self.table.upsert)
 
 
 class UserFeatures:
-    """Counters, sequences, last location and category scores per user, as far as they are alive at ``now``."""
+    """Counters, sequences, last location and category scores per user, as far as they are alive at ``now``.
+
+    With ``max_delay_ms``, an event that is older than that on arrival is not applied, since the history that it
+    belongs to may be forgotten. A second query counts such events and sets them aside in ``too_late``.
+    """
 
     SCHEMA = """user_id string, behavior_counts array<struct<behavior_type: int, event_count: bigint>>,
                 last_event_ms bigint, click_seq array<string>, cart_seq array<string>,
@@ -187,14 +164,23 @@ class UserFeatures:
         self.now = now
         self.max_delay_ms = max_delay_ms
         self.table = KeyedTable(path, no_rows(spark, self.SCHEMA), ["user_id"], self._surviving)
+        self.too_late = AppendTable(f"{path}_too_late", no_rows(spark, EVENT_SCHEMA))
 
-    def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
+    def start(self, messages: DataFrame, run: Run) -> list[StreamingQuery]:
+        if self.max_delay_ms is None:
+            return [self._apply(counted_events(messages), run)]
+        is_late = F.col("event_ms") < epoch_ms(F.col("received_at")) - self.max_delay_ms
+        events = feature_events(decode_for_features(messages, keep=["message_id", "received_at"]))
+        late = run.for_each_batch("too_late", counting(events, too_late=is_late).where(is_late), self.too_late.append)
+        return [self._apply(counted_events(messages).where(~is_late), run), late]
+
+    def _apply(self, events: DataFrame, run: Run) -> StreamingQuery:
         def totals(column: str, state: str) -> Column:
             pairs = F.arrays_zip(_of(state)["member"], _of(state)["amount"])
             return F.sort_array(pairs.cast(self.table.initial.schema[column].dataType)).alias(column)
 
         last_writes = F.array_distinct(F.arrays_zip("entries.state", "entries.last_ms"))
-        changed = current_states(counted_events(messages), STATE_IDLE_MS, self.max_delay_ms).select(
+        changed = current_states(events, STATE_IDLE_MS, self.max_delay_ms).select(
             "user_id",
             totals("behavior_counts", "counters"),
             F.get(_of("counters")["last_ms"], 0).alias("last_event_ms"),

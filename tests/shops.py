@@ -58,7 +58,9 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
             first_id = 1 + sum(pq.read_metadata(file).num_rows for file in path.iterdir())
             numbered = enumerate(tables.get(name, ()), first_id)
             rows = [{schema.names[0]: number, **_DEFAULTS[name], **row} for number, row in numbered]
-            pq.write_table(pa.Table.from_pylist(rows, schema), path / f"{uuid.uuid4().hex}.parquet")
+            # A running stream must not see the file before it is whole.
+            pq.write_table(pa.Table.from_pylist(rows, schema), folder / "next")
+            (folder / "next").rename(path / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -61,6 +61,7 @@ def test_limits_are_inclusive_and_a_success_resets_only_the_user(spark, shop_wit
 @pytest.mark.parametrize(("span_ms", "step_ms", "success_rate"), [(3_000_000, 1, 0.05), (400_000, 20_000, 0.003)])
 def test_pieces_of_a_hot_key_continue_each_other(spark, configure, rows_per_task, span_ms, step_ms, success_rate):
     configure(HOT_KEY_ROWS, rows_per_task)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
     chance = random.Random(span_ms)
     attempts = [
         ("user", chance.choice("aab"), chance.randrange(0, span_ms, step_ms), number, chance.random() > success_rate)

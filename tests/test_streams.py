@@ -8,15 +8,18 @@ from pathlib import Path
 import pytest
 
 from shelfrank.plans import streams, streams_sql
+from shelfrank.plans.inputs import live_candidates
 from shelfrank.settings import DAY_MS, HOUR_MS
 from shelfrank.sources.kafka import SERVERS, TOPIC, Topic, as_messages
+from shelfrank.sources.schemas import SOURCE_SCHEMAS
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.store import AppendTable
 from shelfrank.streaming import sinks
 from shelfrank.streaming.collector import Collector, LogWriter
+from shelfrank.streaming.exposure_sets import ExposureSets
 from shelfrank.streaming.sinks import Run, await_all
 from tests.compare import assert_same_rows, rows_of, sql_rows, tuples
-from tests.shops import NOW, at, awkward_tables, frame, post, write_tables
+from tests.shops import NOW, at, awkward_tables, frame, listed, post, write_tables
 
 STREAM_JOBS = [name for name in vars(streams) if name.startswith("stream_")]
 
@@ -110,6 +113,44 @@ def test_a_delay_limit_lets_idle_users_be_forgotten(spark, shop_with, store):
     assert tuples(state, "key.user_id") == [("here",), ("wrong clock",)]
 
 
+def test_events_beyond_a_delay_limit_are_counted_and_set_aside(spark, shop_with, store):
+    streams.stream_user_state(spark, shop_with(track_messages=[post("u", "a", 1, NOW)]), store, max_delay_ms=HOUR_MS)
+    backlog = post("u", "prompt", 1, NOW - DAY_MS) | {"received_at": at(NOW - DAY_MS)}
+    data = shop_with(track_messages=[post("u", "late", 1, NOW - DAY_MS), backlog])
+    features = streams.stream_user_state(spark, data, store, max_delay_ms=HOUR_MS)
+    assert tuples(features, "click_seq") == [(["a", "prompt"],)]
+    assert tuples(spark.read.parquet(f"{store}/streams/user_state/tables/features_too_late/*"), "item_id") == [("late",)]
+    assert tuples(spark.read.json(f"{store}/streams/user_state/progress/too_late-counts")) == [(0, 0), (1, 1)]
+
+
+def test_counts_cover_more_batches_than_spark_remembers(spark, shop_with, store, configure):
+    configure("spark.sql.streaming.numRecentProgressUpdates", 2)
+    for _ in range(5):
+        data = shop_with(track_messages=[post("u", "a", 1, NOW)])
+    posts = spark.readStream.schema(SOURCE_SCHEMAS["track_messages"]).option("maxFilesPerTrigger", 1)
+    query = Collector(spark, f"{store}/out").start(posts.parquet(f"{data}/track_messages.parquet"), Run(store))
+    assert await_all(query) == {"forwarded": 5}
+
+
+def test_the_stored_table_flags_exhausted_feeds_and_loses_expired_sets(spark, shop_with, store, monkeypatch):
+    def show(request: str, item: str) -> list[tuple]:
+        shop_with(behavior_log=[{"behavior_type": 0, "request_id": request, "item_id": item, "event_ms": now}])
+        query.processAllAvailable()
+        return tuples(sets.table.as_stored(), "request_id", "exposed_count", "all_exposed")
+
+    monkeypatch.setattr(sinks, "FLUSH_INTERVAL", "200 milliseconds")
+    now, shop = NOW, Shop(spark, shop_with(serving_lists=listed("candidates", "u", "home", "a", "b")))
+    sets = ExposureSets(spark, store, lambda: now, lambda _: live_candidates(shop, NOW))
+    query = sets.start(shop.source_stream("behavior_log"), Run(f"{store}/progress", continuous=True))
+    try:
+        assert show("r", "a") == [("r", 1, False)]
+        assert show("r", "b") == [("r", 2, True)]
+        now += DAY_MS
+        assert show("next", "a") == [("next", 1, False)]
+    finally:
+        query.stop()
+
+
 def test_an_exposure_set_lives_as_long_as_it_is_renewed(spark, shop_with, store):
     def count_after(*steps: int) -> int:
         shown = {"behavior_type": 0, "request_id": "r"}
@@ -120,11 +161,10 @@ def test_an_exposure_set_lives_as_long_as_it_is_renewed(spark, shop_with, store)
     assert count_after(1) == 12
 
 
-@pytest.mark.parametrize("limit", [{}, {"as_of": 6_000_000, "max_delay_ms": 1_000_000}])
-def test_late_attempts_complete_and_withdraw_lockouts(spark, shop_with, store, limit):
+def test_late_attempts_complete_and_withdraw_lockouts(spark, shop_with, store):
     def locked_from(seconds: list[int], success: int = 0) -> list[int]:
         data = shop_with(login_log=[{"created_at": at(1000 * second), "success": success} for second in seconds])
-        lockouts = rows_of(streams.stream_login_lockouts(spark, data, store, **limit))
+        lockouts = rows_of(streams.stream_login_lockouts(spark, data, store))
         return sorted(lockout["locked_from_ms"] // 1000 for lockout in lockouts)
 
     assert locked_from([0, 1, 2, 3, 4, 5000, 5001, 5002, 5003]) == [4]
