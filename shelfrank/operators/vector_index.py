@@ -21,7 +21,6 @@ MAX_CELLS = 16_384
 CELL_SCHEMA = "cell int, centroid array<double>, size bigint, min_cosine double"
 MEMBER_SCHEMA = "item_id string, embedding array<float>, cell int, centroid_cosine double"
 
-_FITTING_VECTORS_PER_CELL = 128
 _FITTING_PASSES = 3
 # Centroids are summed in fixed point, so they do not depend on the order of additions.
 _FIXED_POINT = 2**24
@@ -55,17 +54,18 @@ class VectorIndex:
 
 
 def build_index(items: DataFrame, cell_count: int | None = None, seed: int = 0) -> VectorIndex:
-    """Index ``item_id, embedding`` rows, by default in as many cells as a cell then has members."""
-    items = items.select("item_id", "embedding")
-    total = items.count()
-    cell_count = min(cell_count or math.isqrt(total), total, MAX_CELLS)
-    draw = uniform("index", seed, "item_id")
-    fitting = materialize(spread(items.where(draw * total < cell_count * _FITTING_VECTORS_PER_CELL), "item_id"))
-
-    centroids = unit_rows(fitting.orderBy(draw, "item_id").limit(cell_count).toArrow()["embedding"])
+    """Index ``item_id, embedding`` rows by k-means over all of them.
+
+    By default there are as many cells as a cell then has members, up to ``MAX_CELLS``. Asking for more is an error.
+    """
+    if cell_count is not None and not 0 < cell_count <= MAX_CELLS:
+        raise ValueError(f"an index has from 1 to {MAX_CELLS} cells, not {cell_count}")
+    items = materialize(spread(items.select("item_id", "embedding"), "item_id"))
+    starts = items.orderBy(uniform("index", seed, "item_id"), "item_id")
+    centroids = unit_rows(starts.limit(cell_count or min(math.isqrt(items.count()), MAX_CELLS)).toArrow()["embedding"])
     for _ in range(_FITTING_PASSES):
-        centroids = _recenter(fitting, centroids)
-    members = materialize(_assign(spread(items, "item_id"), centroids))
+        centroids = _recenter(items, centroids)
+    members = materialize(_assign(items, centroids))
 
     summary = members.groupBy("cell").agg(F.count("*"), F.min("centroid_cosine")).toArrow()
     cell, size, min_cosine = (column.to_numpy() for column in summary.columns)

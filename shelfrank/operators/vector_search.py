@@ -3,13 +3,13 @@
 ``queries`` has ``query_id, embedding`` and ``items`` has ``item_id, embedding``; both are read more than
 once. Results are ``query_id, item_id, score, rank``, and the cosine with an all-zero vector is 0.
 
-A small catalog is scanned whole. With an index, a query first scouts its nearest cells for a floor: the
-k-th best score there. It then visits only the cells that could reach that floor, and takes from them only
-the items that do.
+There are two methods, and the caller chooses. A scan scores every pair in bounded tiles. A search of an index
+goes through each query's cells from near to far, in sweeps, and scores no pair twice. After the first sweep a
+query has a floor, its k-th best score so far. It skips the cells that cannot reach that floor, and takes from
+the others only the items that do.
 """
 
 import logging
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,62 +17,60 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.hashing import shuffle_key
 from shelfrank.functions.matrices import row_chunks, to_bytes, to_matrix, unit_rows
 from shelfrank.functions.scores import SCORE_STEPS, best_first, comparable
 from shelfrank.operators.ranks import top_n_per_key
 from shelfrank.operators.vector_index import Cells, VectorIndex, build_index
 from shelfrank.operators.vector_tiles import FLOOR_TOLERANCE, HIT_SCHEMA, Tiling
-from shelfrank.runtime import core_count, materialize, no_rows, spread
+from shelfrank.runtime import core_count, materialize, no_rows, spread, write_scratch_table
 
 logger = logging.getLogger(__name__)
 
 TARGET_RECALL = 0.97
-# Up to this many items, building an index costs more than it can save.
-FLAT_SEARCH_ITEMS = 250_000
 
-_EXACT_CELL_ITEMS = 4_096
-_CALIBRATION_QUERIES = 256
-_SCOUTED_PER_HIT = 12
+# A query's first sweep covers at least this many cells, and this many items for each that it is to return.
+_FIRST_CELLS, _FIRST_ITEMS_PER_HIT = 6, 3
 # Below every cosine: the floor of a query that has not found k items yet.
 _NO_FLOOR = -2.0
+_ROUTE_SCHEMA = "query_id string, embedding binary, floor double, passed bigint, cells array<int>"
 
 
-def nearest_items(
-    queries: DataFrame,
-    items: DataFrame,
-    k: int,
-    target_recall: float | None = None,
-    flat_search_items: int = FLAT_SEARCH_ITEMS,
-) -> DataFrame:
-    """Each query's ``k`` most similar items. Exact, unless a ``target_recall`` allows missing a few."""
-    item_count = items.count()
-    if item_count <= flat_search_items:
-        return _search_flat(queries, queries.count(), items, item_count, k)
-    cell_count = None if target_recall else math.ceil(item_count / _EXACT_CELL_ITEMS)
-    return search_index(queries, build_index(items, cell_count), k, target_recall)
+def scan_items(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` most similar items, exactly. Where no bound can rule out most cells, this is the fastest."""
+    counts = queries.select(F.lit(0).alias("cell")).union(items.select(F.lit(1)))
+    counts = dict.fromkeys((0, 1), 0) | _rows_per_cell(counts)
+    tiling = Tiling({0: counts[1]}, {0: counts[0]}, core_count(queries.sparkSession))
+    visits = queries.withColumns({"cell": F.lit(0), "floor": F.lit(_NO_FLOOR)})
+    hits = tiling.best_hits(visits, items.withColumn("cell", F.lit(0)), k)
+    return hits if tiling.shards.item() == 1 else _best(hits, k)
 
 
-def search_index(queries: DataFrame, index: VectorIndex, k: int, target_recall: float | None = None) -> DataFrame:
-    """Search an index. A ``target_recall`` limits the cells visited to as many as that recall needs."""
+def search_index(queries: DataFrame, index: VectorIndex, k: int, target_recall: float = TARGET_RECALL) -> DataFrame:
+    """Each query's ``k`` most similar items, or about that share of them. A ``target_recall`` of 1 is exact.
+
+    Otherwise every sweep doubles the cells that a query has passed, and it stops after one that changed no more
+    of its list than it may miss.
+    """
+    spark, exact = queries.sparkSession, target_recall >= 1
+    best = no_rows(spark, HIT_SCHEMA)
     if not index.cells:
-        return no_rows(queries.sparkSession, HIT_SCHEMA)
-    queries = spread(queries.select("query_id", "embedding"), "query_id")
+        return best
     members, sizes = _without_surplus_copies(index, k)
-    probes = _probes_needed(queries, index.cells, members, k, target_recall) if target_recall else len(index.cells)
-
-    def plan_visits(asking: DataFrame, enough_items: float) -> tuple[Tiling, DataFrame]:
-        routed = materialize(_route(asking, index.cells, k, probes, enough_items))
+    searching = queries.select("query_id", "embedding", F.lit(_NO_FLOOR).alias("floor"), F.lit(0).alias("passed"))
+    while True:
+        routed = materialize(_route(spread(searching, "query_id"), index.cells, k, exact))
         visits = routed.select("query_id", "embedding", "floor", F.explode("cells").alias("cell"))
-        return Tiling(sizes, _rows_per_cell(visits), core_count(queries.sparkSession)), visits
-
-    tiling, visits = plan_visits(queries.withColumn("floor", F.lit(_NO_FLOOR)), _SCOUTED_PER_HIT * k)
-    kth_best = F.get(F.sort_array(F.flatten(F.collect_list("scores")), asc=False), k - 1)
-    floor = F.coalesce(kth_best, F.lit(_NO_FLOOR)).alias("floor")
-    floors = tiling.best_scores(visits, members, k).groupBy("query_id").agg(floor)
+        if not (visit_counts := _rows_per_cell(visits)):
+            return best.drop("is_new")
+        logger.info("vector search scores %d pairs", sum(sizes.get(cell, 0) * n for cell, n in visit_counts.items()))
+        hits = Tiling(sizes, visit_counts, core_count(spark)).best_hits(visits, members, k)
+        merged = hits.withColumn("is_new", F.lit(True)).union(best.withColumn("is_new", F.lit(False)))
+        best = write_scratch_table(_best(merged, k), "hits")
 
-    tiling, visits = plan_visits(queries.join(floors, "query_id"), math.inf)
-    return _best(tiling.best_hits(visits, members, k), k)
+        floor = F.when(F.count("*") == k, F.min("score")).otherwise(_NO_FLOOR)
+        goes_on = F.lit(exact) | (F.count_if("is_new") > (1 - target_recall) * k)
+        progress = best.groupBy("query_id").agg(floor.alias("floor"), goes_on.alias("goes_on"))
+        searching = routed.drop("floor", "cells").join(progress.where("goes_on"), "query_id")
 
 
 def neighbor_graph(items: DataFrame, k: int, target_recall: float = TARGET_RECALL) -> DataFrame:
@@ -86,13 +84,6 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
     return top_n_per_key(hits, ["query_id"], best_first(comparable("score")), k)
 
 
-def _search_flat(queries: DataFrame, query_count: int, items: DataFrame, item_count: int, k: int) -> DataFrame:
-    visits = queries.withColumns({"cell": F.lit(0), "floor": F.lit(_NO_FLOOR)})
-    tiling = Tiling({0: item_count}, {0: query_count}, core_count(queries.sparkSession))
-    hits = tiling.best_hits(visits, items.withColumn("cell", F.lit(0)), k)
-    return hits if tiling.shards.item() == 1 else _best(hits, k)
-
-
 def _rows_per_cell(rows: DataFrame) -> dict[int, int]:
     return dict(rows.groupBy("cell").count().collect())
 
@@ -110,59 +101,32 @@ def _without_surplus_copies(index: VectorIndex, k: int) -> tuple[DataFrame, dict
     return members, _rows_per_cell(members)
 
 
-def _cells_by_closeness(cosines: np.ndarray) -> np.ndarray:
-    return np.argsort(-np.rint(cosines * SCORE_STEPS), axis=1, kind="stable")
-
-
-def _probes_needed(queries: DataFrame, cells: Cells, members: DataFrame, k: int, target_recall: float) -> int:
-    """How many of its nearest cells a query must visit, measured on the exact results of a few queries."""
-    telling = queries.where(F.exists("embedding", lambda value: value != 0))
-    sample = telling.orderBy(shuffle_key("calibration", 0, "query_id")).limit(_CALIBRATION_QUERIES).toArrow()
-    if not len(sample):
-        return 1
-    numbered = sample.set_column(0, "query_id", pa.array(map(str, range(len(sample)))))
-    exact = _search_flat(
-        queries.sparkSession.createDataFrame(numbered), len(sample), members, int(cells.sizes.sum()), k
-    )
-    found = exact.join(members, "item_id").groupBy(F.col("query_id").cast("int"), "cell").count().toArrow()
-
-    query, cell, hits = (column.to_numpy() for column in found.columns)
-    probe_of_cell = _cells_by_closeness(unit_rows(sample["embedding"]) @ cells.centroids.T).argsort(axis=1)
-    recall = np.bincount(probe_of_cell[query, cell], hits).cumsum() / hits.sum()
-    probes = int(np.searchsorted(recall, target_recall)) + 1
-    logger.info("vector search visits up to %d of %d cells for a recall of %.2f", probes, len(cells), target_recall)
-    return probes
-
-
-def _route(queries: DataFrame, cells: Cells, k: int, probes: int, enough_items: float) -> DataFrame:
-    """Add the ``cells`` to visit, leaving out those that cannot reach the query's floor.
-
-    They are its nearest ``probes``, or more if it takes more to hold ``k`` items, up to ``enough_items``.
-    """
+def _route(queries: DataFrame, cells: Cells, k: int, exact: bool) -> DataFrame:
+    """Add the ``cells`` of a query's next sweep that could reach its floor, and count them all as ``passed``."""
     shared = queries.sparkSession.sparkContext.broadcast((cells.centroids, cells.sizes, cells.min_cosines))
-    cell_count = len(cells)
+    places = np.arange(len(cells))
 
-    def choose(vectors: np.ndarray, floors: np.ndarray) -> pa.Array:
+    def choose(vectors: np.ndarray, floors: np.ndarray, passed: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         centroids, cell_sizes, min_cosines = shared.value
         cosines = vectors @ centroids.T
-        order = _cells_by_closeness(cosines)
+        order = np.argsort(np.where(cell_sizes > 0, -np.rint(cosines * SCORE_STEPS), np.inf), axis=1, kind="stable")
         sizes = cell_sizes[order]
-        items_before = sizes.cumsum(axis=1) - sizes
+        first = np.maximum((sizes.cumsum(axis=1) - sizes < _FIRST_ITEMS_PER_HIT * k).sum(axis=1), _FIRST_CELLS)
+        ends = np.where(passed == 0, first, len(places) if exact else 2 * passed)
         # No member is closer in angle than the centroid, less the cell's own angular radius.
         gap = np.arccos(cosines.clip(-1, 1)) - np.arccos(min_cosines.clip(-1, 1))
-        promising = np.take_along_axis(np.cos(gap.clip(0)) >= floors - FLOOR_TOLERANCE, order, axis=1)
-        near = (np.arange(cell_count) < probes) | (items_before < k)
-        chosen = near & promising & (items_before < enough_items) & (sizes > 0)
+        promising = np.take_along_axis(np.cos(gap.clip(0)) >= floors[:, None] - FLOOR_TOLERANCE, order, axis=1)
+        chosen = (passed[:, None] <= places) & (places < ends[:, None]) & promising & (sizes > 0)
         offsets = np.append(0, chosen.sum(axis=1).cumsum())
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), order[chosen].astype(np.int32))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), order[chosen].astype(np.int32)), ends
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors, floors = unit_rows(batch["embedding"]), batch["floor"].to_numpy()[:, None]
-            chosen = map(choose, row_chunks(vectors, cell_count), row_chunks(floors, cell_count))
+            inputs = unit_rows(batch["embedding"]), batch["floor"].to_numpy(), batch["passed"].to_numpy()
+            chosen, ends = zip(*map(choose, *(row_chunks(values, len(places)) for values in inputs)))
             # A query is copied to each of its cells, and bytes are much cheaper to copy than an array.
             packed = to_bytes(to_matrix(batch["embedding"], np.float32))
             columns = {"query_id": batch["query_id"], "embedding": packed, "floor": batch["floor"]}
-            yield pa.record_batch({**columns, "cells": pa.concat_arrays(list(chosen))})
+            yield pa.record_batch({**columns, "passed": np.concatenate(ends), "cells": pa.concat_arrays(chosen)})
 
-    return queries.mapInArrow(route, "query_id string, embedding binary, floor double, cells array<int>")
+    return queries.mapInArrow(route, _ROUTE_SCHEMA)

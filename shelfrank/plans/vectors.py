@@ -11,8 +11,9 @@ from shelfrank.models.scoring import embed_items, embed_users, score_with_vector
 from shelfrank.operators.catalog import active_items
 from shelfrank.operators.profiles import item_sequences, usable_events
 from shelfrank.operators.requests import users_of
+from shelfrank.operators.skew import look_up
 from shelfrank.operators.vector_index import CELL_SCHEMA, MEMBER_SCHEMA, Cells, VectorIndex, build_index
-from shelfrank.operators.vector_search import nearest_items, neighbor_graph
+from shelfrank.operators.vector_search import neighbor_graph, scan_items, search_index
 from shelfrank.plans.inputs import candidate_pairs, load_model
 from shelfrank.runtime import materialize, widen
 from shelfrank.settings import DEFAULT_AS_OF, SEQUENCES, VECTOR_RECALL_SIZE
@@ -45,7 +46,8 @@ def user_tower_vectors(
     """The vector of every user in the log or with an open request, from their id and recent items."""
     shop = Shop(spark, data_dir, store_dir)
     everyone = users_of(shop.log.read().select("user_id").union(shop.source("feed_requests").select("user_id")))
-    return user_vectors(shop, everyone.where(F.col("user_id") != ""), load_model(shop, RECALL, model_version))
+    model = load_model(shop, RECALL, model_version)
+    return _from_events(everyone.where(F.col("user_id") != ""), usable_events(shop.log.read()), model)
 
 
 def model_vector_recall(
@@ -61,7 +63,7 @@ def model_vector_recall(
     model = load_model(shop, RECALL, model_version)
     users = user_vectors(shop, users_of(shop.source("feed_requests")), model)
     items = materialize(_active_item_vectors(shop, model))
-    return as_ranking(nearest_for_users(users, items, size))
+    return as_ranking(nearest_for_users(shop, users, items, size))
 
 
 def pair_similarity(
@@ -73,11 +75,17 @@ def pair_similarity(
 
 
 def vector_index_build(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, model_version: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    model_version: str | None = None,
+    cells: int | None = None,
 ) -> DataFrame:
     """Store a search index over the item vectors unless they have one, and return each item's place in it."""
     shop = Shop(spark, data_dir, store_dir)
-    return stored_index(shop, item_vectors(shop, model_version)).members.select("item_id", "cell", "centroid_cosine")
+    index = stored_index(shop, item_vectors(shop, model_version), cells)
+    return index.members.select("item_id", "cell", "centroid_cosine")
 
 
 def item_neighbor_graph(
@@ -109,23 +117,37 @@ def item_vectors(shop: Shop, model_version: str | None) -> DataFrame:
     if model_version is None:
         return shop.vectors("item")
     published = collection(shop).read().where(F.col("model_version") == model_version)
-    if published.isEmpty():
+    if published.isEmpty() and not active_items(shop.catalog.read()).isEmpty():
         raise MissingModel(f"the published item vectors are not those of model {model_version}")
     return published
 
 
 def user_vectors(shop: Shop, users: DataFrame, model: Model) -> DataFrame:
-    """``user_id, embedding, model_version`` from the model's user tower."""
-    sequences = item_sequences(usable_events(shop.log.read()), model.settings.sequence_length)
-    return embed_users(users.join(sequences, "user_id", "left"), model).drop(*SEQUENCES)
+    """``user_id, embedding, model_version`` from the model's user tower, reading only these users' events."""
+    users = materialize(users)
+    return _from_events(users, look_up(usable_events(shop.log.read()), users, ["user_id"], "left_semi"), model)
+
 
+def vectors_from_sequences(users: DataFrame, sequences: DataFrame, model: Model) -> DataFrame:
+    """The same from given sequences of any length, newest first. A user without a row has empty ones."""
+    newest = [F.slice(name, 1, model.settings.sequence_length).alias(name) for name in SEQUENCES]
+    return embed_users(users.join(sequences.select("user_id", *newest), "user_id", "left"), model).drop(*SEQUENCES)
 
-def as_queries(users: DataFrame) -> DataFrame:
-    return materialize(users.select(F.col("user_id").alias("query_id"), "embedding"))
 
+def _from_events(users: DataFrame, events: DataFrame, model: Model) -> DataFrame:
+    return vectors_from_sequences(users, item_sequences(events, model.settings.sequence_length), model)
 
-def nearest_for_users(users: DataFrame, items: DataFrame, k: int, target_recall: float | None = None) -> DataFrame:
-    return nearest_items(as_queries(users), items, k, target_recall).withColumnRenamed("query_id", "user_id")
+
+def nearest_for_users(
+    shop: Shop, users: DataFrame, items: DataFrame, k: int, target_recall: float | None = None
+) -> DataFrame:
+    """Each user's ``k`` nearest items: by a scan, or with a ``target_recall`` through the items' stored index."""
+    queries = users.select(F.col("user_id").alias("query_id"), "embedding")
+    if target_recall is None:
+        hits = scan_items(materialize(queries), items, k)
+    else:
+        hits = search_index(queries, stored_index(shop, items), k, target_recall)
+    return hits.withColumnRenamed("query_id", "user_id")
 
 
 def as_ranking(hits: DataFrame) -> DataFrame:
@@ -133,19 +155,20 @@ def as_ranking(hits: DataFrame) -> DataFrame:
     return hits.select("user_id", "rank", "item_id", (comparable("score") / SCORE_STEPS).alias("score"))
 
 
-def stored_index(shop: Shop, items: DataFrame) -> VectorIndex:
-    """The index of exactly these vectors, built on first use.
+def stored_index(shop: Shop, items: DataFrame, cell_count: int | None = None) -> VectorIndex:
+    """The index of exactly these vectors, built on first use and whenever another ``cell_count`` is asked for.
 
     It is filed under a fingerprint of the vectors, so a new collection can never meet an old index.
     """
     count, digest = items.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("item_id", "embedding")))).first()
-    members = shop.snapshot_table(f"vector_index/{count}-{digest}/members", MEMBER_SCHEMA)
-    cells = shop.snapshot_table(f"vector_index/{count}-{digest}/cells", CELL_SCHEMA)
-    if not cells.numbers():
-        index = build_index(items)
-        members.replace(index.members)
-        cells.replace(shop.spark.createDataFrame(index.cells.to_arrow()))
-    return VectorIndex(Cells.from_arrow(cells.read().toArrow()), members.read())
+    members = shop.append_table(f"vector_index/{count}-{digest}/members", MEMBER_SCHEMA)
+    cells = shop.append_table(f"vector_index/{count}-{digest}/cells", CELL_SCHEMA)
+    built = cells.numbers()
+    if not built or (cell_count and cells.batches(built[-1]).count() != min(cell_count, count)):
+        index, built = build_index(items, cell_count), [max(members.numbers(), default=-1) + 1]
+        members.append(index.members, built[-1])
+        cells.append(shop.spark.createDataFrame(index.cells.to_arrow()), built[-1])
+    return VectorIndex(Cells.from_arrow(cells.batches(built[-1]).toArrow()), members.batches(built[-1]))
 
 
 def _active_item_vectors(shop: Shop, model: Model) -> DataFrame:

@@ -1,9 +1,11 @@
+import logging
+
 import numpy as np
 import pytest
 
-from shelfrank.operators import vector_search, vector_tiles
-from shelfrank.operators.vector_index import build_index
-from shelfrank.operators.vector_search import nearest_items, neighbor_graph, search_index
+from shelfrank.operators import vector_tiles
+from shelfrank.operators.vector_index import MAX_CELLS, build_index
+from shelfrank.operators.vector_search import neighbor_graph, scan_items, search_index
 from shelfrank.plans import recall, recall_sql, vectors
 from tests.by_hand import with_ranks
 from tests.compare import assert_same_rows, rows_of, sql_rows, tuples
@@ -39,16 +41,32 @@ QUERIES = clustered(30, 2) | {"like the copies": COPY, "zero": [0.0] * 8}
 def test_exact_search_over_many_tiles(spark, monkeypatch, indexed):
     monkeypatch.setattr(vector_tiles, "TILE_ITEMS", 20)
     monkeypatch.setattr(vector_tiles, "TILE_QUERIES", 9)
-    monkeypatch.setattr(vector_search, "_EXACT_CELL_ITEMS", 25)
     queries, items = table(spark, QUERIES, "query_id"), table(spark, ITEMS, "item_id")
-    found = nearest_items(queries, items, 25, flat_search_items=0 if indexed else len(ITEMS))
+    found = search_index(queries, build_index(items, 40), 25, 1.0) if indexed else scan_items(queries, items, 25)
     assert_same_rows(found, [hit for hit in all_cosines(QUERIES, ITEMS) if hit["rank"] <= 25])
 
 
+def test_exact_search_of_clustered_vectors_scores_few_pairs(spark, caplog):
+    caplog.set_level(logging.INFO, "shelfrank")
+    queries, items = clustered(40, 2), clustered(3000, 1)
+    found = search_index(table(spark, queries, "query_id"), build_index(table(spark, items, "item_id")), 10, 1.0)
+    assert_same_rows(found, [hit for hit in all_cosines(queries, items) if hit["rank"] <= 10])
+    assert sum(record.args[0] for record in caplog.records if "pairs" in record.msg) < 0.3 * 40 * 3000
+
+
+def test_an_index_is_fitted_on_all_vectors_and_has_a_bounded_number_of_cells(spark):
+    items = clustered(1000, 1)
+    mean = sum(np.divide(vector, np.linalg.norm(vector)) for vector in items.values())
+    [centroid] = build_index(table(spark, items, "item_id"), 1).cells.centroids
+    assert centroid == pytest.approx(mean / np.linalg.norm(mean), abs=1e-6)
+    with pytest.raises(ValueError, match="cells"):
+        build_index(table(spark, items, "item_id"), MAX_CELLS + 1)
+
+
 def test_nothing_to_search_or_to_search_for(spark):
     queries, items = table(spark, QUERIES, "query_id"), table(spark, ITEMS, "item_id")
-    assert nearest_items(queries.limit(0), items, 5).isEmpty()
-    assert nearest_items(queries, items.limit(0), 5).isEmpty()
+    assert scan_items(queries.limit(0), items, 5).isEmpty()
+    assert scan_items(queries, items.limit(0), 5).isEmpty()
     assert search_index(queries, build_index(items.limit(0)), 5, target_recall=0.9).isEmpty()
 
 
@@ -87,7 +105,7 @@ def test_the_index_is_reused_until_the_vectors_change(spark, shop_with, store, m
     built = tuples(vectors.vector_index_build(spark, data, store))
     assert len(built) == 49 and len({cell for _, cell, _ in built}) > 3
 
-    monkeypatch.setattr(vectors, "build_index", lambda items: 1 / 0)
+    monkeypatch.setattr(vectors, "build_index", lambda *_: 1 / 0)
     assert tuples(vectors.vector_index_build(spark, data, store)) == built
     with pytest.raises(ZeroDivisionError):
         vectors.vector_index_build(spark, shop_with(tower_vectors=owners[49:]), store)
