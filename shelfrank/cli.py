@@ -5,6 +5,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from dataclasses import fields, is_dataclass, replace
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -65,10 +66,21 @@ def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentP
             if parameter.name == "store_dir":
                 command.add_argument("--store-dir", help="folder for what jobs write; by default a new scratch folder")
             elif parameter.kind is parameter.KEYWORD_ONLY:
-                _add_option(command, parameter)
+                for option in _options(parameter):
+                    _add_option(command, option)
     return parser
 
 
+def _options(parameter: inspect.Parameter) -> list[inspect.Parameter]:
+    """A keyword argument is one option, or one for each field if it is a dataclass."""
+    if not is_dataclass(parameter.default):
+        return [parameter]
+    return [
+        parameter.replace(name=field.name, annotation=field.type, default=getattr(parameter.default, field.name))
+        for field in fields(parameter.default)
+    ]
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     value_type, *or_none = typing.get_args(parameter.annotation) or [parameter.annotation]
 
@@ -85,6 +97,9 @@ def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] =
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfrank").setLevel(logging.INFO)
     job, result_dir = jobs(modules)[options.pop("job")], options.pop("result_dir")
+    for name, parameter in inspect.signature(job).parameters.items():
+        if is_dataclass(parameter.default):
+            options[name] = replace(parameter.default, **{one.name: options.pop(one.name) for one in _options(parameter)})
     result = job(build_session(), **options)
     if result_dir:
         result.write.parquet(result_dir)

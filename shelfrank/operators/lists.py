@@ -28,6 +28,16 @@ def hot_list(entries: DataFrame) -> DataFrame:
     return entries.where(the_list).select("item_id", "score")
 
 
+def tag_lists(entries: DataFrame) -> DataFrame:
+    tagged = entries.where(F.col("list_kind") == "tag")
+    return tagged.select(F.col("list_key").alias("tag_type"), F.col("list_subkey").alias("tag_value"), "item_id", "score")
+
+
+def geo_lists(entries: DataFrame) -> DataFrame:
+    placed = entries.where((F.col("list_kind") == "geo") & (F.col("list_subkey") == ""))
+    return placed.select(F.col("list_key").alias("geohash_prefix"), "item_id", "score")
+
+
 def cache_lists(entries: DataFrame) -> DataFrame:
     cached = entries.where((F.col("list_kind") == "cache") & (F.col("list_subkey") == ""))
     return cached.select(F.col("list_key").alias("user_id"), "item_id", "score", "times_served", "expires_ms")

@@ -24,6 +24,7 @@ from shelfrank.settings import (
     CACHE_SIZE,
     CHANNEL_WEIGHTS,
     DEFAULT_LIST_SIZE,
+    GEO_CELL_LENGTH,
     GEO_RECALL_SIZE,
     ITEMS_PER_TAG,
     MAX_LIST_SIZE,
@@ -43,11 +44,14 @@ def join_lists(rows: DataFrame, entries: DataFrame, keys: Sequence[str], length:
     return salted_join(rows, lists, keys, fan_out=length).select(*rows.columns, F.inline("entries"))
 
 
-def geo_channel(places: DataFrame, geo_index: DataFrame, n: int = GEO_RECALL_SIZE) -> DataFrame:
+def geo_channel(
+    places: DataFrame, geo_index: DataFrame, n: int = GEO_RECALL_SIZE, cell_length: int = GEO_CELL_LENGTH
+) -> DataFrame:
     """The best ``n`` items in the cell of each user's ``last_geo``, with their index score and ``rank``."""
     cell = ["geohash_prefix"]
     heads = top_n_per_key(geo_index.select(*cell, "item_id", "score"), cell, best_first(), n)
-    return join_lists(places.select("user_id", geo_cell("last_geo").alias(*cell)), heads, cell, n).drop(*cell)
+    located = places.select("user_id", geo_cell("last_geo", cell_length).alias(*cell))
+    return join_lists(located, heads, cell, n).drop(*cell)
 
 
 def tag_channel(

@@ -18,6 +18,7 @@ from shelfrank.models.features import (
     fit_moments,
 )
 from shelfrank.models.model import imported_scaling
+from shelfrank.operators.merges import last_per_key
 from shelfrank.operators.popularity import item_popularity, popularity_history
 from shelfrank.operators.profiles import (
     item_sequences,
@@ -154,6 +155,18 @@ def with_item_attributes(shop: Shop, rows: DataFrame, keys_like: DataFrame | Non
     return salted_join(rows, shop.catalog.read().select(*ITEM_CATEGORICAL), ["item_id"], "left", keys_like=keys_like)
 
 
+def as_exposures_now(shop: Shop, pairs: DataFrame, as_of: int) -> DataFrame:
+    """Add the profile, attributes and counts that the training set would have for an exposure at ``as_of``.
+
+    ``pairs`` is read several times. ``feature_time`` is that of the item's last snapshot, if it has one.
+    """
+    snapshots = _item_history(shop.log.read(), as_of).where(F.col("feature_time") < as_of)
+    counts = as_item_features(last_per_key(snapshots, ["item_id"], ["feature_time"]))
+    items = shop.catalog.read().select(*ITEM_CATEGORICAL).join(counts, "item_id", "full")
+    profiled = salted_join(pairs, _known_users(shop, as_of), ["user_id"], "left").fillna(0, USER_CONTINUOUS)
+    return salted_join(profiled, items, ["item_id"], "left", keys_like=pairs)
+
+
 def fully_described_pairs(shop: Shop, as_of: int) -> DataFrame:
     """The stored candidates with a column for every feature of the ranker. Only catalog items have counts."""
     pairs = candidate_pairs(shop, as_of)

@@ -21,13 +21,13 @@ from shelfrank.operators.lists import FEED_KEY, as_lists, cache_lists, count_ser
 from shelfrank.operators.popularity import item_popularity
 from shelfrank.operators.recall import answer_rows
 from shelfrank.operators.requests import has_valid_size, latest_requests, normalize_requests
-from shelfrank.operators.skew import salted_join
+from shelfrank.operators.skew import look_up, salted_join
 from shelfrank.plans.inputs import live_caches, live_candidates, live_hot_list, load_model, open_requests
 from shelfrank.plans.recall import Recall
 from shelfrank.plans.recommend import recommend
 from shelfrank.plans.streams import live_user_features
 from shelfrank.runtime import materialize
-from shelfrank.settings import DEFAULT_AS_OF
+from shelfrank.settings import DEFAULT_AS_OF, Tuning
 from shelfrank.sources.schemas import SOURCE_SCHEMAS
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.store import SnapshotTable
@@ -47,9 +47,12 @@ def feed_refresh(
     *,
     as_of: int = DEFAULT_AS_OF,
     model_version: str | None = None,
+    ranking_version: str | None = None,
     target_recall: float | None = None,
     live_features: bool = False,
+    event_path: bool = False,
     cache_misses: bool = False,
+    tuning: Tuning = Tuning(),
 ) -> DataFrame:
     """Give every open request a list, record it in a snapshot, and make it the user's stored list.
 
@@ -57,20 +60,27 @@ def feed_refresh(
     latest decides the stored list. Snapshots are written first and lists are derived from them, so a rerun
     answers no request twice and completes whatever a stopped run left undone. Returns the snapshots.
 
-    ``live_features`` takes places and preferences from ``stream_user_state``. With ``cache_misses``, only
-    the requests that ``feed_page`` found without a list are refreshed.
+    ``live_features`` ranks as ``recommend_from_live_features`` does, instead of as ``recommend_ranked``. With
+    ``cache_misses``, only the requests that ``feed_page`` found without a list are refreshed.
     """
     shop = Shop(spark, data_dir, store_dir)
-    model = load_model(shop, RANK, model_version)
+    model = load_model(shop, RANK, ranking_version or model_version)
     requests = materialize(normalize_requests(_refresh_requests(shop).read())) if cache_misses else open_requests(shop)
     history = shop.append_table("request_snapshots", _SNAPSHOT_SCHEMA)
-    pending = materialize(requests.join(history.read(), "request_id", "left_anti")) if history.numbers() else requests
-    features = live_user_features(shop, as_of) if live_features else None
-    lists = _fresh_lists(Recall(shop, as_of, model_version, target_recall, pending, features), model)
-    history.append(snapshots(pending, lists, shop.catalog.read(), FALLBACK_VERSION))
-
-    answered = history.read().join(requests, "request_id", "left_semi")
-    deciding = answered.join(latest_requests(history.read()), "request_id", "left_semi")
+    features = live_user_features(shop, as_of, event_path) if live_features else None
+
+    def answer(pending: DataFrame) -> DataFrame:
+        lists = _fresh_lists(Recall(shop, as_of, model_version, target_recall, pending, features, tuning), model)
+        return history.append(snapshots(pending, lists, shop.catalog.read(), FALLBACK_VERSION))
+
+    if history.numbers():
+        feeds = materialize(requests.select(*FEED_KEY).distinct())
+        earlier = materialize(look_up(history.read(), feeds, FEED_KEY, "left_semi"))
+        known = answer(materialize(requests.join(earlier, "request_id", "left_anti"))).unionByName(earlier)
+        answered = known.join(requests, "request_id", "left_semi")
+    else:
+        known = answered = answer(requests)
+    deciding = materialize(answered.join(latest_requests(known), "request_id", "left_semi"))
     shop.lists("candidates").replace(_with_new_lists(shop, snapshot_entries(deciding), deciding, as_of))
     return answered.drop("scores", "requested_at")
 

@@ -21,6 +21,7 @@ from shelfrank.runtime import materialize, widen
 from shelfrank.settings import (
     CACHE_SIZE,
     DEFAULT_AS_OF,
+    GEO_CELL_LENGTH,
     GEO_RECALL_SIZE,
     HOT_LIST_SIZE,
     ITEM_COUNTS,
@@ -91,7 +92,12 @@ def geo_index(
 
 
 def tag_geo_index_publish(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, as_of: int = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    as_of: int = DEFAULT_AS_OF,
+    cell_length: int = GEO_CELL_LENGTH,
 ) -> DataFrame:
     """Publish fresh tag and location lists for a day, and return all entries of both kinds.
 
@@ -109,7 +115,7 @@ def tag_geo_index_publish(
         return published.drop("times_served")
 
     tag_lists = publish_kind("tag", score_tags(shop.tags.read(), popularity), "tag_type", "tag_value")
-    geo_lists = publish_kind("geo", score_places(shop.catalog.read(), popularity), "geohash_prefix")
+    geo_lists = publish_kind("geo", score_places(shop.catalog.read(), popularity, cell_length), "geohash_prefix")
     return tag_lists.unionByName(geo_lists)
 
 

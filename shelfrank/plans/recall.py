@@ -1,11 +1,14 @@
 """The recall channels for all open requests, alone and merged, and reports on their health."""
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.models.model import Model
 from shelfrank.models.networks import RECALL
+from shelfrank.operators.lists import geo_lists, live, tag_lists
 from shelfrank.operators.popularity import score_places, score_tags
 from shelfrank.operators.profiles import categories_as_tags, favorite_tags, places_and_preferences, tag_preferences
 from shelfrank.operators.radius import SEARCH_KEY, best_within_reach
@@ -25,79 +28,80 @@ from shelfrank.operators.recall import (
 )
 from shelfrank.operators.requests import AUDIENCE, has_valid_size, users_of, uses
 from shelfrank.operators.skew import salted_join
-from shelfrank.operators.vector_search import TARGET_RECALL, search_index
+from shelfrank.operators.vector_search import TARGET_RECALL
 from shelfrank.plans.indexes import popularity_scores
 from shelfrank.plans.inputs import live_caches, live_hot_list, load_model, message_events, open_requests
-from shelfrank.plans.vectors import as_queries, item_vectors, nearest_for_users, stored_index, user_vectors
+from shelfrank.plans.vectors import item_vectors, nearest_for_users, user_vectors, vectors_from_sequences
 from shelfrank.runtime import materialize
-from shelfrank.settings import DEFAULT_AS_OF, DEFAULT_LIST_SIZE, GEO_RECALL_SIZE, VECTOR_RECALL_SIZE
+from shelfrank.settings import DEFAULT_AS_OF, DEFAULT_LIST_SIZE, GEO_RECALL_SIZE, Tuning
 from shelfrank.sources.shop import Shop
 
 _FOUND = ["request_id", "item_id", "user_id"]
 
 
+@dataclass
 class Recall:
     """A shop's recall channels for one table of requests. Inputs that channels share are computed once.
 
     With a ``model_version``, the vector channel uses that model's user tower and its published item
-    vectors. With a ``target_recall``, it searches a stored index approximately. Places and preferences
-    come from the stream's ``user_features`` if those are given, and else from the archived messages.
+    vectors. With a ``target_recall``, it searches a stored index instead of scanning.
+
+    With the stream's ``user_features``, everything comes from stores: places, preferences and the tower's
+    sequences from those features, and items from the published lists and vectors. Without them, the indexes are
+    built afresh and users are known from the log and the archived messages.
     """
 
-    def __init__(
-        self,
-        shop: Shop,
-        as_of: int = DEFAULT_AS_OF,
-        model_version: str | None = None,
-        target_recall: float | None = None,
-        requests: DataFrame | None = None,
-        user_features: DataFrame | None = None,
-    ):
-        self.shop = shop
-        self.as_of = as_of
-        self.model_version = model_version
-        self.target_recall = target_recall
-        self.requests = open_requests(shop) if requests is None else requests
+    shop: Shop
+    as_of: int = DEFAULT_AS_OF
+    model_version: str | None = None
+    target_recall: float | None = None
+    requests: DataFrame | None = None
+    user_features: DataFrame | None = None
+    tuning: Tuning = Tuning()
+
+    def __post_init__(self):
+        self.requests = open_requests(self.shop) if self.requests is None else self.requests
         self.valid_requests = self.requests.where(has_valid_size())
-        self.user_features = user_features
+        self.is_live = self.user_features is not None
 
     def places(self) -> DataFrame:
         return self._places_and_preferences[0]
 
     def geo_index(self) -> DataFrame:
-        return score_places(self.shop.catalog.read(), self._popularity)
+        if self.is_live:
+            return geo_lists(live(self.shop.lists("geo").read(), self.as_of))
+        return score_places(self.shop.catalog.read(), self._popularity, self.tuning.cell_length)
 
     def tag_index(self) -> DataFrame:
+        if self.is_live:
+            return tag_lists(live(self.shop.lists("tag").read(), self.as_of))
         return score_tags(self.shop.tags.read(), self._popularity)
 
     def by_vector(self) -> DataFrame:
-        users, items = self._user_vectors(), item_vectors(self.shop, self.model_version)
-        if self.target_recall is None:
-            return nearest_for_users(users, items, VECTOR_RECALL_SIZE)
-        hits = search_index(as_queries(users), stored_index(self.shop, items), VECTOR_RECALL_SIZE, self.target_recall)
-        return hits.withColumnRenamed("query_id", "user_id")
+        users, items = self._user_vectors(), self._item_vectors()
+        return nearest_for_users(self.shop, users, items, self.tuning.vector_size, self.target_recall)
 
     def by_place(self) -> DataFrame:
-        return geo_channel(self.places(), self.geo_index())
+        return geo_channel(self.places(), self.geo_index(), self.tuning.lbs_size, self.tuning.cell_length)
 
     def by_category(self) -> DataFrame:
-        favorites = favorite_tags(categories_as_tags(self._places_and_preferences[1]))
-        return tag_channel(favorites, self.tag_index())
+        favorites = favorite_tags(categories_as_tags(self._places_and_preferences[1]), self.tuning.tags_per_user)
+        return tag_channel(favorites, self.tag_index(), n=self.tuning.items_per_tag)
 
     def from_cache(self) -> DataFrame:
-        return self._asked_for(cache_channel(live_caches(self.shop, self.as_of)), "cache")
+        return self._asked_for(cache_channel(live_caches(self.shop, self.as_of), self.tuning.cache_size))
 
     def channels(self) -> dict[str, DataFrame]:
         return {"vector": self.by_vector(), **self._list_channels()}
 
     def candidates(self) -> DataFrame:
         """What the valid requests' rankings choose from: the merged channels, or else the hot list."""
-        merged = merge_channels(self.valid_requests, self.channels())
+        merged = merge_channels(self.valid_requests, self.channels(), self.tuning.channel_weights())
         return with_hot_fallback(merged, live_hot_list(self.shop, self.as_of))
 
     def sizes(self) -> DataFrame:
         """The channel sizes of the valid requests. A vector search always fills its list, so none is run."""
-        list_size = min(item_vectors(self.shop, self.model_version).count(), VECTOR_RECALL_SIZE)
+        list_size = min(self._item_vectors().count(), self.tuning.vector_size)
         sizes = {name: found.groupBy("user_id").count() for name, found in self._list_channels().items()}
         sizes["vector"] = self._user_vectors().withColumn("count", F.lit(list_size))
         return channel_sizes(self.valid_requests, sizes)
@@ -106,24 +110,43 @@ class Recall:
     def _popularity(self) -> DataFrame:
         return popularity_scores(self.shop, self.as_of)
 
+    @cached_property
+    def _users(self) -> DataFrame:
+        """Each user who asks, and whether the vector channel is on in any of their requests."""
+        return materialize(self.requests.groupBy("user_id").agg(F.bool_or(uses("vector")).alias("enable_vector")))
+
+    @cached_property
+    def _live_features(self) -> DataFrame:
+        return materialize(self._asked_for(self.user_features))
+
     @cached_property
     def _places_and_preferences(self) -> tuple[DataFrame, DataFrame]:
-        if self.user_features is None:
-            return places_and_preferences(message_events(self.shop), users_of(self.requests))
-        features = materialize(self._asked_for(self.user_features.select("user_id", "last_geo", "category_scores")))
+        if not self.is_live:
+            return places_and_preferences(message_events(self.shop), self._users.select("user_id"))
+        features = self._live_features
         return features.dropna(subset="last_geo"), features.select("user_id", F.inline("category_scores"))
 
+    @cached_property
+    def _towers(self) -> Model | None:
+        """The model behind the vector channel, or None where that takes the given vectors."""
+        return load_model(self.shop, RECALL, self.model_version) if self.is_live or self.model_version else None
+
     def _list_channels(self) -> dict[str, DataFrame]:
         return {"lbs": self.by_place(), "tag": self.by_category(), "cache": self.from_cache()}
 
-    def _user_vectors(self) -> DataFrame:
-        if self.model_version is None:
-            return self._asked_for(self.shop.vectors("user"), "vector")
-        model = load_model(self.shop, RECALL, self.model_version)
-        return user_vectors(self.shop, users_of(self.requests, "vector"), model)
+    def _item_vectors(self) -> DataFrame:
+        return item_vectors(self.shop, self._towers and self._towers.version)
 
-    def _asked_for(self, per_user: DataFrame, channel: str | None = None) -> DataFrame:
-        return per_user.join(users_of(self.requests, channel), "user_id", "left_semi")
+    def _user_vectors(self) -> DataFrame:
+        users = self._users.where(uses("vector")).select("user_id")
+        if self._towers is None:
+            return self.shop.vectors("user").join(users, "user_id", "left_semi")
+        if self.is_live:
+            return vectors_from_sequences(users, self._live_features, self._towers)
+        return user_vectors(self.shop, users, self._towers)
+
+    def _asked_for(self, per_user: DataFrame) -> DataFrame:
+        return per_user.join(self._users, "user_id", "left_semi")
 
 
 def vector_recall_exact(

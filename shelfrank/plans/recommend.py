@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import best_first, comparable
+from shelfrank.models.features import FEATURES
 from shelfrank.models.model import Model
-from shelfrank.models.networks import RANK
+from shelfrank.models.networks import RANK, RECALL
 from shelfrank.models.scoring import score_with_ranker
 from shelfrank.operators.lists import FEED_KEY
 from shelfrank.operators.ranks import rank_all
 from shelfrank.operators.recall import answer_rows, ranked_lists, score_by_recall
 from shelfrank.operators.requests import has_valid_size
-from shelfrank.plans.features import fully_described_pairs
+from shelfrank.operators.vector_search import TARGET_RECALL
+from shelfrank.plans.features import as_exposures_now, fully_described_pairs
+from shelfrank.plans.indexes import popularity_rebuild, tag_geo_index_publish
 from shelfrank.plans.inputs import live_candidates, load_model
 from shelfrank.plans.recall import Recall
-from shelfrank.plans.streams import live_user_features, stream_user_state
+from shelfrank.plans.streams import live_user_features, stream_event_path, stream_user_state, streamed_events_merge
+from shelfrank.plans.vectors import publish_item_vectors
 from shelfrank.runtime import materialize, scatter
-from shelfrank.settings import DEFAULT_AS_OF
+from shelfrank.settings import DEFAULT_AS_OF, Tuning
 from shelfrank.sources.shop import Shop
 
 logger = logging.getLogger(__name__)
@@ -33,15 +37,18 @@ def recommend_ranked(
     *,
     as_of: int = DEFAULT_AS_OF,
     model_version: str | None = None,
+    ranking_version: str | None = None,
     target_recall: float | None = None,
+    tuning: Tuning = Tuning(),
 ) -> DataFrame:
     """Answer all open requests: recall from four channels, fall back on hot items, exclude, and rank.
 
-    Items are ordered by 0.7 times the predicted click rate plus 0.3 times the predicted purchase rate.
-    Requests for fewer than 1 or more than 2,000 items are reported and not answered.
+    Items are ordered by a weighted sum of the predicted click and purchase rates. The ranker is that of
+    ``model_version`` unless a ``ranking_version`` is named. Requests for fewer than 1 or more than 2,000 items are
+    reported and not answered.
     """
-    shop = Shop(spark, data_dir, store_dir)
-    return _ranked_answers(load_model(shop, RANK, model_version), Recall(shop, as_of, model_version, target_recall))
+    recall = Recall(Shop(spark, data_dir, store_dir), as_of, model_version, target_recall, tuning=tuning)
+    return _ranked_answers(recall, ranking_version or model_version)
 
 
 def recommend_from_live_features(
@@ -50,19 +57,55 @@ def recommend_from_live_features(
     store_dir: str | None = None,
     *,
     as_of: int = DEFAULT_AS_OF,
-    model_version: str | None = None,
+    retrieval_version: str | None = None,
+    ranking_version: str | None = None,
     target_recall: float | None = None,
+    event_path: bool = False,
+    tuning: Tuning = Tuning(),
 ) -> DataFrame:
-    """Like ``recommend_ranked``, but with the places and preferences that ``stream_user_state`` keeps.
+    """Like ``recommend_ranked``, but only from stores: the users' live state and the published lists and vectors.
 
-    No archived message is read again, and interests that have expired no longer count. A job that was
-    given no store first lets that stream catch up.
+    A fresh click moves all three personal channels, and interests that have expired no longer count. The state
+    is that of ``stream_user_state``, or with ``event_path`` that of ``stream_event_path``. A job that was given no
+    store first lets that stream catch up and publishes from the log.
     """
     shop = Shop(spark, data_dir, store_dir)
     if shop.is_scratch:
-        stream_user_state(spark, data_dir, shop.store_dir, as_of=as_of)
-    recall = Recall(shop, as_of, model_version, target_recall, user_features=live_user_features(shop, as_of))
-    return _ranked_answers(load_model(shop, RANK, model_version), recall)
+        (stream_event_path if event_path else stream_user_state)(spark, data_dir, shop.store_dir, as_of=as_of)
+        _publish(shop, as_of, load_model(shop, RECALL, retrieval_version), tuning)
+    features = live_user_features(shop, as_of, event_path)
+    recall = Recall(shop, as_of, retrieval_version, target_recall, user_features=features, tuning=tuning)
+    return _ranked_answers(recall, ranking_version)
+
+
+def publish_and_serve(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    as_of: int = DEFAULT_AS_OF,
+    retrieval_version: str | None = None,
+    ranking_version: str | None = None,
+    target_recall: float | None = TARGET_RECALL,
+    serve_only: bool = False,
+    tuning: Tuning = Tuning(),
+) -> DataFrame:
+    """The whole online loop: catch up with the event stream, extend the log, publish, and answer all requests.
+
+    Every step resumes or repeats safely, so a rerun logs no event twice. ``serve_only`` answers from the stores as
+    they are. A model without a named version is that of ``model_weights``.
+    """
+    shop = Shop(spark, data_dir, store_dir)
+    place = (spark, data_dir, shop.store_dir)
+    if not serve_only:
+        retriever = load_model(shop, RECALL, retrieval_version)
+        stream_event_path(*place, as_of=as_of)
+        streamed_events_merge(*place, as_of=as_of, event_path=True)
+        _publish(shop, as_of, retriever, tuning)
+    models = {"retrieval_version": retrieval_version, "ranking_version": ranking_version}
+    return recommend_from_live_features(
+        *place, as_of=as_of, target_recall=target_recall, event_path=True, tuning=tuning, **models
+    )
 
 
 def recommend_without_model(
@@ -72,9 +115,10 @@ def recommend_without_model(
     *,
     as_of: int = DEFAULT_AS_OF,
     target_recall: float | None = None,
+    tuning: Tuning = Tuning(),
 ) -> DataFrame:
     """Answer all open requests as ``recommend_ranked`` does, but in the order of the recall scores."""
-    recall = Recall(Shop(spark, data_dir, store_dir), as_of, target_recall=target_recall)
+    recall = Recall(Shop(spark, data_dir, store_dir), as_of, target_recall=target_recall, tuning=tuning)
     return answer_rows(recommend(recall, model=None)).select(*_ANSWER)
 
 
@@ -115,10 +159,22 @@ def recommend(recall: Recall, model: Model | None) -> DataFrame:
     if rejected := recall.shop.save("quarantine/feed_requests", invalid.hint("rebalance")).count():
         logger.warning("%d requests have an invalid size; they are listed in quarantine/feed_requests", rejected)
     candidates = recall.candidates()
-    scored = score_by_recall(candidates) if model is None else score_with_ranker(candidates, model)
-    return ranked_lists(recall.valid_requests, scored)
+    if model is None:
+        return ranked_lists(recall.valid_requests, score_by_recall(candidates))
+    # A model that lists every feature was imported, and it is not known which it was trained with.
+    if {"user_id", "item_id"} < set(model.settings.features) < set(FEATURES):
+        candidates = as_exposures_now(recall.shop, materialize(candidates), recall.as_of)
+    return ranked_lists(recall.valid_requests, score_with_ranker(candidates, model, recall.tuning.rank_weights()))
 
 
-def _ranked_answers(model: Model, recall: Recall) -> DataFrame:
+def _ranked_answers(recall: Recall, ranking_version: str | None) -> DataFrame:
+    model = load_model(recall.shop, RANK, ranking_version)
     stamps = {"model_version": F.lit(model.version), "snapshot_ms": F.lit(recall.as_of).cast("long")}
     return answer_rows(recommend(recall, model)).select(*_ANSWER).withColumns(stamps)
+
+
+def _publish(shop: Shop, as_of: int, retriever: Model, tuning: Tuning) -> None:
+    place = (shop.spark, shop.data_dir, shop.store_dir)
+    popularity_rebuild(*place, as_of=as_of)
+    tag_geo_index_publish(*place, as_of=as_of, cell_length=tuning.cell_length)
+    publish_item_vectors(shop, retriever, as_of)

@@ -1,5 +1,7 @@
 """Business constants shared by the jobs. Times and durations are epoch milliseconds throughout."""
 
+from dataclasses import dataclass
+
 SECOND_MS = 1_000
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
@@ -84,3 +86,27 @@ NEGATIVE_POOL_SIZE = 50_000
 TRAINING_DAYS = 7
 TRAINING_ROW_BUDGET = 10_000_000
 BATCH_SIZE = 256
+
+
+@dataclass(frozen=True)
+class Tuning:
+    """The weights and sizes that a run of a recommendation job may set differently."""
+
+    vector_weight: float = CHANNEL_WEIGHTS["vector"]
+    lbs_weight: float = CHANNEL_WEIGHTS["lbs"]
+    tag_weight: float = CHANNEL_WEIGHTS["tag"]
+    cache_weight: float = CHANNEL_WEIGHTS["cache"]
+    ctr_weight: float = RANK_WEIGHTS["ctr"]
+    cvr_weight: float = RANK_WEIGHTS["cvr"]
+    vector_size: int = VECTOR_RECALL_SIZE
+    lbs_size: int = GEO_RECALL_SIZE
+    items_per_tag: int = ITEMS_PER_TAG
+    tags_per_user: int = TAGS_PER_USER
+    cache_size: int = CACHE_SIZE
+    cell_length: int = GEO_CELL_LENGTH
+
+    def channel_weights(self) -> dict[str, float]:
+        return {"vector": self.vector_weight, "lbs": self.lbs_weight, "tag": self.tag_weight, "cache": self.cache_weight}
+
+    def rank_weights(self) -> dict[str, float]:
+        return {"ctr": self.ctr_weight, "cvr": self.cvr_weight}

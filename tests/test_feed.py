@@ -6,7 +6,7 @@ import pytest
 from shelfrank.operators import feed as feed_operators
 from shelfrank.plans import feed, feed_sql, recall_sql, recommend
 from shelfrank.plans.inputs import live_caches, live_candidates
-from shelfrank.settings import DAY_MS
+from shelfrank.settings import DAY_MS, Tuning
 from shelfrank.sources.shop import Shop
 from tests.by_hand import HandModel, source_rows, with_ranks
 from tests.compare import stored, assert_same_rows, rows_of, sql_rows, tuples
@@ -100,7 +100,35 @@ def test_live_features_leave_out_expired_interests(spark, shop_with):
         model_weights=random_model(),
     )
     answers = recommend.recommend_from_live_features(spark, data)
-    assert tuples(answers, "item_id", "channels") == [("nearby", ["lbs"]), ("new", ["tag"])]
+    assert tuples(answers, "item_id", "channels") == [("nearby", ["vector", "lbs"]), ("new", ["tag"])]
+
+
+def test_the_online_loop_serves_from_its_stores_and_follows_new_clicks(spark, shop_with, store):
+    items = [{"item_id": "a", "item_geohash": "s0001"}, {"item_id": "b"}]
+    data = shop_with(
+        feed_requests=[{"request_id": "r"}],
+        track_messages=[post("u", "a", 1, NOW - 2, itemCategory="toys", geohash="s0002")],
+        serving_lists=listed("tag", "item_category", "toys", "carried", "cut off"),
+        shop_items=items,
+        model_weights=random_model(),
+    )
+    hand, tuning = HandModel(data), Tuning(vector_weight=2, lbs_weight=3, cvr_weight=0, items_per_tag=1, cell_length=4)
+
+    def expected(clicks: list[str]) -> list[tuple]:
+        a, b = (2 * hand.user_vector({"user_id": "u", "click_seq": clicks}) @ hand.item_vector(item) for item in items)
+        scores = {"a": a + 3, "b": b, "carried": 0.2}
+        ctr = {item: hand.predictions({"user_id": "u", "item_id": item})["ctr"] for item in scores}
+        return [(item, pytest.approx(scores[item], abs=1e-5), pytest.approx(0.7 * ctr[item])) for item in scores]
+
+    def served(**options: object) -> list[tuple]:
+        answers = recommend.publish_and_serve(spark, data, store, tuning=tuning, target_recall=None, **options)
+        return tuples(answers, "item_id", "recall_score", "rank_score")
+
+    assert served() == expected(["a"])
+    shop_with(track_messages=[post("u", "b", 1, NOW - 1)])
+    assert served(serve_only=True) == expected(["a"])
+    assert served() == expected(["b", "a"])
+    assert tuples(Shop(spark, data, store).log.read(), "item_id") == [("a",), ("b",)]
 
 
 def test_fallback_tiers_and_their_switches(spark, shop_with, monkeypatch):

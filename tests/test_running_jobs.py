@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from shelfrank import cli
+from shelfrank.models.training import Schedule
 from shelfrank.plans import indexes, profiles
 from shelfrank.runtime import shared_folder
 from shelfrank.settings import DAY_MS
@@ -25,6 +26,16 @@ def test_keyword_arguments_become_options():
     assert (fallback.use_previous, fallback.use_hot) == (True, False)
 
 
+def test_the_fields_of_grouped_settings_are_options_too(spark, monkeypatch):
+    def job(spark, data_dir, *, schedule: Schedule = Schedule(epochs=5)):
+        """Stands in for a training job."""
+        assert schedule == Schedule(epochs=5, blocks=64)
+        return spark.range(0)
+
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    cli.main(["job", "data", "--blocks", "64"], [SimpleNamespace(job=job)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
