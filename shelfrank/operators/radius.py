@@ -31,6 +31,8 @@ SEARCH_KEY = ["geohash", "max_km"]
 _AXES = ("x", "y", "z")
 # Chords this close to the reach are left to the final measurement. About six millimetres.
 _CHORD_TOLERANCE = 1e-9
+# Every search passes through the top of the tree, and these levels have under 40,000 cells.
+_BROADCAST_LEVELS = 3
 
 
 def best_within_reach(searches: DataFrame, items: DataFrame, n: int = GEO_RECALL_SIZE) -> DataFrame:
@@ -107,8 +109,11 @@ def _descend(searches: DataFrame, cells: DataFrame, depth: int) -> DataFrame:
 
     searches = searches.withColumn("reach", chord_length(F.col("max_km")))
     frontier = searches.withColumn("cell", F.explode(F.lit(list(GEOHASH_ALPHABET))))
-    # Each join has plain shuffles on both sides, which lets adaptive execution split a much visited cell.
-    for _ in range(depth):
-        visited = frontier.join(cells, "cell").where(partly_in_reach).withColumn("floor", floor).where(promising)
+    for level in range(1, depth + 1):
+        if level <= _BROADCAST_LEVELS:
+            met = frontier.join(F.broadcast(cells.where(F.length("cell") <= _BROADCAST_LEVELS)), "cell")
+        else:
+            met = salted_join(materialize(frontier), cells, ["cell"])
+        visited = met.where(partly_in_reach).withColumn("floor", floor).where(promising)
         frontier = visited.select(*searches.columns, "floor", F.explode(onward).alias("cell"))
     return frontier

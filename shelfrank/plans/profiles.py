@@ -17,6 +17,7 @@ from shelfrank.operators.profiles import (
 )
 from shelfrank.operators.ranks import rank_all
 from shelfrank.operators.requests import users_of
+from shelfrank.operators.skew import look_up
 from shelfrank.operators.timeline import state_lifetimes
 from shelfrank.plans.inputs import decoded_messages, message_events
 from shelfrank.runtime import materialize
@@ -55,7 +56,8 @@ def user_category_preferences(spark: SparkSession, data_dir: str, store_dir: str
 def user_bundle(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The feature record of every user with an open request: counters, sequences, location and top tags."""
     shop = Shop(spark, data_dir, store_dir)
-    return user_bundles(users_of(shop.source("feed_requests")), materialize(message_events(shop)))
+    users = materialize(users_of(shop.source("feed_requests")))
+    return user_bundles(users, materialize(look_up(message_events(shop), users, ["user_id"], "left_semi")))
 
 
 def user_state_lifetimes(
