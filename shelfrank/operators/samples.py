@@ -10,7 +10,7 @@ from shelfrank.functions.arrays import numbers_below
 from shelfrank.functions.hashing import draw_below, shuffle_key, uniform
 from shelfrank.functions.scores import best_first
 from shelfrank.operators.exposures import EXPOSURE_KEY, within_requests
-from shelfrank.operators.ranks import first_rows, position, top_n
+from shelfrank.operators.ranks import first_rows, position, rank_all, top_n
 from shelfrank.operators.skew import running, salted_join
 from shelfrank.runtime import materialize, spread
 from shelfrank.settings import (
@@ -87,6 +87,13 @@ def random_negatives(samples: DataFrame, pool: DataFrame, ratio: float, seed: in
     return _with_pool_item(_draws(samples, ratio, seed).withColumn("rank", rank), pool).select(*samples.columns)
 
 
+def uniform_negatives(samples: DataFrame, items: DataFrame, seed: int) -> DataFrame:
+    """Copies of the samples with the item swapped for a uniform draw from ``items``, however many those are."""
+    numbered = materialize(rank_all(items.select("item_id"), [], ["item_id"], data_type="long"))
+    rank = draw_below(max(1, numbered.count()), "negative", seed, "event_id") + 1
+    return salted_join(samples.drop("item_id").withColumn("rank", rank), numbered, ["rank"]).select(*samples.columns)
+
+
 def _with_random_negatives(
     events: DataFrame, labels: Sequence[str], pool: DataFrame, ratio: float, seed: int
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.models import training as trainers
 from shelfrank.models.features import Encoder, FeatureSettings
+from shelfrank.models.model import MissingModel
 from shelfrank.models.networks import RANK, RECALL
 from shelfrank.models.objectives import retrieval_loss
 from shelfrank.plans import nightly, recommend, samples_sql, training, vectors
@@ -23,8 +24,9 @@ from tests.by_hand import (
     index_of,
     logistic,
     source_rows,
+    with_ranks,
 )
-from tests.compare import sql_rows, tuples
+from tests.compare import assert_same_rows, rows_of, sql_rows, tuples
 from tests.shops import NOW
 
 VERSION = "20250616_0000"
@@ -100,19 +102,33 @@ def test_the_ranker_learns_both_tasks(spark, sample_data):
     assert min(area_under_roc(scored.label, scored.ctr), area_under_roc(clicked.cvr_label, clicked.cvr)) > 0.7
 
 
-def test_training_uses_every_example_and_is_repeatable(spark):
+def test_training_uses_every_example_and_is_repeatable(spark, monkeypatch):
     items = spark.range(6000).select("id", F.col("id").cast("string").alias("item_id"))
-    settings, schedule = FeatureSettings(), trainers.Schedule(batch_size=32, min_batches=1, block_rows=300)
+    settings, schedule = FeatureSettings(), trainers.Schedule(batch_size=32, block_rows=300)
     examples = items.withColumns({**Encoder(items, settings).two_tower_inputs(), "labels": F.array(F.col("id") % 2)})
-    first, second = (
-        trainers.fit(rows, ["id"], retrieval_loss, RECALL, "v", settings, schedule)
-        for rows in (examples, examples.repartition(3, "item_id"))
-    )
+    first = trainers.fit(examples, ["id"], retrieval_loss, RECALL, "v", settings, schedule)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    second = trainers.fit(examples.repartition(3, "item_id"), ["id"], retrieval_loss, RECALL, "v", settings, schedule)
     trained = first.embeddings.where(F.exists("row_values", lambda value: value != 0))
     assert tuples(trained, "slot") == tuples(examples.select(F.explode("slots")).distinct())
     assert first.dense.flat == pytest.approx(second.dense.flat, abs=1e-5)
 
 
+def test_an_epoch_is_one_pass_however_few_the_examples(spark):
+    items, settings = spark.range(5).select("id", F.col("id").cast("string").alias("item_id")), FeatureSettings()
+    examples = items.withColumns({**Encoder(items, settings).two_tower_inputs(), "labels": F.array(F.lit(1))})
+    schedule = trainers.Schedule(epochs=1, blocks=1)
+    model = trainers.fit(examples, ["id"], retrieval_loss, RECALL, "v", settings, schedule)
+    moved = np.abs([values for (values,) in tuples(model.embeddings, "row_values")])
+    assert moved.max() == pytest.approx(schedule.embedding_learning_rate, rel=1e-3)
+
+
+def test_retrieval_still_learns_in_many_blocks(spark, sample_data):
+    scored = training.two_tower_train(spark, sample_data, schedule=trainers.Schedule(steps=2, blocks=64)).toPandas()
+    assert cross_entropy(scored.label, logistic(scored.score)) < 0.693
+    assert area_under_roc(scored.label, scored.score) > 0.6
+
+
 def test_the_held_out_day_is_predicted_but_never_learned_from(spark, shop_with, store, caplog):
     caplog.set_level(logging.INFO, "shelfrank")
     chance = random.Random(2)
@@ -154,6 +170,33 @@ def test_weekly_retraining_finds_what_users_engaged_with(spark, sample_data, sto
     assert len(findable & set(zip(best_tenth.user_id, best_tenth.item_id))) > 0.35 * len(findable)
 
 
+def test_separately_trained_models_serve_together(spark, shop_with, store):
+    def shown(item: str, days_ago: int, behavior: int = 0) -> dict:
+        return {"item_id": item, "request_id": "r", "behavior_type": behavior, "event_ms": NOW - days_ago * DAY_MS - 1}
+
+    data = shop_with(
+        behavior_log=[shown("a", 3), shown("a", 3, 4), shown("a", 0, 1), shown("b", 2), shown("old", 30)],
+        shop_items=[{"item_id": item, "brand": item} for item in ("a", "old", *map(str, range(30)))],
+        feed_requests=[{"request_id": "q"}, {"request_id": "p", "user_id": "new"}],
+    )
+    ranked = rows_of(training.retrain_and_rank(spark, data, store, schedule=trainers.Schedule(epochs=1)))
+    counts = {(row["user_id"], row["item_id"]): (row["user_counts"], row["item_counts"]) for row in ranked}
+    assert len(counts) == 2 * 32 and counts["u", "a"] == ([1, 1, 0, 1], [1, 0, 0, 1])
+    assert (counts["new", "old"], counts["new", "0"]) == (([0] * 4, [1, 0, 0, 0]), ([0] * 4, None))
+    assert_same_rows(ranked, with_ranks(ranked, ["user_id"], "rank_score"))
+
+    retriever = model_store(Shop(spark, data, store)).load(f"{VERSION}_weekly", RECALL)
+    trained = {slot % 2**32 for (slot,) in tuples(retriever.embeddings, "slot")}
+    assert trained & {index_of(without_events, 2_000_000) for without_events in range(30)}
+
+    versions = {"model_version": retriever.version, "ranking_version": f"{VERSION}_exposures"}
+    answers = recommend.recommend_ranked(spark, data, store, **versions)
+    columns = ["user_id", "item_id", "ctr", "cvr"]
+    assert_same_rows(answers.select(columns), [{name: row[name] for name in columns} for row in ranked])
+    with pytest.raises(MissingModel):
+        training.retrain_and_rank(spark, data, store, ranking_version=retriever.version)
+
+
 def test_the_nightly_build_resumes_and_its_models_serve(spark, tiny_sample_data, store, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(nightly.StepFailed, match="step 4 .recall_model"):
         patched.setattr(nightly, "train_retrieval_on_samples", None)
