@@ -5,7 +5,7 @@ one lane. So neither a large cell nor a much visited one ends up in a single tas
 tile's two matrices and emits only each query's best ``k``; pairs never become rows.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import numbers_below
-from shelfrank.functions.matrices import row_chunks, to_lists, unit_rows
+from shelfrank.functions.matrices import row_chunks, unit_rows
 from shelfrank.functions.scores import SCORE_STEPS
 from shelfrank.runtime import shuffle_width
 
@@ -24,7 +24,6 @@ HIT_SCHEMA = "query_id string, item_id string, score double, rank int"
 FLOOR_TOLERANCE = 1e-6
 
 _MIN_LANE_QUERIES = 128
-_SCORES_SCHEMA = "query_id string, scores array<double>"
 _NO_HITS = pa.schema({"query_id": "string", "item_id": "string", "score": "double", "rank": "int32"}).empty_table()
 
 
@@ -43,16 +42,9 @@ class Tiling:
 
         ``visits`` has ``cell, query_id, embedding, floor`` and ``members`` has ``cell, item_id, embedding``.
         """
-        return self._scan(visits, members, lambda queries, items: _best_hits(queries, items, k), HIT_SCHEMA)
-
-    def best_scores(self, visits: DataFrame, members: DataFrame, k: int) -> DataFrame:
-        """For each visit and shard, only the best ``k`` ``scores``, as one array. That is far less to shuffle."""
-        return self._scan(visits, members, lambda queries, items: _best_scores(queries, items, k), _SCORES_SCHEMA)
-
-    def _scan(self, visits: DataFrame, members: DataFrame, scan_tile: Callable, schema: str) -> DataFrame:
         asking = self._by_tile(visits, "lane", "shard", "query_id", "embedding", "floor")
         offered = self._by_tile(members, "shard", "lane", "item_id", "embedding")
-        return asking.cogroup(offered).applyInArrow(scan_tile, schema)
+        return asking.cogroup(offered).applyInArrow(lambda queries, items: _best_hits(queries, items, k), HIT_SCHEMA)
 
     def _by_tile(self, rows: DataFrame, dealt_to: str, copied_to: str, row_id: str, *columns: str) -> GroupedData:
         """Deal rows to their cell's lanes and copy them to all its shards, or the reverse."""
@@ -76,16 +68,6 @@ class Tiling:
         )
 
 
-def _best_scores(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    k = min(k, len(items))
-    best = np.zeros((len(queries), k))
-    if best.size:
-        vectors, item_columns = unit_rows(queries["embedding"]), unit_rows(items["embedding"]).T
-        for rows in row_chunks(np.arange(len(queries)), len(items)):
-            best[rows] = np.partition(vectors[rows] @ item_columns, -k, axis=1)[:, -k:]
-    return pa.table({"query_id": queries["query_id"], "scores": to_lists(best)})
-
-
 def _best_hits(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     """Each query's best ``k`` items that reach its floor. Sorting both sides makes a retried task agree."""
     if not len(queries) or not len(items):
