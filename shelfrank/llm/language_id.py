@@ -26,6 +26,7 @@ MAX_LANGUAGES = 2_000
 # A feature's level is its n-gram length, or this for a whole word.
 _WORD_LEVEL = 0
 _COUNT_CLASSES_PER_DOUBLING = 4
+_LIMITS = "lang string, level int, language long, cutoff long, total long"
 
 
 @dataclass(frozen=True)
@@ -135,9 +136,10 @@ def _most_frequent(features: DataFrame, max_entries: int) -> tuple[tuple[str, ..
                 cutoffs[lang, bar.level] = bar.count_class
     languages = tuple(sorted(histograms, key=lambda lang: (-totals[lang, _WORD_LEVEL], lang)))
     limits = [(*group, languages.index(group[0]), cutoff, totals[group]) for group, cutoff in cutoffs.items()]
-    limits = local_table(features.sparkSession, limits, "lang string, level int, language long, cutoff long, total long")
-    kept = classed.join(F.broadcast(limits), ["lang", "level"]).where(F.col("count_class") >= F.col("cutoff"))
-    return languages, kept.select("level", "key", "language", (F.col("n") / F.col("total")).alias("frequency")).toArrow()
+    limits = F.broadcast(local_table(features.sparkSession, limits, _LIMITS))
+    kept = classed.join(limits, ["lang", "level"]).where(F.col("count_class") >= F.col("cutoff"))
+    frequency = (F.col("n") / F.col("total")).alias("frequency")
+    return languages, kept.select("level", "key", "language", frequency).toArrow()
 
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:

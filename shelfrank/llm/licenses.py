@@ -92,7 +92,8 @@ def _scan(model: LicenseModel, templates: Mapping[str, list[set]], min_similarit
         best = 1 + probabilities[1:, number].argmax()
         family, own = model.families[best], _ngram_set(match[0])
         similarity = max((len(own & one) / len(one) for one in templates.get(family, []) if one), default=0.0)
-        notices[row].append((family, *match.span(), probabilities[best, number], similarity, similarity >= min_similarity))
+        confirmed = similarity >= min_similarity
+        notices[row].append((family, *match.span(), probabilities[best, number], similarity, confirmed))
     return [notices]
 
 

@@ -2,7 +2,7 @@
 
 Documents are totalled by the *pattern* of sources they belong to, and a min-cost flow decides how many tokens
 each pattern gives each source. A pattern's documents then form a ring in seeded order, and its sources take
-one stretch of the ring after the other, going round again where they must. So no document is repeated before
+one stretch of the ring after the other, in a further lap where they must. So no document is repeated before
 all of its pattern have been used.
 
 Only the draws at which stretches end are searched for. The documents are neither sorted nor shuffled.

@@ -78,7 +78,12 @@ class MinHash:
 
 
 def near_duplicate_classes(
-    docs: DataFrame, *, threshold: float = 0.75, minhash: MinHash = MinHash(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    *,
+    threshold: float = 0.75,
+    minhash: MinHash = MinHash(),
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """One row per input row: ``doc_id, n_shingles, component_id, kept``.
 
@@ -101,7 +106,12 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, *, threshold: float = 0.75, minhash: MinHash = MinHash(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    *,
+    threshold: float = 0.75,
+    minhash: MinHash = MinHash(),
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """The rows that :func:`near_duplicate_classes` keeps. Of rows with the same id, one with the least text stays."""
     classes = near_duplicate_classes(docs, threshold=threshold, minhash=minhash, doc_id=doc_id, text=text)

@@ -5,6 +5,7 @@ The patterns never backtrack far or recurse, so a run of a million digits or let
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,27 +88,27 @@ _SHORTEST_NUMBER = len("1.1.1.1")
 def candidates(text: Column) -> Column:
     """All generators' matches, overlaps included, as ``kind, start, end, by_rule, features``."""
 
-    def proposals(cut: Column, number: Column) -> Column:
-        kind = F.lit([generator.kind for generator in _GENERATORS])[number]
-
-        def described(match: Column, digits: Column) -> Column:
-            rules = [F.when(number == n, one.rule(match["value"], digits)) for n, one in enumerate(_GENERATORS) if one.rule]
-            return F.struct(
-                kind.alias("kind"),
-                match["start"].alias("start"),
-                match["end"].alias("end"),
-                F.coalesce(*rules, F.lit(False)).alias("by_rule"),
-                _features(kind, match, digits).alias("features"),
-            )
+    def described(number: Column, match: Column, digits: Column) -> Column:
+        ruled = [(own, generator.rule) for own, generator in enumerate(_GENERATORS) if generator.rule]
+        by_rule = F.coalesce(*(F.when(number == own, rule(match["value"], digits)) for own, rule in ruled))
+        return F.struct(
+            kinds[number].alias("kind"),
+            match["start"].alias("start"),
+            match["end"].alias("end"),
+            by_rule.eqNullSafe(True).alias("by_rule"),
+            _features(kinds[number], match, digits).alias("features"),
+        )
 
+    def proposals(cut: Column, number: Column) -> Column:
         found = locate_matches(cut, _CONTEXT_CHARS)
-        serious = F.filter(found, lambda match: (kind == "email") | (F.length(match["value"]) >= _SHORTEST_NUMBER))
-        return F.transform(serious, lambda match: bind(_digits(match["value"]), lambda digits: described(match, digits)))
+        found = F.filter(found, lambda one: (kinds[number] == "email") | (F.length(one["value"]) >= _SHORTEST_NUMBER))
+        return F.transform(found, lambda one: bind(_digits(one["value"]), partial(described, number, one)))
 
     def search(whole: Column) -> Column:
         cuts = F.array(*(cut_at_matches(whole, generator.pattern) for generator in _GENERATORS))
         return F.when(whole.rlike(_ANY_CANDIDATE), F.flatten(F.transform(cuts, proposals))).otherwise(F.array())
 
+    kinds = F.lit([generator.kind for generator in _GENERATORS])
     return bind(text, search)
 
 

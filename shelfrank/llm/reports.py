@@ -57,7 +57,9 @@ def token_counts(
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), "n_chunks")
 
 
-def without_boilerplate(spark: SparkSession, data_dir: str, *, max_ratio: float = 0.01, min_pages: int = 3) -> DataFrame:
+def without_boilerplate(
+    spark: SparkSession, data_dir: str, *, max_ratio: float = 0.01, min_pages: int = 3
+) -> DataFrame:
     """Each document's text without the lines that its source repeats on many pages."""
     cleaned = remove_boilerplate(read_documents(spark, data_dir), max_ratio=max_ratio, min_pages=min_pages)
     return cleaned.select("doc_id", "source", "n_lines", "n_removed", F.col("clean_text").alias("text"))
@@ -116,7 +118,7 @@ def _span_report(
     def entry(span: Column) -> Column:
         rank = F.array_position(F.lit(list(kinds)), span["kind"])
         label = F.concat_ws(":", span["kind"], span["start"], span["end"])
-        return F.struct(span["start"].alias("start"), rank.alias("rank"), span["end"].alias("end"), label.alias("label"))
+        return F.struct(span["start"], rank, span["end"], label.alias("label"))
 
     def listed(chosen: Column) -> Column:
         return F.array_join(F.sort_array(F.transform(chosen, entry))["label"], ",")

@@ -82,7 +82,11 @@ def _distinct_hashes(words: tuple[str, ...]) -> np.ndarray:
 
 
 def with_fingerprints(
-    docs: DataFrame, *, spots: Spots = Spots(), texts: Sequence[str] = ("text",), names: Sequence[str] = ("fingerprint",)
+    docs: DataFrame,
+    *,
+    spots: Spots = Spots(),
+    texts: Sequence[str] = ("text",),
+    names: Sequence[str] = ("fingerprint",),
 ) -> DataFrame:
     """Add the signatures of each of ``texts`` as a sorted array. It is empty for a null or wordless text.
 

@@ -20,7 +20,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
     texts = {number: f"menu\n{prose(number, 100)}" for number in range(10)}
     texts |= {20: None, 21: "123", 22: edited(prose(0, 100), 0, 1), 23: QUOTE, 24: f"{prose(24, 20_000)} {QUOTE}"}
     rows = [(number, text, "en", "a", None) for number, text in texts.items()]
-    rows += [(25, "ничего", None, None, 6), *[(26, prose(26, 50), None, None, 0)] * 2, (None, prose(27, 9), "en", "b", 0)]
+    rows += [(25, "ничего", None, None, 6), *[(26, prose(26, 50), None, None, 0)] * 2]
+    rows.append((None, prose(27, 9), "en", "b", 0))
     extras = ["score", "copies", "clean_text", "contaminated", "extra_0"]
     docs, results = local_table(spark, rows, DOCUMENTS).withColumns(dict.fromkeys(extras, F.lit("own"))), {}
     columns = docs.columns

@@ -45,7 +45,8 @@ def test_hits_equal_those_of_trying_every_window(spark, shard_bytes):
 def test_a_quote_is_cut_out_and_contaminates_from_a_twentieth_on(spark):
     quote = prose("item", 15)
     items = local_table(spark, [(10, quote), (9, quote), (9, quote), (None, "no id"), (1, None), (2, "?!")], ITEMS)
-    texts = [f"é😀 {quote}. End", f"{quote} {prose(1, 285)}", f"{quote} {prose(1, 286)}", "No-ID", prose("item", 12), None]
+    texts = [f"é😀 {quote}. End", f"{quote} {prose(1, 285)}", f"{quote} {prose(1, 286)}", "No-ID"]
+    texts += [prose("item", 12), None]
     rows = in_order(find_test_passages(numbered(spark, texts), items))
     assert [row["contaminated"] for row in rows] == [True, True, False, True, False, False]
     assert [row["clean_text"] for row in rows] == ["é😀 . End", f" {prose(1, 285)}", f" {prose(1, 286)}", "", *texts[4:]]

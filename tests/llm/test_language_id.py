@@ -6,7 +6,8 @@ LABELLED = "text string, lang string"
 
 
 def test_known_words_come_first_and_others_back_off_to_ngrams(spark):
-    rows = [(prose(1, 500, "abcd"), "first"), (prose(2, 400, "wxyé") + " abab" * 50, "second"), ("qq", None), (None, "first")]
+    rows = [(prose(1, 500, "abcd"), "first"), (prose(2, 400, "wxyé") + " abab" * 50, "second")]
+    rows += [("qq", None), (None, "first")]
     model = fit_language_model(local_table(spark, rows, LABELLED))
     texts = ["abab", "ababcdcdcdcdcd", "WXYÉWXYÉWXYÉ!", "qqéqq", "привет qq", "12 + 3", "́", "", None]
     found = in_order(identify_languages(numbered(spark, texts), model))
@@ -15,7 +16,7 @@ def test_known_words_come_first_and_others_back_off_to_ngrams(spark):
 
 
 def test_a_small_model_keeps_the_most_frequent_features(spark):
-    rows = [(prose(number, 50, letters) + " the" * 5, letters) for number in range(40) for letters in ("abcdef", "defghi")]
+    rows = [(prose(n, 50, letters) + " the" * 5, letters) for n in range(40) for letters in ("abcdef", "defghi")]
     model = fit_language_model(local_table(spark, rows, LABELLED), max_entries=1_000)
     assert sum(len(level.gains) for level in model.levels) <= 1_000
     unseen = numbered(spark, [prose("new", 20, "abcdef"), prose("new", 20, "defghi")])

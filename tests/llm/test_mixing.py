@@ -18,7 +18,8 @@ DOCS = "doc_id long, sources array<string>, n long"
 
 
 def test_what_a_capped_source_cannot_take_is_shared_again():
-    shares = capped_shares(Fraction(100), {"a": 5, "b": 2, "c": 1, "d": 0}, {"a": 10, "b": 50, "c": 500, "d": 9, "e": 9})
+    caps = {"a": 10, "b": 50, "c": 500, "d": 9, "e": 9}
+    shares = capped_shares(Fraction(100), {"a": 5, "b": 2, "c": 1, "d": 0}, caps)
     assert shares == {"a": 10, "b": 50, "c": 40, "d": 0, "e": 0}
 
 

@@ -24,8 +24,8 @@ ROWS = [
     *[(None, None, None, None, None), (None, prose(1, 40_000), None, "b", 0)],
 ]
 # Names that the operators use along the way, and names of their results.
-PASSING = ["found", "_found", "id", "size", "row_key", "removed", "earlier", "candidates", "stretches", "pattern", "a.b"]
-REPLACED = ["Score", "n_words", "n_tokens", "clean_text", "secrets", "license", "personal_data", "fingerprint", "copies"]
+PASSING = "found _found id size row_key removed earlier candidates stretches pattern a.b".split()
+REPLACED = "Score n_words n_tokens clean_text secrets license personal_data fingerprint copies".split()
 
 
 def _test_passages(docs, fixture):

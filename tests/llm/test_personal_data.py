@@ -39,7 +39,8 @@ def places(spans: list[dict]) -> set[tuple]:
 
 def test_rule_matches_equal_those_of_plain_patterns(spark, personal_data_model):
     dice = random.Random(0)
-    pieces = ["a", "😀", "@", "@b.c", ".", ".1", ".255", ".256", ".0007", "-", " ", "+", "+1", "(5)", "555", "4111111111111111"]
+    pieces = ["a", "😀", "@", "@b.c", ".", ".1", ".255", ".256", ".0007", "-", " ", "+", "+1", "(5)", "555"]
+    pieces.append("4111111111111111")
     texts = ["".join(dice.choices(pieces, k=25)) for _ in range(600)] + ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8"]
     found = column(find_personal_data(numbered(spark, texts), personal_data_model), "personal_data")
     assert [places([span for span in own if span["by_rule"]]) for own in found] == [set(rule_spans(t)) for t in texts]
@@ -55,7 +56,8 @@ def test_the_model_adds_what_rules_miss_and_leaves_look_alikes(spark, personal_d
         "pay GB82 WEST 1234 5698 7654 32 soon": "pay [IBAN] soon",
         "or +1 (212) 555-0142": "or [PHONE]",
     }
-    harmless = ["order 212-555-0142", "on 2024-03-15 at 12:30:45", "see 4111111111111112 x", "In 1999, 12 of 40.", "", None]
+    harmless = ["order 212-555-0142", "on 2024-03-15 at 12:30:45", "see 4111111111111112 x", "In 1999, 12 of 40."]
+    harmless += ["", None]
     found = find_personal_data(numbered(spark, [*redactions, *harmless]), personal_data_model)
     assert column(found, "redacted_text") == [*redactions.values(), *harmless]
 

@@ -50,7 +50,8 @@ def test_token_counts_are_those_of_whole_texts(spark, sample_data):
 
 @pytest.mark.parametrize("name, by_hand", [("secret_spans", fixed_rule_spans), ("personal_data_spans", rule_spans)])
 def test_span_reports_count_and_digest_the_rule_matches(spark, sample_data, name, by_hand):
-    for doc, row in zip(sample_documents(sample_data), in_order(getattr(reports, name)(spark, sample_data)), strict=True):
+    rows = in_order(getattr(reports, name)(spark, sample_data))
+    for doc, row in zip(sample_documents(sample_data), rows, strict=True):
         spans = by_hand(doc["text"])
         labels = [":".join(map(str, span)) for span in spans]
         assert row["base_sha256"] == hashlib.sha256(",".join(labels).encode()).hexdigest()
@@ -63,8 +64,9 @@ def test_personal_data_is_found_without_python(spark, tiny_sample_data):
 
 
 def test_exactly_the_documents_with_a_notice_have_a_licence(spark, sample_data):
-    marks = {"apache": "Apache", "cc-by-nc": "CC BY-NC", "gpl": "GNU", "mit": "MIT License", "proprietary": "All rights"}
-    expected = [[family for family, mark in marks.items() if mark in doc["text"]] for doc in sample_documents(sample_data)]
+    marks = {"apache": "Apache", "cc-by-nc": "CC BY-NC", "gpl": "GNU", "mit": "MIT License", "proprietary": "rights"}
+    texts = [doc["text"] for doc in sample_documents(sample_data)]
+    expected = [[family for family, mark in marks.items() if mark in text] for text in texts]
     assert column(reports.license_families(spark, sample_data), "licenses") == expected
 
 

@@ -24,7 +24,8 @@ def test_words_are_runs_of_anything_but_ascii_white_space(texts):
 
 
 def test_folded_words_are_letters_of_any_script():
-    assert all_words(split_folded_words(pa.array(["ÉTÉ—Привет, a1b «x»"]), LETTERS)) == [["été", "привет", "a", "b", "x"]]
+    words = split_folded_words(pa.array(["ÉTÉ—Привет, a1b «x»"]), LETTERS)
+    assert all_words(words) == [["été", "привет", "a", "b", "x"]]
 
 
 def test_words_hash_alike_exactly_if_they_are_equal():
