@@ -26,7 +26,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def _stage(*added: str) -> Callable[[Stage], Stage]:
-    """Return the input's columns and those ``added``. Extra columns go by other names meanwhile, so none is replaced."""
+    """Return the input's columns and those ``added``. Extra ones are renamed meanwhile, so none is replaced."""
 
     def decorate(work: Stage) -> Stage:
         @wraps(work)
