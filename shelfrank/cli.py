@@ -99,7 +99,8 @@ def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] =
     job, result_dir = jobs(modules)[options.pop("job")], options.pop("result_dir")
     for name, parameter in inspect.signature(job).parameters.items():
         if is_dataclass(parameter.default):
-            options[name] = replace(parameter.default, **{one.name: options.pop(one.name) for one in _options(parameter)})
+            chosen = {option.name: options.pop(option.name) for option in _options(parameter)}
+            options[name] = replace(parameter.default, **chosen)
     result = job(build_session(), **options)
     if result_dir:
         result.write.parquet(result_dir)

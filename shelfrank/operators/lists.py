@@ -29,8 +29,9 @@ def hot_list(entries: DataFrame) -> DataFrame:
 
 
 def tag_lists(entries: DataFrame) -> DataFrame:
-    tagged = entries.where(F.col("list_kind") == "tag")
-    return tagged.select(F.col("list_key").alias("tag_type"), F.col("list_subkey").alias("tag_value"), "item_id", "score")
+    return entries.where(F.col("list_kind") == "tag").select(
+        F.col("list_key").alias("tag_type"), F.col("list_subkey").alias("tag_value"), "item_id", "score"
+    )
 
 
 def geo_lists(entries: DataFrame) -> DataFrame:

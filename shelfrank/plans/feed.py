@@ -229,7 +229,8 @@ def _fall_back(
     shop: Shop, requests: DataFrame, as_of: int, use_previous: bool = True, use_hot: bool = True
 ) -> DataFrame:
     previous = live_candidates(shop, as_of).where(F.lit(use_previous))
-    standby = standby_list(live_hot_list(shop, as_of), item_popularity(shop.recent_log(as_of), as_of)) if use_hot else None
+    popularity = item_popularity(shop.recent_log(as_of), as_of)
+    standby = standby_list(live_hot_list(shop, as_of), popularity) if use_hot else None
     return fallback_lists(requests, previous, standby)
 
 

@@ -106,7 +106,7 @@ class Tuning:
     cell_length: int = GEO_CELL_LENGTH
 
     def channel_weights(self) -> dict[str, float]:
-        return {"vector": self.vector_weight, "lbs": self.lbs_weight, "tag": self.tag_weight, "cache": self.cache_weight}
+        return {channel: getattr(self, f"{channel}_weight") for channel in CHANNEL_WEIGHTS}
 
     def rank_weights(self) -> dict[str, float]:
         return {"ctr": self.ctr_weight, "cvr": self.cvr_weight}

@@ -31,7 +31,8 @@ from shelfrank.streaming.summaries import ENTRIES_SCHEMA, NEVER_IDLE_MS, STATES,
 # How many writes a task gathers before it condenses them and passes them on.
 _HELD_WRITES = 200_000
 _CURRENT = ["state", "last_ms", "member", "amount"]
-_CURRENT_SCHEMA = "user_id string, state array<bigint>, last_ms array<bigint>, member array<string>, amount array<double>"
+_CURRENT_SCHEMA = """user_id string, state array<bigint>, last_ms array<bigint>, member array<string>,
+                     amount array<double>"""
 
 
 def _writes(events: DataFrame, states: Iterable[str]) -> DataFrame:

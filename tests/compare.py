@@ -6,16 +6,12 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.sources.schemas import SOURCE_SCHEMAS
-
 
 def sql_rows(data_dir: str, statement: str) -> list[dict]:
     """Run a statement over the source tables in ``data_dir``."""
     with duckdb.connect() as database:
-        for name in SOURCE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = database.execute(statement)
         names = [column[0] for column in result.description]
         return [dict(zip(names, row)) for row in result.fetchall()]

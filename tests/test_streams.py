@@ -119,7 +119,8 @@ def test_events_beyond_a_delay_limit_are_counted_and_set_aside(spark, shop_with,
     data = shop_with(track_messages=[post("u", "late", 1, NOW - DAY_MS), backlog])
     features = streams.stream_user_state(spark, data, store, max_delay_ms=HOUR_MS)
     assert tuples(features, "click_seq") == [(["a", "prompt"],)]
-    assert tuples(spark.read.parquet(f"{store}/streams/user_state/tables/features_too_late/*"), "item_id") == [("late",)]
+    set_aside = spark.read.parquet(f"{store}/streams/user_state/tables/features_too_late/*")
+    assert tuples(set_aside, "item_id") == [("late",)]
     assert tuples(spark.read.json(f"{store}/streams/user_state/progress/too_late-counts")) == [(0, 0), (1, 1)]
 
 

@@ -25,7 +25,8 @@ def test_indexes_rank_by_popularity_and_then_by_id_as_text(spark, shop_with):
 
 def test_stored_lists_are_cut_scaled_and_displayed(spark, shop_with):
     entries = listed("candidates", "u", "home", *map(str, range(25))) + listed("hot", "", "", "gone", expires_ms=NOW)
-    data = shop_with(serving_lists=entries, shop_items=[{"item_id": "1"}, {"item_id": "2", "status": 0}, {"item_id": "24"}])
+    catalog = [{"item_id": "1"}, {"item_id": "2", "status": 0}, {"item_id": "24"}]
+    data = shop_with(serving_lists=entries, shop_items=catalog)
     heads = tuples(indexes.serving_list_heads(spark, data), "rank", "item_id", "scaled_score")
     assert (len(heads), heads[0], heads[-1]) == (20, (1, "0", 1.0), (20, "19", 0.24))
     displayed = feed.candidate_lists_hydrate(spark, data)
