@@ -3,11 +3,10 @@
 import hashlib
 from collections import Counter
 
-import duckdb
 import pytest
 
 from shelfrank.llm import reports, reports_sql
-from tests.compare import assert_same_rows, physical_plan
+from tests.compare import assert_same_rows, physical_plan, sql_rows
 from tests.llm.test_personal_data import rule_spans
 from tests.llm.test_secret_scan import fixed_rule_spans
 from tests.llm.test_token_counts import whole_text_counter
@@ -16,11 +15,7 @@ from tests.llm.texts import column, in_order, sample_documents
 
 @pytest.mark.parametrize("name", ["near_duplicates", "without_boilerplate", "benchmark_overlap"])
 def test_a_report_matches_its_sql(spark, sample_data, name):
-    with duckdb.connect() as database:
-        for table in ("documents", "benchmark"):
-            database.execute(f"CREATE VIEW {table} AS FROM '{sample_data}/{table}.parquet'")
-        result = database.execute(getattr(reports_sql, name.upper()))
-        expected = [dict(zip((field[0] for field in result.description), row)) for row in result.fetchall()]
+    expected = sql_rows(sample_data, getattr(reports_sql, name.upper()))
     assert_same_rows(getattr(reports, name)(spark, sample_data), expected)
 
 
