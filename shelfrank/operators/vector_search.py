@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.matrices import row_chunks, to_bytes, to_matrix, unit_rows
 from shelfrank.functions.scores import SCORE_STEPS, best_first, comparable
 from shelfrank.operators.ranks import top_n_per_key
+from shelfrank.operators.skew import look_up
 from shelfrank.operators.vector_index import Cells, VectorIndex, build_index
 from shelfrank.operators.vector_tiles import FLOOR_TOLERANCE, HIT_SCHEMA, Tiling
 from shelfrank.runtime import core_count, materialize, no_rows, spread, write_scratch_table
@@ -32,7 +33,7 @@ TARGET_RECALL = 0.97
 _FIRST_CELLS, _FIRST_ITEMS_PER_HIT = 6, 3
 # Below every cosine: the floor of a query that has not found k items yet.
 _NO_FLOOR = -2.0
-_ROUTE_SCHEMA = "query_id string, embedding binary, floor double, passed bigint, cells array<int>"
+_ROUTE_SCHEMA = "query_id string, embedding binary, floor double, gained bigint, passed bigint, cells array<int>"
 
 
 def scan_items(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
@@ -48,29 +49,32 @@ def scan_items(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
 def search_index(queries: DataFrame, index: VectorIndex, k: int, target_recall: float = TARGET_RECALL) -> DataFrame:
     """Each query's ``k`` most similar items, or about that share of them. A ``target_recall`` of 1 is exact.
 
-    Otherwise every sweep doubles the cells that a query has passed, and it stops after one that changed no more
-    of its list than it may miss.
+    Otherwise every sweep at least doubles the cells that a query has passed. A query stops once its gains, if they
+    go on shrinking as they last did, would add up to no more than it may miss.
     """
     spark, exact = queries.sparkSession, target_recall >= 1
-    best = no_rows(spark, HIT_SCHEMA)
+    finished = unfinished = no_rows(spark, HIT_SCHEMA)
     if not index.cells:
-        return best
+        return finished
     members, sizes = _without_surplus_copies(index, k)
-    searching = queries.select("query_id", "embedding", F.lit(_NO_FLOOR).alias("floor"), F.lit(0).alias("passed"))
+    start = {"floor": F.lit(_NO_FLOOR), "passed": F.lit(0), "gained": F.lit(0).cast("long")}
+    searching = queries.select("query_id", "embedding").withColumns(start)
     while True:
         routed = materialize(_route(spread(searching, "query_id"), index.cells, k, exact))
         visits = routed.select("query_id", "embedding", "floor", F.explode("cells").alias("cell"))
         if not (visit_counts := _rows_per_cell(visits)):
-            return best.drop("is_new")
+            return finished.union(unfinished)
         logger.info("vector search scores %d pairs", sum(sizes.get(cell, 0) * n for cell, n in visit_counts.items()))
         hits = Tiling(sizes, visit_counts, core_count(spark)).best_hits(visits, members, k)
-        merged = hits.withColumn("is_new", F.lit(True)).union(best.withColumn("is_new", F.lit(False)))
-        best = write_scratch_table(_best(merged, k), "hits")
+        merged = hits.withColumn("is_new", F.lit(True)).union(unfinished.withColumn("is_new", F.lit(False)))
+        best = write_scratch_table(_best(spread(merged, "query_id"), k), "hits")
 
-        floor = F.when(F.count("*") == k, F.min("score")).otherwise(_NO_FLOOR)
-        goes_on = F.lit(exact) | (F.count_if("is_new") > (1 - target_recall) * k)
-        progress = best.groupBy("query_id").agg(floor.alias("floor"), goes_on.alias("goes_on"))
-        searching = routed.drop("floor", "cells").join(progress.where("goes_on"), "query_id")
+        searching = materialize(_still_searching(routed, best, k, target_recall))
+        best, open_queries = best.drop("is_new"), searching.select("query_id")
+        if not (left := open_queries.count()):
+            return finished.union(best)
+        finished = finished.union(look_up(best, open_queries, ["query_id"], "left_anti", most_rows=left))
+        unfinished = look_up(best, open_queries, ["query_id"], "left_semi", most_rows=left)
 
 
 def neighbor_graph(items: DataFrame, k: int, target_recall: float = TARGET_RECALL) -> DataFrame:
@@ -84,6 +88,16 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
     return top_n_per_key(hits, ["query_id"], best_first(comparable("score")), k)
 
 
+def _still_searching(routed: DataFrame, best: DataFrame, k: int, target_recall: float) -> DataFrame:
+    """The queries that go on after a sweep, with their new ``floor`` and what they ``gained`` in it."""
+    floor = F.when(F.count("*") == k, F.min("score")).otherwise(_NO_FLOOR)
+    progress = best.groupBy("query_id").agg(floor.alias("floor"), F.count_if("is_new").alias("gained"))
+    gained, before = F.col("gained"), F.col("before")
+    goes_on = F.lit(target_recall >= 1) | (gained * gained > (before - gained) * (1 - target_recall) * k)
+    earlier = routed.select("query_id", "embedding", "passed", gained.alias("before"))
+    return earlier.join(progress, "query_id").where(goes_on).drop("before")
+
+
 def _rows_per_cell(rows: DataFrame) -> dict[int, int]:
     return dict(rows.groupBy("cell").count().collect())
 
@@ -112,7 +126,7 @@ def _route(queries: DataFrame, cells: Cells, k: int, exact: bool) -> DataFrame:
         order = np.argsort(np.where(cell_sizes > 0, -np.rint(cosines * SCORE_STEPS), np.inf), axis=1, kind="stable")
         sizes = cell_sizes[order]
         first = np.maximum((sizes.cumsum(axis=1) - sizes < _FIRST_ITEMS_PER_HIT * k).sum(axis=1), _FIRST_CELLS)
-        ends = np.where(passed == 0, first, len(places) if exact else 2 * passed)
+        ends = np.where(passed == 0, first, len(places) if exact else np.where(passed == first, 2, 4) * passed)
         # No member is closer in angle than the centroid, less the cell's own angular radius.
         gap = np.arccos(cosines.clip(-1, 1)) - np.arccos(min_cosines.clip(-1, 1))
         promising = np.take_along_axis(np.cos(gap.clip(0)) >= floors[:, None] - FLOOR_TOLERANCE, order, axis=1)
@@ -127,6 +141,7 @@ def _route(queries: DataFrame, cells: Cells, k: int, exact: bool) -> DataFrame:
             # A query is copied to each of its cells, and bytes are much cheaper to copy than an array.
             packed = to_bytes(to_matrix(batch["embedding"], np.float32))
             columns = {"query_id": batch["query_id"], "embedding": packed, "floor": batch["floor"]}
-            yield pa.record_batch({**columns, "passed": np.concatenate(ends), "cells": pa.concat_arrays(chosen)})
+            columns |= {"gained": batch["gained"], "passed": np.concatenate(ends), "cells": pa.concat_arrays(chosen)}
+            yield pa.record_batch(columns)
 
     return queries.mapInArrow(route, _ROUTE_SCHEMA)
