@@ -29,10 +29,10 @@ def csv_records(lines: DataFrame, kind: str) -> DataFrame:
     return split.select(*lines.columns, *fields, (F.size("fields") < len(names)).alias("is_short"))
 
 
-def deliveries(lines: DataFrame, kind: str) -> DataFrame:
-    """Each file of a kind with a digest of its numbered lines."""
-    digest = F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64("line_no", "line_text"))))
-    return lines.where(F.col("file_kind") == kind).groupBy("file_name").agg(digest.alias("file_digest"))
+def deliveries(lines: DataFrame) -> DataFrame:
+    """Each file with a digest of the ``line_hash`` of its lines."""
+    digest = F.concat_ws("-", F.count("*"), F.hex(F.bit_xor("line_hash")))
+    return lines.groupBy("file_name").agg(digest.alias("file_digest"))
 
 
 def first_header(lines: DataFrame, kind: str) -> str:

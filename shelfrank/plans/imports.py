@@ -57,8 +57,8 @@ def import_behavior_files(
 ) -> DataFrame:
     """Append the valid behavior lines to the raw table and the log, and return all imported rows.
 
-    Invalid lines go to quarantine with their reason. A file is known by its name and content: one that an
-    earlier run imported adds nothing, while other content under an old name is imported whole.
+    Invalid lines go to quarantine with their reason. A file is known by its name and valid lines: one that
+    an earlier run imported adds nothing, while other content under an old name is imported whole.
     """
     shop = Shop(spark, data_dir, store_dir)
     _import_behavior(shop, _lines(shop), as_of, zone)
@@ -188,7 +188,8 @@ def _import_items(shop: Shop, lines: DataFrame, as_of: int) -> int:
 
 
 def _import_behavior(shop: Shop, lines: DataFrame, as_of: int, zone: str) -> int:
-    accepted, skipped = _set_rejects_aside(shop, judge_behavior_lines(lines, zone), "behavior")
+    judged = judge_behavior_lines(lines, zone).withColumn("line_hash", F.xxhash64("line_no", "line_text"))
+    accepted, skipped = _set_rejects_aside(shop, judged, "behavior")
     raw, logged = _raw_behavior(shop), shop.log.part("import")
     ledger = shop.append_table("behavior_deliveries", "file_name string, file_digest string")
 
@@ -200,7 +201,7 @@ def _import_behavior(shop: Shop, lines: DataFrame, as_of: int, zone: str) -> int
             ledger.append(batch.select(*DELIVERY_KEY).distinct(), number)
 
     pass_on_raw_batches()
-    new_files = materialize(deliveries(lines, "behavior").join(ledger.read(), DELIVERY_KEY, "left_anti"))
+    new_files = materialize(deliveries(accepted).join(ledger.read(), DELIVERY_KEY, "left_anti"))
     raw.append(look_up(accepted, new_files, ["file_name"]))
     pass_on_raw_batches()
     return skipped
