@@ -6,7 +6,7 @@ architecture, and are held in memory. Its embedding rows can be many and stay a
 """
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,13 +33,14 @@ class Model:
     """One network's weights and feature settings.
 
     ``embeddings`` has ``slot, row_values``. A row that is not there is all zeros, so a model stores only
-    the rows that training has touched, not its whole vocabularies.
+    the rows that training has touched, not its whole vocabularies. ``row_count`` is their number, if known.
     """
 
     version: str
     settings: FeatureSettings
     dense: DenseWeights
     embeddings: DataFrame
+    row_count: int | None = None
 
     @property
     def network(self) -> str:
@@ -104,9 +105,9 @@ def import_model(weights: DataFrame, network: str) -> Model:
         raise MissingModel(f"the weight table does not hold exactly one {network} model")
     scaling = imported_scaling(weights)
     sizes = {features[tensor]: rows for _, tensor, rows in tables}
-    return Model.from_tensors(
-        weights, network, tables[0].model_version, FeatureSettings(sizes, scaling.means, scaling.stds)
-    )
+    settings = FeatureSettings(sizes, scaling.means, scaling.stds)
+    model = Model.from_tensors(weights, network, tables[0].model_version, settings)
+    return replace(model, row_count=sum(sizes.values()))
 
 
 class ModelStore:

@@ -32,7 +32,8 @@ def _with_output(rows: DataFrame, inputs: Mapping[str, Column], model: Model, ne
             np.vstack([network(dense, embeddings.take(slots[c]), values[c])[0] for c in chunks(len(slots))])
         )
 
-    if model.embeddings.count() <= int(spark.conf.get(BROADCAST_EMBEDDING_ROWS, str(DEFAULT_BROADCAST_EMBEDDING_ROWS))):
+    row_count = model.row_count or model.embeddings.count()
+    if row_count <= int(spark.conf.get(BROADCAST_EMBEDDING_ROWS, str(DEFAULT_BROADCAST_EMBEDDING_ROWS))):
         shared = spark.sparkContext.broadcast(tuple(EmbeddingRows.from_arrow(model.embeddings.toArrow())))
 
         @F.arrow_udf("array<double>")

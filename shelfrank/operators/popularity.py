@@ -8,7 +8,7 @@ from shelfrank.functions.scores import best_first
 from shelfrank.functions.times import period_number
 from shelfrank.operators.catalog import active_items
 from shelfrank.operators.ranks import top_n
-from shelfrank.operators.skew import salted_join
+from shelfrank.operators.skew import HotKeys, salted_join
 from shelfrank.settings import DAY_MS, GEO_CELL_LENGTH, HOT_LIST_SIZE, ITEM_COUNTS, POPULARITY_DAYS, POPULARITY_WEIGHTS
 
 POPULARITY_SCHEMA = """item_id string, exposure_cnt_7d bigint, click_cnt_7d bigint, cart_cnt_7d bigint,
@@ -63,9 +63,9 @@ def popularity_history(log: DataFrame, last_night: int, days: int = POPULARITY_D
     )
 
 
-def score_tags(tags: DataFrame, popularity: DataFrame) -> DataFrame:
+def score_tags(tags: DataFrame, popularity: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The entries of the tag index: each tagged item, scored by tag weight plus popularity."""
-    scored = salted_join(tags, popularity.select("item_id", "score"), ["item_id"], "left")
+    scored = salted_join(tags, popularity.select("item_id", "score"), ["item_id"], "left", hot=hot)
     score = F.col("weight") + F.coalesce("score", F.lit(0.0))
     return scored.select("tag_type", "tag_value", "item_id", score.alias("score"))
 

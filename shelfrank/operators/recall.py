@@ -18,7 +18,7 @@ from shelfrank.functions.scores import best_first, comparable
 from shelfrank.operators.popularity import geo_cell
 from shelfrank.operators.ranks import scaled_by_best, top_n, top_n_per_key
 from shelfrank.operators.requests import AUDIENCE, uses
-from shelfrank.operators.skew import salted_join
+from shelfrank.operators.skew import HotKeys, salted_join
 from shelfrank.runtime import materialize, spread, with_costly_columns
 from shelfrank.settings import (
     CACHE_SIZE,
@@ -37,32 +37,42 @@ _TAG = ["tag_type", "tag_value"]
 _SCORED = ["item_id", "channels", "recall_score", "ctr", "cvr", "rank_score"]
 
 
-def join_lists(rows: DataFrame, entries: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+def join_lists(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], length: int, hot: HotKeys | None = None
+) -> DataFrame:
     """Pair each row with every entry of its key's list, which is cut to size and about ``length`` long."""
     entry = F.struct(*[name for name in entries.columns if name not in keys])
     lists = entries.groupBy(*keys).agg(F.collect_list(entry).alias("entries"))
-    return salted_join(rows, lists, keys, fan_out=length).select(*rows.columns, F.inline("entries"))
+    return salted_join(rows, lists, keys, fan_out=length, hot=hot).select(*rows.columns, F.inline("entries"))
 
 
 def geo_channel(
-    places: DataFrame, geo_index: DataFrame, n: int = GEO_RECALL_SIZE, cell_length: int = GEO_CELL_LENGTH
+    places: DataFrame,
+    geo_index: DataFrame,
+    n: int = GEO_RECALL_SIZE,
+    cell_length: int = GEO_CELL_LENGTH,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The best ``n`` items in the cell of each user's ``last_geo``, with their index score and ``rank``."""
     cell = ["geohash_prefix"]
     heads = top_n_per_key(geo_index.select(*cell, "item_id", "score"), cell, best_first(), n)
     located = places.select("user_id", geo_cell("last_geo", cell_length).alias(*cell))
-    return join_lists(located, heads, cell, n).drop(*cell)
+    return join_lists(located, heads, cell, n, hot).drop(*cell)
 
 
 def tag_channel(
-    favorites: DataFrame, tag_index: DataFrame, keys: Sequence[str] = ("user_id",), n: int = ITEMS_PER_TAG
+    favorites: DataFrame,
+    tag_index: DataFrame,
+    keys: Sequence[str] = ("user_id",),
+    n: int = ITEMS_PER_TAG,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The best ``n`` items of each favorite tag, scored by preference times index score.
 
     An item's scores add up over its ``tag_count`` tags, and are scaled so that the best item gets 1.
     """
     heads = top_n_per_key(tag_index, _TAG, best_first(), n).drop("rank")
-    found = join_lists(favorites.select(*keys, *_TAG, F.col("score").alias("preference")), heads, _TAG, n)
+    found = join_lists(favorites.select(*keys, *_TAG, F.col("score").alias("preference")), heads, _TAG, n, hot)
     summed = spread(found, *keys).groupBy(*keys, "item_id").agg(
         F.count("*").cast("int").alias("tag_count"), F.sum(F.col("preference") * F.col("score")).alias("score")
     )
@@ -151,12 +161,12 @@ def _allowed_candidates() -> Column:
     return or_empty(F.array_compact(F.map_values(matched)))
 
 
-def ranked_lists(requests: DataFrame, scored: DataFrame) -> DataFrame:
+def ranked_lists(requests: DataFrame, scored: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The requests that have candidates, each with the array ``answer``: its best by ``rank_score``, in order."""
     entry = F.struct(comparable("rank_score").alias("merit"), *_SCORED, "hot_rank")
     lists = scored.groupBy(*AUDIENCE).agg(F.collect_list(entry).alias("candidates"))
     answer = F.slice(F.sort_array(_allowed_candidates(), asc=False), 1, F.col("recall_size"))
-    answered = salted_join(requests, lists, AUDIENCE, fan_out=DEFAULT_LIST_SIZE)
+    answered = salted_join(requests, lists, AUDIENCE, fan_out=DEFAULT_LIST_SIZE, hot=hot)
     return with_costly_columns(answered, {"answer": answer}).drop("candidates")
 
 

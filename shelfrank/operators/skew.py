@@ -7,6 +7,7 @@ the plain join or window. The estimate only decides how work is laid out, never
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -51,13 +52,28 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotKeys:
     """Estimate which keys are hot, given that each row leads to about ``fan_out`` rows of work."""
-    spark = rows.sparkSession
-    rows_per_task = max(1.0, int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS))) / fan_out)
-    rate = min(1.0, _SAMPLES_PER_HOT_KEY / rows_per_task)
-    seen = rows.select(*keys).sample(rate, seed=0).groupBy(F.xxhash64(*keys)).count()
-    hottest = seen.where(F.col("count") > rows_per_task * rate).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
+    return find_hot_keys_together([(rows, keys, fan_out)])[0]
+
+
+def find_hot_keys_together(tables: Sequence[tuple[DataFrame, Sequence[str], int]]) -> list[HotKeys]:
+    """:func:`find_hot_keys` for several tables, each with its keys and fan-out, in one pass."""
+    spark = tables[0][0].sparkSession
+    hot_rows = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+
+    def loads(number: int, rows: DataFrame, keys: Sequence[str], fan_out: int) -> DataFrame:
+        rows_per_task = max(1.0, hot_rows / fan_out)
+        rate = min(1.0, _SAMPLES_PER_HOT_KEY / rows_per_task)
+        seen = rows.select(*keys).sample(rate, seed=0)
+        return seen.select(F.lit(number), F.xxhash64(*keys), F.lit(rate * rows_per_task)).toDF("table", "key", "task")
+
+    seen = reduce(DataFrame.union, [loads(number, *table) for number, table in enumerate(tables)])
+    totals = seen.groupBy("table", "key").agg((F.count("*") / F.max("task")).alias("tasks"))
+    hottest = totals.where(F.col("tasks") > 1).orderBy(F.desc("tasks")).limit(_MAX_HOT_KEYS * len(tables)).collect()
     most = most_tasks(spark)
-    return HotKeys(keys, {key: min(most, math.ceil(n / rate / rows_per_task) + 1) for key, n in hottest.collect()})
+    return [
+        HotKeys(keys, {key: min(most, math.ceil(tasks) + 1) for table, key, tasks in hottest if table == number})
+        for number, (_, keys, _) in enumerate(tables)
+    ]
 
 
 def salted_join(
@@ -68,16 +84,20 @@ def salted_join(
     *,
     keys_like: DataFrame | None = None,
     fan_out: int = 1,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """An inner or left join that deals out ``left``'s hot keys and repeats only their rows of ``right``.
 
-    Where ``left`` is costly to compute, ``keys_like`` is a cheaper table with the same hot keys. A join
-    whose rows each ``fan_out`` into many is shuffled at full width, however small its inputs look.
+    Where ``left`` is costly to compute, ``keys_like`` is a cheaper table with the same hot keys, and ``hot``
+    gives them if they are known already. A join whose rows each ``fan_out`` into many is shuffled at full
+    width, however small its inputs look.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot repeat its right side")
     on = list(keys)
-    if hot := find_hot_keys(left if keys_like is None else keys_like, keys, fan_out):
+    if hot is None:
+        hot = find_hot_keys(left if keys_like is None else keys_like, keys, fan_out)
+    if hot:
         repeated = hot.with_tasks(right).withColumn("_salt", F.explode(numbers_below(F.col("_tasks"))))
         left, right, on = hot.with_salt(left), repeated.drop("_tasks"), [*keys, "_salt"]
     if fan_out > 1:

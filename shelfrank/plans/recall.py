@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfrank.models.model import Model
 from shelfrank.models.networks import RECALL
 from shelfrank.operators.lists import geo_lists, live, tag_lists
-from shelfrank.operators.popularity import score_places, score_tags
+from shelfrank.operators.popularity import geo_cell, score_places, score_tags
 from shelfrank.operators.profiles import categories_as_tags, favorite_tags, places_and_preferences, tag_preferences
 from shelfrank.operators.radius import SEARCH_KEY, best_within_reach
 from shelfrank.operators.recall import (
@@ -27,7 +27,7 @@ from shelfrank.operators.recall import (
     with_hot_fallback,
 )
 from shelfrank.operators.requests import AUDIENCE, has_valid_size, users_of, uses
-from shelfrank.operators.skew import salted_join
+from shelfrank.operators.skew import HotKeys, find_hot_keys_together, salted_join
 from shelfrank.operators.vector_search import TARGET_RECALL
 from shelfrank.plans.indexes import popularity_scores
 from shelfrank.plans.inputs import live_caches, live_hot_list, load_model, message_events, open_requests
@@ -63,6 +63,7 @@ class Recall:
         self.requests = open_requests(self.shop) if self.requests is None else self.requests
         self.valid_requests = self.requests.where(has_valid_size())
         self.is_live = self.user_features is not None
+        self.hot: dict[str, HotKeys] = {}
 
     def places(self) -> DataFrame:
         return self._places_and_preferences[0]
@@ -75,18 +76,19 @@ class Recall:
     def tag_index(self) -> DataFrame:
         if self.is_live:
             return tag_lists(live(self.shop.lists("tag").read(), self.as_of))
-        return score_tags(self.shop.tags.read(), self._popularity)
+        return score_tags(self.shop.tags.read(), self._popularity, self.hot.get("items"))
 
     def by_vector(self) -> DataFrame:
         users, items = self._user_vectors(), self._item_vectors()
         return nearest_for_users(self.shop, users, items, self.tuning.vector_size, self.target_recall)
 
     def by_place(self) -> DataFrame:
-        return geo_channel(self.places(), self.geo_index(), self.tuning.lbs_size, self.tuning.cell_length)
+        size, cell_length = self.tuning.lbs_size, self.tuning.cell_length
+        return geo_channel(self.places(), self.geo_index(), size, cell_length, self.hot.get("cells"))
 
     def by_category(self) -> DataFrame:
         favorites = favorite_tags(categories_as_tags(self._places_and_preferences[1]), self.tuning.tags_per_user)
-        return tag_channel(favorites, self.tag_index(), n=self.tuning.items_per_tag)
+        return tag_channel(favorites, self.tag_index(), n=self.tuning.items_per_tag, hot=self.hot.get("tags"))
 
     def from_cache(self) -> DataFrame:
         return self._asked_for(cache_channel(live_caches(self.shop, self.as_of), self.tuning.cache_size))
@@ -132,6 +134,17 @@ class Recall:
         return load_model(self.shop, RECALL, self.model_version) if self.is_live or self.model_version else None
 
     def _list_channels(self) -> dict[str, DataFrame]:
+        """The channels that read lists. The hot keys of their joins, and of that to the requests, are found at once."""
+        cells = self.places().select(geo_cell("last_geo", self.tuning.cell_length).alias("geohash_prefix"))
+        tags = categories_as_tags(self._places_and_preferences[1])
+        joins = {
+            "cells": (cells, ["geohash_prefix"], self.tuning.lbs_size),
+            "tags": (tags, ["tag_type", "tag_value"], self.tuning.items_per_tag),
+            "audiences": (self.valid_requests, AUDIENCE, DEFAULT_LIST_SIZE),
+        }
+        if not self.is_live:
+            joins["items"] = (self.shop.tags.read(), ["item_id"], 1)
+        self.hot = dict(zip(joins, find_hot_keys_together(list(joins.values()))))
         return {"lbs": self.by_place(), "tag": self.by_category(), "cache": self.from_cache()}
 
     def _item_vectors(self) -> DataFrame:

@@ -156,15 +156,15 @@ def ranker_score_full_features(
 def recommend(recall: Recall, model: Model | None) -> DataFrame:
     """The valid requests with their ranked ``answer``. The other requests are written to quarantine."""
     invalid = recall.requests.where(~has_valid_size()).select("request_id", "user_id", "recall_size")
-    if rejected := recall.shop.save("quarantine/feed_requests", invalid.hint("rebalance")).count():
+    if rejected := recall.shop.save("quarantine/feed_requests", invalid).count():
         logger.warning("%d requests have an invalid size; they are listed in quarantine/feed_requests", rejected)
     candidates = recall.candidates()
-    if model is None:
-        return ranked_lists(recall.valid_requests, score_by_recall(candidates))
     # A model that lists every feature was imported, and it is not known which it was trained with.
-    if {"user_id", "item_id"} < set(model.settings.features) < set(FEATURES):
+    if model and {"user_id", "item_id"} < set(model.settings.features) < set(FEATURES):
         candidates = as_exposures_now(recall.shop, materialize(candidates), recall.as_of)
-    return ranked_lists(recall.valid_requests, score_with_ranker(candidates, model, recall.tuning.rank_weights()))
+    weights = recall.tuning.rank_weights()
+    scored = score_with_ranker(candidates, model, weights) if model else score_by_recall(candidates)
+    return ranked_lists(recall.valid_requests, scored, recall.hot["audiences"])
 
 
 def _ranked_answers(recall: Recall, ranking_version: str | None) -> DataFrame:

@@ -27,7 +27,7 @@ from tests.by_hand import (
     with_ranks,
 )
 from tests.compare import assert_same_rows, rows_of, sql_rows, tuples
-from tests.shops import NOW
+from tests.shops import NOW, random_model, write_tables
 
 VERSION = "20250616_0000"
 
@@ -88,6 +88,14 @@ def test_exact_steps_match_one_machine_across_a_restart(spark, awkward_data, sto
     assert saved.first().loss == pytest.approx(expected[-1], abs=1e-6)
 
 
+def test_a_corrected_log_of_the_same_size_does_not_resume_stale_steps(spark, store, tmp_path):
+    for behavior in (0, 1):
+        log = [{"behavior_type": behavior}]
+        data = write_tables(tmp_path / str(behavior), behavior_log=log, model_weights=random_model())
+        loss = training.two_tower_resume_training(spark, data, store, steps=0).first().loss
+        assert [loss] == pytest.approx(full_batch_adam(data, 0), abs=1e-9)
+
+
 def test_retrieval_learns_its_samples(spark, sample_data):
     scored = training.two_tower_train(spark, sample_data).toPandas()
     assert scored.score.between(-1, 1).all() and (scored.groupby(["user_id", "item_id"]).score.nunique() == 1).all()
