@@ -99,8 +99,8 @@ def test_encoded_candidates_are_reported_only_with_their_structure(spark):
 
 
 def test_the_fixed_rules_overlap_and_are_redacted_together(spark):
-    texts = [f"é TOKEN = '{'ab12' * 6}' x", "token=short secret:longer", "ſecret=abcdefg", "token=token=a", "f" * 100_000]
-    texts += ["AKIA" + "X" * 15, "xAKIA" + "X" * 16, "Api_Key\":  \"a.b-c/d", "a" * 23]
+    texts = [f"é TOKEN = '{'ab12' * 6}' x", "token=short secret:longer", "ſecret=abcdefg", "token=token=a"]
+    texts += ["f" * 100_000, "AKIA" + "X" * 15, "xAKIA" + "X" * 16, "Api_Key\":  \"a.b-c/d", "a" * 23]
     rows = in_order(find_secrets(numbered(spark, [*texts, None])))
     spans = [[(span["kind"], span["start"], span["end"]) for span in row["secrets"]] for row in rows]
     assert spans == [*map(fixed_rule_spans, texts), []]
