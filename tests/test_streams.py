@@ -162,6 +162,18 @@ def test_an_exposure_set_lives_as_long_as_it_is_renewed(spark, shop_with, store)
     assert count_after(1) == 12
 
 
+def test_only_a_long_lived_set_is_replayed_from_its_start(spark, shop_with, monkeypatch):
+    def noted(sets: ExposureSets, history, touched):
+        replayed.append(tuples(touched, "request_id"))
+        return replay(sets, history, touched)
+
+    replay, replayed = ExposureSets._replay, []
+    monkeypatch.setattr(ExposureSets, "_replay", noted)
+    log = [{"behavior_type": 0, "request_id": "old", "event_ms": NOW - 20 * step * HOUR_MS} for step in range(12)]
+    streams.stream_exposure_completion(spark, shop_with(behavior_log=[*log, log[0] | {"request_id": "new"}]))
+    assert replayed == [[("new",), ("old",)], [("old",)]]
+
+
 def test_late_attempts_complete_and_withdraw_lockouts(spark, shop_with, store):
     def locked_from(seconds: list[int], success: int = 0) -> list[int]:
         data = shop_with(login_log=[{"created_at": at(1000 * second), "success": success} for second in seconds])
