@@ -50,7 +50,8 @@ def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., Da
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 

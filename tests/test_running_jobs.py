@@ -33,7 +33,7 @@ def test_the_fields_of_grouped_settings_are_options_too(spark, monkeypatch):
         return spark.range(0)
 
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    cli.main(["job", "data", "--blocks", "64"], [SimpleNamespace(job=job)])
+    cli.main(["job", "data", "--blocks", "64"], [SimpleNamespace(job=job, __name__=__name__)])
 
 
 def test_a_cluster_must_name_its_shared_folder():
