@@ -1,6 +1,6 @@
 """Document fingerprints from spot signatures (Theobald, Siddharth and Paepcke 2008).
 
-Common words such as articles occur in running prose but hardly in menus, tables and banners. A signature is
+Common words such as articles occur in running prose but hardly in menus, buttons and banners. A signature is
 such an anchor with the chain of content words after it, so a fingerprint follows a page's story and ignores
 its frame.
 """
@@ -39,20 +39,24 @@ STOP_WORDS = tuple(
     con del no para por se su y
     """.split()
 )
+# About as dense as anchors are in prose.
+_WORDS_PER_STAND_IN = 8
 
 
 @dataclass(frozen=True)
 class Spots:
     """A signature is an anchor and ``chain_length`` content words after it, taking every ``distance``-th.
 
-    A chain that meets the end of the text is cut short. In a text where no anchor is followed by a content
-    word, every word is an anchor, so only a text without words has no signature.
+    A chain that meets the end of the text is cut short. After ``max_gap`` words without an anchor, as in a long
+    table or another language, words chosen by their hash stand in for one. In a text that has no signature even
+    so, every word is an anchor, so only a text without words has none.
     """
 
     anchors: tuple[str, ...] = ANCHORS
     stop_words: tuple[str, ...] = STOP_WORDS
     chain_length: int = 3
     distance: int = 1
+    max_gap: int = 30
 
     def fingerprints(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct signatures as sorted 64-bit hashes."""
@@ -64,7 +68,9 @@ class Spots:
         content_before = np.append(0, np.cumsum(listed < 0))
         content_ends = content_before[words.bounds[1:]]
 
-        spots = np.flatnonzero((listed >= 0) & (listed < len(anchors)))
+        is_anchor, places = (listed >= 0) & (listed < len(anchors)), np.arange(len(hashes))
+        gaps = places - np.maximum.accumulate(np.where(is_anchor, places, words.bounds[owners]))
+        spots = np.flatnonzero(is_anchor | (gaps > self.max_gap) & (hashes % _WORDS_PER_STAND_IN == 0))
         spots = spots[content_before[spots] < content_ends[owners[spots]]]
         if (bare := np.bincount(owners[spots], minlength=len(texts)) == 0).any():
             spots = np.sort(np.concatenate([spots, np.flatnonzero(bare[owners])]))

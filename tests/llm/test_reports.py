@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from shelfrank import cli
 from shelfrank.llm import reports, reports_sql
 from tests.compare import assert_same_rows, physical_plan, sql_rows
 from tests.llm.test_personal_data import rule_spans
@@ -69,3 +70,9 @@ def test_held_out_documents_get_their_language(spark, sample_data):
     rows = zip(sample_documents(sample_data), in_order(reports.language_predictions(spark, sample_data)), strict=True)
     right = [doc["lang"] == row["lang_pred"] for doc, row in rows if row["held_out"]]
     assert len(right) > 150 and sum(right) >= 0.97 * len(right)
+
+
+def test_a_report_runs_from_the_command_line(spark, tiny_sample_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    cli.main(["token_counts", tiny_sample_data, "--limit", "0", "--result-dir", f"{tmp_path}/counts"], [reports])
+    assert set(column(spark.read.parquet(f"{tmp_path}/counts"), "over_limit")) == {True}

@@ -27,7 +27,7 @@ def signatures_by_hand(parts: list[str], spots: Spots) -> set[tuple]:
 
 @given(st.lists(st.lists(st.sampled_from("the is of x y z".split())), min_size=2, max_size=3), st.integers(1, 2))
 def test_signatures_are_anchors_with_their_chains(texts, distance):
-    spots = Spots(chain_length=2, distance=distance)
+    spots = Spots(chain_length=2, distance=distance, max_gap=10_000)
     found = [set(own.tolist()) for own in spots.fingerprints(pa.array(map(" ".join, texts)))]
     expected = [signatures_by_hand(parts, spots) for parts in texts]
     assert list(map(len, found)) == list(map(len, expected))
@@ -40,6 +40,12 @@ def test_a_fingerprint_ignores_case_punctuation_and_menus():
     assert len(plain) == 20 and plain.tolist() == other.tolist()
 
 
+def test_a_long_table_keeps_its_signatures_when_prose_is_added():
+    table = " | ".join(words("table", 400))
+    alone, extended = (set(own.tolist()) for own in Spots().fingerprints(pa.array([table, f"{table} {story(1, 3)}"])))
+    assert len(alone) > 20 and len(alone & extended) >= len(alone) - 3
+
+
 def test_likeness_is_jaccard_and_empty_fingerprints_are_equal(spark):
     rows = [(0, [1, 2, 3], [2, 3, 4]), (1, [], []), (2, [1], [])]
     pairs = local_table(spark, rows, "doc_id long, a array<long>, b array<long>")
