@@ -26,6 +26,8 @@ MAX_LANGUAGES = 2_000
 # A feature's level is its n-gram length, or this for a whole word.
 _WORD_LEVEL = 0
 _COUNT_CLASSES_PER_DOUBLING = 4
+# A language is judged by the longest n-grams of which it can expect to know this share in new text of its own.
+_EXPECTED_COVERAGE = 0.9
 _LIMITS = "lang string, level int, language long, cutoff long, total long"
 
 
@@ -50,28 +52,44 @@ class _Level:
 
     def mean_gains(self, keys: np.ndarray, owners: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
         """By language and owner, the mean gain of the owner's known features; all 0 if it has none."""
+        entries, cells, knowing = self._look_up(keys, owners, shape[1])
+        sums = np.bincount(cells, self.gains[entries], math.prod(shape)).reshape(shape)
+        return sums / np.maximum(np.bincount(knowing, minlength=shape[1]), 1)
+
+    def known_shares(self, keys: np.ndarray, owners: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+        """By language and owner, the share of the owner's features that the language knows."""
+        _, cells, _ = self._look_up(keys, owners, shape[1])
+        known = np.bincount(cells, minlength=math.prod(shape)).reshape(shape)
+        return known / np.maximum(np.bincount(owners, minlength=shape[1]), 1)
+
+    def _look_up(self, keys: np.ndarray, owners: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The entries of the known keys, each entry's cell by language and owner, and each known key's owner."""
         found = self.keys.get_indexer(keys)
         found, owners = found[found >= 0], owners[found >= 0]
         sizes = self.bounds[found + 1] - self.bounds[found]
         entries = ranges(self.bounds[found], sizes)
-        cells = self.languages[entries] * shape[1] + np.repeat(owners, sizes)
-        sums = np.bincount(cells, self.gains[entries], math.prod(shape)).reshape(shape)
-        return sums / np.maximum(np.bincount(owners, minlength=shape[1]), 1)
+        return entries, self.languages[entries] * width + np.repeat(owners, sizes), owners
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages, the one with the most words first, and their features by level."""
+    """The learned languages, the one with the most words first, and their features by level.
+
+    ``covered_lengths`` has each language's greatest n-gram length at which it knows nearly all of its own text.
+    That is short for a script of thousands of characters, and for a language with little training text.
+    """
 
     languages: tuple[str, ...]
     levels: tuple[_Level, ...]
+    covered_lengths: tuple[int, ...]
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if not self.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
+            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), np.zeros(len(texts))
         words = split_folded_words(texts, LETTERS)
         codes, hashes, examples = _distinct_words(words)
         gains = self.levels[_WORD_LEVEL].mean_gains(hashes, np.arange(len(hashes)), (len(self.languages), len(hashes)))
+        familiar = self._familiar_shares(words, examples, np.flatnonzero(~gains.any(axis=0)))
         for length in range(len(self.levels) - 1, 0, -1):
             unseen = np.flatnonzero(~gains.any(axis=0))
             keys, owners = _ngrams(_padded_characters(words, examples[unseen]), length)
@@ -83,18 +101,36 @@ class LanguageModel:
         evidence = np.array(totals) / np.sqrt(np.maximum(scored, 1))
         scores = scored / np.maximum(words.counts(), 1) / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        best = np.array(self.languages, object)[evidence.argmax(axis=0)]
-        return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, scores, 0.0)
+        best, sizes = evidence.argmax(axis=0), words.ends - words.starts
+        familiar_sizes = np.bincount(rows, familiar[best[rows], codes] * sizes, len(texts))
+        familiarity = familiar_sizes / np.maximum(np.bincount(rows, sizes, len(texts)), 1)
+        names = np.where(has_letter, np.array(self.languages, object)[best], UNDETERMINED)
+        return names, scores * has_letter, familiarity * has_letter
+
+    def _familiar_shares(self, words: Words, examples: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+        """By language and distinct word: 1 for a known word, else the share of its n-grams that the language knows."""
+        shares = np.ones((len(self.languages), len(examples)))
+        characters, shape = _padded_characters(words, examples[unseen]), (len(self.languages), len(unseen))
+        for length in set(self.covered_lengths):
+            judged = np.flatnonzero(np.equal(self.covered_lengths, length))
+            known = self.levels[length].known_shares(*_ngrams(characters, length), shape)
+            shares[np.ix_(judged, unseen)] = known[judged]
+        return shares
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, from the text alone.
+    """Add ``lang_pred``, ``score`` and ``familiarity``, from the text alone.
 
     The score, from 0 to 1, is the best language's share of the evidence times the share of words that gave
-    any, so text in an unknown script scores 0. Ties go to the language with the most training words. A null
-    text or one without letters is ``und`` with score 0, as is every text if no language was learned.
+    any, so text in an unknown script scores 0. Ties go to the language with the most training words.
+
+    The score only compares the learned languages, so any long text in their script can score near 1. Its
+    familiarity, also from 0 to 1, tells whether it is in the best of them at all: the share of its words, by
+    length, that are known, with an unseen word counting by the share of its n-grams which that language knows.
+
+    A null text or one without letters is ``und`` with both at 0, as is every text if no language was learned.
     """
-    return annotate(docs, "lang_pred string, score double", model.predict, text)
+    return annotate(docs, "lang_pred string, score double, familiarity double", model.predict, text)
 
 
 def fit_language_model(
@@ -111,14 +147,18 @@ def fit_language_model(
         words = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
         features = words.mapInArrow(partial(_count_features, max_ngram), "lang string, level int, key long, n long")
         features = keep(features.groupBy("lang", "level", "key").agg(F.sum("n").alias("n")))
-        languages, entries = _most_frequent(features, max_entries)
-    levels = [entries.filter(pc.field("level") == level) for level in range(max_ngram + 1)]
-    columns = ("key", "language", "frequency")
-    return LanguageModel(languages, tuple(_Level.of(*(own[name].to_numpy() for name in columns)) for own in levels))
+        languages, covered_lengths, entries = _most_frequent(features, max_entries)
+    by_level = [entries.filter(pc.field("level") == level) for level in range(max_ngram + 1)]
+    levels = [_Level.of(*(own[name].to_numpy() for name in ("key", "language", "frequency"))) for own in by_level]
+    return LanguageModel(languages, tuple(levels), covered_lengths)
 
 
-def _most_frequent(features: DataFrame, max_entries: int) -> tuple[tuple[str, ...], pa.Table]:
-    """The languages and their entries. A histogram of counts gives each cut-off, so nothing is sorted."""
+def _most_frequent(features: DataFrame, max_entries: int) -> tuple[tuple[str, ...], tuple[int, ...], pa.Table]:
+    """The languages, their covered lengths and their entries.
+
+    A histogram of counts gives each cut-off, so nothing is sorted. The share of new text that a level covers is
+    estimated as that of its kept features which occurred more than once (Good 1953).
+    """
     classed = features.withColumn("count_class", F.floor(F.log2("n") * _COUNT_CLASSES_PER_DOUBLING))
     bars = classed.groupBy("lang", "level", "count_class").agg(F.count("*").alias("entries"), F.sum("n").alias("n"))
     by_language = bars.groupBy("lang").agg(F.collect_list(F.struct("count_class", "level", "entries", "n")))
@@ -127,19 +167,22 @@ def _most_frequent(features: DataFrame, max_entries: int) -> tuple[tuple[str, ..
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
 
     room = max_entries / max(1, len({(lang, bar.level) for lang, own in histograms.items() for bar in own}))
-    totals, entries, cutoffs = defaultdict(int), defaultdict(int), {}
+    totals, entries, covered, cutoffs = defaultdict(int), defaultdict(int), defaultdict(int), {}
     for lang, own in histograms.items():
         for bar in sorted(own, reverse=True):
             totals[lang, bar.level] += bar.n
             entries[lang, bar.level] += bar.entries
             if entries[lang, bar.level] <= room:
                 cutoffs[lang, bar.level] = bar.count_class
+                covered[lang, bar.level] += bar.n if bar.n > bar.entries else 0
+    lengths = dict(sorted(group for group in covered if covered[group] >= _EXPECTED_COVERAGE * totals[group]))
     languages = tuple(sorted(histograms, key=lambda lang: (-totals[lang, _WORD_LEVEL], lang)))
     limits = [(*group, languages.index(group[0]), cutoff, totals[group]) for group, cutoff in cutoffs.items()]
     limits = F.broadcast(local_table(features.sparkSession, limits, _LIMITS))
     kept = classed.join(limits, ["lang", "level"]).where(F.col("count_class") >= F.col("cutoff"))
     frequency = (F.col("n") / F.col("total")).alias("frequency")
-    return languages, kept.select("level", "key", "language", frequency).toArrow()
+    covered_lengths = tuple(lengths.get(lang) or 1 for lang in languages)
+    return languages, covered_lengths, kept.select("level", "key", "language", frequency).toArrow()
 
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:

@@ -1,3 +1,5 @@
+import pytest
+
 from shelfrank.llm.language_id import fit_language_model, identify_languages
 from shelfrank.llm.layout import local_table
 from tests.llm.texts import column, in_order, numbered, prose
@@ -26,3 +28,20 @@ def test_a_small_model_keeps_the_most_frequent_features(spark):
 def test_without_labels_nothing_is_identified(spark):
     model = fit_language_model(local_table(spark, [("words", None)], LABELLED))
     assert column(identify_languages(numbered(spark, ["words"]), model), "lang_pred") == ["und"]
+
+
+def test_an_unlearned_language_in_a_known_script_is_unfamiliar_however_it_scores(spark):
+    rows = [(prose(1, 2_000, "abcd"), "first"), (prose(2, 2_000, "wxyz"), "second")]
+    model = fit_language_model(local_table(spark, rows, LABELLED))
+    texts = [prose("new", 300, "abcd"), prose("new", 300, "abcdefghijkl"), "aaaa qqqqqqqqqqqq", "123", None]
+    found = in_order(identify_languages(numbered(spark, texts), model))
+    assert found[1]["score"] > 0.8 and found[1]["familiarity"] < 0.1
+    assert [row["familiarity"] for row in found[:1] + found[2:]] == pytest.approx([1, 0.25, 0, 0])
+
+
+def test_a_language_of_many_characters_is_judged_by_shorter_ngrams(spark):
+    characters = "".join(map(chr, range(0x4E00, 0x4E00 + 500)))
+    rows = [(prose(1, 3_000, "abcd"), "few"), (prose(2, 2_000, characters), "many")]
+    model = fit_language_model(local_table(spark, rows, LABELLED))
+    assert dict(zip(model.languages, model.covered_lengths)) == {"few": 4, "many": 1}
+    assert column(identify_languages(numbered(spark, [prose("new", 30, characters)]), model), "familiarity") == [1]
