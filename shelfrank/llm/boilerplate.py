@@ -18,6 +18,7 @@ def remove_boilerplate(
     *,
     max_ratio: float = 0.01,
     min_pages: int = 3,
+    count_copies: bool = True,
     host: str = "source",
     doc_id: str = "doc_id",
     text: str = "text",
@@ -31,6 +32,9 @@ def remove_boilerplate(
     Every row is a page of its host, even if it repeats another or has no id or no text. Pages without a host
     count as one site. A null text stays null and has no lines; a page of boilerplate alone becomes empty.
 
+    A text that is copied onto enough pages thus loses every line. Without ``count_copies``, a host's pages with the
+    same lines count as one, in its total too, so that such a text survives for deduplication to keep one of.
+
     Lines are counted as hashes, by host and line, so a large host is spread over all tasks. The texts
     themselves move once, to meet the numbers of their removed lines.
     """
@@ -38,7 +42,8 @@ def remove_boilerplate(
     with scratch_space(pages.sparkSession, "lines") as keep:
         hashed = pages.select(key, F.xxhash64(host), F.transform(lines, _line_hash)).toDF("page", "site", "lines")
         hashed = keep(hashed)
-        boilerplate = keep(_frequent_lines(hashed, max_ratio, min_pages, keep))
+        counted = hashed if count_copies else keep(hashed.select("site", "lines").distinct())
+        boilerplate = keep(_frequent_lines(counted, max_ratio, min_pages, keep))
         numbered = hashed.select("page", "site", F.posexplode("lines").alias("number", "line")).dropna(subset="line")
         removals = look_up(numbered, boilerplate, ["site", "line"], "left_semi").groupBy("page")
         removals = write_scratch_table(removals.agg(F.collect_set("number").alias("numbers")), "removals")

@@ -31,3 +31,12 @@ def test_a_hot_line_is_removed_from_pages_with_any_id(spark, nothing_is_small):
     rows = [([None, 7, number][number % 3], "a", f"menu\npage {number}") for number in range(200)]
     cleaned = remove_boilerplate(local_table(spark, rows, PAGES))
     assert tuples(cleaned, "clean_text") == sorted((f"page {number}",) for number in range(200))
+
+
+def test_copies_counted_once_keep_their_text_and_lose_only_the_frame(spark):
+    rows = [(number, "a", f"menu\n{'story' if number < 50 else number}") for number in range(53)]
+    pages = local_table(spark, [*rows, (None, None, None), (None, None, None)], PAGES)
+    others = [("50",), ("51",), ("52",)]
+    assert tuples(remove_boilerplate(pages), "clean_text") == [(None,)] * 2 + [("",)] * 50 + others
+    spared = remove_boilerplate(pages, count_copies=False)
+    assert tuples(spared, "clean_text") == [(None,)] * 2 + others + [("story",)] * 50
