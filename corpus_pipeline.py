@@ -21,6 +21,7 @@ from shelfrank.llm.words import with_word_counts
 from shelfrank.runtime import write_scratch_table
 
 MIN_LANGUAGE_SCORE = 0.3
+MIN_FAMILIARITY = 0.3
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -49,19 +50,23 @@ def _with_clean_text(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, drop those in none of them, and fill in missing labels.
 
-    Null texts and texts without letters go. If no document has a label, only they do.
+    A document goes if no language stands out for it, or if the best one knows too little of it, as with another
+    language or random letters. Null texts and texts without letters go. If no document has a label, only they do.
     """
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    identified = identify_languages(docs, model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    return identified.withColumn("lang", F.coalesce("lang", "lang_pred"))
+    is_known = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("familiarity") >= MIN_FAMILIARITY)
+    return identify_languages(docs, model).where(is_known).withColumn("lang", F.coalesce("lang", "lang_pred"))
 
 
 @_stage()
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a source repeats on many pages. Every document stays, even if nothing of it does."""
-    return _with_clean_text(remove_boilerplate(docs))
+    """Remove the lines that a source repeats on many different pages. Every document stays, even if nothing of it does.
+
+    Copies of a page count once, so that a much copied text reaches the next stage, which keeps one of them.
+    """
+    return _with_clean_text(remove_boilerplate(docs, count_copies=False))
 
 
 @_stage()

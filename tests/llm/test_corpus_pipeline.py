@@ -48,3 +48,17 @@ def test_an_empty_corpus_gives_an_empty_mix(spark, corpus_dir):
 def test_without_any_label_only_letterless_documents_go(spark, corpus_dir):
     docs = local_table(spark, [(1, "words", None, "a", 5), (2, "123", None, "a", 3)], DOCUMENTS)
     assert tuples(corpus_pipeline.keep_known_languages(spark, docs, corpus_dir), "doc_id") == [(1,)]
+
+
+def test_text_in_no_learned_language_goes_although_its_letters_are_known(spark, corpus_dir):
+    rows = [(1, f"{prose(1, 2_000, 'abcd')} {prose(1, 2_000, 'efgh')} {prose(1, 2_000, 'ijkl')}", "en", "a", 0)]
+    rows += [(2, prose(2, 100, "abcd"), None, "a", 0), (3, prose(3, 100, "abcdefghijkl"), None, "a", 0)]
+    kept = corpus_pipeline.keep_known_languages(spark, local_table(spark, rows, DOCUMENTS), corpus_dir)
+    assert tuples(kept, "doc_id", "lang") == [(1, "en"), (2, "en")]
+
+
+def test_one_copy_stays_of_a_text_that_fills_a_source(spark, corpus_dir):
+    rows = [(number, f"menu\n{prose(min(number, 3), 30)}", "en", "a", 0) for number in range(40)]
+    stripped = corpus_pipeline.strip_boilerplate(spark, local_table(spark, rows, DOCUMENTS), corpus_dir)
+    kept = corpus_pipeline.keep_one_per_group(spark, write_scratch_table(stripped, "stripped"), corpus_dir)
+    assert tuples(kept, "doc_id", "text") == [(number, prose(number, 30)) for number in range(4)]
