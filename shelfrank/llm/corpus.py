@@ -1,14 +1,22 @@
 """The tables of a corpus: ``documents`` to train on, and the test items of ``benchmark`` to keep out of them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfrank.runtime import widen
+from shelfrank.runtime import core_count
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return widen(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
+    """The documents, spread over all cores if their files would leave more than half of those idle.
+
+    Only splits that hold rows count: a file of one row group is read by one task, however large it is.
+    """
+    docs, cores = spark.read.parquet(f"{data_dir}/documents.parquet"), core_count(spark)
+    if len(docs.inputFiles()) >= cores or 2 * docs.select(F.spark_partition_id()).distinct().count() >= cores:
+        return docs
+    return docs.repartition(cores, "doc_id")
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
