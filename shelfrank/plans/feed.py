@@ -17,7 +17,17 @@ from shelfrank.operators.feed import (
     snapshots,
     standby_list,
 )
-from shelfrank.operators.lists import FEED_KEY, as_lists, cache_lists, count_serves, evict_shown, publish, refill_cache
+from shelfrank.operators.lists import (
+    FEED_KEY,
+    as_lists,
+    cache_lists,
+    count_serves,
+    evict_shown,
+    live,
+    new_entries,
+    publish,
+    refill_cache,
+)
 from shelfrank.operators.popularity import item_popularity
 from shelfrank.operators.recall import answer_rows
 from shelfrank.operators.requests import has_valid_size, latest_requests, normalize_requests
@@ -58,7 +68,8 @@ def feed_refresh(
 
     A request that ranking has nothing for gets its fallback list. Of a user's requests for one scene, the
     latest decides the stored list. Snapshots are written first and lists are derived from them, so a rerun
-    answers no request twice and completes whatever a stopped run left undone. Returns the snapshots.
+    answers no request twice and completes whatever a stopped run left undone. Only the requesters' lists are
+    written. Returns the snapshots.
 
     ``live_features`` ranks as ``recommend_from_live_features`` does, instead of as ``recommend_ranked``. With
     ``cache_misses``, only the requests that ``feed_page`` found without a list are refreshed.
@@ -81,7 +92,8 @@ def feed_refresh(
     else:
         known = answered = answer(requests)
     deciding = materialize(answered.join(latest_requests(known), "request_id", "left_semi"))
-    shop.lists("candidates").replace(_with_new_lists(shop, snapshot_entries(deciding), deciding, as_of))
+    fresh = new_entries(_as_candidates(snapshot_entries(deciding)), as_of)
+    shop.lists("candidates").patch(fresh, _as_candidates(deciding), lambda entries: live(entries, as_of))
     return answered.drop("scores", "requested_at")
 
 
@@ -126,8 +138,9 @@ def candidate_lists_replace(
     deciding = materialize(valid.join(latest_requests(valid), "request_id", "left_semi"))
     answers = answer_rows(recommend(Recall(shop, as_of, requests=deciding), model=None))
     fresh = answers.select(*FEED_KEY, "item_id", F.col("rank_score").alias("score"), "request_id")
-    stored = materialize(_with_new_lists(shop, fresh, deciding, as_of))
-    shop.lists("candidates").replace(stored)
+    lists = shop.lists("candidates")
+    stored = materialize(publish(lists.read(), _as_candidates(fresh), as_of, _as_candidates(deciding)))
+    lists.replace(stored)
     owner = [F.col("list_key").alias("user_id"), F.col("list_subkey").alias("scene")]
     return stored.select(*owner, "item_id", "score", "request_id", "expires_ms")
 
@@ -234,6 +247,5 @@ def _fall_back(
     return fallback_lists(requests, previous, standby)
 
 
-def _with_new_lists(shop: Shop, entries: DataFrame, touched: DataFrame, as_of: int) -> DataFrame:
-    fresh, touched = (as_lists(rows, "candidates", *FEED_KEY).drop(*FEED_KEY) for rows in (entries, touched))
-    return publish(shop.lists("candidates").read(), fresh, as_of, touched)
+def _as_candidates(rows: DataFrame) -> DataFrame:
+    return as_lists(rows, "candidates", *FEED_KEY).drop(*FEED_KEY)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.operators.lists import LIST_KEY
 from shelfrank.runtime import core_count, new_folder, no_rows
 from shelfrank.settings import DAY_MS, POPULARITY_DAYS
 from shelfrank.sources.schemas import SOURCE_SCHEMAS
-from shelfrank.sources.store import AppendTable, SharedAppendTable, SnapshotTable
+from shelfrank.sources.store import AppendTable, PatchedTable, SharedAppendTable, SnapshotTable
 
 _STREAM_BYTES_PER_CORE = 256 * 2**20
 
@@ -73,10 +74,14 @@ class Shop:
     def accounts(self) -> SnapshotTable:
         return SnapshotTable(self.path("accounts"), self.source("accounts"))
 
-    def lists(self, kind: str) -> SnapshotTable:
-        """The serving lists of one kind. Each kind is stored apart, so replacing one leaves the others."""
+    def lists(self, kind: str) -> SnapshotTable | PatchedTable:
+        """The serving lists of one kind. Each kind is stored apart, so replacing one leaves the others.
+
+        Candidate lists change a few users at a time, so they can also be patched.
+        """
         entries = self.source("serving_lists").where(F.col("list_kind") == kind)
-        return SnapshotTable(self.path(f"serving_lists/{kind}"), entries)
+        path = self.path(f"serving_lists/{kind}")
+        return PatchedTable(path, entries, LIST_KEY) if kind == "candidates" else SnapshotTable(path, entries)
 
     def vectors(self, kind: str) -> DataFrame:
         """The given vectors of kind ``user`` or ``item``, as ``<kind>_id, embedding, model_version``."""

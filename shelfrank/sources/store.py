@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.functions.times import period_number
+from shelfrank.operators.skew import look_up
 from shelfrank.settings import DAY_MS
 
 _DAY = "epoch_day"
@@ -114,6 +115,53 @@ class SnapshotTable(_NumberedFolders):
         return [folder for folder in self._folders().values() if self._APPLIED in folder.rpartition("/")[2]]
 
 
+class PatchedTable:
+    """A :class:`SnapshotTable` in which all rows of some keys can be replaced without rewriting the others.
+
+    A patch is one write of the new rows and of a marker for each key that it replaces, so no key is ever half
+    replaced. Readers merge up to ``rewrite_every`` patches; then those are folded into a new snapshot.
+    """
+
+    def __init__(self, path: str, initial: DataFrame, keys: Sequence[str], rewrite_every: int = 16):
+        marked = initial.limit(0).withColumns({"_is_marker": F.lit(False), "_patch": F.lit(0).cast("long")})
+        self.snapshot = SnapshotTable(path, initial)
+        self.patches = AppendTable(f"{path}-patches", marked)
+        self.keys = list(keys)
+        self.rewrite_every = rewrite_every
+
+    def read(self) -> DataFrame:
+        pending, rows = self._pending(), self.snapshot.read()
+        if not pending:
+            return rows
+        patches = self.patches.batches(*pending)
+        latest = patches.where("_is_marker").groupBy(*self.keys).agg(F.max("_patch").alias("_patch"))
+        fresh = patches.where(~F.col("_is_marker")).join(latest, [*self.keys, "_patch"], "left_semi")
+        return look_up(rows, latest, self.keys, "left_anti").select(*rows.columns).union(fresh.select(*rows.columns))
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` in place of the snapshot and all patches, and return them as stored."""
+        return self.snapshot.replace(rows, max(self.patches.numbers(), default=None))
+
+    def patch(self, rows: DataFrame, touched: DataFrame, expire: Callable[[DataFrame], DataFrame]) -> None:
+        """Give the ``touched`` keys their ``rows``, which may be none. A new snapshot passes through ``expire``."""
+        number = max(self.patches.numbers(), default=-1) + 1
+        markers = touched.select(*self.keys, F.lit(True).alias("_is_marker"))
+        changes = rows.withColumn("_is_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
+        self.patches.append(changes.withColumn("_patch", F.lit(number)), number)
+        if len(self._pending()) >= self.rewrite_every:
+            self.replace(expire(self.read()))
+
+    def outdated(self) -> list[str]:
+        """Earlier snapshots and the patches folded in, but for the last of those, from which numbering goes on."""
+        applied = self.snapshot.last_applied()
+        folded = [folder for number, folder in self.patches._folders().items() if number < applied]
+        return self.snapshot.outdated() + folded
+
+    def _pending(self) -> list[int]:
+        applied = self.snapshot.last_applied()
+        return [number for number in self.patches.numbers() if number > applied]
+
+
 class AppendTable(_NumberedFolders):
     """A table that grows batch by batch. Its initial rows stay where they are and are never copied."""
 

@@ -88,6 +88,15 @@ def test_a_page_without_a_list_leads_to_a_refresh(spark, shop_with, store):
     assert tuples(feed.feed_page(spark, data, store), *paging)[1] == ("miss", 2, 2, False, False)
 
 
+def test_a_refresh_writes_only_the_lists_of_its_requesters(spark, shop_with, store):
+    old = [entry for user in ("u", "other") for entry in listed("candidates", user, "home", "old")]
+    lists = old + listed("hot", "", "", "new")
+    data = shop_with(feed_requests=[{"request_id": "r"}], serving_lists=lists, model_weights=random_model())
+    feed.feed_refresh(spark, data, store)
+    assert stored_lists(Shop(spark, data, store)) == {("u", "home"): ["new"], ("other", "home"): ["old"]}
+    assert set(tuples(spark.read.parquet(f"{store}/serving_lists/*/*"), "list_key")) == {("u",)}
+
+
 def test_live_features_leave_out_expired_interests(spark, shop_with):
     data = shop_with(
         feed_requests=[{"request_id": "r"}],

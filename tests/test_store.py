@@ -7,7 +7,7 @@ from shelfrank.plans import indexes
 from shelfrank.runtime import no_rows
 from shelfrank.settings import DAY_MS
 from shelfrank.sources.shop import Shop
-from shelfrank.sources.store import AppendTable, KeyedTable, SharedAppendTable, SnapshotTable
+from shelfrank.sources.store import AppendTable, KeyedTable, PatchedTable, SharedAppendTable, SnapshotTable
 from tests.compare import physical_plan, tuples
 from tests.shops import NOW, frame
 
@@ -82,3 +82,23 @@ def test_a_stream_writes_its_next_batch_without_listing_the_earlier_ones(spark,
     appended.append(rows, 7)
     keyed.upsert(rows.withColumn("key", F.lit("b")), 1)
     assert tuples(keyed.read(before=2)) == [("a", 1), ("b", 1)]
+
+
+def test_patches_replace_whole_keys_and_are_folded_into_a_snapshot(spark, store):
+    initial = [("a", 1), ("a", 2), ("b", 1), ("other", 1), ("stale", 9)]
+    table = PatchedTable(store, frame(spark, initial, SCHEMA), ["key"], rewrite_every=3)
+
+    def patched(rows: list[tuple], *keys: str) -> list[tuple]:
+        touched = frame(spark, [(key, None) for key in keys], SCHEMA)
+        table.patch(frame(spark, rows, SCHEMA), touched, lambda all_rows: all_rows.where("value < 9"))
+        return tuples(table.read())
+
+    assert patched([("a", 3), ("a", 4)], "a", "b") == [("a", 3), ("a", 4), ("other", 1), ("stale", 9)]
+    leave_unfinished_write(table.patches.path, 1)
+    assert patched([("b", 5)], "a", "b") == [("b", 5), ("other", 1), ("stale", 9)]
+    assert table.snapshot.numbers() == []
+    assert patched([("a", 6)], "a") == tuples(table.snapshot.read()) == [("a", 6), ("b", 5), ("other", 1)]
+    assert patched([], "b") == [("a", 6), ("other", 1)]
+    table.replace(frame(spark, [("b", 7)], SCHEMA))
+    assert tuples(table.read()) == [("b", 7)]
+    assert len(table.outdated()) == 4
