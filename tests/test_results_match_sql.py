@@ -5,9 +5,11 @@ import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfrank.cli import jobs
 from shelfrank.operators.skew import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS
+from shelfrank.runtime import materialize, write_scratch_table
 from tests.compare import assert_same_rows, physical_plan, rows_of, sql_rows
 
 
@@ -20,8 +22,30 @@ JOBS = {name: job for name, job in jobs().items() if _statement(job)}
 SETUPS = {"sample shop": ("sample_data", DEFAULT_HOT_KEY_ROWS), "edge cases, keys split": ("awkward_data", 12)}
 
 
+def assert_scales(plan: str) -> None:
+    assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+
+
+@pytest.fixture(scope="module")
+def checked_steps(spark):
+    """Check the plan of every checkpoint and written table, since a result's own plan starts after them."""
+
+    def checking(action, rows_in):
+        def checked(self, *args, **options):
+            assert_scales(physical_plan(rows_in(self)))
+            return action(self, *args, **options)
+
+        return checked
+
+    frames = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(frames, "checkpoint", checking(frames.checkpoint, lambda rows: rows))
+        patched.setattr(DataFrameWriter, "parquet", checking(DataFrameWriter.parquet, lambda writer: writer._df))
+        yield
+
+
 @pytest.fixture(scope="module", params=SETUPS)
-def runs(request, spark):
+def runs(request, spark, checked_steps):
     """The data folder and the selected jobs' pending results. Small jobs mostly wait, so several run at once."""
     data_fixture, hot_key_rows = SETUPS[request.param]
     data_dir, session = request.getfixturevalue(data_fixture), spark.newSession()
@@ -31,7 +55,7 @@ def runs(request, spark):
         result = JOBS[name](session, data_dir)
         return rows_of(result), physical_plan(result)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if item.function is test_result_matches_sql]
     with ThreadPoolExecutor(4) as pool:
         yield data_dir, {
             test["name"]: pool.submit(run, test["name"]) for test in selected if test["runs"] == request.param
@@ -45,4 +69,10 @@ def test_result_matches_sql(runs, name):
     rows, plan = results[name].result()
     assert rows
     assert_same_rows(rows, sql_rows(data_dir, _statement(JOBS[name])))
-    assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+    assert_scales(plan)
+
+
+@pytest.mark.parametrize("cut_lineage", [materialize, lambda rows: write_scratch_table(rows, "pairs")])
+def test_all_pairs_are_noticed_behind_a_cut_in_the_lineage(spark, checked_steps, cut_lineage):
+    with pytest.raises(AssertionError):
+        cut_lineage(spark.range(2).crossJoin(spark.range(2).toDF("other")))
