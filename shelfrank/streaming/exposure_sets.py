@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.operators.exposures import EXPOSURE_KEY, REQUEST_KEY, shown, with_completion, within_requests
-from shelfrank.operators.skew import salted_join
+from shelfrank.operators.skew import look_up, salted_join
 from shelfrank.operators.timeline import lifetimes, merge_spans, write_spans
 from shelfrank.runtime import materialize, no_rows
 from shelfrank.settings import EXPOSURE_IDLE_MS
@@ -71,7 +71,7 @@ class ExposureSets:
 
     def _replay(self, history: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The writes to the touched sets, and when each of those that is alive began and expires."""
-        writes = materialize(salted_join(history, touched, REQUEST_KEY, "left_semi"))
+        writes = materialize(look_up(history, touched, REQUEST_KEY, "left_semi"))
         spans = merge_spans(writes, [*REQUEST_KEY, "period"])
         current = self._alive(lifetimes(spans, REQUEST_KEY, EXPOSURE_IDLE_MS).where(F.col("is_last")))
         return writes, materialize(current.select(*REQUEST_KEY, F.col("first_ms").alias("began_ms"), "expires_ms"))

@@ -20,7 +20,7 @@ from shelfrank.operators.lockouts import (
     window_states,
 )
 from shelfrank.operators.merges import last_per_key
-from shelfrank.operators.skew import salted_join
+from shelfrank.operators.skew import look_up, salted_join
 from shelfrank.runtime import materialize, no_rows
 from shelfrank.sources.store import AppendTable, KeyedTable
 from shelfrank.streaming.sinks import Run
@@ -58,7 +58,7 @@ class LoginWatch:
         moment = F.struct(*ATTEMPT_ORDER)
         first_new = new.groupBy(*ATTEMPT_KEY).agg(F.min(moment).alias("first_new"))
         in_reach = F.col("at_ms") > F.col("first_new.at_ms") - _LONGEST_WINDOW_MS
-        touched = salted_join(recent, first_new, ATTEMPT_KEY).where(in_reach)
+        touched = look_up(recent, first_new, ATTEMPT_KEY).where(in_reach)
         touched = materialize(last_per_key(touched, _LOCKOUT_KEY, ["batch"]))
         last_opening = F.max(F.when((F.col("failures") == 1) & (moment < F.col("first_new")), moment))
         starts = touched.groupBy(*ATTEMPT_KEY).agg(F.coalesce(last_opening, F.min("first_new")).alias("start"))
