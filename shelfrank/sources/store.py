@@ -70,12 +70,12 @@ class _NumberedFolders:
             if (finished := is_written(self.spark, folder)) or not find_paths(self.spark, folder):
                 return folder, finished
 
-    def _load(self, *folders: str, since_ms: int | None = None) -> DataFrame:
+    def _load(self, *folders: str, on_days: Column | None = None) -> DataFrame:
         if not self.time_column:
             return self.spark.read.schema(self.initial.schema).parquet(*folders)
         reader = self.spark.read.schema(StructType(list(self.initial.schema)).add(_DAY, "long"))
         rows = reader.option("ignoreInvalidPartitionPaths", True).parquet(*folders)
-        return (rows if since_ms is None else rows.where(F.col(_DAY) >= since_ms // DAY_MS)).drop(_DAY)
+        return (rows if on_days is None else rows.where(on_days)).drop(_DAY)
 
     def _write_once(self, rows: DataFrame, number: int | None = None, suffix: str = "") -> DataFrame:
         folder, finished = self._folder_of(max(self.numbers(), default=-1) + 1 if number is None else number, suffix)
@@ -167,9 +167,17 @@ class AppendTable(_NumberedFolders):
 
     def read(self, since_ms: int | None = None) -> DataFrame:
         """All rows, or those from a time on, for which the files of earlier days are not opened."""
+        if since_ms is None:
+            return self._read()
+        return self._read(F.col(_DAY) >= since_ms // DAY_MS).where(F.col(self.time_column) >= since_ms)
+
+    def read_days(self, days: Sequence[int]) -> DataFrame:
+        """The rows of some days, counted from the epoch. The files of other days are not opened."""
+        return self._read(F.col(_DAY).isin(*days)).where(period_number(F.col(self.time_column), DAY_MS).isin(*days))
+
+    def _read(self, on_days: Column | None = None) -> DataFrame:
         folders = self._folders().values()
-        rows = self.initial.unionByName(self._load(*folders, since_ms=since_ms)) if folders else self.initial
-        return rows if since_ms is None else rows.where(F.col(self.time_column) >= since_ms)
+        return self.initial.unionByName(self._load(*folders, on_days=on_days)) if folders else self.initial
 
     def batches(self, *numbers: int) -> DataFrame:
         folders = self._folders()

@@ -2,13 +2,15 @@
 
 A late attempt can shift every later window of its key, and so create or withdraw lockouts. Attempts are
 therefore stored with the window that each fell into. A micro-batch replays a key only from the start of
-the window that its earliest new attempt may have joined; nothing before that can change.
+the window that a new attempt may have joined, up to the next midnight that none of its windows can cross.
+Nothing outside those stretches can change, so the days between a late attempt and the present stay unread.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfrank.functions.times import period_number
 from shelfrank.operators.lockouts import (
     ATTEMPT_KEY,
     ATTEMPT_ORDER,
@@ -22,10 +24,12 @@ from shelfrank.operators.lockouts import (
 from shelfrank.operators.merges import last_per_key
 from shelfrank.operators.skew import look_up, salted_join
 from shelfrank.runtime import materialize, no_rows
+from shelfrank.settings import DAY_MS
 from shelfrank.sources.store import AppendTable, KeyedTable
 from shelfrank.streaming.sinks import Run
 
 _LOCKOUT_KEY = ["key_kind", "login_id"]
+_STRETCH_KEY = [*ATTEMPT_KEY, "stretch"]
 _LONGEST_WINDOW_MS = max(rule.window_ms for rule in RULES.values())
 
 
@@ -52,14 +56,38 @@ class LoginWatch:
         """The stored attempts to replay together with the new ones, each as it was last replayed."""
         if batch == 0 or new.isEmpty():
             return self.attempts.initial
-        since_ms = new.agg(F.min("at_ms")).first()[0] - _LONGEST_WINDOW_MS
-        recent = self.attempts.read(since_ms).where(F.col("batch") < batch)
+        touched, moment = self._within_reach(new, batch), F.struct(*ATTEMPT_ORDER)
+        last_opening = F.max(F.when((F.col("failures") == 1) & (moment < F.col("first_new")), moment))
+        starts = touched.groupBy(*_STRETCH_KEY).agg(F.coalesce(last_opening, F.min("first_new")).alias("start"))
+        return materialize(salted_join(touched, starts, _STRETCH_KEY).where(moment >= F.col("start")))
+
+    def _within_reach(self, new: DataFrame, batch: int) -> DataFrame:
+        """Read the days around the new attempts. Where a window may run on, read further, twice as far each time."""
+        days, step = _days_at(new, -_LONGEST_WINDOW_MS, _LONGEST_WINDOW_MS), 1
+        while True:
+            touched = self._touched(new, days, batch)
+            unread = _days_at(touched, _LONGEST_WINDOW_MS) - days
+            if not unread:
+                return touched
+            days |= {day + ahead for day in unread for ahead in range(step)}
+            step *= 2
 
-        moment = F.struct(*ATTEMPT_ORDER)
-        first_new = new.groupBy(*ATTEMPT_KEY).agg(F.min(moment).alias("first_new"))
+    def _touched(self, new: DataFrame, days: set[int], batch: int) -> DataFrame:
+        """In each stretch of consecutive days, a key's stored attempts from one window before its ``first_new``."""
+        stored = self.attempts.read_days(sorted(days)).where(F.col("batch") < batch)
+        new, stored = (rows.withColumn("stretch", _stretch_number(days)) for rows in (new, stored))
+        first_new = new.groupBy(*_STRETCH_KEY).agg(F.min(F.struct(*ATTEMPT_ORDER)).alias("first_new"))
         in_reach = F.col("at_ms") > F.col("first_new.at_ms") - _LONGEST_WINDOW_MS
-        touched = look_up(recent, first_new, ATTEMPT_KEY).where(in_reach)
-        touched = materialize(last_per_key(touched, _LOCKOUT_KEY, ["batch"]))
-        last_opening = F.max(F.when((F.col("failures") == 1) & (moment < F.col("first_new")), moment))
-        starts = touched.groupBy(*ATTEMPT_KEY).agg(F.coalesce(last_opening, F.min("first_new")).alias("start"))
-        return materialize(salted_join(touched, starts, ATTEMPT_KEY).where(moment >= F.col("start")))
+        touched = look_up(stored, first_new, _STRETCH_KEY).where(in_reach)
+        return materialize(last_per_key(touched, _LOCKOUT_KEY, ["batch"]))
+
+
+def _days_at(attempts: DataFrame, *offsets_ms: int) -> set[int]:
+    """The days on which the attempts fall when they are moved by any of the offsets."""
+    days = F.array(*(period_number(F.col("at_ms") + offset, DAY_MS) for offset in offsets_ms))
+    return {day for (day,) in attempts.select(F.explode(days)).distinct().collect()}
+
+
+def _stretch_number(days: set[int]) -> Column:
+    first_days = F.lit(sorted(day for day in days if day - 1 not in days))
+    return F.size(F.filter(first_days, lambda first: first <= period_number(F.col("at_ms"), DAY_MS)))

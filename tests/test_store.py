@@ -73,6 +73,15 @@ def test_a_recent_read_skips_the_files_of_earlier_days(spark, shop_with, store):
     assert re.search(rf"PartitionFilters: .*epoch_day#\d+L >= {NOW // DAY_MS - 7}", plan)
 
 
+def test_a_read_of_some_days_skips_the_files_of_the_others(spark, store):
+    schema = "key string, at_ms bigint"
+    table = AppendTable(store, frame(spark, [("initial", -1), ("initial", 0)], schema), "at_ms")
+    table.append(frame(spark, [("added", day * DAY_MS) for day in range(5)], schema))
+    rows = table.read_days([-1, 3])
+    assert tuples(rows) == [("added", 3 * DAY_MS), ("initial", -1)]
+    assert re.search(r"PartitionFilters: .*epoch_day#\d+L IN \(-1,3\)", physical_plan(rows))
+
+
 def test_a_stream_writes_its_next_batch_without_listing_the_earlier_ones(spark, store, monkeypatch):
     rows = frame(spark, [("a", 1)], SCHEMA)
     appended, keyed = AppendTable(f"{store}/a", rows), KeyedTable(f"{store}/k", no_rows(spark, SCHEMA), ["key"])

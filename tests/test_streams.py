@@ -185,6 +185,23 @@ def test_late_attempts_complete_and_withdraw_lockouts(spark, shop_with, store):
     assert locked_from([5100], success=1) == [4]
 
 
+def test_late_attempts_read_only_the_days_that_they_can_change(spark, shop_with, store, monkeypatch):
+    def locked_from(seconds: list[int]) -> list[int]:
+        data = shop_with(login_log=[{"created_at": at(1000 * second), "success": 0} for second in seconds])
+        lockouts = rows_of(streams.stream_login_lockouts(spark, data, store))
+        return sorted(lockout["locked_from_ms"] // 1000 for lockout in lockouts)
+
+    read, read_days = set(), AppendTable.read_days
+    monkeypatch.setattr(AppendTable, "read_days", lambda table, days: read.update(days) or read_days(table, days))
+    first, fifth, ninth = (day * DAY_MS // 1000 for day in (1, 5, 9))
+    one_short = [first + 5000 + second for second in range(4)]
+    to_be_shifted = [fifth + second for second in (-500, 100, 200, 300, 350)]
+    opened_on_an_unread_day = [ninth + second for second in (-100, 1, 2, 3, 4)]
+    assert locked_from(one_short + to_be_shifted + opened_on_an_unread_day) == [fifth + 350, ninth + 4]
+    assert locked_from([first + 5004, fifth - 1000, ninth + 40_000]) == [first + 5004, ninth + 4]
+    assert read == {1, 4, 5, 9}
+
+
 def test_kafka_records_become_messages(spark):
     sent = at(NOW).replace(tzinfo=UTC)
     records = frame(
