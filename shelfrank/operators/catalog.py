@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.times import utc_timestamp
 from shelfrank.operators.ranks import position
-from shelfrank.operators.skew import salted_join
+from shelfrank.operators.skew import HotKeys, salted_join
 from shelfrank.settings import ACTIVE, CROSS_FEATURES
 
 TAG_KEY = ["item_id", "tag_type", "tag_value"]
@@ -59,13 +59,10 @@ def upsert_tags(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def hydrate(
-    rows: DataFrame,
-    catalog: DataFrame,
-    columns: Sequence[str] = DISPLAY_COLUMNS,
-    keys_like: DataFrame | None = None,
+    rows: DataFrame, catalog: DataFrame, columns: Sequence[str] = DISPLAY_COLUMNS, hot: HotKeys | None = None
 ) -> DataFrame:
     """Attach catalog columns to each row, dropping items that are unknown or not on sale."""
-    return salted_join(rows, active_items(catalog).select("item_id", *columns), ["item_id"], keys_like=keys_like)
+    return salted_join(rows, active_items(catalog).select("item_id", *columns), ["item_id"], hot=hot)
 
 
 def look_up_items(lookups: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from shelfrank.functions.scores import best_first
 from shelfrank.operators.catalog import DISPLAY_COLUMNS, hydrate
 from shelfrank.operators.lists import FEED_KEY
 from shelfrank.operators.ranks import rank_all, top_n
-from shelfrank.operators.skew import salted_join
+from shelfrank.operators.skew import HotKeys, find_hot_keys_together, look_up, salted_join
 from shelfrank.runtime import materialize
 from shelfrank.settings import DEFAULT_LIST_SIZE, HOT_LIST_SIZE, PAGE_SIZE
 
@@ -24,18 +24,25 @@ def standby_list(hot: DataFrame, popularity: DataFrame, n: int = HOT_LIST_SIZE)
     return tier, top_n(entries, best_first(), n).agg(collect_in_order("rank", "item_id")).scalar()
 
 
+def _asked_for(lists: DataFrame, requests: DataFrame, long_lists: HotKeys) -> DataFrame:
+    """The stored lists of the requests' feeds, so that no other user's list is counted or sorted."""
+    feeds = requests.select(*FEED_KEY).distinct()
+    return look_up(lists, feeds, FEED_KEY, "left_semi", most_rows=requests.count(), hot=long_lists)
+
+
 def fallback_lists(requests: DataFrame, previous: DataFrame, standby: tuple[str, Column] | None) -> DataFrame:
     """``request_id, item_id, tier, rank`` from each request's previous list, or else the standby list.
 
     The tier is chosen before exclusions, so a request that excludes all of it gets nothing. Lists travel
     to the requests in chunks of a fixed size, however long they are.
     """
-    ranked = rank_all(previous, FEED_KEY, best_first())
+    long_lists, busy_feeds = find_hot_keys_together([(previous, FEED_KEY, 1), (requests, FEED_KEY, DEFAULT_LIST_SIZE)])
+    ranked = rank_all(_asked_for(previous, requests, long_lists), FEED_KEY, best_first(), hot=long_lists)
     chunks = ranked.groupBy(*FEED_KEY, F.ceil(F.col("rank") / _CHUNK_ITEMS).alias("chunk")).agg(
         collect_in_order("rank", "item_id").alias("items"), F.lit("previous").alias("tier")
     )
-    asking = requests.select("request_id", *FEED_KEY, "excluded")
-    served = salted_join(asking, chunks, FEED_KEY, "left" if standby else "inner", fan_out=DEFAULT_LIST_SIZE)
+    asking, how = requests.select("request_id", *FEED_KEY, "excluded"), "left" if standby else "inner"
+    served = salted_join(asking, chunks, FEED_KEY, how, fan_out=DEFAULT_LIST_SIZE, hot=busy_feeds)
     if standby:
         tier, items = standby
         served = served.withColumns({"tier": F.coalesce("tier", F.lit(tier)), "items": F.coalesce("items", items)})
@@ -84,8 +91,10 @@ def snapshot_entries(recorded: DataFrame) -> DataFrame:
 
 def displayed_lists(candidates: DataFrame, catalog: DataFrame) -> DataFrame:
     """The listed items that are on sale, with their ``list_rank`` and a ``display_rank`` without gaps."""
-    on_sale = hydrate(rank_all(candidates, FEED_KEY, best_first(), "list_rank"), catalog, keys_like=candidates)
-    displayed = rank_all(on_sale, FEED_KEY, ["list_rank"], "display_rank", keys_like=candidates)
+    long_lists, common_items = find_hot_keys_together([(candidates, FEED_KEY, 1), (candidates, ["item_id"], 1)])
+    ranked = rank_all(candidates, FEED_KEY, best_first(), "list_rank", hot=long_lists)
+    on_sale = hydrate(ranked, catalog, hot=common_items)
+    displayed = rank_all(on_sale, FEED_KEY, ["list_rank"], "display_rank", hot=long_lists)
     return displayed.select(*FEED_KEY, "item_id", "list_rank", "display_rank", *DISPLAY_COLUMNS)
 
 
@@ -96,20 +105,25 @@ def pages(requests: DataFrame, candidates: DataFrame, catalog: DataFrame) -> Dat
     """
     page_key = [*FEED_KEY, "page_cursor", "page_size"]
     cursor = F.col("page_cursor").cast("long")
-    totals = candidates.groupBy(*FEED_KEY).agg(F.count("*").alias("total"))
-    asked = salted_join(requests.select(*page_key).distinct(), totals, FEED_KEY, keys_like=requests)
+    of_lists = [(candidates, FEED_KEY, 1), (candidates, ["item_id"], 1)]
+    of_requests = [(requests, FEED_KEY, 1), (requests, page_key, PAGE_SIZE)]
+    long_lists, common_items, busy_feeds, busy_pages = find_hot_keys_together(of_lists + of_requests)
+    lists = _asked_for(candidates, requests, long_lists)
+
+    totals = lists.groupBy(*FEED_KEY).agg(F.count("*").alias("total"))
+    asked = salted_join(requests.select(*page_key).distinct(), totals, FEED_KEY, hot=busy_feeds)
     next_cursor = F.greatest(cursor, F.least(cursor + F.col("page_size"), "total"))
     asked = materialize(asked.withColumn("next_cursor", next_cursor))
 
     places = F.when(F.col("next_cursor") > cursor, F.sequence(cursor + 1, "next_cursor"))
-    ranked = rank_all(candidates, FEED_KEY, best_first(), data_type="long")
+    ranked = rank_all(lists, FEED_KEY, best_first(), data_type="long", hot=long_lists)
     listed = asked.select(*page_key, F.explode(places).alias("rank")).join(ranked, [*FEED_KEY, "rank"])
-    contents = hydrate(listed, catalog, keys_like=candidates).groupBy(*page_key).agg(
+    contents = hydrate(listed, catalog, hot=common_items).groupBy(*page_key).agg(
         collect_in_order("rank", F.struct("item_id", *DISPLAY_COLUMNS)).alias("page_items")
     )
 
-    filled = asked.join(contents, page_key, "left")
-    served = salted_join(requests.select("request_id", *page_key), filled, page_key, "left", fan_out=PAGE_SIZE)
+    asking, filled = requests.select("request_id", *page_key), asked.join(contents, page_key, "left")
+    served = salted_join(asking, filled, page_key, "left", fan_out=PAGE_SIZE, hot=busy_pages)
     return served.select(
         "request_id",
         F.coalesce("total", F.lit(0)).cast("int").alias("total"),

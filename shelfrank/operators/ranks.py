@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import share_of_best
-from shelfrank.operators.skew import find_hot_keys, running
+from shelfrank.operators.skew import HotKeys, find_hot_keys, running
 
 
 def position(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
@@ -40,9 +40,10 @@ def rank_all(
     *,
     data_type: str = "int",
     keys_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Number all rows of every key from 1, however many one key has."""
-    ranked = running(rows.withColumn(name, F.lit(1)), keys, order, sums=[name], keys_like=keys_like)
+    ranked = running(rows.withColumn(name, F.lit(1)), keys, order, sums=[name], keys_like=keys_like, hot=hot)
     return ranked.withColumn(name, F.col(name).cast(data_type))
 
 

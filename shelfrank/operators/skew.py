@@ -116,7 +116,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, most_rows: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    most_rows: int | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a table of narrow rows: by broadcast if it is small, else salted.
 
@@ -124,7 +130,7 @@ def look_up(
     """
     if _is_small(table, most_rows):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how, hot=hot)
 
 
 def cut_into_pieces(
@@ -153,6 +159,7 @@ def running(
     sums: Sequence[str] = (),
     maxima: Sequence[str] = (),
     keys_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Replace the named columns by their running sum or maximum within each key, current row included.
 
@@ -179,7 +186,8 @@ def running(
 
     if not keys:
         return scan_pieces(_cut(rows, shuffle_width(rows.sparkSession), order))
-    hot = find_hot_keys(rows if keys_like is None else keys_like, keys)
+    if hot is None:
+        hot = find_hot_keys(rows if keys_like is None else keys_like, keys)
     if not hot:
         return scan(rows, *keys)
     ordinary, pieces = cut_into_pieces(rows, hot, order)

@@ -233,7 +233,7 @@ def _fresh_lists(recall: Recall, model: Model) -> DataFrame:
         F.lit(model.version).alias("model_version"),
     )
     ranked = materialize(answers).where(F.size("item_ids") > 0)
-    unserved = recall.requests.join(ranked, "request_id", "left_anti")
+    unserved = materialize(recall.requests.join(ranked, "request_id", "left_anti"))
     fallbacks = materialize(pack_lists(_fall_back(recall.shop, unserved, recall.as_of)))
     return ranked.unionByName(fallbacks, allowMissingColumns=True)
 
