@@ -10,6 +10,7 @@ the others only the items that do.
 """
 
 import logging
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.matrices import row_chunks, to_bytes, to_matrix, unit_rows
 from shelfrank.functions.scores import SCORE_STEPS, best_first, comparable
 from shelfrank.operators.ranks import top_n_per_key
-from shelfrank.operators.skew import look_up
+from shelfrank.operators.skew import broadcast_if_small, look_up
 from shelfrank.operators.vector_index import Cells, VectorIndex, build_index
 from shelfrank.operators.vector_tiles import FLOOR_TOLERANCE, HIT_SCHEMA, Tiling
 from shelfrank.runtime import core_count, materialize, no_rows, spread, write_scratch_table
@@ -37,13 +38,30 @@ _ROUTE_SCHEMA = "query_id string, embedding binary, floor double, gained bigint,
 
 
 def scan_items(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """Each query's ``k`` most similar items, exactly. Where no bound can rule out most cells, this is the fastest."""
+    """Each query's ``k`` most similar items, exactly. Where no bound can rule out most cells, this is the fastest.
+
+    Items are dealt to shards by a hash, so a shard holds about its share of a query's best and sends little more
+    than that. The rare query whose list takes all that some shard sent is scanned again for ``k`` from each.
+    """
     counts = queries.select(F.lit(0).alias("cell")).union(items.select(F.lit(1)))
     counts = dict.fromkeys((0, 1), 0) | _rows_per_cell(counts)
-    tiling = Tiling({0: counts[1]}, {0: counts[0]}, core_count(queries.sparkSession))
-    visits = queries.withColumns({"cell": F.lit(0), "floor": F.lit(_NO_FLOOR)})
-    hits = tiling.best_hits(visits, items.withColumn("cell", F.lit(0)), k)
-    return hits if tiling.shards.item() == 1 else _best(hits, k)
+    sizes, cores = {0: counts[1]}, core_count(queries.sparkSession)
+    tiling = Tiling(sizes, {0: counts[0]}, cores)
+    visits = queries.withColumns({"region": F.lit(0), "cells": F.lit([0]), "floor": F.lit(_NO_FLOOR)})
+    members = items.withColumns({"region": F.lit(0), "cell": F.lit(0)})
+    if tiling.shards.item() == 1:
+        return tiling.best_hits(visits, members, k)
+    if (quota := _shard_quota(k, tiling.shards.item())) >= k:
+        return _best(tiling.best_hits(visits, members, k), k)
+
+    hits = tiling.best_hits(visits, members, quota).withColumn("is_last", F.col("rank") == quota)
+    best = write_scratch_table(_best(spread(hits, "query_id"), k), "hits")
+    unsure = best.where(F.col("is_last") & (F.col("rank") < k)).select(F.col("query_id").alias("unsure")).distinct()
+    if not (again := unsure.count()):
+        return best.drop("is_last")
+    unsure, is_unsure = broadcast_if_small(materialize(unsure)), F.col("query_id").eqNullSafe(F.col("unsure"))
+    hits = Tiling(sizes, {0: again}, cores).best_hits(visits.join(unsure, is_unsure, "left_semi"), members, k)
+    return best.drop("is_last").join(unsure, is_unsure, "left_anti").union(_best(hits, k))
 
 
 def search_index(queries: DataFrame, index: VectorIndex, k: int, target_recall: float = TARGET_RECALL) -> DataFrame:
@@ -65,7 +83,9 @@ def search_index(queries: DataFrame, index: VectorIndex, k: int, target_recall:
         if not (visit_counts := _rows_per_cell(visits)):
             return finished.union(unfinished)
         logger.info("vector search scores %d pairs", sum(sizes.get(cell, 0) * n for cell, n in visit_counts.items()))
-        hits = Tiling(sizes, visit_counts, core_count(spark)).best_hits(visits, members, k)
+        apart = {"region": F.col("cell"), "cells": F.array("cell")}
+        tiling = Tiling(sizes, visit_counts, core_count(spark))
+        hits = tiling.best_hits(visits.withColumns(apart), members.withColumns(apart), k)
         merged = hits.withColumn("is_new", F.lit(True)).union(unfinished.withColumn("is_new", F.lit(False)))
         best = write_scratch_table(_best(spread(merged, "query_id"), k), "hits")
 
@@ -88,6 +108,11 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
     return top_n_per_key(hits, ["query_id"], best_first(comparable("score")), k)
 
 
+def _shard_quota(k: int, shards: int) -> int:
+    """A shard's expected share of ``k`` hits, and five standard deviations to spare."""
+    return math.ceil(k / shards + 5 * math.sqrt(k / shards)) + 3
+
+
 def _still_searching(routed: DataFrame, best: DataFrame, k: int, target_recall: float) -> DataFrame:
     """The queries that go on after a sweep, with their new ``floor`` and what they ``gained`` in it."""
     floor = F.when(F.count("*") == k, F.min("score")).otherwise(_NO_FLOOR)

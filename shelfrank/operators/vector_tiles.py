@@ -1,108 +1,187 @@
 """The matrix products behind vector search, laid out as tiles of a bounded size.
 
-A cell's members are split into shards and its visiting queries into lanes, and a tile is one shard with
-one lane. So neither a large cell nor a much visited one ends up in a single task. A task multiplies a
-tile's two matrices and emits only each query's best ``k``; pairs never become rows.
+A region is a group of cells. Its members are split into shards and its visiting queries into lanes, and a tile
+is one shard with one lane. So neither a large region nor a much visited one ends up in a single task. A task
+holds a tile's shard, passes the lane by it a few queries at a time, and emits only each query's best ``k``;
+pairs never become rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import numbers_below
-from shelfrank.functions.matrices import row_chunks, unit_rows
+from shelfrank.functions.matrices import unit_rows
 from shelfrank.functions.scores import SCORE_STEPS
-from shelfrank.runtime import shuffle_width
+from shelfrank.runtime import most_tasks
 
-TILE_ITEMS = 65_536
-TILE_QUERIES = 8_192
+# A shard of 64-wide vectors takes about 135 MB. A lane is never held as a whole.
+TILE_ITEMS = 262_144
+TILE_QUERIES = 262_144
 HIT_SCHEMA = "query_id string, item_id string, score double, rank int"
 # A score this far below a floor still counts as reaching it, whatever the arithmetic did to its last bits.
 FLOOR_TOLERANCE = 1e-6
 
-_MIN_LANE_QUERIES = 128
-_NO_HITS = pa.schema({"query_id": "string", "item_id": "string", "score": "double", "rank": "int32"}).empty_table()
+# A lane has to be worth the copy of the shard that it needs.
+_MIN_LANE_QUERIES, _MOST_COPIES_PER_QUERY = 128, 64
+_HITS_PER_BATCH = 2**18
+# Products of this shape stay in the processor's cache.
+_PRODUCT_QUERIES, _PRODUCT_ITEMS = 256, 1_024
+_HITS = pa.schema({"query_id": "string", "item_id": "string", "score": "double", "rank": "int32"})
+# A key is a score in whole steps above an item's place among the ids, so one comparison orders by both.
+_PLACES, _NO_KEY = 2**32, np.iinfo(np.int64).min
 
 
 class Tiling:
-    """The shards and lanes of each visited cell, given how many members and visits the cells have."""
+    """The shards and lanes of each visited region, given how many members and visits the regions have."""
 
     def __init__(self, member_counts: Mapping[int, int], visit_counts: Mapping[int, int], cores: int):
-        self.cells, visits = np.array(list(visit_counts), np.int32), np.array(list(visit_counts.values()))
-        self.shards = np.ceil([member_counts[cell] / TILE_ITEMS for cell in self.cells]).clip(1).astype(np.int64)
-        lane_size = min(max(np.ceil((visits * self.shards).sum() / cores), _MIN_LANE_QUERIES), TILE_QUERIES)
+        self.regions, visits = np.array(list(visit_counts), np.int32), np.array(list(visit_counts.values()))
+        members = np.array([member_counts[region] for region in self.regions])
+        self.shards = np.ceil(members / TILE_ITEMS).clip(1).astype(np.int64)
+        smallest = np.maximum(members / self.shards / _MOST_COPIES_PER_QUERY, _MIN_LANE_QUERIES)
+        lane_size = np.maximum(np.ceil((visits * self.shards).sum() / cores), smallest).clip(max=TILE_QUERIES)
         self.lanes = np.ceil(visits / lane_size).clip(1).astype(np.int64)
-        self.cores = cores
 
     def best_hits(self, visits: DataFrame, members: DataFrame, k: int) -> DataFrame:
-        """For each visit and shard of its cell, the best ``k`` members that reach the visit's floor.
+        """For each visit and shard of its region, the best ``k`` members of its ``cells`` that reach its floor.
 
-        ``visits`` has ``cell, query_id, embedding, floor`` and ``members`` has ``cell, item_id, embedding``.
+        ``visits`` has ``region, cells, query_id, embedding, floor`` and ``members`` has
+        ``region, cell, item_id, embedding``.
         """
-        asking = self._by_tile(visits, "lane", "shard", "query_id", "embedding", "floor")
-        offered = self._by_tile(members, "shard", "lane", "item_id", "embedding")
-        return asking.cogroup(offered).applyInArrow(lambda queries, items: _best_hits(queries, items, k), HIT_SCHEMA)
-
-    def _by_tile(self, rows: DataFrame, dealt_to: str, copied_to: str, row_id: str, *columns: str) -> GroupedData:
-        """Deal rows to their cell's lanes and copy them to all its shards, or the reverse."""
-        spark, tiles = rows.sparkSession, self.shards * self.lanes
-        layout = {"cell": self.cells, "shards": self.shards, "lanes": self.lanes, "first_tile": tiles.cumsum() - tiles}
-        if len(self.cells) == 1:
-            in_cell = rows.where(F.col("cell") == self.cells.item())
-            placed = in_cell.withColumns({name: F.lit(values.item()) for name, values in layout.items()})
-        else:
-            # One row per cell, and an index has a bounded number of those.
-            placed = rows.join(F.broadcast(spark.createDataFrame(pa.table(layout))), "cell")
+        asking = self._with_tile(visits, "lane", "shard", "query_id").select(
+            (F.col("tile") * 2 + 1).alias("side"), "cells", "query_id", F.col("embedding").alias("query"), "floor"
+        )
+        offered = self._with_tile(members, "shard", "lane", "item_id").select(
+            (F.col("tile") * 2).alias("side"), "cell", "item_id", "embedding"
+        )
+        tasks = int(np.clip((self.shards * self.lanes).sum(), 1, most_tasks(visits.sparkSession)))
+        return (
+            offered.unionByName(asking, allowMissingColumns=True)
+            .repartitionById(tasks, F.shiftright("side", 1))
+            .sortWithinPartitions("side", "cell")
+            .mapInArrow(lambda batches: _search_tiles(batches, k), HIT_SCHEMA)
+        )
 
-        tile = F.col("first_tile") + F.col("shard") * F.col("lanes") + F.col("lane")
+    def _with_tile(self, rows: DataFrame, dealt_to: str, copied_to: str, row_id: str) -> DataFrame:
+        """Deal rows to their region's lanes and copy them to all its shards, or the reverse."""
+        tiles = self.shards * self.lanes
+        layout = {"region": self.regions, "shards": self.shards, "lanes": self.lanes, "first": tiles.cumsum() - tiles}
+        if len(self.regions) == 1:
+            in_region = rows.where(F.col("region") == self.regions.item())
+            placed = in_region.withColumns({name: F.lit(values.item()) for name, values in layout.items()})
+        else:
+            # At most one row per cell, and an index has a bounded number of those.
+            placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(layout))), "region")
         return (
             placed.withColumn(dealt_to, F.pmod(F.xxhash64(row_id), f"{dealt_to}s"))
             .withColumn(copied_to, F.explode(numbers_below(F.col(f"{copied_to}s"))))
-            # New aliases let Spark tell the two sides apart when both come from the same table.
-            .select(tile.cast("int").alias("tile"), *[F.col(name).alias(name) for name in (row_id, *columns)])
-            .repartitionById(int(np.clip(tiles.sum(), 1, max(shuffle_width(spark), self.cores))), "tile")
-            .groupBy("tile")
+            .withColumn("tile", (F.col("first") + F.col("shard") * F.col("lanes") + F.col("lane")).cast("int"))
         )
 
 
-def _best_hits(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    """Each query's best ``k`` items that reach its floor. Sorting both sides makes a retried task agree."""
-    if not len(queries) or not len(items):
-        return _NO_HITS
-    queries, items = queries.sort_by("query_id"), items.sort_by("item_id")
-    vectors, item_columns = unit_rows(queries["embedding"]), unit_rows(items["embedding"]).T
-    floors = queries["floor"].to_numpy()[:, None] - FLOOR_TOLERANCE
-
-    hits = []
-    for rows in row_chunks(np.arange(len(queries)), len(items)):
-        scores = vectors[rows] @ item_columns
-        row, column, rank = _best_entries(scores, floors[rows], k)
-        hits.append((rows[row], column, scores[row, column].clip(-1, 1), rank))
-    query, item, score, rank = map(np.concatenate, zip(*hits))
-    return pa.table([queries["query_id"].take(query), items["item_id"].take(item), score, rank], schema=_NO_HITS.schema)
-
-
-def _best_entries(scores: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and rank of each row's best ``k`` scores from its floor up. Ties go to the later column."""
-    width = scores.shape[1]
-    stride = 2.0 ** width.bit_length()
-
-    def sort_keys(values: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """A score in whole steps and its column fit in one double exactly, so one comparison orders by both."""
-        values *= SCORE_STEPS
-        return np.add(np.rint(values, out=values), columns / stride, out=values)
-
-    chosen = scores >= floors
-    crowded = np.flatnonzero([np.count_nonzero(row) > k for row in chosen])
-    if len(crowded):
-        keys = sort_keys(scores[crowded], np.arange(width))
-        keys.partition(-k, axis=1)
-        chosen[crowded] = False
-        chosen[crowded[:, None], (keys[:, -k:] % 1 * stride).astype(np.int64)] = True
-
-    row, column = np.divmod(np.flatnonzero(chosen), width)
-    column = column[np.lexsort((-sort_keys(scores[row, column], column), row))]
-    return row, column, np.arange(len(row)) - np.searchsorted(row, row) + 1
+def _search_tiles(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Go through rows sorted by ``side``: each tile's members have an even one, and its queries the next."""
+    shard = awaited = None
+    for side, parts in groupby(_split_by_side(batches), lambda part: part["side"][0].as_py()):
+        if side % 2 == 0:
+            del shard
+            shard, awaited = _Shard(pa.Table.from_batches(parts)), side + 1
+        elif side == awaited and k > 0:
+            for queries in parts:
+                for few in _slices(0, len(queries), max(1, _HITS_PER_BATCH // k)):
+                    yield shard.best_hits(queries[few], k)
+
+
+def _split_by_side(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for run in _runs(batch["side"].to_numpy()).values():
+            yield batch[run]
+
+
+def _runs(ascending: np.ndarray) -> dict[int, slice]:
+    values, starts = np.unique(ascending, return_index=True)
+    return dict(zip(values.tolist(), map(slice, starts.tolist(), [*starts[1:].tolist(), len(ascending)])))
+
+
+def _slices(start: int, stop: int, size: int) -> list[slice]:
+    return [slice(first, min(first + size, stop)) for first in range(start, stop, size)]
+
+
+class _Shard:
+    """The members of a tile, sorted by cell, as unit vectors in memory."""
+
+    def __init__(self, members: pa.Table):
+        self.ids, self.cells = members["item_id"].combine_chunks(), _runs(members["cell"].to_numpy())
+        self.by_id = pc.sort_indices(self.ids).to_numpy().astype(np.int64)
+        self.places = np.argsort(self.by_id)
+        self.vectors = np.empty((len(members), len(members["embedding"][0])))
+        for rows in _slices(0, len(members), _PRODUCT_ITEMS):
+            self.vectors[rows] = unit_rows(members["embedding"][rows])
+
+    def best_hits(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        """Each query's best ``k`` members of its cells that reach its floor. Ties go to the greater id."""
+        vectors, leaders = unit_rows(queries["query"]), _Leaders(queries["floor"].to_numpy(), k)
+        cells = queries["cells"].flatten().to_numpy()
+        by_cell = np.argsort(cells, kind="stable")
+        visitors = np.repeat(np.arange(len(queries)), queries["cells"].value_lengths().to_numpy())[by_cell]
+        for cell, visits in _runs(cells[by_cell]).items():
+            members = self.cells.get(cell, slice(0, 0))
+            for few in _slices(visits.start, visits.stop, _PRODUCT_QUERIES):
+                asking = vectors[visitors[few]]
+                for items in _slices(members.start, members.stop, _PRODUCT_ITEMS):
+                    leaders.offer(visitors[few], asking @ self.vectors[items].T, self.places[items])
+
+        query, place, rank = leaders.ranked()
+        item, score = self.by_id[place], np.empty(len(query))
+        for hits in _slices(0, len(query), _PRODUCT_QUERIES):
+            score[hits] = np.einsum("ij,ij->i", vectors[query[hits]], self.vectors[item[hits]])
+        columns = [queries["query_id"].take(query), self.ids.take(item), score.clip(-1, 1), rank]
+        return pa.record_batch(columns, schema=_HITS)
+
+
+class _Leaders:
+    """The keys of each query's best items so far. At twice ``k`` they are cut to ``k``, which raises its floor."""
+
+    def __init__(self, floors: np.ndarray, k: int):
+        self.k, self.floors = k, floors - FLOOR_TOLERANCE
+        self.keys, self.filled = np.full((len(floors), 2 * k), _NO_KEY), np.zeros(len(floors), np.int64)
+
+    def offer(self, queries: np.ndarray, scores: np.ndarray, places: np.ndarray) -> None:
+        """Take in the scores that reach their floor, from a row per query and a column per place."""
+        entries = np.flatnonzero(scores >= self.floors[queries, None])
+        if not len(entries):
+            return
+        counts = np.diff(np.searchsorted(entries, np.arange(len(queries) + 1) * len(places)))
+        if (crowded := counts > self.k).any():
+            self._cut(queries[crowded], _keys(scores[crowded], places))
+            entries, counts = entries[np.repeat(~crowded, counts)], np.where(crowded, 0, counts)
+        if (full := self.filled[queries] + counts > 2 * self.k).any():
+            self._cut(queries[full])
+        row, column = np.divmod(entries, len(places))
+        free = (self.filled[queries] - counts.cumsum() + counts)[row] + np.arange(len(row))
+        self.keys[queries[row], free] = _keys(scores.ravel()[entries], places[column])
+        self.filled[queries] += counts
+
+    def ranked(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, place and rank of each query's best ``k``."""
+        best = np.sort(self.keys, axis=1)[:, ::-1][:, : self.k]
+        query, ahead = np.nonzero(best != _NO_KEY)
+        return query, best[query, ahead] % _PLACES, ahead + 1
+
+    def _cut(self, queries: np.ndarray, *more_keys: np.ndarray) -> None:
+        keys = np.hstack([self.keys[queries], *more_keys])
+        keys.partition(-self.k, axis=1)
+        self.keys[queries, : self.k], self.keys[queries, self.k :] = keys[:, -self.k :], _NO_KEY
+        self.filled[queries] = self.k
+        reached = keys[:, -self.k] // _PLACES / SCORE_STEPS - FLOOR_TOLERANCE
+        self.floors[queries] = np.maximum(self.floors[queries], reached)
+
+
+def _keys(scores: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return np.rint(scores * SCORE_STEPS).astype(np.int64) * _PLACES + places

@@ -46,6 +46,37 @@ def test_exact_search_over_many_tiles(spark, monkeypatch, indexed):
     assert_same_rows(found, [hit for hit in all_cosines(QUERIES, ITEMS) if hit["rank"] <= 25])
 
 
+@pytest.fixture
+def traffic(monkeypatch) -> list[tuple[int, int]]:
+    """The numbers of visits that go to the tiles and of hits that come back, per pass."""
+    passes, best_hits = [], vector_tiles.Tiling.best_hits
+
+    def counted(self, visits, members, k):
+        hits = best_hits(self, visits, members, k)
+        passes.append((visits.count(), hits.count()))
+        return hits
+
+    monkeypatch.setattr(vector_tiles.Tiling, "best_hits", counted)
+    return passes
+
+
+def test_a_scan_does_not_take_a_full_list_from_every_shard(spark, monkeypatch, traffic):
+    monkeypatch.setattr(vector_tiles, "TILE_ITEMS", 400)
+    queries, items = clustered(5, 2), clustered(3200, 1)
+    found = scan_items(table(spark, queries, "query_id"), table(spark, items, "item_id"), 300)
+    assert_same_rows(found, [hit for hit in all_cosines(queries, items) if hit["rank"] <= 300])
+    assert sum(hits for _, hits in traffic) < 2 * 5 * 300
+
+
+def test_a_scan_is_exact_when_one_shard_holds_all_the_best(spark, monkeypatch):
+    monkeypatch.setattr(vector_tiles, "TILE_ITEMS", 100)
+    items = clustered(800, 1)
+    together = table(spark, items, "item_id").where("pmod(xxhash64(item_id), 8) = 0")
+    items |= {item: COPY for (item,) in tuples(together, "item_id")}
+    found = scan_items(table(spark, QUERIES, "query_id"), table(spark, items, "item_id"), 60)
+    assert_same_rows(found, [hit for hit in all_cosines(QUERIES, items) if hit["rank"] <= 60])
+
+
 def test_exact_search_of_clustered_vectors_scores_few_pairs(spark, caplog):
     caplog.set_level(logging.INFO, "shelfrank")
     queries, items = clustered(40, 2), clustered(3000, 1)
