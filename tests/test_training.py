@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.models import lookup, scoring
 from shelfrank.models import training as trainers
 from shelfrank.models.features import Encoder, FeatureSettings
-from shelfrank.models.model import MissingModel
-from shelfrank.models.networks import RANK, RECALL
+from shelfrank.models.model import MissingModel, Model
+from shelfrank.models.networks import RANK, RECALL, DenseWeights
 from shelfrank.models.objectives import retrieval_loss
 from shelfrank.plans import nightly, recommend, samples_sql, training, vectors
 from shelfrank.plans.inputs import model_store
@@ -205,6 +206,21 @@ def test_separately_trained_models_serve_together(spark, shop_with, store):
         training.retrain_and_rank(spark, data, store, ranking_version=retriever.version)
 
 
+def test_scoring_keeps_neighboring_rows_in_one_bounded_block(spark, configure, monkeypatch):
+    pairs = spark.range(0, 4000, numPartitions=2).selectExpr("string(id div 100) AS user_id", "string(id) AS item_id")
+    slots = pairs.select(F.explode(Encoder(pairs, FeatureSettings()).ranker_inputs()["slots"]).alias("slot"))
+    embeddings = slots.distinct().withColumn("row_values", F.array_repeat(F.sin("slot"), 16))
+    model = Model("v", FeatureSettings(), DenseWeights.fresh(RANK, 0), embeddings)
+    by_broadcast, dealt = rows_of(scoring.score_with_ranker(pairs, model)), []
+
+    configure(scoring.BROADCAST_EMBEDDING_ROWS, 0)
+    monkeypatch.setattr(lookup, "BLOCK_ROWS", 500)
+    monkeypatch.setattr(scoring, "map_blocks", lambda *given: dealt.append(given[0]) or lookup.map_blocks(*given))
+    assert_same_rows(scoring.score_with_ranker(pairs, model), by_broadcast)
+    assert [size for _, size in tuples(dealt[0].groupBy("block").count())] == [500] * 8
+    assert dealt[0].select("block", "user_id").distinct().count() == 40
+
+
 def test_the_nightly_build_resumes_and_its_models_serve(spark, tiny_sample_data, store, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(nightly.StepFailed, match="step 4 .recall_model"):
         patched.setattr(nightly, "train_retrieval_on_samples", None)
