@@ -1,8 +1,11 @@
 import logging
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from shelfrank.functions.matrices import to_lists
 from shelfrank.operators import vector_tiles
 from shelfrank.operators.vector_index import MAX_CELLS, build_index
 from shelfrank.operators.vector_search import neighbor_graph, scan_items, search_index
@@ -77,6 +80,24 @@ def test_a_scan_is_exact_when_one_shard_holds_all_the_best(spark, monkeypatch):
     assert_same_rows(found, [hit for hit in all_cosines(QUERIES, items) if hit["rank"] <= 60])
 
 
+def test_a_tile_needs_no_more_memory_for_more_queries():
+    def side(number: int, count: int, row_id: str, vector: str, **constants) -> pa.RecordBatch:
+        columns = {name: [value] * count for name, value in {"side": number, **constants}.items()}
+        points = to_lists(np.random.default_rng(number).normal(size=(count, 8)))
+        return pa.record_batch({**columns, row_id: list(map(str, range(count))), vector: points})
+
+    def peak(count: int) -> int:
+        tile = side(0, 3000, "item_id", "embedding", cell=0), side(1, count, "query_id", "query", cells=[0], floor=-2.0)
+        tracemalloc.start()
+        try:
+            assert sum(map(len, vector_tiles._search_tiles(tile, 500))) == count * 500
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert 1.2 * peak(1000) > peak(8000)
+
+
 def test_exact_search_of_clustered_vectors_scores_few_pairs(spark, caplog):
     caplog.set_level(logging.INFO, "shelfrank")
     queries, items = clustered(40, 2), clustered(3000, 1)
