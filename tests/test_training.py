@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfrank.models import lookup, scoring
@@ -123,6 +124,34 @@ def test_training_uses_every_example_and_is_repeatable(spark, monkeypatch):
     assert first.dense.flat == pytest.approx(second.dense.flat, abs=1e-5)
 
 
+def test_a_step_writes_only_the_embedding_rows_that_it_trained(spark, monkeypatch):
+    items, settings = spark.range(600).select("id", F.col("id").cast("string").alias("item_id")), FeatureSettings()
+    examples = items.withColumns({**Encoder(items, settings).two_tower_inputs(), "labels": F.array(F.col("id") % 2)})
+    folders, write = set(), DataFrameWriter.parquet
+
+    def noted(writer, folder, *args, **options):
+        if "row_values" in writer._df.columns:
+            folders.add(folder)
+        write(writer, folder, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    schedule = trainers.Schedule(epochs=1, steps=4, blocks=2)
+    model = trainers.fit(examples, ["id"], retrieval_loss, RECALL, "v", settings, schedule)
+    assert tuples(model.embeddings, "slot") == tuples(examples.select(F.explode("slots")).distinct())
+    written = sum(spark.read.parquet(folder).where("slot >= 0").count() for folder in folders)
+    assert written < 1.1 * model.embeddings.count()
+
+
+def test_rows_keep_their_training_across_steps_without_examples(spark):
+    items, settings = spark.range(1).select("id", F.lit("a").alias("item_id")), FeatureSettings()
+    examples = items.withColumns({**Encoder(items, settings).two_tower_inputs(), "labels": F.array(F.lit(1))})
+    one, many = (
+        trainers.fit(examples, ["id"], retrieval_loss, RECALL, "v", settings, trainers.Schedule(steps=steps, blocks=1))
+        for steps in (1, 5)
+    )
+    assert tuples(many.embeddings) == tuples(one.embeddings) and (many.dense.flat == one.dense.flat).all()
+
+
 def test_an_epoch_is_one_pass_however_few_the_examples(spark):
     items, settings = spark.range(5).select("id", F.col("id").cast("string").alias("item_id")), FeatureSettings()
     examples = items.withColumns({**Encoder(items, settings).two_tower_inputs(), "labels": F.array(F.lit(1))})
