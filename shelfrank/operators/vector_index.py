@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import uniform
 from shelfrank.functions.matrices import row_chunks, row_lengths, to_lists, to_matrix, unit_rows
-from shelfrank.runtime import materialize, spread
+from shelfrank.runtime import core_count, materialize, spread
 
 MAX_CELLS = 16_384
 CELL_SCHEMA = "cell int, centroid array<double>, size bigint, min_cosine double"
@@ -108,6 +108,8 @@ def _recenter(items: DataFrame, centroids: np.ndarray) -> np.ndarray:
         place = np.flatnonzero(sums)
         yield pa.record_batch({"place": place, "total": sums.ravel()[place]})
 
+    # Every task returns sums for nearly all cells, so the tasks must not grow in number with the items.
+    items = items.coalesce(2 * core_count(items.sparkSession))
     totals = items.mapInArrow(partial_sums, "place bigint, total bigint").groupBy("place").sum("total").toArrow()
     sums = np.zeros(centroids.shape)
     sums.flat[totals[0].to_numpy()] = totals[1].to_numpy()

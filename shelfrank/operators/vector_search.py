@@ -6,11 +6,12 @@ once. Results are ``query_id, item_id, score, rank``, and the cosine with an all
 There are two methods, and the caller chooses. A scan scores every pair in bounded tiles. A search of an index
 goes through each query's cells from near to far, in sweeps, and scores no pair twice. After the first sweep a
 query has a floor, its k-th best score so far. It skips the cells that cannot reach that floor, and takes from
-the others only the items that do.
+the others only the items that do. Neighboring cells form a region, and a sweep sends a query to each region once.
 """
 
 import logging
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from shelfrank.functions.scores import SCORE_STEPS, best_first, comparable
 from shelfrank.operators.ranks import top_n_per_key
 from shelfrank.operators.skew import broadcast_if_small, look_up
 from shelfrank.operators.vector_index import Cells, VectorIndex, build_index
-from shelfrank.operators.vector_tiles import FLOOR_TOLERANCE, HIT_SCHEMA, Tiling
+from shelfrank.operators.vector_tiles import FLOOR_TOLERANCE, HIT_SCHEMA, Tiling, group_cells
 from shelfrank.runtime import core_count, materialize, no_rows, spread, write_scratch_table
 
 logger = logging.getLogger(__name__)
@@ -34,7 +35,8 @@ TARGET_RECALL = 0.97
 _FIRST_CELLS, _FIRST_ITEMS_PER_HIT = 6, 3
 # Below every cosine: the floor of a query that has not found k items yet.
 _NO_FLOOR = -2.0
-_ROUTE_SCHEMA = "query_id string, embedding binary, floor double, gained bigint, passed bigint, cells array<int>"
+_ROUTE_SCHEMA = """query_id string, embedding binary, floor double, gained bigint, passed bigint,
+                   visits array<struct<region: int, cells: array<int>>>"""
 
 
 def scan_items(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
@@ -75,17 +77,14 @@ def search_index(queries: DataFrame, index: VectorIndex, k: int, target_recall:
     if not index.cells:
         return finished
     members, sizes = _without_surplus_copies(index, k)
+    regions = group_cells(index.cells.centroids, index.cells.sizes, math.isqrt(core_count(spark)))
     start = {"floor": F.lit(_NO_FLOOR), "passed": F.lit(0), "gained": F.lit(0).cast("long")}
     searching = queries.select("query_id", "embedding").withColumns(start)
     while True:
-        routed = materialize(_route(spread(searching, "query_id"), index.cells, k, exact))
-        visits = routed.select("query_id", "embedding", "floor", F.explode("cells").alias("cell"))
-        if not (visit_counts := _rows_per_cell(visits)):
+        routed = materialize(_route(spread(searching, "query_id"), index.cells, regions, k, exact))
+        visits = routed.select("query_id", "embedding", "floor", F.inline("visits"))
+        if (hits := _sweep(visits, members, sizes, regions, k)) is None:
             return finished.union(unfinished)
-        logger.info("vector search scores %d pairs", sum(sizes.get(cell, 0) * n for cell, n in visit_counts.items()))
-        apart = {"region": F.col("cell"), "cells": F.array("cell")}
-        tiling = Tiling(sizes, visit_counts, core_count(spark))
-        hits = tiling.best_hits(visits.withColumns(apart), members.withColumns(apart), k)
         merged = hits.withColumn("is_new", F.lit(True)).union(unfinished.withColumn("is_new", F.lit(False)))
         best = write_scratch_table(_best(spread(merged, "query_id"), k), "hits")
 
@@ -108,6 +107,23 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
     return top_n_per_key(hits, ["query_id"], best_first(comparable("score")), k)
 
 
+def _sweep(
+    visits: DataFrame, members: DataFrame, sizes: dict[int, int], regions: np.ndarray, k: int
+) -> DataFrame | None:
+    """The hits of all visits, or None if there are no visits. Only the members of visited cells are moved."""
+    spark, stops = visits.sparkSession, visits.select(F.posexplode("cells").alias("place", "cell"))
+    if not (counts := stops.groupBy("cell").agg(F.count("*"), F.count_if(F.col("place") == 0)).collect()):
+        return None
+    logger.info("vector search scores %d pairs", sum(sizes.get(cell, 0) * n for cell, n, _ in counts))
+    member_counts, visit_counts = Counter(), Counter()
+    for cell, _, visits_begun in counts:
+        member_counts[regions[cell]] += sizes.get(cell, 0)
+        visit_counts[regions[cell]] += visits_begun
+    visited = np.array([cell for cell, *_ in counts], np.int32)
+    located = F.broadcast(spark.createDataFrame(pa.table({"cell": visited, "region": regions[visited]})))
+    return Tiling(member_counts, visit_counts, core_count(spark)).best_hits(visits, members.join(located, "cell"), k)
+
+
 def _shard_quota(k: int, shards: int) -> int:
     """A shard's expected share of ``k`` hits, and five standard deviations to spare."""
     return math.ceil(k / shards + 5 * math.sqrt(k / shards)) + 3
@@ -140,8 +156,20 @@ def _without_surplus_copies(index: VectorIndex, k: int) -> tuple[DataFrame, dict
     return members, _rows_per_cell(members)
 
 
-def _route(queries: DataFrame, cells: Cells, k: int, exact: bool) -> DataFrame:
-    """Add the ``cells`` of a query's next sweep that could reach its floor, and count them all as ``passed``."""
+def _as_visits(counts: np.ndarray, cells: np.ndarray, regions: np.ndarray) -> pa.Array:
+    """Each query's cells, of which it has ``counts`` in turn, as a list of ``region, cells``."""
+    keys = np.repeat(np.arange(len(counts)), counts) * len(regions) + regions[cells]
+    order = np.argsort(keys, kind="stable")
+    visits, starts = np.unique(keys[order], return_index=True)
+    cells = cells[order].astype(np.int32)
+    lists = pa.ListArray.from_arrays(np.append(starts, len(cells)).astype(np.int32), cells)
+    entries = pa.StructArray.from_arrays([pa.array(regions[cells[starts]]), lists], ["region", "cells"])
+    offsets = np.searchsorted(visits, np.arange(len(counts) + 1) * len(regions))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), entries)
+
+
+def _route(queries: DataFrame, cells: Cells, regions: np.ndarray, k: int, exact: bool) -> DataFrame:
+    """Add ``visits`` to the cells of a query's next sweep that could reach its floor; all count as ``passed``."""
     shared = queries.sparkSession.sparkContext.broadcast((cells.centroids, cells.sizes, cells.min_cosines))
     places = np.arange(len(cells))
 
@@ -156,17 +184,16 @@ def _route(queries: DataFrame, cells: Cells, k: int, exact: bool) -> DataFrame:
         gap = np.arccos(cosines.clip(-1, 1)) - np.arccos(min_cosines.clip(-1, 1))
         promising = np.take_along_axis(np.cos(gap.clip(0)) >= floors[:, None] - FLOOR_TOLERANCE, order, axis=1)
         chosen = (passed[:, None] <= places) & (places < ends[:, None]) & promising & (sizes > 0)
-        offsets = np.append(0, chosen.sum(axis=1).cumsum())
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), order[chosen].astype(np.int32)), ends
+        return _as_visits(chosen.sum(axis=1), order[chosen], regions), ends
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             inputs = unit_rows(batch["embedding"]), batch["floor"].to_numpy(), batch["passed"].to_numpy()
             chosen, ends = zip(*map(choose, *(row_chunks(values, len(places)) for values in inputs)))
-            # A query is copied to each of its cells, and bytes are much cheaper to copy than an array.
+            # A query is copied to each of its regions, and bytes are much cheaper to copy than an array.
             packed = to_bytes(to_matrix(batch["embedding"], np.float32))
             columns = {"query_id": batch["query_id"], "embedding": packed, "floor": batch["floor"]}
-            columns |= {"gained": batch["gained"], "passed": np.concatenate(ends), "cells": pa.concat_arrays(chosen)}
+            columns |= {"gained": batch["gained"], "passed": np.concatenate(ends), "visits": pa.concat_arrays(chosen)}
             yield pa.record_batch(columns)
 
     return queries.mapInArrow(route, _ROUTE_SCHEMA)

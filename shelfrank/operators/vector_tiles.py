@@ -6,6 +6,7 @@ holds a tile's shard, passes the lane by it a few queries at a time, and emits o
 pairs never become rows.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby
 
@@ -85,6 +86,28 @@ class Tiling:
         )
 
 
+def group_cells(centroids: np.ndarray, sizes: np.ndarray, fewest: int) -> np.ndarray:
+    """Each cell's region. Cells are split along their widest direction until they fit in a shard, so the
+    cells that a query visits lie in few regions. Given enough cells, there are at least ``fewest``."""
+
+    def split(cells: np.ndarray, parts: int) -> Iterator[np.ndarray]:
+        parts = max(parts, math.ceil(sizes[cells].sum() / TILE_ITEMS))
+        if parts <= 1 or len(cells) == 1:
+            yield cells
+            return
+        points = centroids[cells] - centroids[cells].mean(axis=0)
+        cells = cells[np.argsort(points @ np.linalg.eigh(points.T @ points).eigenvectors[:, -1])]
+        reached = sizes[cells].cumsum()
+        cut = np.searchsorted(reached, reached[-1] * (parts // 2) / parts).clip(1, len(cells) - 1)
+        yield from split(cells[:cut], parts // 2)
+        yield from split(cells[cut:], parts - parts // 2)
+
+    regions = np.zeros(len(sizes), np.int32)
+    for region, cells in enumerate(split(np.arange(len(sizes)), fewest)):
+        regions[cells] = region
+    return regions
+
+
 def _search_tiles(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Go through rows sorted by ``side``: each tile's members have an even one, and its queries the next."""
     shard = awaited = None

@@ -80,6 +80,13 @@ def test_a_scan_is_exact_when_one_shard_holds_all_the_best(spark, monkeypatch):
     assert_same_rows(found, [hit for hit in all_cosines(QUERIES, items) if hit["rank"] <= 60])
 
 
+def test_a_query_is_sent_once_to_cells_that_lie_together(spark, monkeypatch, traffic):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    queries, items = table(spark, clustered(40, 2), "query_id"), table(spark, clustered(3000, 1), "item_id")
+    assert search_index(queries, build_index(items), 10).count() == 40 * 10
+    assert max(visits for visits, _ in traffic) <= 2 * 40 and max(hits for _, hits in traffic) <= 2 * 40 * 10
+
+
 def test_a_tile_needs_no_more_memory_for_more_queries():
     def side(number: int, count: int, row_id: str, vector: str, **constants) -> pa.RecordBatch:
         columns = {name: [value] * count for name, value in {"side": number, **constants}.items()}
