@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from shelfrank.models import lookup, scoring
+from shelfrank.models import lookup, networks, scoring
 from shelfrank.models import training as trainers
 from shelfrank.models.features import Encoder, FeatureSettings
 from shelfrank.models.model import MissingModel, Model
 from shelfrank.models.networks import RANK, RECALL, DenseWeights
-from shelfrank.models.objectives import retrieval_loss
+from shelfrank.models.objectives import Batch, pooled_retrieval_loss, retrieval_loss
 from shelfrank.plans import nightly, recommend, samples_sql, training, vectors
 from shelfrank.plans.inputs import model_store
 from shelfrank.settings import DAY_MS
@@ -90,6 +90,23 @@ def test_exact_steps_match_one_machine_across_a_restart(spark, awkward_data, sto
     assert saved.first().loss == pytest.approx(expected[-1], abs=1e-6)
 
 
+def test_the_exact_gradient_runs_a_tower_once_per_user_and_item(monkeypatch):
+    chance, weights = np.random.default_rng(0), DenseWeights.fresh(RECALL, 0)
+    places = np.array([[item, 0, 0, 0, user, 0, 0, 0, 0, 0] for item in range(1, 21) for user in range(21, 31)])
+    table, values, labels = chance.normal(size=(31, 16)), np.zeros((200, 8)), chance.random((200, 1))
+    table[2] = table[1]
+    plain, by_table = weights.zeros(), np.zeros_like(table)
+    plain_loss, slopes = retrieval_loss(weights, plain, Batch(table[places], values, labels, chance))
+    np.add.at(by_table, places, slopes)
+
+    sizes, tower, shared = [], networks._tower, weights.zeros()
+    monkeypatch.setattr(networks, "_tower", lambda *inputs: sizes.append(len(inputs[-1])) or tower(*inputs))
+    pooled = Batch(table, values, np.hstack([labels, np.full((200, 1), 1 / 200)]), chance, places)
+    loss, slopes = pooled_retrieval_loss(weights, shared, pooled)
+    assert sizes == [20, 10] and loss == pytest.approx(plain_loss, abs=1e-12)
+    assert slopes == pytest.approx(by_table, abs=1e-12) and shared.flat == pytest.approx(plain.flat, abs=1e-12)
+
+
 def test_a_corrected_log_of_the_same_size_does_not_resume_stale_steps(spark, store, tmp_path):
     for behavior in (0, 1):
         log = [{"behavior_type": behavior}]
