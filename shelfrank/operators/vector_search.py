@@ -77,11 +77,12 @@ def search_index(queries: DataFrame, index: VectorIndex, k: int, target_recall:
     if not index.cells:
         return finished
     members, sizes = _without_surplus_copies(index, k)
-    regions = group_cells(index.cells.centroids, index.cells.sizes, math.isqrt(core_count(spark)))
+    # More regions copy queries more often, and fewer need more lanes, which copy members.
+    regions = group_cells(index.cells.centroids, index.cells.sizes, math.isqrt(2 * core_count(spark)))
     start = {"floor": F.lit(_NO_FLOOR), "passed": F.lit(0), "gained": F.lit(0).cast("long")}
-    searching = queries.select("query_id", "embedding").withColumns(start)
+    searching = spread(queries.select("query_id", "embedding"), "query_id").withColumns(start)
     while True:
-        routed = materialize(_route(spread(searching, "query_id"), index.cells, regions, k, exact))
+        routed = materialize(_route(searching, index.cells, regions, k, exact))
         visits = routed.select("query_id", "embedding", "floor", F.inline("visits"))
         if (hits := _sweep(visits, members, sizes, regions, k)) is None:
             return finished.union(unfinished)
@@ -136,7 +137,7 @@ def _still_searching(routed: DataFrame, best: DataFrame, k: int, target_recall:
     gained, before = F.col("gained"), F.col("before")
     goes_on = F.lit(target_recall >= 1) | (gained * gained > (before - gained) * (1 - target_recall) * k)
     earlier = routed.select("query_id", "embedding", "passed", gained.alias("before"))
-    return earlier.join(progress, "query_id").where(goes_on).drop("before")
+    return spread(earlier, "query_id").join(progress, "query_id").where(goes_on).drop("before")
 
 
 def _rows_per_cell(rows: DataFrame) -> dict[int, int]:

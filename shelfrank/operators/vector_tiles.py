@@ -46,8 +46,8 @@ class Tiling:
         members = np.array([member_counts[region] for region in self.regions])
         self.shards = np.ceil(members / TILE_ITEMS).clip(1).astype(np.int64)
         smallest = np.maximum(members / self.shards / _MOST_COPIES_PER_QUERY, _MIN_LANE_QUERIES)
-        lane_size = np.maximum(np.ceil((visits * self.shards).sum() / cores), smallest).clip(max=TILE_QUERIES)
-        self.lanes = np.ceil(visits / lane_size).clip(1).astype(np.int64)
+        lane_size = np.maximum(np.ceil((visits * self.shards).sum() / cores), smallest)
+        self.lanes = np.maximum(np.rint(visits / lane_size), np.ceil(visits / TILE_QUERIES)).clip(1).astype(np.int64)
 
     def best_hits(self, visits: DataFrame, members: DataFrame, k: int) -> DataFrame:
         """For each visit and shard of its region, the best ``k`` members of its ``cells`` that reach its floor.

@@ -87,6 +87,11 @@ def test_a_query_is_sent_once_to_cells_that_lie_together(spark, monkeypatch, tra
     assert max(visits for visits, _ in traffic) <= 2 * 40 and max(hits for _, hits in traffic) <= 2 * 40 * 10
 
 
+def test_members_are_not_copied_again_for_a_few_more_queries():
+    tiling = vector_tiles.Tiling(dict.fromkeys(range(4), 200_000), dict(enumerate([20_100, 20_100, 20_100, 19_700])), 8)
+    assert tiling.lanes.tolist() == [2] * 4
+
+
 def test_a_tile_needs_no_more_memory_for_more_queries():
     def side(number: int, count: int, row_id: str, vector: str, **constants) -> pa.RecordBatch:
         columns = {name: [value] * count for name, value in {"side": number, **constants}.items()}
