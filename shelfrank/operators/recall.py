@@ -18,7 +18,7 @@ from shelfrank.functions.scores import best_first, comparable
 from shelfrank.operators.popularity import geo_cell
 from shelfrank.operators.ranks import scaled_by_best, top_n, top_n_per_key
 from shelfrank.operators.requests import AUDIENCE, uses
-from shelfrank.operators.skew import HotKeys, salted_join
+from shelfrank.operators.skew import HotKeys, join_groups, salted_join
 from shelfrank.runtime import materialize, spread, with_costly_columns
 from shelfrank.settings import (
     CACHE_SIZE,
@@ -42,8 +42,8 @@ def join_lists(
 ) -> DataFrame:
     """Pair each row with every entry of its key's list, which is cut to size and about ``length`` long."""
     entry = F.struct(*[name for name in entries.columns if name not in keys])
-    lists = entries.groupBy(*keys).agg(F.collect_list(entry).alias("entries"))
-    return salted_join(rows, lists, keys, fan_out=length, hot=hot).select(*rows.columns, F.inline("entries"))
+    paired = join_groups(rows, entries, keys, [F.collect_list(entry).alias("entries")], fan_out=length, hot=hot)
+    return paired.select(*rows.columns, F.inline("entries"))
 
 
 def geo_channel(
@@ -164,9 +164,9 @@ def _allowed_candidates() -> Column:
 def ranked_lists(requests: DataFrame, scored: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The requests that have candidates, each with the array ``answer``: its best by ``rank_score``, in order."""
     entry = F.struct(comparable("rank_score").alias("merit"), *_SCORED, "hot_rank")
-    lists = scored.groupBy(*AUDIENCE).agg(F.collect_list(entry).alias("candidates"))
+    lists = [F.collect_list(entry).alias("candidates")]
     answer = F.slice(F.sort_array(_allowed_candidates(), asc=False), 1, F.col("recall_size"))
-    answered = salted_join(requests, lists, AUDIENCE, fan_out=DEFAULT_LIST_SIZE, hot=hot)
+    answered = join_groups(requests, scored, AUDIENCE, lists, fan_out=DEFAULT_LIST_SIZE, hot=hot)
     return with_costly_columns(answered, {"answer": answer}).drop("candidates")
 
 
@@ -179,11 +179,12 @@ def answer_rows(answered: DataFrame) -> DataFrame:
 def diagnose(requests: DataFrame, candidates: DataFrame, channels: Sequence[str] = tuple(CHANNEL_WEIGHTS)) -> DataFrame:
     """Each request's channel sizes, ``recall_empty``, and the ``merged_size`` that reaches its ranking."""
     sizes = {f"{name}_size": F.count_if(F.array_contains("channels", name)) for name in channels}
-    lists = candidates.groupBy(*AUDIENCE).agg(
+    lists = [
         F.collect_list(F.struct("item_id", "hot_rank")).alias("candidates"),
         *[size.alias(name) for name, size in sizes.items()],
-    )
-    sized = _completed_sizes(salted_join(requests, lists, AUDIENCE, "left", fan_out=DEFAULT_LIST_SIZE), channels)
+    ]
+    paired = join_groups(requests, candidates, AUDIENCE, lists, "left", fan_out=DEFAULT_LIST_SIZE)
+    sized = _completed_sizes(paired, channels)
     return sized.select("request_id", *sizes, "recall_empty", F.size(_allowed_candidates()).alias("merged_size"))
 
 

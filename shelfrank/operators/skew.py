@@ -49,6 +49,10 @@ class HotKeys:
         salt = F.when(F.col("_tasks") > 1, F.pmod(F.xxhash64(*rows.columns), "_tasks")).otherwise(0)
         return self.with_tasks(rows).select(*rows.columns, salt.cast("int").alias("_salt"))
 
+    def with_every_salt(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every ``_salt`` that :meth:`with_salt` can give its key."""
+        return self.with_tasks(rows).withColumn("_salt", F.explode(numbers_below(F.col("_tasks")))).drop("_tasks")
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotKeys:
     """Estimate which keys are hot, given that each row leads to about ``fan_out`` rows of work."""
@@ -98,13 +102,34 @@ def salted_join(
     if hot is None:
         hot = find_hot_keys(left if keys_like is None else keys_like, keys, fan_out)
     if hot:
-        repeated = hot.with_tasks(right).withColumn("_salt", F.explode(numbers_below(F.col("_tasks"))))
-        left, right, on = hot.with_salt(left), repeated.drop("_tasks"), [*keys, "_salt"]
+        left, right, on = hot.with_salt(left), hot.with_every_salt(right), [*keys, "_salt"]
     if fan_out > 1:
         left, right = spread(left, *on), right.hint("merge")
     return left.join(right, on, how).drop("_salt")
 
 
+def join_groups(
+    left: DataFrame,
+    entries: DataFrame,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    how: str = "inner",
+    *,
+    fan_out: int,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """:func:`salted_join` with the ``aggregates`` of each key's ``entries``, for aggregates as large as lists.
+
+    A hot key's entries are repeated ahead of the grouping, so that one shuffle serves both it and the join.
+    """
+    on = list(keys)
+    if hot is None:
+        hot = find_hot_keys(left, keys, fan_out)
+    if hot:
+        left, entries, on = hot.with_salt(left), hot.with_every_salt(entries), [*keys, "_salt"]
+    return salted_join(left, entries.groupBy(*on).agg(*aggregates), on, how, fan_out=fan_out, hot=HotKeys(on, {}))
+
+
 def _is_small(table: DataFrame, most_rows: int | None) -> bool:
     limit = int(table.sparkSession.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
     return (table.count() if most_rows is None else most_rows) <= limit
