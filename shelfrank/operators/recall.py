@@ -32,9 +32,9 @@ from shelfrank.settings import (
 )
 
 HISTOGRAM_BOUNDS = (0, 1, 5, 20, 50, 100, 200, 500, 1000)
+ANSWER_DETAILS = ("channels", "recall_score", "ctr", "cvr", "rank_score")
 
 _TAG = ["tag_type", "tag_value"]
-_SCORED = ["item_id", "channels", "recall_score", "ctr", "cvr", "rank_score"]
 
 
 def join_lists(
@@ -161,9 +161,14 @@ def _allowed_candidates() -> Column:
     return or_empty(F.array_compact(F.map_values(matched)))
 
 
-def ranked_lists(requests: DataFrame, scored: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """The requests that have candidates, each with the array ``answer``: its best by ``rank_score``, in order."""
-    entry = F.struct(comparable("rank_score").alias("merit"), *_SCORED, "hot_rank")
+def ranked_lists(
+    requests: DataFrame, scored: DataFrame, hot: HotKeys | None = None, details: Sequence[str] = ANSWER_DETAILS
+) -> DataFrame:
+    """The requests that have candidates, each with the array ``answer``: its best by ``rank_score``, in order.
+
+    An entry has its ``item_id``, its ``merit`` (that score in whole steps) and the columns named in ``details``.
+    """
+    entry = F.struct(comparable("rank_score").alias("merit"), "item_id", *details, "hot_rank")
     lists = [F.collect_list(entry).alias("candidates")]
     answer = F.slice(F.sort_array(_allowed_candidates(), asc=False), 1, F.col("recall_size"))
     answered = join_groups(requests, scored, AUDIENCE, lists, fan_out=DEFAULT_LIST_SIZE, hot=hot)

@@ -136,7 +136,7 @@ def candidate_lists_replace(
     shop = Shop(spark, data_dir, store_dir)
     valid = open_requests(shop).where(has_valid_size())
     deciding = materialize(valid.join(latest_requests(valid), "request_id", "left_semi"))
-    answers = answer_rows(recommend(Recall(shop, as_of, requests=deciding), model=None))
+    answers = answer_rows(recommend(Recall(shop, as_of, requests=deciding), model=None, details=["rank_score"]))
     fresh = answers.select(*FEED_KEY, "item_id", F.col("rank_score").alias("score"), "request_id")
     lists = shop.lists("candidates")
     stored = materialize(publish(lists.read(), _as_candidates(fresh), as_of, _as_candidates(deciding)))
@@ -226,7 +226,7 @@ def _refresh_requests(shop: Shop) -> SnapshotTable:
 
 def _fresh_lists(recall: Recall, model: Model) -> DataFrame:
     """Each request's ranked list with the model's version, or else its fallback list without a version."""
-    answers = recommend(recall, model).select(
+    answers = recommend(recall, model, details=()).select(
         "request_id",
         F.col("answer.item_id").alias("item_ids"),
         F.transform("answer.merit", lambda steps: steps / SCORE_STEPS).alias("scores"),

@@ -1,6 +1,7 @@
 """Ranking: answering requests, and rescoring stored candidate lists."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from shelfrank.models.networks import RANK, RECALL
 from shelfrank.models.scoring import score_with_ranker
 from shelfrank.operators.lists import FEED_KEY
 from shelfrank.operators.ranks import rank_all
-from shelfrank.operators.recall import answer_rows, ranked_lists, score_by_recall
+from shelfrank.operators.recall import ANSWER_DETAILS, answer_rows, ranked_lists, score_by_recall
 from shelfrank.operators.requests import has_valid_size
 from shelfrank.operators.vector_search import TARGET_RECALL
 from shelfrank.plans.features import as_exposures_now, fully_described_pairs
@@ -153,7 +154,7 @@ def ranker_score_full_features(
     return scored.select("user_id", "item_id", "ctr", "cvr", "rank_score")
 
 
-def recommend(recall: Recall, model: Model | None) -> DataFrame:
+def recommend(recall: Recall, model: Model | None, details: Sequence[str] = ANSWER_DETAILS) -> DataFrame:
     """The valid requests with their ranked ``answer``. The other requests are written to quarantine."""
     invalid = recall.requests.where(~has_valid_size()).select("request_id", "user_id", "recall_size")
     if rejected := recall.shop.save("quarantine/feed_requests", invalid).count():
@@ -164,7 +165,7 @@ def recommend(recall: Recall, model: Model | None) -> DataFrame:
         candidates = as_exposures_now(recall.shop, materialize(candidates), recall.as_of)
     weights = recall.tuning.rank_weights()
     scored = score_with_ranker(candidates, model, weights) if model else score_by_recall(candidates)
-    return ranked_lists(recall.valid_requests, scored, recall.hot["audiences"])
+    return ranked_lists(recall.valid_requests, scored, recall.hot["audiences"], details)
 
 
 def _ranked_answers(recall: Recall, ranking_version: str | None) -> DataFrame:

@@ -1,4 +1,5 @@
-from shelfrank.operators.recall import join_lists
+from shelfrank.operators.recall import join_lists, ranked_lists, score_by_recall
+from shelfrank.operators.requests import AUDIENCE
 from tests.compare import physical_plan, tuples
 
 
@@ -9,3 +10,13 @@ def test_lists_are_shuffled_once_on_their_way_to_hot_requests(spark, tiny_tasks)
     plan = physical_plan(paired)
     assert "_salt" in plan and plan.count("Exchange hashpartitioning") == 2
     assert tuples(paired) == tuples(requests.join(entries, "user_id").select(paired.columns))
+
+
+def test_ranked_lists_carry_only_the_details_asked_for(spark):
+    audience = [f"'a' AS {name}" for name in AUDIENCE]
+    requests = spark.range(1).selectExpr(*audience, "3 AS recall_size", "array('4') AS excluded")
+    found = ["string(id) AS item_id", "array('tag') AS channels", "double(id div 2) AS recall_score", "0 AS hot_rank"]
+    scored = score_by_recall(spark.range(6).selectExpr(*audience, *found))
+    full, lean = (ranked_lists(requests, scored, **options).first().answer for options in ({}, {"details": ()}))
+    assert [entry.item_id for entry in lean] == [entry.item_id for entry in full] == ["5", "3", "2"]
+    assert list(lean[0].asDict()) == ["merit", "item_id", "hot_rank"]
