@@ -8,7 +8,7 @@ def test_lists_are_shuffled_once_on_their_way_to_hot_requests(spark, tiny_tasks)
     entries = spark.range(30).selectExpr("id % 10 AS user_id", "id AS item_id")
     paired = join_lists(requests, entries, ["user_id"], 3)
     plan = physical_plan(paired)
-    assert "_salt" in plan and plan.count("Exchange hashpartitioning") == 2
+    assert "_salt" in plan and plan.count("Arguments: hashpartitioning") == 2
     assert tuples(paired) == tuples(requests.join(entries, "user_id").select(paired.columns))
 
 
