@@ -1,23 +1,28 @@
 """Moving between Arrow list columns and NumPy matrices inside tasks."""
 
 import math
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 
 # The most values in a score matrix that a task holds at a time.
-_SCORES_PER_CHUNK = 2**21
+_SCORES_PER_CHUNK = 2**18
 
 
-def to_matrix(column: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
-    """A column of equally long lists, or of :func:`to_bytes`, as a matrix with one row per value."""
+def to_matrix(column: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64) -> np.ndarray:
+    """A column of equally long lists, or of :func:`to_bytes`, as a matrix with one row per value.
+
+    With a ``dtype`` of None, the values keep the precision that they are stored in.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if column.type in (pa.binary(), pa.large_binary()):
         values = np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), np.float32)
     else:
         values = column.flatten().to_numpy(zero_copy_only=False)
-    return values.astype(dtype, copy=False).reshape(len(column), -1 if len(column) else 0)
+    return values.astype(dtype or values.dtype, copy=False).reshape(len(column), -1 if len(column) else 0)
 
 
 def to_lists(matrix: np.ndarray) -> pa.Array:
@@ -31,6 +36,27 @@ def to_bytes(matrix: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in matrix.astype(np.float32, copy=False)], pa.binary())
 
 
+def append_rows(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Grow a matrix in place, so that it is never held twice. It must have no views. An empty one takes any rows."""
+    if not (filled := len(matrix)):
+        return rows.copy()
+    matrix.resize((filled + len(rows), *matrix.shape[1:]), refcheck=False)
+    matrix[filled:] = rows
+    return matrix
+
+
+def runs(ascending: np.ndarray) -> dict[int, slice]:
+    """Where each distinct value lies."""
+    values, starts = np.unique(ascending, return_index=True)
+    return dict(zip(values.tolist(), map(slice, starts.tolist(), [*starts[1:].tolist(), len(ascending)])))
+
+
+def batches_by(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of an ascending ``column`` with its rows, which are read only as they are asked for."""
+    parts = (batch[run] for batch in batches for run in runs(batch[column].to_numpy()).values())
+    return groupby(parts, lambda part: part[column][0].as_py())
+
+
 def row_chunks(matrix: np.ndarray, partners: int) -> list[np.ndarray]:
     """Split a matrix so that each part's product with ``partners`` vectors stays small."""
     return np.array_split(matrix, max(1, min(len(matrix), math.ceil(len(matrix) * partners / _SCORES_PER_CHUNK))))

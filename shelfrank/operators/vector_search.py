@@ -189,12 +189,12 @@ def _route(queries: DataFrame, cells: Cells, regions: np.ndarray, k: int, exact:
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            inputs = unit_rows(batch["embedding"]), batch["floor"].to_numpy(), batch["passed"].to_numpy()
-            chosen, ends = zip(*map(choose, *(row_chunks(values, len(places)) for values in inputs)))
-            # A query is copied to each of its regions, and bytes are much cheaper to copy than an array.
-            packed = to_bytes(to_matrix(batch["embedding"], np.float32))
-            columns = {"query_id": batch["query_id"], "embedding": packed, "floor": batch["floor"]}
-            columns |= {"gained": batch["gained"], "passed": np.concatenate(ends), "visits": pa.concat_arrays(chosen)}
-            yield pa.record_batch(columns)
+            for rows in row_chunks(np.arange(len(batch)), len(places)):
+                few = batch.take(rows)
+                visits, ends = choose(unit_rows(few["embedding"]), few["floor"].to_numpy(), few["passed"].to_numpy())
+                # A query is copied to each of its regions, and bytes are much cheaper to copy than an array.
+                packed = to_bytes(to_matrix(few["embedding"], np.float32))
+                columns = {"query_id": few["query_id"], "embedding": packed, "floor": few["floor"]}
+                yield pa.record_batch(columns | {"gained": few["gained"], "passed": ends, "visits": visits})
 
     return queries.mapInArrow(route, _ROUTE_SCHEMA)

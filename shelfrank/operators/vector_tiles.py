@@ -8,7 +8,6 @@ pairs never become rows.
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import numbers_below
-from shelfrank.functions.matrices import unit_rows
+from shelfrank.functions.matrices import append_rows, batches_by, row_lengths, runs, to_matrix, unit_rows
 from shelfrank.functions.scores import SCORE_STEPS
 from shelfrank.runtime import most_tasks
 
-# A shard of 64-wide vectors takes about 135 MB. A lane is never held as a whole.
+# A shard of 64-wide single-precision vectors takes about 75 MB. A lane is never held as a whole.
 TILE_ITEMS = 262_144
 TILE_QUERIES = 262_144
 HIT_SCHEMA = "query_id string, item_id string, score double, rank int"
@@ -111,41 +110,38 @@ def group_cells(centroids: np.ndarray, sizes: np.ndarray, fewest: int) -> np.nda
 def _search_tiles(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Go through rows sorted by ``side``: each tile's members have an even one, and its queries the next."""
     shard = awaited = None
-    for side, parts in groupby(_split_by_side(batches), lambda part: part["side"][0].as_py()):
+    for side, parts in batches_by(batches, "side"):
         if side % 2 == 0:
             del shard
-            shard, awaited = _Shard(pa.Table.from_batches(parts)), side + 1
+            shard, awaited = _Shard(parts), side + 1
         elif side == awaited and k > 0:
             for queries in parts:
                 for few in _slices(0, len(queries), max(1, _HITS_PER_BATCH // k)):
                     yield shard.best_hits(queries[few], k)
 
 
-def _split_by_side(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for run in _runs(batch["side"].to_numpy()).values():
-            yield batch[run]
-
-
-def _runs(ascending: np.ndarray) -> dict[int, slice]:
-    values, starts = np.unique(ascending, return_index=True)
-    return dict(zip(values.tolist(), map(slice, starts.tolist(), [*starts[1:].tolist(), len(ascending)])))
-
-
 def _slices(start: int, stop: int, size: int) -> list[slice]:
     return [slice(first, min(first + size, stop)) for first in range(start, stop, size)]
 
 
 class _Shard:
-    """The members of a tile, sorted by cell, as unit vectors in memory."""
-
-    def __init__(self, members: pa.Table):
-        self.ids, self.cells = members["item_id"].combine_chunks(), _runs(members["cell"].to_numpy())
+    """The members of a tile, sorted by cell. Vectors are held once, as stored, and scaled a few at a time."""
+
+    def __init__(self, members: Iterable[pa.RecordBatch]):
+        ids, cells, lengths, self.vectors = [], [], [], np.zeros(0)
+        for part in members:
+            # A view of any column would keep its whole batch in memory.
+            ids.append(part["item_id"].take(np.arange(len(part))))
+            cells.append(part["cell"].to_numpy().copy())
+            vectors = to_matrix(part["embedding"], None)
+            lengths.append(row_lengths(vectors.astype(np.float64)))
+            self.vectors = append_rows(self.vectors, vectors)
+        self.ids, self.cells, self.lengths = pa.concat_arrays(ids), runs(np.concatenate(cells)), np.vstack(lengths)
         self.by_id = pc.sort_indices(self.ids).to_numpy().astype(np.int64)
         self.places = np.argsort(self.by_id)
-        self.vectors = np.empty((len(members), len(members["embedding"][0])))
-        for rows in _slices(0, len(members), _PRODUCT_ITEMS):
-            self.vectors[rows] = unit_rows(members["embedding"][rows])
+
+    def units(self, members: slice | np.ndarray) -> np.ndarray:
+        return self.vectors[members] / self.lengths[members]
 
     def best_hits(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
         """Each query's best ``k`` members of its cells that reach its floor. Ties go to the greater id."""
@@ -153,17 +149,17 @@ class _Shard:
         cells = queries["cells"].flatten().to_numpy()
         by_cell = np.argsort(cells, kind="stable")
         visitors = np.repeat(np.arange(len(queries)), queries["cells"].value_lengths().to_numpy())[by_cell]
-        for cell, visits in _runs(cells[by_cell]).items():
+        for cell, visits in runs(cells[by_cell]).items():
             members = self.cells.get(cell, slice(0, 0))
-            for few in _slices(visits.start, visits.stop, _PRODUCT_QUERIES):
-                asking = vectors[visitors[few]]
-                for items in _slices(members.start, members.stop, _PRODUCT_ITEMS):
-                    leaders.offer(visitors[few], asking @ self.vectors[items].T, self.places[items])
+            for items in _slices(members.start, members.stop, _PRODUCT_ITEMS):
+                offered = self.units(items)
+                for few in _slices(visits.start, visits.stop, _PRODUCT_QUERIES):
+                    leaders.offer(visitors[few], vectors[visitors[few]] @ offered.T, self.places[items])
 
         query, place, rank = leaders.ranked()
         item, score = self.by_id[place], np.empty(len(query))
         for hits in _slices(0, len(query), _PRODUCT_QUERIES):
-            score[hits] = np.einsum("ij,ij->i", vectors[query[hits]], self.vectors[item[hits]])
+            score[hits] = np.einsum("ij,ij->i", vectors[query[hits]], self.units(item[hits]))
         columns = [queries["query_id"].take(query), self.ids.take(item), score.clip(-1, 1), rank]
         return pa.record_batch(columns, schema=_HITS)
 

@@ -1,5 +1,6 @@
 import logging
 import tracemalloc
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -110,6 +111,24 @@ def test_a_tile_needs_no_more_memory_for_more_queries():
     assert 1.2 * peak(1000) > peak(8000)
 
 
+def test_a_tile_holds_its_vectors_once_and_as_stored():
+    def side(number: int, first: int, count: int, row_id: str, vector: str, **constants) -> pa.RecordBatch:
+        columns = {name: [value] * count for name, value in {"side": number, **constants}.items()}
+        points = to_lists(np.random.default_rng(first).standard_normal((count, 64), np.float32))
+        return pa.record_batch({**columns, row_id: list(map(str, range(first, first + count))), vector: points})
+
+    members = (side(0, first, 1000, "item_id", "embedding", cell=0) for first in range(0, 60_000, 1000))
+    tile = chain(members, [side(1, 59_000, 3, "query_id", "query", cells=[0], floor=-2.0)])
+    tracemalloc.start()
+    try:
+        [hits] = vector_tiles._search_tiles(tile, 1)
+        assert tracemalloc.get_traced_memory()[1] < 1.5 * 60_000 * 64 * 4
+    finally:
+        tracemalloc.stop()
+    assert hits["item_id"].to_pylist() == ["59000", "59001", "59002"]
+    assert hits["score"].to_pylist() == pytest.approx([1] * 3, abs=1e-14)
+
+
 def test_exact_search_of_clustered_vectors_scores_few_pairs(spark, caplog):
     caplog.set_level(logging.INFO, "shelfrank")
     queries, items = clustered(40, 2), clustered(3000, 1)
