@@ -3,6 +3,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -267,6 +268,22 @@ def test_scoring_keeps_neighboring_rows_in_one_bounded_block(spark, configure, m
     assert dealt[0].select("block", "user_id").distinct().count() == 40
 
 
+def test_a_block_passes_by_its_own_embedding_rows_in_batches(spark, configure):
+    def look_up(examples: pa.Table, rows: lookup.EmbeddingRows) -> pa.Table:
+        ids = examples["id"].to_numpy()
+        held = {"batch": [len(ids)] * len(ids), "value_bytes": [rows.values.itemsize] * len(ids)}
+        return pa.table({"id": ids, "value": rows.take(ids % 7)[:, 0], **held})
+
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    blocks = spark.range(90).selectExpr("id", "array(0, 1, 3)[id % 3] AS block")
+    values = "array_repeat(float(id + 1), 16) AS row_values"
+    supplies = spark.range(14).selectExpr("int(id div 7) * 2 AS block", "6 - id % 7 AS slot", values)
+    schema = "id bigint, value double, batch bigint, value_bytes bigint"
+    found = tuples(lookup.map_supplied_blocks(blocks, 1, supplies, look_up, schema))
+    assert [row[:2] for row in found] == [(number, 0 if number % 3 else 7 - number % 7) for number in range(90)]
+    assert all(batch <= 5 and value_bytes == 4 for *_, batch, value_bytes in found)
+
+
 def test_the_nightly_build_resumes_and_its_models_serve(spark, tiny_sample_data, store, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(nightly.StepFailed, match="step 4 .recall_model"):
         patched.setattr(nightly, "train_retrieval_on_samples", None)
