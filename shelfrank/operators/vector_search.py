@@ -57,7 +57,8 @@ def scan_items(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
         return _best(tiling.best_hits(visits, members, k), k)
 
     hits = tiling.best_hits(visits, members, quota).withColumn("is_last", F.col("rank") == quota)
-    best = write_scratch_table(_best(spread(hits, "query_id"), k), "hits")
+    hits = spread(hits, "query_id", most_rows=counts[0] * tiling.shards.item() * quota)
+    best = write_scratch_table(_best(hits, k), "hits", compression="zstd")
     unsure = best.where(F.col("is_last") & (F.col("rank") < k)).select(F.col("query_id").alias("unsure")).distinct()
     if not (again := unsure.count()):
         return best.drop("is_last")

@@ -1,5 +1,6 @@
 """The session, the shared folder for intermediate results, and helpers that steer how work is laid out."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -8,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# A task can group and sort this many narrow rows without spilling them to disk.
+ROWS_PER_TASK = 1_000_000
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -47,10 +50,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_scratch_table(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+def write_scratch_table(rows: DataFrame, purpose: str, *partition_by: str, compression: str | None = None) -> DataFrame:
     """Like :func:`materialize`, as Parquet. Loops need this: a checkpoint's size estimate squares each time."""
     folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder, partitionBy=list(partition_by))
+    rows.write.parquet(folder, partitionBy=list(partition_by), compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -82,12 +85,13 @@ def most_tasks(spark: SparkSession) -> int:
     return 4 * max(shuffle_width(spark), core_count(spark))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, most_rows: int = 0) -> DataFrame:
     """Partition by ``keys`` at full width, ahead of work that is heavy for the few bytes it reads.
 
-    Adaptive execution sizes tasks by their input and would give such a stage too few of them.
+    Adaptive execution sizes tasks by their input and would give such a stage too few of them. Where there may
+    be up to ``most_rows``, tasks are added so that each one's share fits in memory.
     """
-    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
+    return rows.repartition(max(shuffle_width(rows.sparkSession), math.ceil(most_rows / ROWS_PER_TASK)), *keys)
 
 
 def scatter(rows: DataFrame, *keys: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfrank import runtime
 from shelfrank.functions.matrices import to_lists
 from shelfrank.operators import vector_tiles
 from shelfrank.operators.vector_index import MAX_CELLS, build_index
@@ -72,6 +73,15 @@ def test_a_scan_does_not_take_a_full_list_from_every_shard(spark, monkeypatch, t
     assert sum(hits for _, hits in traffic) < 2 * 5 * 300
 
 
+def test_a_scan_merges_more_hits_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(vector_tiles, "TILE_ITEMS", 300)
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 1000)
+    queries, items = clustered(120, 2), clustered(600, 1)
+    found = scan_items(table(spark, queries, "query_id"), table(spark, items, "item_id"), 100)
+    assert_same_rows(found, [hit for hit in all_cosines(queries, items) if hit["rank"] <= 100])
+    assert len(found.inputFiles()) > 2 * runtime.shuffle_width(spark)
+
+
 def test_a_scan_is_exact_when_one_shard_holds_all_the_best(spark, monkeypatch):
     monkeypatch.setattr(vector_tiles, "TILE_ITEMS", 100)
     items = clustered(800, 1)
