@@ -13,7 +13,7 @@ from shelfrank.models.features import Encoder
 from shelfrank.models.lookup import EmbeddingRows, block_count, chunks, consecutive_blocks, map_blocks
 from shelfrank.models.model import Model
 from shelfrank.models.networks import TASKS, item_tower, ranker, two_towers, user_tower
-from shelfrank.operators.skew import salted_join
+from shelfrank.operators.skew import Placement, salted_join
 from shelfrank.runtime import materialize
 from shelfrank.settings import RANK_WEIGHTS
 
@@ -80,15 +80,21 @@ def score_with_towers(pairs: DataFrame, model: Model) -> DataFrame:
     return scored.withColumn("score", F.greatest(F.least(F.get("output", 0), F.lit(1.0)), F.lit(-1.0))).drop("output")
 
 
-def score_with_ranker(pairs: DataFrame, model: Model, weights: Mapping[str, float] = RANK_WEIGHTS) -> DataFrame:
-    """Add the probabilities ``ctr`` and ``cvr``, their logits, and their weighted sum ``rank_score``."""
-    return (
+def score_with_ranker(
+    pairs: DataFrame, model: Model, weights: Mapping[str, float] = RANK_WEIGHTS, placement: Placement | None = None
+) -> DataFrame:
+    """Add the probabilities ``ctr`` and ``cvr``, their logits, and their weighted sum ``rank_score``.
+
+    Scoring undoes the pairs' ``placement``. If one is given, they return to it before the sum widens them.
+    """
+    predicted = (
         _with_output(pairs, Encoder(pairs, model.settings).ranker_inputs(), model, ranker)
         .withColumns({f"{task}_logit": F.get("output", place) for place, task in enumerate(TASKS)})
         .withColumns({task: 1 / (1 + F.exp(-F.col(f"{task}_logit"))) for task in TASKS})
-        .withColumn("rank_score", sum(F.col(task) * weights[task] for task in TASKS))
         .drop("output")
     )
+    predicted = placement.keep(predicted) if placement else predicted
+    return predicted.withColumn("rank_score", sum(F.col(task) * weights[task] for task in TASKS))
 
 
 def score_with_vectors(pairs: DataFrame, user_vectors: DataFrame, item_vectors: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Work is shared as far as it can be. A channel depends on the user alone and is computed once per user, as
 ``user_id, item_id, score`` rows cut to a fixed length. Merging and scoring happen once per audience: a
-user with one choice of channels. Only the finished, bounded lists travel to the requests, as arrays, and
-each request applies its exclusions and its size within its own row.
+user with one choice of channels. The finished, bounded lists meet the requests as arrays, and each request
+applies its exclusions and its size within its own row. With a ``placement`` by user, the requests travel to
+the lists; every step from the merge on must then be given the same one.
 """
 
 import operator
@@ -18,7 +19,7 @@ from shelfrank.functions.scores import best_first, comparable
 from shelfrank.operators.popularity import geo_cell
 from shelfrank.operators.ranks import scaled_by_best, top_n, top_n_per_key
 from shelfrank.operators.requests import AUDIENCE, uses
-from shelfrank.operators.skew import HotKeys, join_groups, salted_join
+from shelfrank.operators.skew import COPY, HotKeys, Placement, join_groups, salted_join
 from shelfrank.runtime import materialize, spread, with_costly_columns
 from shelfrank.settings import (
     CACHE_SIZE,
@@ -105,7 +106,10 @@ def _stacked(channels: Mapping[str, DataFrame], *columns: str) -> DataFrame:
 
 
 def merge_channels(
-    requests: DataFrame, channels: Mapping[str, DataFrame], weights: Mapping[str, float] = CHANNEL_WEIGHTS
+    requests: DataFrame,
+    channels: Mapping[str, DataFrame],
+    weights: Mapping[str, float] = CHANNEL_WEIGHTS,
+    placement: Placement | None = None,
 ) -> DataFrame:
     """Each audience's candidates as ``item_id, channels, recall_score``, or one row without an item.
 
@@ -113,12 +117,14 @@ def merge_channels(
     weight contributes items but no score.
     """
     scores = [F.max(F.when(F.col("channel") == name, F.col("score"))).alias(name) for name in channels]
-    found = spread(_stacked(channels, "user_id", "item_id", "score"), "user_id")
-    found = found.groupBy(F.col("user_id").alias("found_for"), "item_id").agg(*scores)
-    audiences = requests.groupBy(*AUDIENCE).agg(F.max("recall_size").alias("recall_size"))
+    placement = placement or Placement(HotKeys(["user_id"], {}))
+    found = placement.place(_stacked(channels, "user_id", "item_id", "score"))
+    found = found.groupBy(*[F.col(name).alias(f"found_{name}") for name in placement.columns], "item_id").agg(*scores)
+    audiences = placement.place(requests.groupBy(*AUDIENCE).agg(F.max("recall_size").alias("recall_size")))
 
     counts = {name: uses(name) & F.isnotnull(name) for name in channels}
-    offered = (F.col("user_id") == F.col("found_for")) & reduce(operator.or_, counts.values())
+    same_user = [F.col(name) == F.col(f"found_{name}") for name in placement.columns]
+    offered = [*same_user, reduce(operator.or_, counts.values())]
     weighted = [F.when(counts[name], F.col(name) * weights.get(name, 0.0)).otherwise(0.0) for name in channels]
     return audiences.join(found.hint("merge"), offered, "left").select(
         *audiences.columns,
@@ -138,7 +144,8 @@ def hot_candidates(hot: DataFrame) -> Column:
 def with_hot_fallback(merged: DataFrame, hot: DataFrame) -> DataFrame:
     """Give the hot list to the audiences for which no channel found anything. Others have ``hot_rank`` 0."""
     recalled = F.array(F.struct("item_id", "channels", "recall_score", F.lit(0).alias("hot_rank")))
-    return merged.select(*AUDIENCE, F.inline(F.when(F.isnull("item_id"), hot_candidates(hot)).otherwise(recalled)))
+    owner = [*AUDIENCE, COPY] if COPY in merged.columns else AUDIENCE
+    return merged.select(*owner, F.inline(F.when(F.isnull("item_id"), hot_candidates(hot)).otherwise(recalled)))
 
 
 def score_by_recall(candidates: DataFrame) -> DataFrame:
@@ -162,7 +169,7 @@ def _allowed_candidates() -> Column:
 
 
 def ranked_lists(
-    requests: DataFrame, scored: DataFrame, hot: HotKeys | None = None, details: Sequence[str] = ANSWER_DETAILS
+    requests: DataFrame, scored: DataFrame, placement: Placement | None = None, details: Sequence[str] = ANSWER_DETAILS
 ) -> DataFrame:
     """The requests that have candidates, each with the array ``answer``: its best by ``rank_score``, in order.
 
@@ -171,7 +178,7 @@ def ranked_lists(
     entry = F.struct(comparable("rank_score").alias("merit"), "item_id", *details, "hot_rank")
     lists = [F.collect_list(entry).alias("candidates")]
     answer = F.slice(F.sort_array(_allowed_candidates(), asc=False), 1, F.col("recall_size"))
-    answered = join_groups(requests, scored, AUDIENCE, lists, fan_out=DEFAULT_LIST_SIZE, hot=hot)
+    answered = join_groups(requests, scored, AUDIENCE, lists, fan_out=DEFAULT_LIST_SIZE, placement=placement)
     return with_costly_columns(answered, {"answer": answer}).drop("candidates")
 
 

@@ -21,6 +21,7 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 BROADCAST_ROWS = "spark.shelfrank.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 PIECE = "_piece"
+COPY = "_copy"
 
 # Bounds what is collected and broadcast. A key beyond these holds under a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
@@ -54,6 +55,43 @@ class HotKeys:
         return self.with_tasks(rows).withColumn("_salt", F.explode(numbers_below(F.col("_tasks")))).drop("_tasks")
 
 
+@dataclass(frozen=True)
+class Placement:
+    """One partitioning for several steps on up to ``most_rows`` entries, so that they are shuffled only once.
+
+    A hot key has a ``COPY`` of its entries in each of its tasks, and the rows that join them are dealt to those.
+    """
+
+    hot: HotKeys
+    most_rows: int = 0
+
+    @property
+    def columns(self) -> list[str]:
+        return [*self.hot.keys, COPY] if self.hot else list(self.hot.keys)
+
+    def place(self, entries: DataFrame) -> DataFrame:
+        """Send entries to every task of their key."""
+        return self.keep(self.hot.with_every_salt(entries).withColumnRenamed("_salt", COPY) if self.hot else entries)
+
+    def keep(self, placed: DataFrame) -> DataFrame:
+        """Rows that were placed, partitioned so again. Spark skips the shuffle if it knows that they still are."""
+        return spread(placed, *self.columns, most_rows=self.most_rows)
+
+    def join_groups(
+        self, left: DataFrame, placed: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], how: str
+    ) -> DataFrame:
+        """Bring ``left`` to the ``aggregates`` of placed entries. ``keys`` may go beyond those of the placement."""
+        names = {name: f"_group_{name}" for name in (*keys, *self.columns)}
+        groups = self.keep(placed).groupBy(*names).agg(*aggregates).withColumnsRenamed(names)
+        left = self.keep(self.hot.with_salt(left).withColumnRenamed("_salt", COPY) if self.hot else left)
+        # Spark partitions a join by every equality, so the further keys are matched as ranges of one value.
+        same = [
+            F.col(name) == F.col(other) if name in self.columns else F.col(name).between(F.col(other), F.col(other))
+            for name, other in names.items()
+        ]
+        return left.join(groups.hint("merge"), same, how).drop(COPY, *names.values())
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotKeys:
     """Estimate which keys are hot, given that each row leads to about ``fan_out`` rows of work."""
     return find_hot_keys_together([(rows, keys, fan_out)])[0]
@@ -117,11 +155,15 @@ def join_groups(
     *,
     fan_out: int,
     hot: HotKeys | None = None,
+    placement: Placement | None = None,
 ) -> DataFrame:
     """:func:`salted_join` with the ``aggregates`` of each key's ``entries``, for aggregates as large as lists.
 
     A hot key's entries are repeated ahead of the grouping, so that one shuffle serves both it and the join.
+    Entries that have a ``placement`` already stay where they are.
     """
+    if placement:
+        return placement.join_groups(left, entries, keys, aggregates, how)
     on = list(keys)
     if hot is None:
         hot = find_hot_keys(left, keys, fan_out)

@@ -27,7 +27,7 @@ from shelfrank.operators.recall import (
     with_hot_fallback,
 )
 from shelfrank.operators.requests import AUDIENCE, has_valid_size, users_of, uses
-from shelfrank.operators.skew import HotKeys, find_hot_keys_together, salted_join
+from shelfrank.operators.skew import HotKeys, Placement, find_hot_keys_together, salted_join
 from shelfrank.operators.vector_search import TARGET_RECALL
 from shelfrank.plans.indexes import popularity_scores
 from shelfrank.plans.inputs import live_caches, live_hot_list, load_model, message_events, open_requests
@@ -96,9 +96,9 @@ class Recall:
     def channels(self) -> dict[str, DataFrame]:
         return {"vector": self.by_vector(), **self._list_channels()}
 
-    def candidates(self) -> DataFrame:
+    def candidates(self, placement: Placement | None = None) -> DataFrame:
         """What the valid requests' rankings choose from: the merged channels, or else the hot list."""
-        merged = merge_channels(self.valid_requests, self.channels(), self.tuning.channel_weights())
+        merged = merge_channels(self.valid_requests, self.channels(), self.tuning.channel_weights(), placement)
         return with_hot_fallback(merged, live_hot_list(self.shop, self.as_of))
 
     def sizes(self) -> DataFrame:
@@ -108,6 +108,13 @@ class Recall:
         sizes["vector"] = self._user_vectors().withColumn("count", F.lit(list_size))
         return channel_sizes(self.valid_requests, sizes)
 
+    @cached_property
+    def placement(self) -> Placement:
+        """Where each user's candidates are merged and meet their requests."""
+        tuning = self.tuning
+        per_user = tuning.vector_size + tuning.lbs_size + tuning.tags_per_user * tuning.items_per_tag
+        return Placement(self._hot_keys["users"], self._user_count * (per_user + tuning.cache_size))
+
     @cached_property
     def _popularity(self) -> DataFrame:
         return popularity_scores(self.shop, self.as_of)
@@ -117,6 +124,10 @@ class Recall:
         """Each user who asks, and whether the vector channel is on in any of their requests."""
         return materialize(self.requests.groupBy("user_id").agg(F.bool_or(uses("vector")).alias("enable_vector")))
 
+    @cached_property
+    def _user_count(self) -> int:
+        return self._users.count()
+
     @cached_property
     def _live_features(self) -> DataFrame:
         return materialize(self._asked_for(self.user_features))
@@ -133,18 +144,23 @@ class Recall:
         """The model behind the vector channel, or None where that takes the given vectors."""
         return load_model(self.shop, RECALL, self.model_version) if self.is_live or self.model_version else None
 
-    def _list_channels(self) -> dict[str, DataFrame]:
-        """The channels that read lists. The hot keys of their joins, and of that to the requests, are found at once."""
+    @cached_property
+    def _hot_keys(self) -> dict[str, HotKeys]:
+        """The hot keys of the list channels' joins, and of that to the requests, found at once."""
         cells = self.places().select(geo_cell("last_geo", self.tuning.cell_length).alias("geohash_prefix"))
         tags = categories_as_tags(self._places_and_preferences[1])
         joins = {
             "cells": (cells, ["geohash_prefix"], self.tuning.lbs_size),
             "tags": (tags, ["tag_type", "tag_value"], self.tuning.items_per_tag),
-            "audiences": (self.valid_requests, AUDIENCE, DEFAULT_LIST_SIZE),
+            "users": (self.requests, ["user_id"], DEFAULT_LIST_SIZE),
         }
         if not self.is_live:
             joins["items"] = (self.shop.tags.read(), ["item_id"], 1)
-        self.hot = dict(zip(joins, find_hot_keys_together(list(joins.values()))))
+        return dict(zip(joins, find_hot_keys_together(list(joins.values()))))
+
+    def _list_channels(self) -> dict[str, DataFrame]:
+        """The channels that read lists."""
+        self.hot = self._hot_keys
         return {"lbs": self.by_place(), "tag": self.by_category(), "cache": self.from_cache()}
 
     def _item_vectors(self) -> DataFrame:

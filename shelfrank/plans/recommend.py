@@ -159,13 +159,13 @@ def recommend(recall: Recall, model: Model | None, details: Sequence[str] = ANSW
     invalid = recall.requests.where(~has_valid_size()).select("request_id", "user_id", "recall_size")
     if rejected := recall.shop.save("quarantine/feed_requests", invalid).count():
         logger.warning("%d requests have an invalid size; they are listed in quarantine/feed_requests", rejected)
-    candidates = recall.candidates()
+    candidates = recall.candidates(recall.placement)
     # A model that lists every feature was imported, and it is not known which it was trained with.
     if model and {"user_id", "item_id"} < set(model.settings.features) < set(FEATURES):
         candidates = as_exposures_now(recall.shop, materialize(candidates), recall.as_of)
     weights = recall.tuning.rank_weights()
-    scored = score_with_ranker(candidates, model, weights) if model else score_by_recall(candidates)
-    return ranked_lists(recall.valid_requests, scored, recall.hot["audiences"], details)
+    scored = score_with_ranker(candidates, model, weights, recall.placement) if model else score_by_recall(candidates)
+    return ranked_lists(recall.valid_requests, scored, recall.placement, details)
 
 
 def _ranked_answers(recall: Recall, ranking_version: str | None) -> DataFrame:

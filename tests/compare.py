@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's and with each other."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -22,6 +23,12 @@ def physical_plan(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def shuffled_columns(frame: DataFrame) -> list[set[str]]:
+    """The columns of each shuffle in a plan. Lists that are still being collected show as ``buf``."""
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", physical_plan(frame))
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 def stored(spark: SparkSession, table_path: str) -> DataFrame:
     """The files of a stored table's last finished write, read without the library."""
     return spark.read.parquet(str(max(Path(table_path).glob("*/_SUCCESS")).parent))

@@ -1,6 +1,14 @@
 from shelfrank.operators.recall import join_lists, ranked_lists, score_by_recall
 from shelfrank.operators.requests import AUDIENCE
-from tests.compare import physical_plan, tuples
+from shelfrank.operators.skew import COPY
+from shelfrank.plans import recommend
+from tests.compare import physical_plan, shuffled_columns, tuples
+
+
+def shuffles_after_the_merge(result) -> list[set[str]]:
+    """What each shuffle of an audience's candidates carries of them."""
+    of_audiences = [columns - {*AUDIENCE, COPY} for columns in shuffled_columns(result) if columns >= set(AUDIENCE)]
+    return [columns for columns in of_audiences if columns & {"item_id", "buf", "candidates", "entries"}]
 
 
 def test_lists_are_shuffled_once_on_their_way_to_hot_requests(spark, tiny_tasks):
@@ -20,3 +28,8 @@ def test_ranked_lists_carry_only_the_details_asked_for(spark):
     full, lean = (ranked_lists(requests, scored, **options).first().answer for options in ({}, {"details": ()}))
     assert [entry.item_id for entry in lean] == [entry.item_id for entry in full] == ["5", "3", "2"]
     assert list(lean[0].asDict()) == ["merit", "item_id", "hot_rank"]
+
+
+def test_scored_candidates_are_shuffled_once_and_without_derived_scores(spark, awkward_data, tiny_tasks):
+    moved = shuffles_after_the_merge(recommend.recommend_ranked(spark, awkward_data))
+    assert moved == [{"item_id", "channels", "recall_score", "hot_rank", "ctr", "cvr"}]
