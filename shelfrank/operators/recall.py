@@ -188,14 +188,19 @@ def answer_rows(answered: DataFrame) -> DataFrame:
     return entries.select("request_id", "user_id", "scene", "entry.*", (F.col("place") + 1).alias("rank"))
 
 
-def diagnose(requests: DataFrame, candidates: DataFrame, channels: Sequence[str] = tuple(CHANNEL_WEIGHTS)) -> DataFrame:
+def diagnose(
+    requests: DataFrame,
+    candidates: DataFrame,
+    channels: Sequence[str] = tuple(CHANNEL_WEIGHTS),
+    placement: Placement | None = None,
+) -> DataFrame:
     """Each request's channel sizes, ``recall_empty``, and the ``merged_size`` that reaches its ranking."""
     sizes = {f"{name}_size": F.count_if(F.array_contains("channels", name)) for name in channels}
     lists = [
         F.collect_list(F.struct("item_id", "hot_rank")).alias("candidates"),
         *[size.alias(name) for name, size in sizes.items()],
     ]
-    paired = join_groups(requests, candidates, AUDIENCE, lists, "left", fan_out=DEFAULT_LIST_SIZE)
+    paired = join_groups(requests, candidates, AUDIENCE, lists, "left", fan_out=DEFAULT_LIST_SIZE, placement=placement)
     sized = _completed_sizes(paired, channels)
     return sized.select("request_id", *sizes, "recall_empty", F.size(_allowed_candidates()).alias("merged_size"))
 

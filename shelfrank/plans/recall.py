@@ -96,9 +96,12 @@ class Recall:
     def channels(self) -> dict[str, DataFrame]:
         return {"vector": self.by_vector(), **self._list_channels()}
 
-    def candidates(self, placement: Placement | None = None) -> DataFrame:
-        """What the valid requests' rankings choose from: the merged channels, or else the hot list."""
-        merged = merge_channels(self.valid_requests, self.channels(), self.tuning.channel_weights(), placement)
+    def candidates(self) -> DataFrame:
+        """What the valid requests' rankings choose from: the merged channels, or else the hot list.
+
+        They are laid out by :attr:`placement`, and so are repeated for a user with very many requests.
+        """
+        merged = merge_channels(self.valid_requests, self.channels(), self.tuning.channel_weights(), self.placement)
         return with_hot_fallback(merged, live_hot_list(self.shop, self.as_of))
 
     def sizes(self) -> DataFrame:
@@ -271,7 +274,7 @@ def recall_diagnostics(
 ) -> DataFrame:
     """For each valid request, how many candidates each channel found and how many reached ranking."""
     recall = Recall(Shop(spark, data_dir, store_dir), as_of)
-    return diagnose(recall.valid_requests, recall.candidates())
+    return diagnose(recall.valid_requests, recall.candidates(), placement=recall.placement)
 
 
 def recall_size_histograms(

@@ -1,8 +1,8 @@
 from shelfrank.operators.recall import join_lists, ranked_lists, score_by_recall
 from shelfrank.operators.requests import AUDIENCE
 from shelfrank.operators.skew import COPY
-from shelfrank.plans import recommend
-from tests.compare import physical_plan, shuffled_columns, tuples
+from shelfrank.plans import recall, recall_sql, recommend
+from tests.compare import assert_same_rows, physical_plan, shuffled_columns, sql_rows, tuples
 
 
 def shuffles_after_the_merge(result) -> list[set[str]]:
@@ -33,3 +33,9 @@ def test_ranked_lists_carry_only_the_details_asked_for(spark):
 def test_scored_candidates_are_shuffled_once_and_without_derived_scores(spark, awkward_data, tiny_tasks):
     moved = shuffles_after_the_merge(recommend.recommend_ranked(spark, awkward_data))
     assert moved == [{"item_id", "channels", "recall_score", "hot_rank", "ctr", "cvr"}]
+
+
+def test_candidates_are_counted_where_they_were_merged(spark, awkward_data, tiny_tasks):
+    diagnosed = recall.recall_diagnostics(spark, awkward_data)
+    assert shuffles_after_the_merge(diagnosed) == []
+    assert_same_rows(diagnosed, sql_rows(awkward_data, recall_sql.RECALL_DIAGNOSTICS))
