@@ -39,11 +39,17 @@ _TAG = ["tag_type", "tag_value"]
 
 
 def join_lists(
-    rows: DataFrame, entries: DataFrame, keys: Sequence[str], length: int, hot: HotKeys | None = None
+    rows: DataFrame,
+    entries: DataFrame,
+    keys: Sequence[str],
+    length: int,
+    hot: HotKeys | None = None,
+    placement: Placement | None = None,
 ) -> DataFrame:
     """Pair each row with every entry of its key's list, which is cut to size and about ``length`` long."""
-    entry = F.struct(*[name for name in entries.columns if name not in keys])
-    paired = join_groups(rows, entries, keys, [F.collect_list(entry).alias("entries")], fan_out=length, hot=hot)
+    entry = F.struct(*[name for name in entries.columns if name not in (*keys, COPY)])
+    lists = [F.collect_list(entry).alias("entries")]
+    paired = join_groups(rows, entries, keys, lists, fan_out=length, hot=hot, placement=placement)
     return paired.select(*rows.columns, F.inline("entries"))
 
 

@@ -254,8 +254,9 @@ def recall_merge(
 ) -> DataFrame:
     """Everything that the four channels find for each request, with the channels and their weighted score."""
     recall = Recall(Shop(spark, data_dir, store_dir), as_of)
-    merged = merge_channels(recall.requests, recall.channels()).dropna(subset="item_id").drop("recall_size")
-    found = join_lists(recall.requests.select("request_id", *AUDIENCE), merged, AUDIENCE, DEFAULT_LIST_SIZE)
+    merged = merge_channels(recall.requests, recall.channels(), placement=recall.placement)
+    asking, entries = recall.requests.select("request_id", *AUDIENCE), merged.dropna(subset="item_id")
+    found = join_lists(asking, entries.drop("recall_size"), AUDIENCE, DEFAULT_LIST_SIZE, placement=recall.placement)
     return found.select(*_FOUND, "channels", "recall_score")
 
 

@@ -39,3 +39,7 @@ def test_candidates_are_counted_where_they_were_merged(spark, awkward_data, tiny
     diagnosed = recall.recall_diagnostics(spark, awkward_data)
     assert shuffles_after_the_merge(diagnosed) == []
     assert_same_rows(diagnosed, sql_rows(awkward_data, recall_sql.RECALL_DIAGNOSTICS))
+
+
+def test_requests_travel_to_the_merged_candidates(spark, awkward_data):
+    assert shuffles_after_the_merge(recall.recall_merge(spark, awkward_data)) == []
