@@ -73,15 +73,18 @@ def tag_channel(
     keys: Sequence[str] = ("user_id",),
     n: int = ITEMS_PER_TAG,
     hot: HotKeys | None = None,
+    most_favorites: int = 0,
 ) -> DataFrame:
     """The best ``n`` items of each favorite tag, scored by preference times index score.
 
     An item's scores add up over its ``tag_count`` tags, and are scaled so that the best item gets 1.
+    ``most_favorites``, if known, tells how many tasks that needs.
     """
     heads = top_n_per_key(tag_index, _TAG, best_first(), n).drop("rank")
     found = join_lists(favorites.select(*keys, *_TAG, F.col("score").alias("preference")), heads, _TAG, n, hot)
-    summed = spread(found, *keys).groupBy(*keys, "item_id").agg(
-        F.count("*").cast("int").alias("tag_count"), F.sum(F.col("preference") * F.col("score")).alias("score")
+    found = found.select(*keys, "item_id", (F.col("preference") * F.col("score")).alias("score"))
+    summed = spread(found, *keys, most_rows=most_favorites * n).groupBy(*keys, "item_id").agg(
+        F.count("*").cast("int").alias("tag_count"), F.sum("score").alias("score")
     )
     return summed.withColumn("score", scaled_by_best(keys))
 

@@ -88,7 +88,8 @@ class Recall:
 
     def by_category(self) -> DataFrame:
         favorites = favorite_tags(categories_as_tags(self._places_and_preferences[1]), self.tuning.tags_per_user)
-        return tag_channel(favorites, self.tag_index(), n=self.tuning.items_per_tag, hot=self.hot.get("tags"))
+        size, most = self.tuning.items_per_tag, self._user_count * self.tuning.tags_per_user
+        return tag_channel(favorites, self.tag_index(), n=size, hot=self.hot.get("tags"), most_favorites=most)
 
     def from_cache(self) -> DataFrame:
         return self._asked_for(cache_channel(live_caches(self.shop, self.as_of), self.tuning.cache_size))

@@ -43,3 +43,9 @@ def test_candidates_are_counted_where_they_were_merged(spark, awkward_data, tiny
 
 def test_requests_travel_to_the_merged_candidates(spark, awkward_data):
     assert shuffles_after_the_merge(recall.recall_merge(spark, awkward_data)) == []
+
+
+def test_without_a_model_only_the_channels_scores_are_shuffled(spark, awkward_data, tiny_tasks):
+    answers = recommend.recommend_without_model(spark, awkward_data)
+    assert shuffles_after_the_merge(answers) == []
+    assert not any(columns >= {"item_id", "preference"} for columns in shuffled_columns(answers))
