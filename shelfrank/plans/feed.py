@@ -36,7 +36,7 @@ from shelfrank.plans.inputs import live_caches, live_candidates, live_hot_list,
 from shelfrank.plans.recall import Recall
 from shelfrank.plans.recommend import recommend
 from shelfrank.plans.streams import live_user_features
-from shelfrank.runtime import materialize
+from shelfrank.runtime import materialize, write_scratch_table
 from shelfrank.settings import DEFAULT_AS_OF, Tuning
 from shelfrank.sources.schemas import SOURCE_SCHEMAS
 from shelfrank.sources.shop import Shop
@@ -139,7 +139,8 @@ def candidate_lists_replace(
     answers = answer_rows(recommend(Recall(shop, as_of, requests=deciding), model=None, details=["rank_score"]))
     fresh = answers.select(*FEED_KEY, "item_id", F.col("rank_score").alias("score"), "request_id")
     lists = shop.lists("candidates")
-    stored = materialize(publish(lists.read(), _as_candidates(fresh), as_of, _as_candidates(deciding)))
+    merged = publish(lists.read(), _as_candidates(fresh), as_of, _as_candidates(deciding))
+    stored = write_scratch_table(merged, "candidates")
     lists.replace(stored)
     owner = [F.col("list_key").alias("user_id"), F.col("list_subkey").alias("scene")]
     return stored.select(*owner, "item_id", "score", "request_id", "expires_ms")

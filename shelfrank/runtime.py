@@ -51,7 +51,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def write_scratch_table(rows: DataFrame, purpose: str, *partition_by: str, compression: str | None = None) -> DataFrame:
-    """Like :func:`materialize`, as Parquet. Loops need this: a checkpoint's size estimate squares each time."""
+    """Like :func:`materialize`, as Parquet.
+
+    Columns take far less room than a checkpoint's rows.
+    Loops need this: a checkpoint's size estimate squares each time.
+    """
     folder = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder, partitionBy=list(partition_by), compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -72,3 +72,12 @@ def configure(spark):
 def tiny_tasks(configure):
     """Make keys of a dozen rows count as hot, so that small tables take the paths meant for huge ones."""
     configure(HOT_KEY_ROWS, 12)
+
+
+@pytest.fixture
+def checkpointed(spark, monkeypatch) -> list[set[str]]:
+    """The columns of each table that is written row by row, as a checkpoint, during the test."""
+    frames, tables = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: tables.append(set(rows.columns)) or checkpoint(rows))
+    return tables

@@ -1,7 +1,7 @@
 from shelfrank.operators.recall import join_lists, ranked_lists, score_by_recall
 from shelfrank.operators.requests import AUDIENCE
 from shelfrank.operators.skew import COPY
-from shelfrank.plans import recall, recall_sql, recommend
+from shelfrank.plans import feed, recall, recall_sql, recommend
 from tests.compare import assert_same_rows, physical_plan, shuffled_columns, sql_rows, tuples
 
 
@@ -49,3 +49,8 @@ def test_without_a_model_only_the_channels_scores_are_shuffled(spark, awkward_da
     answers = recommend.recommend_without_model(spark, awkward_data)
     assert shuffles_after_the_merge(answers) == []
     assert not any(columns >= {"item_id", "preference"} for columns in shuffled_columns(answers))
+
+
+def test_replaced_lists_are_not_checkpointed_row_by_row(spark, awkward_data, checkpointed):
+    assert not feed.candidate_lists_replace(spark, awkward_data).isEmpty()
+    assert checkpointed and not any(columns >= {"list_key", "item_id"} for columns in checkpointed)
