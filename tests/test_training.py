@@ -1,6 +1,7 @@
 import logging
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shelfrank.functions.matrices import to_lists
+from shelfrank.models import blocks as packing
 from shelfrank.models import lookup, networks, scoring
 from shelfrank.models import training as trainers
 from shelfrank.models.features import Encoder, FeatureSettings
@@ -284,6 +287,25 @@ def test_a_block_passes_by_its_own_embedding_rows_in_batches(spark, configure):
     assert all(batch <= 5 and value_bytes == 4 for *_, batch, value_bytes in found)
 
 
+def test_packing_never_holds_a_block_twice():
+    def batch(ids: np.ndarray) -> pa.RecordBatch:
+        inputs = {"slots": ids[:, None] % 50 + np.arange(7), "values": ids[:, None] % 9 * np.ones(11)}
+        lists = {name: to_lists(matrix) for name, matrix in {**inputs, "labels": ids[:, None] % 2}.items()}
+        return pa.record_batch({"step": ids * 0, "block": ids * 0, "example": -ids, **lists})
+
+    ids = np.arange(100_000)
+    size = batch(ids).nbytes
+    tracemalloc.start()
+    try:
+        [packed] = packing._pack(map(batch, np.split(ids, 50)))
+        assert tracemalloc.get_traced_memory()[1] < 1.7 * size
+    finally:
+        tracemalloc.stop()
+    block, expected = packing.Block.unpack(packed), batch(ids[::-1])
+    assert to_lists(block.slots[block.places]) == expected["slots"] and to_lists(block.values) == expected["values"]
+    assert (block.labels[:, 0] == ids[::-1] % 2).all()
+
+
 def test_the_nightly_build_resumes_and_its_models_serve(spark, tiny_sample_data, store, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(nightly.StepFailed, match="step 4 .recall_model"):
         patched.setattr(nightly, "train_retrieval_on_samples", None)
