@@ -14,7 +14,7 @@ from shelfrank.models.lookup import EmbeddingRows, block_count, chunks, consecut
 from shelfrank.models.model import Model
 from shelfrank.models.networks import TASKS, item_tower, ranker, two_towers, user_tower
 from shelfrank.operators.skew import Placement, salted_join
-from shelfrank.runtime import materialize
+from shelfrank.runtime import write_scratch_table
 from shelfrank.settings import RANK_WEIGHTS
 
 BROADCAST_EMBEDDING_ROWS = "spark.shelfrank.broadcastEmbeddingRows"
@@ -49,9 +49,9 @@ def _with_output(rows: DataFrame, inputs: Mapping[str, Column], model: Model, ne
         output = forward(examples["slots"], examples["values"], embeddings)
         return examples.drop_columns(["block", "slots", "values"]).append_column("output", output)
 
-    blocks = materialize(rows.withColumns({**inputs, "block": consecutive_blocks()}))
+    blocks = write_scratch_table(rows.withColumns({**inputs, "block": consecutive_blocks()}), "inputs")
     count = block_count(spark, blocks.count())
-    schema = rows.withColumn("output", F.lit(None).cast("array<double>")).schema
+    schema = blocks.select(*rows.columns).withColumn("output", F.lit(None).cast("array<double>")).schema
     return map_blocks(blocks, count, model.embeddings, score_block, schema)
 
 

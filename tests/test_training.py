@@ -306,6 +306,13 @@ def test_packing_never_holds_a_block_twice():
     assert (block.labels[:, 0] == ids[::-1] % 2).all()
 
 
+def test_a_large_retriever_scores_its_samples_without_checkpointing_them(spark, shop_with, configure, checkpointed):
+    configure(scoring.BROADCAST_EMBEDDING_ROWS, 0)
+    data = shop_with(behavior_log=[{"item_id": str(number % 9), "behavior_type": 1} for number in range(40)])
+    assert training.two_tower_train(spark, data, schedule=trainers.Schedule(epochs=1)).dropna().count() == 2 * 40
+    assert checkpointed and not any("values" in columns for columns in checkpointed)
+
+
 def test_the_nightly_build_resumes_and_its_models_serve(spark, tiny_sample_data, store, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(nightly.StepFailed, match="step 4 .recall_model"):
         patched.setattr(nightly, "train_retrieval_on_samples", None)
