@@ -313,6 +313,19 @@ def test_a_large_retriever_scores_its_samples_without_checkpointing_them(spark,
     assert checkpointed and not any("values" in columns for columns in checkpointed)
 
 
+def test_a_large_ranker_predicts_the_same_from_columnar_inputs(spark, shop_with, store, configure, checkpointed):
+    configure(scoring.BROADCAST_EMBEDDING_ROWS, 0)
+    data = shop_with(behavior_log=[{"item_id": str(number % 9), "behavior_type": 1} for number in range(40)])
+    nightly.offline_samples_build(spark, data, store)
+    predicted = training.ranker_train(spark, data, store, schedule=trainers.Schedule(epochs=1))
+    assert checkpointed and not any("values" in columns for columns in checkpointed)
+
+    configure(scoring.BROADCAST_EMBEDDING_ROWS, 10**6)
+    model = model_store(Shop(spark, data, store)).load(VERSION, RANK)
+    by_broadcast = scoring.score_with_ranker(predicted.drop("ctr", "cvr"), model).select(predicted.columns)
+    assert_same_rows(predicted, rows_of(by_broadcast))
+
+
 def test_the_nightly_build_resumes_and_its_models_serve(spark, tiny_sample_data, store, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(nightly.StepFailed, match="step 4 .recall_model"):
         patched.setattr(nightly, "train_retrieval_on_samples", None)
