@@ -17,6 +17,7 @@ from shelfrank.models.features import Encoder, FeatureSettings
 from shelfrank.models.model import MissingModel, Model
 from shelfrank.models.networks import RANK, RECALL, DenseWeights
 from shelfrank.models.objectives import Batch, pooled_retrieval_loss, retrieval_loss
+from shelfrank.operators.skew import HOT_KEY_ROWS
 from shelfrank.plans import nightly, recommend, samples_sql, training, vectors
 from shelfrank.plans.inputs import model_store
 from shelfrank.settings import DAY_MS
@@ -163,6 +164,28 @@ def test_a_step_writes_only_the_embedding_rows_that_it_trained(spark, monkeypatc
     assert written < 1.1 * model.embeddings.count()
 
 
+def test_rows_that_most_blocks_train_are_not_copied_to_each(spark, configure, monkeypatch):
+    pairs = spark.range(2000).selectExpr("id", "string(id % 20) AS user_id", "string(id div 4) AS item_id")
+    settings, schedule = FeatureSettings(), trainers.Schedule(steps=2, blocks=4)
+    examples = pairs.withColumns({**Encoder(pairs, settings).two_tower_inputs(), "labels": F.array(F.col("id") % 2)})
+    user_copies, item_copies, broadcast = [], [], []
+
+    def noted(blocks, count, supplies, task, schema, *common):
+        if supplies is not None:
+            user_copies.append(supplies.where(F.col("slot") < 2**32).count())
+            item_copies.append(supplies.where(F.col("slot") >= 2**32).count())
+        broadcast.extend(sum(map(len, rows.value)) for rows in common if rows)
+        return lookup.map_supplied_blocks(blocks, count, supplies, task, schema, *common)
+
+    configure(scoring.BROADCAST_EMBEDDING_ROWS, 0)
+    copied = trainers.fit(examples, ["id"], retrieval_loss, RECALL, "v", settings, schedule)
+    configure(scoring.BROADCAST_EMBEDDING_ROWS, 60)
+    monkeypatch.setattr(trainers, "map_supplied_blocks", noted)
+    shared = trainers.fit(examples, ["id"], retrieval_loss, RECALL, "v", settings, schedule)
+    assert user_copies == [0, 0, 0] and min(item_copies) > 0 and max(broadcast) <= 60
+    assert tuples(shared.embeddings) == tuples(copied.embeddings) and (shared.dense.flat == copied.dense.flat).all()
+
+
 def test_rows_keep_their_training_across_steps_without_examples(spark):
     items, settings = spark.range(1).select("id", F.lit("a").alias("item_id")), FeatureSettings()
     examples = items.withColumns({**Encoder(items, settings).two_tower_inputs(), "labels": F.array(F.lit(1))})
@@ -326,6 +349,32 @@ def test_a_large_ranker_predicts_the_same_from_columnar_inputs(spark, shop_with,
     assert_same_rows(predicted, rows_of(by_broadcast))
 
 
+@pytest.mark.parametrize("train", [training.ranker_train, training.two_tower_train])
+def test_samples_are_shuffled_once_for_their_scores(spark, shop_with, capsys, train):
+    data = shop_with(behavior_log=[{"item_id": str(number % 9), "behavior_type": 1} for number in range(40)])
+    scored = train(spark, data, schedule=trainers.Schedule(epochs=1))
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan and scored.dropna().count() == 2 * 40
+
+
+@pytest.mark.parametrize("broadcast_rows, hot_rows", [(0, 10**6), (20, 100), (10**6, 100)])
+def test_repeats_of_a_pair_share_one_prediction(spark, configure, broadcast_rows, hot_rows):
+    user, item = "if(id < 700, 'busy', string(id % 23))", "if(id < 300, 'liked', string(id % 11))"
+    pairs = spark.range(1500).selectExpr("id", f"{user} AS user_id", f"{item} AS item_id")
+    slots = pairs.select(F.explode(Encoder(pairs, FeatureSettings()).ranker_inputs()["slots"]).alias("slot"))
+    embeddings = slots.distinct().withColumn("row_values", F.array_repeat(F.sin("slot"), 16))
+    model = Model("v", FeatureSettings(), DenseWeights.fresh(RANK, 0), embeddings)
+    one_by_one = rows_of(scoring.score_with_ranker(pairs, model))
+
+    configure(scoring.BROADCAST_EMBEDDING_ROWS, broadcast_rows)
+    configure(HOT_KEY_ROWS, hot_rows)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    shared = rows_of(scoring.score_with_ranker(pairs, model, once_per=["user_id", "item_id"]))
+    assert_same_rows(shared, one_by_one)
+    assert len({(row["user_id"], row["item_id"], row["ctr"], row["cvr"]) for row in shared}) == 1 + 11 + 23 * 11
+
+
 def test_the_nightly_build_resumes_and_its_models_serve(spark, tiny_sample_data, store, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(nightly.StepFailed, match="step 4 .recall_model"):
         patched.setattr(nightly, "train_retrieval_on_samples", None)
